@@ -23,3 +23,8 @@ def utc_hour(column: str) -> Column:
     """A timestamp cut to the UTC hour, whatever the session's time zone."""
     seconds = F.unix_seconds(column)
     return F.timestamp_seconds(seconds - F.pmod(seconds, 3600))
+
+
+def earliest_date() -> Column:
+    """A date before every run, for what has been known from the start."""
+    return F.lit("0001-01-01").cast("date")

@@ -57,6 +57,10 @@ class LoadResult:
     archived: int = 0
 
 
+def utc_today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def log_progress(dataset: Dataset, step: str) -> None:
     _log.info("%s: %s", dataset.name, step)
 
@@ -119,7 +123,7 @@ def load_rows(
     """Screen typed rows, upsert the winners and write the rejects under ``run_date``."""
     _require_parents(house, dataset)
     parents = {parent: house.table(parent).read() for parent in dataset.parents}
-    today = today or datetime.now(timezone.utc).date()
+    today = today or utc_today()
     with workspace(house.spark) as scratch:
         screened, counts = materialize_measured(
             screen(typed, dataset, parents, today, file_order),
@@ -138,14 +142,16 @@ def load_rows(
     return LoadResult(dataset.name, run_date, **counts, **asdict(merged))
 
 
-def for_each_dataset(house: Lakehouse, load: Callable[[Dataset], LoadResult]) -> list[LoadResult]:
-    """Run ``load`` for all datasets: independent ones side by side, a child after its parents."""
+def for_each_dataset(
+    house: Lakehouse, load: Callable[[Dataset], LoadResult], datasets: Sequence[Dataset] = ()
+) -> list[LoadResult]:
+    """Run ``load`` for the datasets (by default all): side by side, but parents before children."""
 
     def run(dataset: Dataset) -> LoadResult:
         with _stage(dataset.name):
             return load(dataset)
 
-    tiers = in_load_order(house.datasets)
+    tiers = in_load_order(datasets or house.datasets)
     return [result for tier in tiers for result in side_by_side(house.spark, run, tier)]
 
 

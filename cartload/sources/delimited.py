@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cartload.sources.files import BYTES_PER_TASK, Manifest, Zone, for_each_file
 from cartload.sources.scan import Record
 
+_MARK = codecs.BOM_UTF8
 # The bytes after which a quote may open a cell, or reopen it as the second of a doubled quote.
 _BEFORE_OPENING_QUOTE = list(b',\n"')
 
@@ -44,10 +45,11 @@ class Csv:
         """The file's header and the records from byte ``start`` up to ``end``."""
         csv.field_size_limit(sys.maxsize)
         buffered = io.BufferedReader(stream, 1 << 20)
-        has_mark = buffered.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
-        records = _records_between(buffered, len(codecs.BOM_UTF8) * has_mark, end)
+        has_mark = buffered.read(len(_MARK)) == _MARK
+        records = _records_between(buffered, len(_MARK) * has_mark, end)
         header = next(records, None)
         if header is None:
+            # A piece may consist of blank lines that come before the header.
             if buffered.peek(1):
                 return
             raise ValueError("there is no header")
@@ -71,10 +73,12 @@ class Csv:
         def inspect(zone: Zone, path: str, size: int, offset: int) -> Iterator[tuple]:
             with zone.open_input_file(path) as stream:
                 before = stream.read_at(1, offset - 1) if offset else b"\n"
-                block = stream.read_at(piece_bytes, offset)
-            if offset == 0 and block.startswith(codecs.BOM_UTF8):
-                block = block.replace(codecs.BOM_UTF8, b",,,", 1)
-            yield path, size, offset, *_quote_layout(before + block)
+                extended = bytearray(before + stream.read_at(piece_bytes, offset))
+                if offset <= len(_MARK) and stream.read_at(len(_MARK), 0) == _MARK:
+                    # A quote may follow the byte order mark just as it may follow a comma.
+                    covered = len(_MARK) + 1 - offset
+                    extended[:covered] = b"," * covered
+            yield path, size, offset, *_quote_layout(extended)
 
         offset = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes)))
         blocks = for_each_file(

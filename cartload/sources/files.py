@@ -112,6 +112,18 @@ def list_files(zone: Location, folders: Sequence[str] = ("",)) -> DataFrame:
     return for_each_file(spread, walk, FILE_COLUMNS, zone)
 
 
+def look_up_files(named: DataFrame, zone: Location) -> DataFrame:
+    """The list of those files named in the ``path`` column that are in the zone."""
+
+    def describe(store: Zone, path: str) -> Iterator[tuple]:
+        found = store.get_file_info(path)
+        if found.is_file:
+            yield path, found.size, found.mtime
+
+    paths = named.select("path").repartition(shuffle_partitions(zone.spark), "path").distinct()
+    return for_each_file(paths, describe, FILE_COLUMNS, zone)
+
+
 def write_files(contents: DataFrame, zone: Location) -> int:
     """Store each row's ``content`` at its ``path`` in the zone, and count the files."""
 

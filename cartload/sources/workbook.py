@@ -99,7 +99,7 @@ class _Book:
         if kind == "n":
             if cell.get("s", "0") in self._date_styles:
                 return self._moment(float(saved))
-            return saved if saved.isdigit() else f"{Decimal(repr(float(saved))):f}"
+            return saved if saved.lstrip("-").isdigit() else f"{Decimal(repr(float(saved))):f}"
         return self._strings[int(saved)] if kind == "s" else saved
 
     def _moment(self, days: float) -> str | None:

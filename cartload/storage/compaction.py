@@ -4,17 +4,19 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cartload.session import shuffle_partitions
 from cartload.storage.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def file_layout(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``size_bytes`` per partition. No file is opened."""
-    fields = [StructField("length", LongType()), *(table.schema[c] for c in table.partition_by)]
+    fields = [*StructType.fromDDL(_FILE_COLUMNS), *(table.schema[name] for name in table.partition_by)]
     listing = table.location.spark.read.format("binaryFile").schema(StructType(fields))
     return (
         listing.load(table.location.uri)

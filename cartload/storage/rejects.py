@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartload.operators.union import union_labelled
 from cartload.operators.validate import REASON
 from cartload.spec import Dataset
-from cartload.storage.location import Location
+from cartload.storage.location import Location, unique_name
 from cartload.storage.staging import StagedChange
 
 RUN_DATE = "run_date"
@@ -60,10 +60,16 @@ class RejectStore:
         folder = self.folder(dataset)
         schema = StructType([*dataset.schema, StructField(REASON, StringType())])
         reader = self.zone.spark.read.schema(schema).options(recursiveFileLookup=True, **_LOSSLESS)
-        rows = reader.csv([folder.uri] if folder.exists() else [])
+        # With a null marker that no cell can hold, only unquoted empty cells are null.
+        rows = reader.csv([folder.uri] if folder.exists() else [], nullValue=unique_name())
         run_date = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1)
         return rows.select(run_date.cast("date").alias(RUN_DATE), REASON, *dataset.columns)
 
+    def count_by_reason(self, dataset: Dataset) -> DataFrame:
+        """The dataset's rejects of all runs per reason, commonest first."""
+        counts = self.read(dataset).groupBy(REASON).agg(F.count("*").alias("row_count"))
+        return counts.orderBy(F.desc("row_count"), REASON)
+
     def read_all(self, datasets: Sequence[Dataset]) -> DataFrame:
         """The rejects of several datasets in one table, null where a dataset lacks a column."""
         return union_labelled("dataset", {each.name: self.read(each) for each in datasets})

@@ -94,13 +94,16 @@ class Table:
     def replace_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
         """Make ``rows``, laid out as they are, the whole content of the partitions they fall in.
 
-        The partition folders in ``vacated`` are given up even if no row falls in them.
+        The partition folders in ``vacated`` are given up even if no row falls in them. A table
+        without partitions is replaced whole.
         """
         with StagedChange(self.location) as change:
             self._write(rows, change.staging)
             pattern = "/".join(f"{name}=*" for name in self.partition_by) or "[^_.]*"
-            incoming = change.staging.glob(pattern)
-            change.publish(incoming, {*incoming, *vacated} & set(self.location.glob(pattern)))
+            incoming, outgoing = change.staging.glob(pattern), set(self.location.glob(pattern))
+            if self.partition_by:
+                outgoing &= {*incoming, *vacated}
+            change.publish(incoming, outgoing)
 
     def _merge(self, stored: DataFrame, batch: DataFrame, arriving: dict[str, int]) -> UpsertResult:
         matches = self._match_by_partition(stored, batch, arriving)
