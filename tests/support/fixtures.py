@@ -1,0 +1,72 @@
+"""The session, the snapshots and an empty lakehouse."""
+
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import duckdb
+import pytest
+from pyspark.sql import SparkSession
+
+from cartload.plans.lakehouse import Lakehouse
+from cartload.session import local_session
+from cartload.storage.location import Location
+from tests.support.awkward import write_snapshot
+from tests.support.frames import NO_BROADCAST, settings
+
+# No result may depend on these, so the awkward snapshot is read with all of them turned around.
+UNUSUAL_SETTINGS = NO_BROADCAST | {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ansi.enabled": "false",
+}
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = local_session(cores=4, memory="4g")
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_snapshot(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_snapshot(folder, empty=True)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, spark) -> Iterator[str]:
+    with settings(spark, UNUSUAL_SETTINGS if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def ask(data_dir):
+    """Run DuckDB SQL on the tables of ``data_dir`` and get the rows as dictionaries."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        yield lambda sql: connection.sql(sql).to_arrow_table().to_pylist()
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    return Location(spark, tmp_path)
+
+
+@pytest.fixture
+def house(folder) -> Lakehouse:
+    return Lakehouse.below(folder, database=folder.name.lower())
