@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.session import shuffle_partitions
+from cartload.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 MAX_HOT_KEYS = 1000
 STREAM_SALTS = 16
@@ -27,7 +27,7 @@ def lookup(
     ``keys_like`` stands in for ``facts`` in that pass, where it has much the same keys and is
     cheaper to read.
     """
-    if fits_broadcast(dimension):
+    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
         return facts.join(dimension, key, how)
     if facts.isStreaming and keys_like is None:
         # There is no telling which keys of a stream will be hot, so all get a few salts.
@@ -37,12 +37,6 @@ def lookup(
     return _salted_join(facts, dimension, key, how, F.isnull(key) | F.col(key).isin(hot), salts)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def hot_keys(rows: DataFrame, key: str, at_most: int) -> Sequence:
     """Up to ``at_most`` keys, among them every one with over ``1 / at_most`` of the rows."""
     return rows.select(key).dropna().freqItems([key], 1 / at_most).first()[0]

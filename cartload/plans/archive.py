@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.plans.lakehouse import Lakehouse
-from cartload.session import shuffle_partitions
+from cartload.session import task_slots
 from cartload.sources.files import FILE_COLUMNS, copy_files, list_files, move_files
 from cartload.storage.location import Location, unique_name
 
@@ -35,7 +35,7 @@ def finish_archiving(house: Lakehouse, job: str) -> int:
     if draft.exists():
         draft.move_to(receipt)
     files = house.spark.read.schema(FILE_COLUMNS).parquet(receipt.uri)
-    spread = files.repartition(shuffle_partitions(house.spark))
+    spread = files.repartition(task_slots(house.spark))
     moved = move_files(spread, house.raw, house.archive_of(note["run_date"]))
     _note(house, job).move_to(receipt / "_finished.json")
     return moved

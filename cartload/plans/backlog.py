@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartload.operators.merge import merge_by_key
+from cartload.operators.dedup import keep_latest
 from cartload.operators.validate import rejected_rows, valid_rows
 from cartload.plans import screening
 from cartload.sources.snapshot import SNAPSHOT_DAY, Snapshot
@@ -55,6 +55,13 @@ class Backlog:
         stored = self.stored(dataset).select(*dataset.key)
         return stored.union(self.valid(dataset).select(*dataset.key))
 
-    def loaded(self, dataset: Dataset) -> DataFrame:
-        """The table after the load."""
-        return merge_by_key(self.stored(dataset), self.winners(dataset), dataset.key)
+    def loaded(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """The table after the load, or just its key and the given columns.
+
+        Stored rows count as coming from before all files, so one aggregation both picks the
+        winners and merges them.
+        """
+        names = [*dataset.key, *columns] if columns else dataset.columns
+        delivered = self.valid(dataset).select(*names, *screening.FILE_ORDER)
+        rows = self.stored(dataset).select(*names).unionByName(delivered, allowMissingColumns=True)
+        return keep_latest(rows, dataset.key, screening.FILE_ORDER).select(*names)

@@ -74,7 +74,8 @@ def raw_to_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Typing, deduplication, rules, foreign keys, merge and report are one plan; nothing is written.
     """
     backlog = Backlog.of_snapshot(spark, data_dir)
-    return products.department_sales(backlog.loaded(ORDER_ITEMS), backlog.loaded(PRODUCTS))
+    lines = backlog.loaded(ORDER_ITEMS, "product_id", "reordered")
+    return products.department_sales(lines, backlog.loaded(PRODUCTS, "department"))
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartload.session import shuffle_partitions
+from cartload.session import task_slots
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
 
@@ -61,7 +61,7 @@ class Manifest:
 
     def spread(self, work: DataFrame) -> DataFrame:
         """Deal out work on these files by their size, which Spark cannot tell from a list."""
-        at_least = shuffle_partitions(self.zone.spark)
+        at_least = task_slots(self.zone.spark)
         return work.repartition(max(at_least, ceil(self.total_bytes / BYTES_PER_TASK)))
 
 
@@ -108,7 +108,7 @@ def list_files(zone: Location, folders: Sequence[str] = ("",)) -> DataFrame:
 
     tops = zone.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders))))
     direct = for_each_file(tops, entries, FILE_COLUMNS, zone)
-    spread = direct.repartition(shuffle_partitions(zone.spark), "path")
+    spread = direct.repartition(task_slots(zone.spark), "path")
     return for_each_file(spread, walk, FILE_COLUMNS, zone)
 
 
@@ -120,7 +120,7 @@ def look_up_files(named: DataFrame, zone: Location) -> DataFrame:
         if found.is_file:
             yield path, found.size, found.mtime
 
-    paths = named.select("path").repartition(shuffle_partitions(zone.spark), "path").distinct()
+    paths = named.select("path").repartition(task_slots(zone.spark), "path").distinct()
     return for_each_file(paths, describe, FILE_COLUMNS, zone)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.session import shuffle_partitions
+from cartload.session import task_slots
 from cartload.storage.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -45,7 +45,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     # One row per partition, each of which was just collected.
     plan = F.broadcast(spark.createDataFrame(wanted, "_partition string, _files long"))
     total_bytes = sum(size for _, size in fragmented)
-    tasks = max(shuffle_partitions(spark), ceil(total_bytes / target_bytes))
+    tasks = max(task_slots(spark), ceil(total_bytes / target_bytes))
     rows = (
         table.read()
         .where(table.partition_label().isin([label for label, _ in fragmented]))
