@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
@@ -18,7 +18,7 @@ def lookup(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each fact to the one ``dimension`` row with its key (inner, left, semi or anti).
+    """Join facts to a ``dimension`` with one or a few rows per key (inner, left, semi or anti).
 
     A dimension within the session's broadcast limit is left to Spark to broadcast. Beyond it, one
     pass over the key column finds the hot keys; their facts are spread over all shuffle partitions
@@ -27,7 +27,7 @@ def lookup(
     ``keys_like`` stands in for ``facts`` in that pass, where it has much the same keys and is
     cheaper to read.
     """
-    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
     if facts.isStreaming and keys_like is None:
         # There is no telling which keys of a stream will be hot, so all get a few salts.
@@ -37,6 +37,11 @@ def lookup(
     return _salted_join(facts, dimension, key, how, F.isnull(key) | F.col(key).isin(hot), salts)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its size estimate, will broadcast the rows in a join."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def hot_keys(rows: DataFrame, key: str, at_most: int) -> Sequence:
     """Up to ``at_most`` keys, among them every one with over ``1 / at_most`` of the rows."""
     return rows.select(key).dropna().freqItems([key], 1 / at_most).first()[0]

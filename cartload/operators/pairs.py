@@ -11,7 +11,7 @@ Pairing everything in a basket is quadratic in its size. Three things keep that
   then looked up for the pairs found. A basket that holds half the catalogue makes no pair at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
@@ -43,26 +43,24 @@ def count_pairs(
     large = materialize(lookup(members, sizes, "basket"), scratch)
     skips = min(least - 1, MOST_SET_ASIDE)
     aside = first_per_group(large, ["item"], [F.desc("size"), "basket"], skips)
-    block_count = F.ceil(F.col("size") / block_size)
-    blocks = _blocks(
-        large.join(aside, ["basket", "item"], "left_anti").withColumns(
-            {"block": F.pmod(F.xxhash64("item"), block_count)}
-        ),
-        "block",
-    )
+    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size)).alias("block")
+    blocks = _blocks(large.join(aside, ["basket", "item"], "left_anti"), block)
+
     meetings = _within_blocks(_blocks(small)).union(_within_blocks(blocks))
     counted = _count(meetings.union(_across_blocks(blocks)))
-    candidates = materialize(counted.where(F.col("together") + skips >= least), scratch)
-    return (
-        candidates.union(_missed_meetings(candidates, aside, large))
-        .groupBy("a", "b")
-        .agg(F.sum("together").alias("together"))
-        .where(F.col("together") >= least)
-    )
+
+    skipped = aside.groupBy("item").agg(F.collect_list("basket"))
+    for end in "ab":
+        ends = members.select(F.col("item").alias(end))
+        counted = lookup(counted, skipped.toDF(end, f"skipped_{end}"), end, "left", keys_like=ends)
+    missable = F.least(*(F.coalesce(F.array_size(f"skipped_{end}"), F.lit(0)) for end in "ab"))
+    hopeful = materialize(counted.where(F.col("together") + missable >= least), scratch)
+    return _add_missed_meetings(hopeful, large).where(F.col("together") >= least)
 
 
-def _blocks(members: DataFrame, *parts: str) -> DataFrame:
-    return members.groupBy("basket", *parts).agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _blocks(members: DataFrame, *block: Column) -> DataFrame:
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return members.groupBy("basket", *block).agg(items)
 
 
 def _within_blocks(blocks: DataFrame) -> DataFrame:
@@ -90,16 +88,14 @@ def _count(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
-def _missed_meetings(candidates: DataFrame, aside: DataFrame, large: DataFrame) -> DataFrame:
-    """One row for each basket that holds both items of a pair but had one of them set aside."""
-    skipped = aside.groupBy("item").agg(F.collect_list("basket"))
-    pairs = candidates
-    for end in ("a", "b"):
-        pairs = lookup(pairs, skipped.toDF(end, f"skipped_{end}"), end, keys_like=candidates)
-    partner = F.when(F.array_contains("skipped_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
-    return (
+def _add_missed_meetings(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the baskets that hold both items of a pair but had one of them set aside."""
+    holds_a = F.array_contains("skipped_a", F.col("basket"))
+    missed = (
         pairs.withColumn("basket", F.explode(F.array_union("skipped_a", "skipped_b")))
-        .withColumn("item", partner)
+        .withColumn("item", F.when(holds_a, F.col("b")).otherwise(F.col("a")))
         .join(large, ["basket", "item"], "left_semi")
-        .select("a", "b", F.lit(1).alias("together"))
+        .select("a", "b", F.lit(1))
     )
+    meetings = pairs.select("a", "b", "together").union(missed)
+    return meetings.groupBy("a", "b").agg(F.sum("together").alias("together"))

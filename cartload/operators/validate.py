@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.rules import Rule
-from cartload.operators.joins import lookup
+from cartload.operators.joins import fits_broadcast, lookup
+from cartload.storage.location import Location
+from cartload.storage.scratch import materialize
 
 REASON = "_rejection_reason"
 
@@ -23,16 +25,35 @@ def label_orphans(
     column: str,
     parent_keys: DataFrame,
     reason: str,
-    keys_like: DataFrame | None = None,
+    all_keys: DataFrame | None = None,
+    scratch: Location | None = None,
 ) -> DataFrame:
     """Label the rows whose ``column`` is null or not in the one-column ``parent_keys``.
 
-    One join serves valid rows and orphans alike, and a repeated parent key multiplies no row.
-    Chained calls check several keys in order. ``keys_like`` is passed on to ``lookup``.
+    Chained calls check several keys in order, and a repeated parent key multiplies no row.
+
+    Against a large parent, the unknown keys are found first from the key columns alone and kept in
+    ``scratch``. They are usually few enough to broadcast, and then the rows are not shuffled at
+    all. ``all_keys`` may stand in for ``rows`` there, if it has all their keys and is cheaper.
     """
-    known = parent_keys.toDF(column).distinct().withColumn("_known", F.lit(True))
-    matched = lookup(rows, known, column, "left", keys_like).select(*rows.columns, "_known")
-    return label_first_failure(matched, [Rule(F.isnull("_known"), reason)]).drop("_known")
+    parent_keys, all_keys = parent_keys.toDF(column), rows if all_keys is None else all_keys
+    if fits_broadcast(parent_keys):
+        listed, is_orphan = parent_keys.distinct(), F.isnull("_listed")
+    else:
+        listed = materialize(unknown_keys(all_keys, parent_keys, column), scratch)
+        is_orphan = F.isnull(column) | F.col("_listed")
+    marked = lookup(rows, listed.withColumn("_listed", F.lit(True)), column, "left", all_keys)
+    in_order = marked.select(*rows.columns, "_listed")
+    return label_first_failure(in_order, [Rule(is_orphan, reason)]).drop("_listed")
+
+
+def unknown_keys(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values of ``column`` that occur in ``rows`` but not in ``parent``."""
+    used = rows.select(column).where(F.isnotnull(column)).distinct()
+    if fits_broadcast(used):
+        # A small delivery only filters the parent, which then need not be shuffled.
+        parent = parent.join(used, column, "left_semi")
+    return used.join(parent, column, "left_anti")
 
 
 def valid_rows(labelled: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def load_rows(
     today = today or utc_today()
     with workspace(house.spark) as scratch:
         screened, counts = materialize_measured(
-            screen(typed, dataset, parents, today, file_order),
+            screen(typed, dataset, parents, today, file_order, scratch),
             scratch,
             rows_read=F.coalesce(F.sum(COPIES), F.lit(0)),
             duplicates=F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.union import union_labelled
 from cartload.plans import load
-from cartload.plans.archive import restore_files
+from cartload.plans.archive import archive_history, restore_files
 from cartload.plans.backfill import load_at_once, load_run_by_run
 from cartload.plans.backlog import Backlog
 from cartload.plans.lakehouse import Lakehouse
@@ -65,6 +65,16 @@ def load_replay(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY)
     )
 
 
+def loaded_file_history(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Which files were loaded on which run date, as recorded by loads of products and orders."""
+    parents = [PRODUCTS, ORDERS]
+    house = open_sandbox(Snapshot(spark, data_dir), parents, uploads=True)
+    load.for_each_dataset(house, lambda each: load.load_files(house, each, today, today), parents)
+    return archive_history(house).select("run_date", "path", "size_bytes")
+
+
 def initial_load(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Create the three tables from the backlog alone, and describe them date by date."""
     snapshot = Snapshot(spark, data_dir)

@@ -19,6 +19,7 @@ from cartload.operators.conform import cast_to_schema, normalize_missing
 from cartload.operators.dedup import COPIES, keep_latest, keep_smallest
 from cartload.operators.validate import label_first_failure, label_orphans, valid_rows
 from cartload.spec import Dataset
+from cartload.storage.location import Location
 
 FILE_ORDER = ("run_date", "source_file")
 
@@ -42,6 +43,7 @@ def screen(
     parents: Mapping[Dataset, DataFrame] | None = None,
     today: date | None = None,
     file_order: Sequence[str] = FILE_ORDER,
+    scratch: Location | None = None,
 ) -> DataFrame:
     """The survivors with their ``_rejection_reason``, which is null for valid ones.
 
@@ -50,7 +52,7 @@ def screen(
     rows = label_first_failure(survivors(typed, dataset, file_order), dataset.rules(today))
     for link in dataset.foreign_keys if parents is not None else ():
         keys = parents[link.parent].select(*link.parent.key)
-        rows = label_orphans(rows, link.column, keys, link.reason, keys_like=typed)
+        rows = label_orphans(rows, link.column, keys, link.reason, typed, scratch)
     return rows
 
 

@@ -162,13 +162,16 @@ def move_files(files: DataFrame, zone: Location, destination: Location) -> int:
         raise ValueError(f"cannot move files between the file systems of {zone} and {destination}")
 
     def move(source: Zone, sink: Zone, path: str, size: int, modified: datetime) -> Iterator[tuple]:
-        store, origin, target = source.base_fs, source.base_path + path, sink.base_path + path
-        found = store.get_file_info(origin)
-        if found.is_file and (found.size, found.mtime) == (size, modified):
+        found = source.get_file_info(path)
+        # Some object stores give finer times in a listing than for a single file.
+        listed_times = modified, modified.replace(microsecond=0)
+        if found.is_file and found.size == size and found.mtime in listed_times:
             _make_parent(sink, path)
-            store.move(origin, _free_name(store, origin, target))
+            names = itertools.chain([path], (f"{path}~{n}" for n in itertools.count(2)))
+            target = next(name for name in names if _has_room(source, path, sink, name))
+            source.base_fs.move(source.base_path + path, sink.base_path + target)
             yield (path,)
-        elif not found.is_file and store.get_file_info(target).is_file:
+        elif not found.is_file and sink.get_file_info(path).is_file:
             yield (path,)
 
     listed = files.select("path", "size_bytes", "modified_at")
@@ -176,12 +179,16 @@ def move_files(files: DataFrame, zone: Location, destination: Location) -> int:
 
 
 def copy_files(files: DataFrame, zone: Location, destination: Location) -> int:
-    """Copy listed files to the same paths below ``destination``, and count them."""
+    """Copy listed files to the same paths below ``destination``, and count them.
+
+    A file is passed over if a different one already has its path there.
+    """
 
     def copy(source: Zone, sink: Zone, path: str) -> Iterator[tuple]:
-        _make_parent(sink, path)
-        fs.copy_files(path, path, source_filesystem=source, destination_filesystem=sink)
-        yield (path,)
+        if _has_room(source, path, sink, path):
+            _make_parent(sink, path)
+            fs.copy_files(path, path, source_filesystem=source, destination_filesystem=sink)
+            yield (path,)
 
     return for_each_file(files.select("path"), copy, "path string", zone, destination).count()
 
@@ -190,19 +197,11 @@ def _make_parent(zone: Zone, path: str) -> None:
     zone.base_fs.create_dir(dirname(zone.base_path + path))
 
 
-def _free_name(store: fs.FileSystem, origin: str, target: str) -> str:
-    """The first name for ``origin`` that is unused or holds only a whole or partial copy of it."""
-    names = itertools.chain([target], (f"{target}~{number}" for number in itertools.count(2)))
-    return next(
-        name
-        for name in names
-        if not store.get_file_info(name).is_file or _begins_with(store, origin, name)
-    )
-
-
-def _begins_with(store: fs.FileSystem, path: str, start_path: str) -> bool:
-    with store.open_input_file(path) as whole, store.open_input_file(start_path) as start:
-        while block := start.read(_BLOCK):
-            if whole.read(len(block)) != block:
-                return False
+def _has_room(source: Zone, path: str, sink: Zone, target: str) -> bool:
+    """Whether ``target`` is unused, or holds no more than a whole or partial copy of ``path``."""
+    if sink.get_file_info(target).is_file:
+        with source.open_input_file(path) as whole, sink.open_input_file(target) as start:
+            while block := start.read(_BLOCK):
+                if whole.read(len(block)) != block:
+                    return False
     return True

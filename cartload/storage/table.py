@@ -79,10 +79,10 @@ class Table:
         if order and stored is not None:
             batch = drop_outdated(batch, stored, self.key, order)
         with cached(batch):
-            arriving = self._count_by_partition(batch)
+            arriving = self._outline(batch)
             if stored is None:
                 self.replace(batch)
-                return UpsertResult(inserted=sum(arriving.values()))
+                return UpsertResult(inserted=sum(part.rows for part in arriving))
             return self._merge(stored, batch, arriving)
 
     def partition_label(self) -> Column:
@@ -106,45 +106,48 @@ class Table:
                 outgoing &= {*incoming, *vacated}
             change.publish(incoming, outgoing)
 
-    def _merge(self, stored: DataFrame, batch: DataFrame, arriving: dict[str, int]) -> UpsertResult:
-        matches = self._match_by_partition(stored, batch, arriving)
+    def _merge(self, stored: DataFrame, batch: DataFrame, arriving: list[Row]) -> UpsertResult:
+        matches = self._match_by_partition(stored, batch, arriving) if arriving else []
         unchanged = {match.partition: match.unchanged for match in matches}
+        gaining = [part for part in arriving if part.rows > unchanged.get(part.partition, 0)]
         losing = [match for match in matches if match.changed]
-        touched = {label for label, rows in arriving.items() if rows > unchanged.get(label, 0)}
-        touched.update(match.partition for match in losing)
-        if touched:
-            is_touched = self.partition_label().isin(*touched)
+        if gaining:
+            is_touched = self.partition_label().isin({part.partition for part in gaining + losing})
             current = stored.where(is_touched).select(*self.schema.names)
-            news = batch if touched.issuperset(arriving) else batch.where(is_touched)
+            news = batch if gaining == arriving else batch.where(is_touched)
             merged = self._balanced(merge_by_key(current, news, self.key))
             self.replace_partitions(merged, [self._folder_of(match.file) for match in losing])
         changed, same = sum(match.changed for match in losing), sum(unchanged.values())
-        return UpsertResult(sum(arriving.values()) - changed - same, changed, same)
+        return UpsertResult(sum(part.rows for part in arriving) - changed - same, changed, same)
 
-    def _count_by_partition(self, batch: DataFrame) -> dict[str, int]:
-        """Rows per partition of a batch, which is checked for repeated keys on the way."""
+    def _outline(self, batch: DataFrame) -> list[Row]:
+        """Per partition of a batch: its rows and key range. Raises if a key is repeated."""
         per_key = batch.groupBy(*self.key).agg(
-            F.count("*").alias("_rows"),
+            F.count("*").alias("_copies"),
             *(F.first(name).alias(name) for name in self.partition_by if name not in self.key),
         )
-        partitions = (
-            per_key.groupBy(*self.partition_by)
-            .agg(F.count("*").alias("_keys"), F.max("_rows").alias("_most"))
-            .where(F.col("_keys") > 0)
-            .select(self.partition_label(), "_keys", "_most")
-            .collect()
+        partitions = self._per_partition(
+            per_key,
+            rows=F.count("*"),
+            copies=F.max("_copies"),
+            lowest=F.min(self.key[0]),
+            highest=F.max(self.key[0]),
         )
-        if any(most > 1 for _, _, most in partitions):
-            example = per_key.where(F.col("_rows") > 1).select(*self.key).first().asDict()
+        if any(part.copies > 1 for part in partitions):
+            example = per_key.where(F.col("_copies") > 1).select(*self.key).first().asDict()
             raise RepeatedKeyError(f"the batch for {self.location} repeats keys, such as {example}")
-        return {label: keys for label, keys, _ in partitions}
+        return partitions
 
     def _match_by_partition(
-        self, stored: DataFrame, batch: DataFrame, arriving: Collection[str]
+        self, stored: DataFrame, batch: DataFrame, arriving: list[Row]
     ) -> list[Row]:
         """Per stored partition: how many of its rows the batch changes or merely repeats."""
         located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        receives_rows = self.partition_label().isin(*arriving)
+        ends = [end for part in arriving for end in (part.lowest, part.highest)]
+        if all(isinstance(end, int) for end in ends):
+            # Ids tend to grow with time, so Parquet's statistics rule out most old row groups.
+            located = located.where(F.col(self.key[0]).between(min(ends), max(ends)))
+        receives_rows = self.partition_label().isin([part.partition for part in arriving])
         # A match in any other partition has moved, so there the key is all that must be read.
         elsewhere = located.where(~receives_rows).select(
             *dict.fromkeys([*self.key, *self.partition_by]), "_file"
@@ -152,16 +155,22 @@ class Table:
         candidates = located.where(receives_rows).unionByName(elsewhere, allowMissingColumns=True)
         names = self.schema.names
         same = F.struct(*names) == F.struct(*(f"{STORED}.{name}" for name in names))
+        matched = with_stored_row(batch, candidates, self.key, "inner")
+        return self._per_partition(
+            matched.select(f"{STORED}.*", same.alias("_same")),
+            unchanged=F.count_if("_same"),
+            changed=F.count_if(~F.col("_same")),
+            file=F.min("_file"),
+        )
+
+    def _per_partition(self, rows: DataFrame, /, **measures: Column) -> list[Row]:
+        """One row of aggregates for each partition that the rows fall in, with its label."""
+        figures = F.struct(*(measure.alias(name) for name, measure in measures.items()))
         return (
-            with_stored_row(batch, candidates, self.key, "inner")
-            .select(f"{STORED}.*", same.alias("_same"))
-            .groupBy(*self.partition_by)
-            .agg(
-                F.count_if("_same").alias("unchanged"),
-                F.count_if(~F.col("_same")).alias("changed"),
-                F.min("_file").alias("file"),
-            )
-            .select(self.partition_label().alias("partition"), "unchanged", "changed", "file")
+            rows.groupBy(*self.partition_by)
+            .agg(figures.alias("_figures"), F.count("*").alias("_rows"))
+            .where(F.col("_rows") > 0)
+            .select(self.partition_label().alias("partition"), "_figures.*")
             .collect()
         )
 

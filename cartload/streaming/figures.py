@@ -51,7 +51,8 @@ class QualityMonitor(BatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.folder.spark) as scratch:
             typed = type_rows(batch, self.dataset)
-            screened = materialize(screen(typed, self.dataset, self.parents, self.today), scratch)
+            screened = screen(typed, self.dataset, self.parents, self.today, scratch=scratch)
+            screened = materialize(screened, scratch)
             self.valid.write(valid_rows(screened), batch_id)
             self.rejects.write(self.dataset, rejected_rows(screened), part=f"batch-{batch_id}")
             # A file arrives in one batch only, so distinct files add up across batches.

@@ -48,7 +48,8 @@ class _StreamedLoad(BatchJob):
     def _store(self, typed: DataFrame, run_date: Column, batch_id: int, scratch: Location) -> None:
         order = StructType.fromDDL(self.origin).names
         parents = {parent: self.house.table(parent).read() for parent in self.dataset.parents}
-        screened = materialize(screen(typed, self.dataset, parents, self.today, order), scratch)
+        screened = screen(typed, self.dataset, parents, self.today or utc_today(), order, scratch)
+        screened = materialize(screened, scratch)
         self.table.upsert(winners(screened, self.dataset, order), order)
         rejected = rejected_rows(screened).withColumn(RUN_DATE, run_date)
         self.house.rejects.write(self.dataset, rejected, part=f"batch-{batch_id}")

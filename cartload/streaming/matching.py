@@ -62,15 +62,16 @@ class LineMatcher(BatchJob):
             return valid_rows(screen(delivered(dataset), dataset, today=self.today))
 
         self._orders.write(valid(ORDERS), batch_id)
+        held = self.waiting(before=batch_id).select(*_LINE)
+        lines = held.union(valid(ORDER_ITEMS).select(*_LINE))
+        order_ids = held.select("order_id").union(delivered(ORDER_ITEMS).select("order_id"))
         known = (
             self._orders.read()
             .union(self.stored_orders.select("order_id", earliest_date()))
+            .join(order_ids.distinct(), "order_id", "left_semi")
             .groupBy("order_id")
             .agg(F.min("run_date").alias("known_since"))
         )
-        held = self.waiting(before=batch_id).select(*_LINE)
-        lines = held.union(valid(ORDER_ITEMS).select(*_LINE))
-        order_ids = held.select("order_id").union(delivered(ORDER_ITEMS).select("order_id"))
 
         (clock,) = batch.agg(F.max("run_date")).first()
         wait = F.datediff("known_since", "run_date")
