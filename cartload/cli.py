@@ -77,7 +77,9 @@ def _compact(house: Lakehouse, args: argparse.Namespace) -> None:
 
 
 def _rejects(house: Lakehouse, args: argparse.Namespace) -> None:
-    house.rejects.count_by_reason(house.dataset(args.dataset)).show(truncate=False)
+    dataset = house.dataset(args.dataset)
+    house.rejects.register(dataset, house.database)
+    house.rejects.count_by_reason(dataset).show(truncate=False)
 
 
 def _report(house: Lakehouse, args: argparse.Namespace) -> None:
@@ -110,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("hold-broken", _hold_broken, "move broken files to held/").add_argument("dataset")
     command("compact", _compact, "merge a table's small files").add_argument("dataset")
-    command("rejects", _rejects, "count rejected rows by reason").add_argument("dataset")
+    command("rejects", _rejects, "register the rejects and count them").add_argument("dataset")
     options = command("restore", _restore, "copy a run's archived files back to the raw zone")
     options.add_argument("run_date", type=day)
 

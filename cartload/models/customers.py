@@ -37,8 +37,8 @@ def segment_customers(
 
     scaled = [(axis - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def train_return_model(orders: DataFrame, cutoff: date, path: Location) -> None:

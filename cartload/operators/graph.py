@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
-from cartload.session import shuffle_partitions
 from cartload.storage.location import Location
 from cartload.storage.scratch import cached, materialize, materialize_measured
 
@@ -89,7 +88,7 @@ def page_rank(
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
 
     scores = nodes.select("node", "link_count", F.lit(even_share).alias("score"))
-    with cached(flows.repartition(shuffle_partitions(links.sparkSession), "node", "shard")) as flows:
+    with cached(flows, "node", "shard") as flows:
         for step in range(1, steps + 1):
             sent = scores.select("node", "score", every_shard.alias("shard"))
             scores = (

@@ -1,14 +1,13 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartload.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from cartload.sizing import fits_broadcast, shuffle_partitions, task_loads
 
 MAX_HOT_KEYS = 1000
 STREAM_SALTS = 16
+_LEAST_FRACTION_COUNTED = 0.001
 
 
 def lookup(
@@ -20,31 +19,37 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a ``dimension`` with one or a few rows per key (inner, left, semi or anti).
 
-    A dimension within the session's broadcast limit is left to Spark to broadcast. Beyond it, one
-    pass over the key column finds the hot keys; their facts are spread over all shuffle partitions
-    and only their dimension rows are copied.
+    The result is always that of a plain join. If either side is within the session's broadcast
+    limit, it is one. Otherwise a pass over the key column looks for hot keys; their facts are
+    spread over all shuffle partitions, and only their dimension rows are copied.
 
     ``keys_like`` stands in for ``facts`` in that pass, where it has much the same keys and is
     cheaper to read.
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-    if facts.isStreaming and keys_like is None:
+    if facts.isStreaming:
         # There is no telling which keys of a stream will be hot, so all get a few salts.
         return _salted_join(facts, dimension, key, how, F.lit(True), STREAM_SALTS)
+
     salts = shuffle_partitions(facts.sparkSession)
-    hot = hot_keys(facts if keys_like is None else keys_like, key, min(salts, MAX_HOT_KEYS))
+    keys = (facts if keys_like is None else keys_like).select(key)
+    hot = [] if fits_broadcast(facts) else hot_keys(keys, key, min(2 * salts, MAX_HOT_KEYS))
+    if not hot:
+        return facts.join(dimension, key, how)
     return _salted_join(facts, dimension, key, how, F.isnull(key) | F.col(key).isin(hot), salts)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, by its size estimate, will broadcast the rows in a join."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def hot_keys(rows: DataFrame, key: str, at_most: int) -> list:
+    """The keys, null included, that seem to hold over ``1 / at_most`` of the rows.
 
-
-def hot_keys(rows: DataFrame, key: str, at_most: int) -> Sequence:
-    """Up to ``at_most`` keys, among them every one with over ``1 / at_most`` of the rows."""
-    return rows.select(key).dropna().freqItems([key], 1 / at_most).first()[0]
+    Of a large table only a random part is counted, which is plenty to notice such a key.
+    """
+    fraction = max(1 / task_loads(rows), _LEAST_FRACTION_COUNTED)
+    counts = rows.sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("rows"))
+    # The grand total comes first: no count exceeds it, and its null key wins a tie.
+    leaders = counts.orderBy(F.desc("rows"), F.asc_nulls_first(key)).take(at_most + 1)
+    return [leader[key] for leader in leaders[1:] if leader.rows * at_most > leaders[0].rows]
 
 
 def _salted_join(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.joins import lookup
 from cartload.operators.ranking import first_per_group
-from cartload.session import shuffle_partitions
+from cartload.sizing import task_slots
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize, materialize_measured
 
@@ -73,12 +73,11 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     visitors = blocks.where(F.col("block") > 0).select(
         "basket", earlier, F.col("items").alias("visitors")
     )
-    # Each of these rows grows by orders of magnitude, which sizing tasks by bytes cannot foresee.
-    matched = visitors.join(blocks, ["basket", "block"]).repartition(
-        shuffle_partitions(blocks.sparkSession)
-    )
+    # Each joined row grows by orders of magnitude, which sizing tasks by bytes cannot foresee.
     return (
-        matched.select("items", F.explode("visitors").alias("visitor"))
+        visitors.join(blocks, ["basket", "block"])
+        .repartition(task_slots(blocks.sparkSession))
+        .select("items", F.explode("visitors").alias("visitor"))
         .select("visitor", F.explode("items").alias("item"))
         .select(F.least("item", "visitor").alias("a"), F.greatest("item", "visitor").alias("b"))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.rules import Rule
-from cartload.operators.joins import fits_broadcast, lookup
+from cartload.operators.joins import lookup
+from cartload.sizing import fits_broadcast
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize
 

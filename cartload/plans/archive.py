@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.plans.lakehouse import Lakehouse
-from cartload.session import task_slots
+from cartload.sizing import task_slots
 from cartload.sources.files import FILE_COLUMNS, copy_files, list_files, move_files
 from cartload.storage.location import Location, unique_name
 

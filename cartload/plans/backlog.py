@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ class Backlog:
     @classmethod
     def of_snapshot(cls, spark: SparkSession, folder: str, today: date = SNAPSHOT_DAY) -> "Backlog":
         snapshot = Snapshot(spark, folder)
-        return cls(snapshot.raw, snapshot.stored, today)
+        return cls(cache(snapshot.raw), snapshot.stored, today)
 
     def typed(self, dataset: Dataset) -> DataFrame:
         return screening.type_rows(self.raw(dataset), dataset)

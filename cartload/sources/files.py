@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartload.session import task_slots
+from cartload.sizing import task_slots
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
 

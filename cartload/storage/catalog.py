@@ -1,6 +1,9 @@
 """Make stored tables answer to their names in Spark SQL."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartload.errors import CartloadError
 from cartload.storage.location import Location
@@ -12,32 +15,45 @@ def register_table(table: Table, database: str, name: str) -> str:
 
     No data is copied. New partitions are added and vanished ones dropped. Returns the SQL name.
     """
-    spark = table.location.spark
+    return register_files(table.location, table.schema, database, name, table.partition_by)
+
+
+def register_files(
+    folder: Location,
+    schema: StructType,
+    database: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    source: str = "parquet",
+    options: Mapping[str, object] | None = None,
+) -> str:
+    """The same for a folder of files in any format that Spark reads."""
+    spark = folder.spark
     sql_name = f"{_quoted(database)}.{_quoted(name)}"
     # Dropping a database removes its folder, so that must not be the one that holds the tables.
-    home = table.location.parent / "_catalog" / database
+    home = folder.parent / "_catalog" / database
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(home)}")
 
     if spark.catalog.tableExists(sql_name):
-        _require_same_location(table, sql_name)
+        _require_location(sql_name, folder)
     else:
-        partitions = ", ".join(map(_quoted, table.partition_by))
-        spark.sql(
-            f"CREATE TABLE {sql_name} ({table.schema.toDDL()}) USING parquet "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_literal(table.location)}"
-        )
-    if table.partition_by:
+        clauses = [f"CREATE TABLE {sql_name} ({schema.toDDL()}) USING {source}"]
+        if options:
+            pairs = (f"{_literal(option)} = {_literal(value)}" for option, value in options.items())
+            clauses.append(f"OPTIONS ({', '.join(pairs)})")
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})")
+        spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder)}"]))
+    if partition_by:
         spark.sql(f"REPAIR TABLE {sql_name} SYNC PARTITIONS")
     spark.catalog.refreshTable(sql_name)
     return sql_name
 
 
-def _require_same_location(table: Table, sql_name: str) -> None:
-    spark = table.location.spark
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name}")
+def _require_location(sql_name: str, folder: Location) -> None:
+    details = folder.spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name}")
     registered = details.where(F.col("col_name") == "Location").tail(1)[0].data_type
-    if Location(spark, registered).uri != table.location.uri:
+    if Location(folder.spark, registered).uri != folder.uri:
         raise CartloadError(f"{sql_name} already names the table at {registered}")
 
 
@@ -45,5 +61,5 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _literal(location: Location) -> str:
-    return "'" + location.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.session import task_slots
+from cartload.sizing import task_slots
 from cartload.storage.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -16,10 +16,11 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 
 def file_layout(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``size_bytes`` per partition. No file is opened."""
-    fields = [*StructType.fromDDL(_FILE_COLUMNS), *(table.schema[name] for name in table.partition_by)]
-    listing = table.location.spark.read.format("binaryFile").schema(StructType(fields))
+    partition_fields = (table.schema[name] for name in table.partition_by)
     return (
-        listing.load(table.location.uri)
+        table.location.spark.read.format("binaryFile")
+        .schema(StructType([*StructType.fromDDL(_FILE_COLUMNS), *partition_fields]))
+        .load(table.location.uri)
         .groupBy(*table.partition_by)
         .agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cartload.operators.union import union_labelled
 from cartload.operators.validate import REASON
 from cartload.spec import Dataset
+from cartload.storage.catalog import register_files
 from cartload.storage.location import Location, unique_name
 from cartload.storage.staging import StagedChange
 
@@ -57,8 +58,7 @@ class RejectStore:
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's rejects of all runs: ``run_date``, the reason and the typed columns."""
-        folder = self.folder(dataset)
-        schema = StructType([*dataset.schema, StructField(REASON, StringType())])
+        folder, schema = self.folder(dataset), _file_schema(dataset)
         reader = self.zone.spark.read.schema(schema).options(recursiveFileLookup=True, **_LOSSLESS)
         # With a null marker that no cell can hold, only unquoted empty cells are null.
         rows = reader.csv([folder.uri] if folder.exists() else [], nullValue=unique_name())
@@ -73,3 +73,14 @@ class RejectStore:
     def read_all(self, datasets: Sequence[Dataset]) -> DataFrame:
         """The rejects of several datasets in one table, null where a dataset lacks a column."""
         return union_labelled("dataset", {each.name: self.read(each) for each in datasets})
+
+    def register(self, dataset: Dataset, database: str) -> str:
+        """Make the dataset's rejects of all runs the SQL table ``<dataset>_rejects``."""
+        folder, name = self.folder(dataset), f"{dataset.name}_rejects"
+        folder.make_folder()
+        options = _LOSSLESS | {"recursiveFileLookup": True}
+        return register_files(folder, _file_schema(dataset), database, name, (), "csv", options)
+
+
+def _file_schema(dataset: Dataset) -> StructType:
+    return StructType([*dataset.schema, StructField(REASON, StringType())])

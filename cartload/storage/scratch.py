@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartload.errors import CartloadError
+from cartload.sizing import partitions_for, shuffle_partitions
 from cartload.storage.location import Location, OwnFolder, unique_name
 
 
@@ -61,8 +62,17 @@ def materialize_measured(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the block. Lost parts are computed again."""
+def cached(rows: DataFrame, *by: str) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the block, optionally partitioned ``by`` some columns.
+
+    The lineage stays, so parts lost with an executor are computed again.
+    """
+    # Spark does not merge the small shuffle partitions of a cached plan by itself.
+    partitions = partitions_for(rows)
+    if by:
+        rows = rows.repartition(partitions, *by)
+    elif partitions < shuffle_partitions(rows.sparkSession):
+        rows = rows.coalesce(partitions)
     try:
         yield rows.persist()
     finally:

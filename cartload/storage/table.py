@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cartload.errors import RepeatedKeyError, UnfinishedChangeError
 from cartload.operators.conform import fit_to_schema
 from cartload.operators.merge import STORED, drop_outdated, merge_by_key, with_stored_row
-from cartload.session import estimated_bytes, task_bytes, task_slots
+from cartload.sizing import task_loads, task_slots
 from cartload.storage.location import Location
 from cartload.storage.scratch import cached
 from cartload.storage.staging import StagedChange, finish_change, has_unfinished_change
@@ -185,7 +185,7 @@ class Table:
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather quiet partitions into one file each and split busy ones over several tasks."""
         rows = fit_to_schema(rows, self.schema)
-        if self.partition_by and estimated_bytes(rows) <= task_bytes(rows.sparkSession):
+        if self.partition_by and task_loads(rows) <= 1:
             # Sized by bytes, one task would create all the files, one after the other.
             return rows.repartition(task_slots(rows.sparkSession), *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)

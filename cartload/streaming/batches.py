@@ -25,8 +25,8 @@ class BatchJob(ABC):
         """Apply one micro-batch. Applying the last one again must change nothing."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        checkpoint = (self.folder / "checkpoint").uri
-        return stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
+        return writer.foreachBatch(self.process)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartload.operators.joins import lookup
 from cartload.operators.validate import rejected_rows
-from cartload.plans.archive import archive_files
+from cartload.plans.archive import archive_files, finish_archiving
 from cartload.plans.lakehouse import Lakehouse
 from cartload.plans.load import read_intact, utc_today
 from cartload.plans.screening import screen, type_rows, winners
@@ -75,23 +75,22 @@ class FileStreamLoad(_StreamedLoad):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         house, dataset = self.house, self.dataset
-        run_date = self._run_date(batch_id)
-        stored = self.folder / "batches" / f"{batch_id}-stored.json"
+        # If this batch was stopped while archiving, that leaves none of its files to be found.
+        finish_archiving(house, dataset.name)
         with workspace(house.spark) as scratch:
             manifest = Manifest.freeze(house.raw, look_up_files(batch, house.raw), scratch)
-            # Once archiving has begun some files are gone, and the rest must not be loaded alone.
-            if not stored.exists():
-                times = batch.groupBy(F.col("path").alias(SOURCE_FILE)).agg(
-                    F.max("uploaded_at").alias("uploaded_at")
-                )
-                typed = lookup(read_intact(manifest, dataset, scratch), times, SOURCE_FILE)
-                self._store(typed, F.lit(run_date), batch_id, scratch)
-                stored.write_json({"files": manifest.count})
+            if not manifest.count:
+                return
+            by_file = batch.groupBy(F.col("path").alias(SOURCE_FILE))
+            times = by_file.agg(F.max("uploaded_at").alias("uploaded_at"))
+            typed = lookup(read_intact(manifest, dataset, scratch), times, SOURCE_FILE)
+            run_date = self._run_date(batch_id)
+            self._store(typed, F.lit(run_date), batch_id, scratch)
             archive_files(house, dataset.name, manifest.files, run_date)
 
     def _run_date(self, batch_id: int) -> date:
         """The day a batch was first tried, so that a retry after midnight uses the same folders."""
-        note = self.folder / "batches" / f"{batch_id}-started.json"
+        note = self.folder / "run_dates" / f"{batch_id}.json"
         if not note.exists():
             note.write_json({RUN_DATE: (self.today or utc_today()).isoformat()})
         return date.fromisoformat(note.read_json()[RUN_DATE])
@@ -100,15 +99,17 @@ class FileStreamLoad(_StreamedLoad):
 def watch_uploads(house: Lakehouse, dataset: Dataset) -> DataFrame:
     """Announce a dataset's new files by listing its folder, dated by their modification time.
 
-    Spark's listing passes over empty files and names that start with ``_`` or ``.``. Where the
-    store keeps a log of uploads, streaming that is exact and spares the listing.
+    Spark's listing passes over empty files, names that start with ``_`` or ``.``, and paths it has
+    seen in the last seven days. Where the store keeps a log of uploads, streaming that is exact
+    and spares the listing.
     """
     folder = house.raw / dataset.name
     folder.make_folder()
     listing = (
         house.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
+        # A batch that is offered again may name files that are archived by then.
+        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
         .load(folder.uri)
     )
     relative = F.substr("path", F.lit(len(folder.uri) - len(dataset.name) + 1))

@@ -93,7 +93,6 @@ class LineMatcher(BatchJob):
 
     @property
     def _lines(self) -> BatchLog:
-        columns = (
-            "run_date date, source_file string, id long, order_id long, status string, wait_days int"
-        )
-        return BatchLog(self.folder / "lines", StructType.fromDDL(columns))
+        line = "run_date date, source_file string, id long, order_id long"
+        schema = StructType.fromDDL(f"{line}, status string, wait_days int")
+        return BatchLog(self.folder / "lines", schema)

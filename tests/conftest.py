@@ -1,12 +1,97 @@
-from tests.support.fixtures import (
-    ask,
-    awkward_dir,
-    data_dir,
-    empty_dir,
-    folder,
-    house,
-    sample_dir,
-    spark,
-)
-
-__all__ = ["ask", "awkward_dir", "data_dir", "empty_dir", "folder", "house", "sample_dir", "spark"]
+"""The session, the snapshots and an empty lakehouse."""
+
+import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
+import duckdb
+import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+
+from cartload.plans.lakehouse import Lakehouse
+from cartload.session import local_session
+from cartload.storage.location import Location
+from tests.support.awkward import write_snapshot
+from tests.support.frames import UNUSUAL_SETTINGS, settings
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = local_session(cores=4, memory="4g")
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_snapshot(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_snapshot(folder, empty=True)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, spark) -> Iterator[str]:
+    with settings(spark, UNUSUAL_SETTINGS if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def started(request, spark) -> Iterator[dict[str, Future]]:
+    """Start the ``query`` of each of the module's selected tests, a few at a time.
+
+    On small data a query mostly waits for planning, so this shortens a run considerably.
+    """
+
+    def run(query, snapshot: str, folder: str) -> pa.Table:
+        session = spark.newSession()
+        with settings(session, UNUSUAL_SETTINGS if snapshot == "awkward" else {}):
+            return query(session, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        futures = {}
+        for test in request.session.items:
+            if test.module is request.module and "result" in test.fixturenames:
+                query, snapshot = (test.callspec.params[name] for name in ("query", "data_dir"))
+                folder = request.getfixturevalue(f"{snapshot}_dir")
+                futures[test.nodeid] = pool.submit(run, query, snapshot, folder)
+        yield futures
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started, query, data_dir) -> pa.Table:
+    """What the test's ``query`` parameter returns for ``data_dir``."""
+    return started[request.node.nodeid].result()
+
+
+@pytest.fixture
+def ask(data_dir):
+    """Run DuckDB SQL on the tables of ``data_dir`` and get the rows as dictionaries."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        yield lambda sql: connection.sql(sql).to_arrow_table().to_pylist()
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    return Location(spark, tmp_path)
+
+
+@pytest.fixture
+def house(folder) -> Lakehouse:
+    return Lakehouse.below(folder, database=folder.name.lower())

@@ -76,7 +76,8 @@ class _Maker(random.Random):
         """The value as an export might write or mangle it."""
         if isinstance(value, datetime):
             text = value.replace(tzinfo=None).isoformat(self.pick(" ", "T"))
-            odd = [text + "Z", text + "+05:30", text[:16] + "-02:00", text[:10], text[:11] + "25:00"]
+            odd = [text + "Z", text + "+05:30", text[:16] + "-02:00"]
+            odd += [text[:10], text[:11] + "25:00"]
         elif isinstance(value, date):
             text = value.isoformat()
             odd = [f"2025-{value.month}-{value.day}", text + "Tx", "2025-02-30", "2025/04/01"]
@@ -150,7 +151,8 @@ def write_snapshot(folder: Path, seed: int = 1, empty: bool = False) -> None:
         records = [] if empty else [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
-    for dataset, stored, per_file in ((PRODUCTS, 160, 12), (ORDERS, 290, 14), (ORDER_ITEMS, 1400, 70)):
+    sizes = (PRODUCTS, 160, 12), (ORDERS, 290, 14), (ORDER_ITEMS, 1400, 70)
+    for dataset, stored, per_file in sizes:
         rows = [maker.row(dataset, key) for key in range(stored)]
         write(f"dwh_{dataset.name}", rows, to_arrow_schema(dataset.schema))
 

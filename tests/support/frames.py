@@ -6,9 +6,17 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+Frame = DataFrame | pa.Table
+
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# No result may depend on these, so the awkward snapshot is read with all of them turned around.
+UNUSUAL_SETTINGS = NO_BROADCAST | {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.ansi.enabled": "false",
+}
 
 
 @contextmanager
@@ -23,19 +31,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def records(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def records(frame: Frame) -> list[dict]:
+    return _table(frame).to_pylist()
 
 
-def tuples(frame: DataFrame) -> list[tuple]:
+def tuples(frame: Frame) -> list[tuple]:
     """The rows in sorted order, nulls last."""
     return sorted((_plain(row.values()) for row in records(frame)), key=_sort_key)
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Mapping], ordered: bool = False) -> None:
+def assert_rows(frame: Frame, expected: Iterable[Mapping], ordered: bool = False) -> None:
     """The frame holds exactly the expected rows, up to rounding noise in doubles."""
-    found = [_plain(row.values()) for row in records(frame)]
-    wanted = [_plain(row[name] for name in frame.columns) for row in expected]
+    table = _table(frame)
+    found = [_plain(row.values()) for row in records(table)]
+    wanted = [_plain(row[name] for name in table.column_names) for row in expected]
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -49,6 +58,10 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def _table(frame: Frame) -> pa.Table:
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
+
+
 def _plain(values: Iterable) -> tuple:
     return tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in values)
 

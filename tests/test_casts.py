@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from cartload.errors import MissingColumnsError
 from cartload.functions.casts import SPREADSHEET_MISSING_MARKERS
 from cartload.operators.conform import cast_to_schema, normalize_missing
-from tests.support.fixtures import UNUSUAL_SETTINGS
-from tests.support.frames import settings, tuples
+from tests.support.frames import UNUSUAL_SETTINGS, settings, tuples
 
 APRIL_1 = date(2025, 4, 1)
 

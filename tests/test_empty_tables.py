@@ -27,6 +27,7 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_on_empty_tables(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(query.__name__, 0)
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_on_empty_tables(result, query):
+    assert result.num_rows == ROWS_WITHOUT_DATA.get(query.__name__, 0)

@@ -28,26 +28,30 @@ def typed_sheets(data_dir, dataset, sheet=None):
     ]
 
 
-def test_csv_scan(spark, data_dir):
+@pytest.mark.parametrize("query", [scans.csv_scan])
+def test_csv_scan(result, data_dir):
     expected = [
         {"source_file": file["path"]} | {name: cell or None for name, cell in record.items()}
         for file in by_hand.uploads(data_dir, "products/")
         for record in by_hand.read_records(file["content"], PRODUCTS).values()
     ]
-    assert_rows(scans.csv_scan(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_xlsx_scan(spark, data_dir):
-    assert_rows(scans.xlsx_scan(spark, data_dir), typed_sheets(data_dir, ORDER_ITEMS))
+@pytest.mark.parametrize("query", [scans.xlsx_scan])
+def test_xlsx_scan(result, data_dir):
+    assert_rows(result, typed_sheets(data_dir, ORDER_ITEMS))
 
 
-def test_xlsx_named_sheet_scan(spark, data_dir):
+@pytest.mark.parametrize("query", [scans.xlsx_named_sheet_scan])
+def test_xlsx_named_sheet_scan(result, data_dir):
     expected = typed_sheets(data_dir, ORDERS, "Adjustments")
     assert expected
-    assert_rows(scans.xlsx_named_sheet_scan(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_file_schema_check(spark, data_dir):
+@pytest.mark.parametrize("query", [scans.file_schema_check])
+def test_file_schema_check(result, data_dir):
     def check(content, dataset):
         try:
             header = set(by_hand.read_cells(content, dataset)[1].values()) - {""}
@@ -62,24 +66,28 @@ def test_file_schema_check(spark, data_dir):
         for prefix in ("", "held/")
         for file in by_hand.uploads(data_dir, f"{prefix}{dataset.name}/")
     ]
-    assert tuples(scans.file_schema_check(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-@pytest.mark.parametrize("dataset", RETAIL, ids=lambda dataset: dataset.name)
-def test_load_of_one_dataset(spark, data_dir, dataset):
+@pytest.mark.parametrize(
+    ("query", "dataset"), [(getattr(queries, f"load_{each.name}"), each) for each in RETAIL]
+)
+def test_load_of_one_dataset(result, data_dir, dataset):
     expected = Warehouse(data_dir)
     for each in (*dataset.parents, dataset):
         expected.load_uploads(each)
-    assert_rows(getattr(queries, f"load_{dataset.name}")(spark, data_dir), expected.rows(dataset))
+    assert_rows(result, expected.rows(dataset))
 
 
-def test_load_all(spark, data_dir):
+@pytest.mark.parametrize("query", [queries.load_all])
+def test_load_all(result, data_dir):
     warehouse = Warehouse(data_dir)
     expected = [labelled(warehouse.load_uploads(each), dataset=each.name) for each in RETAIL]
-    assert_rows(queries.load_all(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_load_replay(spark, data_dir):
+@pytest.mark.parametrize("query", [queries.load_replay])
+def test_load_replay(result, data_dir):
     warehouse = Warehouse(data_dir)
     expected = [
         labelled(warehouse.load_uploads(dataset), dataset=dataset.name, run_date=run_date)
@@ -87,10 +95,11 @@ def test_load_replay(spark, data_dir):
         for dataset in RETAIL
     ]
     assert not any(tally["inserted"] or tally["changed"] for tally in expected[3:])
-    assert_rows(queries.load_replay(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_backfill_runs(spark, data_dir):
+@pytest.mark.parametrize("query", [queries.backfill_runs])
+def test_backfill_runs(result, data_dir):
     warehouse = Warehouse(data_dir)
     rows = (row for dataset in RETAIL for row in by_hand.table(data_dir, f"raw_{dataset.name}"))
     expected = [
@@ -98,20 +107,22 @@ def test_backfill_runs(spark, data_dir):
         for run_date in sorted({row["run_date"] for row in rows})
         for dataset in RETAIL
     ]
-    assert_rows(queries.backfill_runs(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_load_restart_after_stop(spark, data_dir):
+@pytest.mark.parametrize("query", [drills.load_restart_after_stop])
+def test_load_restart_after_stop(result, data_dir):
     warehouse = Warehouse(data_dir)
     warehouse.load_uploads(ORDERS)
     stored = [row | {"_rejection_reason": None} for row in warehouse.rows(ORDERS)]
-    assert_rows(drills.load_restart_after_stop(spark, data_dir), stored + warehouse.rejects[ORDERS])
+    assert_rows(result, stored + warehouse.rejects[ORDERS])
 
 
-def test_load_by_dataset_name(spark, data_dir):
+@pytest.mark.parametrize("query", [drills.load_by_dataset_name])
+def test_load_by_dataset_name(result, data_dir):
     warehouse = Warehouse(data_dir, stored=())
     products, orders, lines = (warehouse.load_uploads(dataset) for dataset in RETAIL)
-    assert tuples(drills.load_by_dataset_name(spark, data_dir)) == [
+    assert tuples(result) == [
         (1, "order_items", "missing_parent", 0, None),
         (2, "Orders", "unknown_dataset", 0, None),
         (3, "products", "loaded", products["files"], products["stored_rows"]),
@@ -121,11 +132,12 @@ def test_load_by_dataset_name(spark, data_dir):
     ]
 
 
-def test_stream_load_product_files(spark, data_dir):
+@pytest.mark.parametrize("query", [stream_load_product_files])
+def test_stream_load_product_files(result, data_dir):
     warehouse = Warehouse(data_dir)
     warehouse.load_uploads(PRODUCTS, by="uploaded_at")
     sources = warehouse.sources[PRODUCTS]
     expected = [
         row | {"source_file": sources.get(row["product_id"])} for row in warehouse.rows(PRODUCTS)
     ]
-    assert_rows(stream_load_product_files(spark, data_dir), expected)
+    assert_rows(result, expected)

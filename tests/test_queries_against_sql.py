@@ -24,11 +24,16 @@ RANKINGS = {
 }
 
 
-@pytest.mark.parametrize(("package", "name"), STATED)
-def test_query_equals_its_sql(spark, data_dir, ask, package, name):
-    query = getattr(import_module(f"cartload.{package}.queries"), name)
-    result, expected = query(spark, data_dir), ask(statement(package, name))
-
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (getattr(import_module(f"cartload.{package}.queries"), name), statement(package, name))
+        for package, name in STATED
+    ],
+    ids=[name for _, name in STATED],
+)
+def test_query_equals_its_sql(result, ask, query, sql):
+    expected = ask(sql)
     assert expected, "the snapshot gives this query nothing to find"
-    assert sorted(result.columns) == sorted(expected[0])
-    assert_rows(result, expected, ordered=name in RANKINGS)
+    assert sorted(result.column_names) == sorted(expected[0])
+    assert_rows(result, expected, ordered=query.__name__ in RANKINGS)

@@ -16,6 +16,7 @@ from tests.support.frames import tuples
 from tests.support.uploads import Cell, csv_file, upload, workbook
 
 TRICKY_TEXT = st.text(alphabet=' ,"\\\n\r\ta<&é\U0001f33f', max_size=8)
+LINE_ENDS = st.sampled_from(["\n", "\r\n"])
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def test_csv_columns_bind_by_each_files_own_header(manifest_of):
     ]
 
 
-@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT)), st.booleans(), st.sampled_from(["\n", "\r\n"]))
+@given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT)), st.booleans(), LINE_ENDS)
 def test_any_text_survives_csv(rows, bom, line_end):
     rows = [["a", "b"], *map(list, rows)]
     content = csv_file(rows, bom, lineterminator=line_end, quoting=csv.QUOTE_ALL)
