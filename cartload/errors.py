@@ -17,6 +17,10 @@ class RepeatedKeyError(CartloadError, ValueError):
     """A batch holds a key twice, so there is no telling which row should be stored."""
 
 
+class UnreadableFileError(CartloadError, ValueError):
+    """A file's bytes are not in its format. Unlike a storage error, a retry will not help."""
+
+
 class BrokenFilesError(CartloadError):
     """Files are unreadable in their format or lack a declared column."""
 

@@ -25,7 +25,7 @@ def fit_and_save(
         F.lit([0.0] * len(features)), F.col("id").cast("double"), F.lit(1)
     )
     weighted = cells.union(prior).withColumn("features", array_to_vector("features"))
-    with cached(weighted):
+    with cached(weighted) as weighted:
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(weighted).save(path.uri)
 
 

@@ -55,8 +55,9 @@ def hot_keys(rows: DataFrame, key: str, at_most: int) -> list:
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, salts: int
 ) -> DataFrame:
-    # The salt comes from the row's content, so a retried task sends it to the same place.
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), salts).cast("int")).otherwise(0)
+    # Each input partition salts with its own number. That parts even identical rows, and unlike a
+    # random salt it sends them to the same place when a task is retried.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     copies = dimension.withColumn("_salt", every_salt)
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")

@@ -7,7 +7,6 @@ column order and must be refused when damaged, so they are decoded in tasks inst
 
 import codecs
 import csv
-import io
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartload.errors import UnreadableFileError
 from cartload.sources.files import BYTES_PER_TASK, Manifest, Zone, for_each_file
 from cartload.sources.scan import Record
 
@@ -44,21 +44,20 @@ class Csv:
     def records(self, stream: BinaryIO, start: int = 0, end: int = sys.maxsize) -> Iterator[Record]:
         """The file's header and the records from byte ``start`` up to ``end``."""
         csv.field_size_limit(sys.maxsize)
-        buffered = io.BufferedReader(stream, 1 << 20)
-        has_mark = buffered.read(len(_MARK)) == _MARK
-        records = _records_between(buffered, len(_MARK) * has_mark, end)
+        has_mark = stream.read(len(_MARK)) == _MARK
+        records = _records_between(stream, len(_MARK) * has_mark, end)
         header = next(records, None)
         if header is None:
             # A piece may consist of blank lines that come before the header.
-            if buffered.peek(1):
+            if stream.read(1):
                 return
-            raise ValueError("there is no header")
+            raise UnreadableFileError("there is no header")
         yield None, header
-        if start > buffered.tell():
-            records = _records_between(buffered, start, end)
+        if start > stream.tell():
+            records = _records_between(stream, start, end)
         for cells in records:
             if len(cells) > len(header) and any(cells[len(header) :]):
-                raise ValueError(f"a record has {len(cells)} cells, the header {len(header)}")
+                raise UnreadableFileError("a record has more cells than the header")
             yield None, cells
 
     def _cut(self, manifest: Manifest, files: DataFrame) -> DataFrame:
@@ -108,7 +107,10 @@ def _records_between(stream: BinaryIO, start: int, end: int) -> Iterator[list[st
             position += len(line)
             yield line.decode()
 
-    return filter(None, csv.reader(lines(), strict=True))
+    try:
+        yield from filter(None, csv.reader(lines(), strict=True))
+    except (UnicodeDecodeError, csv.Error) as error:
+        raise UnreadableFileError(f"not readable as CSV: {error}") from error
 
 
 def _quote_layout(extended: bytes) -> tuple[int, list[tuple[int | None, bool]]]:

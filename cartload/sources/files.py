@@ -33,6 +33,7 @@ FILE_COLUMNS = "path string, size_bytes long, modified_at timestamp"
 BYTES_PER_TASK = 32 << 20
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OPEN_COST_BYTES = 128 << 10
 _ROWS_PER_BATCH = 10_000
 _BLOCK = 1 << 20
 
@@ -61,8 +62,8 @@ class Manifest:
 
     def spread(self, work: DataFrame) -> DataFrame:
         """Deal out work on these files by their size, which Spark cannot tell from a list."""
-        at_least = task_slots(self.zone.spark)
-        return work.repartition(max(at_least, ceil(self.total_bytes / BYTES_PER_TASK)))
+        tasks = ceil((self.total_bytes + self.count * _OPEN_COST_BYTES) / BYTES_PER_TASK)
+        return work.repartition(max(tasks, task_slots(self.zone.spark)))
 
 
 def open_zone(uri: str) -> Zone:

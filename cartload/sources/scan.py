@@ -1,24 +1,21 @@
 """Read many files as one table of text, binding columns by each file's own header."""
 
-import csv
-import zlib
+import io
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO, Protocol
-from xml.etree.ElementTree import ParseError
-from zipfile import BadZipFile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartload.errors import MissingColumnsError
+from cartload.errors import MissingColumnsError, UnreadableFileError
 from cartload.sources.files import Manifest, Zone, for_each_file
 
 SOURCE_FILE = "source_file"
 SHEET_ROW = "sheet_row"
 PROBLEM = "_problem"
 
-# What bad bytes raise. Storage errors are not among them: they fail the task, and Spark retries.
-UNREADABLE = (ValueError, LookupError, EOFError, csv.Error, BadZipFile, zlib.error, ParseError)
+# On an object store every read is a request, so reads are large.
+_READ_BYTES = 1 << 20
 
 Record = tuple[int | None, list[str | None]]
 
@@ -32,7 +29,7 @@ class FileFormat(Protocol):
     def records(self, stream: BinaryIO, *piece: int) -> Iterator[Record]:
         """The header, then the data records, each as (sheet row number or None, cells).
 
-        Yields nothing if the file is to be passed over.
+        Yields nothing for a file to pass over, and raises ``UnreadableFileError`` for a bad one.
         """
 
 
@@ -46,11 +43,11 @@ def scan_files(manifest: Manifest, file_format: FileFormat, columns: Sequence[st
 
     def read(zone: Zone, path: str, *piece: int) -> Iterator[tuple]:
         try:
-            with zone.open_input_file(path) as stream:
+            with io.BufferedReader(zone.open_input_file(path), _READ_BYTES) as stream:
                 for number, cells in _bound(file_format.records(stream, *piece), columns):
                     yield path, number, None, *cells
-        except UNREADABLE as error:
-            yield path, None, f"{type(error).__name__}: {error}", *[None] * len(columns)
+        except (UnreadableFileError, MissingColumnsError) as error:
+            yield path, None, str(error), *[None] * len(columns)
 
     cells = ", ".join(f"`{name}` string" for name in columns)
     schema = f"{SOURCE_FILE} string, {SHEET_ROW} int, {PROBLEM} string, {cells}"

@@ -11,6 +11,7 @@ from cartload.operators.conform import normalize_missing
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS
 from cartload.spec import Dataset
 
+# The day a snapshot is taken to be from, unless a job is given another ``today``.
 SNAPSHOT_DAY = date(2025, 8, 1)
 
 

@@ -4,18 +4,22 @@ Cells come out as text in spellings that ``functions.casts`` reads; typing is le
 format ends a sheet at 1,048,576 rows, which bounds what one file can ask of a task.
 """
 
+import io
 import posixpath
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
+from lzma import LZMAError
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, iterparse, parse
-from zipfile import ZipFile
+from xml.etree.ElementTree import Element, ParseError, iterparse, parse
+from zipfile import BadZipFile, ZipFile
 
 from pyspark.sql import DataFrame
 
+from cartload.errors import UnreadableFileError
 from cartload.sources.files import Manifest
 from cartload.sources.scan import Record
 
@@ -24,6 +28,9 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
+_BAD_PACKAGE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (ParseError, LookupError, ValueError, OverflowError)
+
 
 @dataclass(frozen=True)
 class Workbook:
@@ -41,7 +48,14 @@ class Workbook:
 
     def records(self, stream: BinaryIO) -> Iterator[Record]:
         """The sheet's rows that hold a value, the header first."""
-        book = _Book(ZipFile(stream))
+        # Fetched in one go, so that whatever fails after this is the fault of the bytes.
+        content = io.BytesIO(stream.read())
+        try:
+            yield from self._rows(_Book(ZipFile(content)))
+        except _BAD_PACKAGE + _BAD_CONTENT as error:
+            raise UnreadableFileError(f"not readable as a workbook: {error}") from error
+
+    def _rows(self, book: "_Book") -> Iterator[Record]:
         if self.sheet not in book.sheets:
             if self.optional:
                 return

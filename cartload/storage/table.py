@@ -78,7 +78,7 @@ class Table:
         stored = self._scan() if self.exists() else None
         if order and stored is not None:
             batch = drop_outdated(batch, stored, self.key, order)
-        with cached(batch):
+        with cached(batch) as batch:
             arriving = self._outline(batch)
             if stored is None:
                 self.replace(batch)
@@ -90,7 +90,9 @@ class Table:
 
         It uses partition columns alone, so a filter on it skips the other partitions' files.
         """
-        return F.to_json(F.struct(*self.partition_by))
+        # Spark files empty text under null, so the two must share a label.
+        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        return F.to_json(F.array(*values))
 
     def replace_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
         """Make ``rows``, laid out as they are, the whole content of the partitions they fall in.

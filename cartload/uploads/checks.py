@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartload.errors import UnreadableFileError
 from cartload.operators.joins import lookup
 from cartload.operators.ranking import POSITION, in_sequence
-from cartload.sources.scan import UNREADABLE
 from cartload.spec import Dataset
 from cartload.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def check_headers(uploads: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     def header_of(dataset: str, content: bytes) -> list[str] | None:
         try:
             _, header = next(formats[dataset].records(io.BytesIO(content)), (None, []))
-        except UNREADABLE:
+        except UnreadableFileError:
             return None
         return [name for name in header if name]
 

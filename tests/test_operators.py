@@ -66,9 +66,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed_facts, dimension, how
         assert tuples(salted) == tuples(skewed_facts.join(dimension, "key", how))
 
 
-def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed_facts, dimension):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["distinct", "identical"])
+def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, skewed_facts, dimension, columns):
     with settings(spark, MANY_TASKS):
-        joined = lookup(skewed_facts, dimension, "key", "left")
+        joined = lookup(skewed_facts.select(columns), dimension, "key", "left")
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("detail"))
         assert max(rows for _, rows, _ in loads.collect()) < 12_000 / 4
 

@@ -74,7 +74,8 @@ def test_partition_values_may_need_escaping(blank, rows):
     table = replace(blank, partition_by=["note"])
     table.replace(rows([(1, MON, "a/b %20:c"), (2, MON, "x y")]))
     table.upsert(rows([(1, MON, "new"), (2, MON, None)]))
-    assert tuples(table.read()) == [(1, MON, "new"), (2, MON, None)]
+    table.upsert(rows([(3, MON, "")]))
+    assert tuples(table.read()) == [(1, MON, "new"), (2, MON, None), (3, MON, None)]
 
 
 def test_a_composite_key_matches_on_all_its_columns(blank, rows):
