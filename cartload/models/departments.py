@@ -26,19 +26,19 @@ def train(products: DataFrame, path: Location) -> None:
     )
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
     # Cubing lets one telling word outvote several that occur everywhere.
-    counts.select("word", "department", F.pow(share, 3).alias("vote")).write.parquet(path.uri)
+    # As decimals, the votes of equal names add up, and tie, in exactly the same way.
+    votes = counts.select("word", "department", F.pow(share, 3).cast("decimal(8, 7)").alias("vote"))
+    votes.where((F.col("vote") > 0) | (F.col("word") == _ANY_NAME)).write.parquet(path.uri)
 
 
 def predict(products: DataFrame, path: Location) -> DataFrame:
     """Each product's id, stored ``department`` and ``predicted_department``."""
     model = products.sparkSession.read.parquet(path.uri)
-    # Adding votes as decimals makes equal names tie in the same way.
-    votes = F.sum(F.col("vote").cast("decimal(8, 7)"))
     winner = F.min(F.struct((-F.col("votes")).alias("behind"), "department"))["department"]
     predicted = (
         lookup(products.select("product_id", _each_word()), model, "word")
         .groupBy("product_id", "department")
-        .agg(votes.alias("votes"))
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("product_id")
         .agg(winner.alias("predicted_department"))
     )

@@ -2,31 +2,44 @@
 
 Spark's CSV source binds all files of a scan by position, gives a whole file to one task once
 cells may hold line breaks, and repairs bad bytes and open quotes silently. Store exports differ in
-column order and must be refused when damaged, so they are decoded in tasks instead.
+column order and must be refused when damaged, so tasks decode them with Arrow instead.
 """
 
 import codecs
 import csv
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.errors import UnreadableFileError
-from cartload.sources.files import BYTES_PER_TASK, Manifest, Zone, for_each_file
-from cartload.sources.scan import Record
+from cartload.sources.files import (
+    BYTES_PER_TASK,
+    ROWS_PER_BATCH,
+    Batch,
+    Manifest,
+    Zone,
+    for_each_file,
+)
+from cartload.sources.scan import FileFormat, Record, places_of
 
 _MARK = codecs.BOM_UTF8
 # The bytes after which a quote may open a cell, or reopen it as the second of a doubled quote.
 _BEFORE_OPENING_QUOTE = list(b',\n"')
+# Text in which quotes only enclose whole cells and, outside them, CR only comes before LF.
+_WELL_FORMED = re.compile(rb'(?:[^"\r]++|\r\n|(?<=[,\n])(?:"[^"]*+")++(?![^,\r\n]))*+')
 
 
 @dataclass(frozen=True)
-class Csv:
+class Csv(FileFormat):
     """UTF-8 text with a header, commas, and quoted cells that double their quotes."""
 
     piece_bytes: int = BYTES_PER_TASK
@@ -60,6 +73,22 @@ class Csv:
                 raise UnreadableFileError("a record has more cells than the header")
             yield None, cells
 
+    def batches(
+        self, stream: BinaryIO, columns: Sequence[str], start: int, end: int
+    ) -> Iterable[Batch]:
+        """Decode a well-formed piece in one vectorised call, and any other record by record."""
+        _, header = next(self.records(stream, start, end), (None, columns))
+        places = places_of(columns, header)
+        size = end - stream.seek(max(start, stream.tell()))
+        if 0 < size <= 2 * self.piece_bytes:
+            body = b"\n" + stream.read(size)
+            if _WELL_FORMED.fullmatch(body):
+                with suppress(pa.ArrowInvalid):
+                    parts = _as_text(body, len(header)).select(places).to_batches(ROWS_PER_BATCH)
+                    return [(pa.nulls(len(part)), *part.columns) for part in parts]
+        stream.seek(0)
+        return super().batches(stream, columns, start, end)
+
     def _cut(self, manifest: Manifest, files: DataFrame) -> DataFrame:
         """Find a record boundary in each block of the large files, in one parallel pass.
 
@@ -100,6 +129,18 @@ class Csv:
         )
 
 
+def _as_text(body: bytes, width: int) -> pa.Table:
+    """Raises ``ArrowInvalid`` unless every record is UTF-8 and has ``width`` cells."""
+    types = {str(place): pa.string() for place in range(width)}
+    return arrow_csv.read_csv(
+        pa.BufferReader(body),
+        # One block: Arrow drops the LF of a CRLF that straddles two, even inside a quoted cell.
+        arrow_csv.ReadOptions(column_names=list(types), block_size=len(body), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
+    )
+
+
 def _records_between(stream: BinaryIO, start: int, end: int) -> Iterator[list[str]]:
     def lines() -> Iterator[str]:
         position = stream.seek(start)

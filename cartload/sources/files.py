@@ -28,13 +28,15 @@ from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
 
 Zone = fs.SubTreeFileSystem
+# Some rows, column by column.
+Batch = Sequence[Sequence | pa.Array]
 
 FILE_COLUMNS = "path string, size_bytes long, modified_at timestamp"
 BYTES_PER_TASK = 32 << 20
+ROWS_PER_BATCH = 10_000
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OPEN_COST_BYTES = 128 << 10
-_ROWS_PER_BATCH = 10_000
 _BLOCK = 1 << 20
 
 
@@ -75,23 +77,38 @@ def open_zone(uri: str) -> Zone:
     return Zone(root, store)
 
 
-def for_each_file(
-    files: DataFrame, action: Callable[..., Iterable[tuple]], columns: str, *zones: Location
+def map_files(
+    files: DataFrame, task: Callable[..., Iterable[Batch]], columns: str, *zones: Location
 ) -> DataFrame:
-    """Call ``action(*opened zones, *row)`` in tasks. The tuples it yields have ``columns``."""
+    """Call ``task(*opened zones, rows)`` on each partition. Its batches have ``columns``."""
     schema = StructType.fromDDL(columns)
     uris, arrow_schema = [zone.uri for zone in zones], to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stores = [open_zone(uri) for uri in uris]
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (result for row in rows for result in action(*stores, *row))
-        while chunk := list(itertools.islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for batch in task(*map(open_zone, uris), rows):
+            yield pa.record_batch(list(batch), schema=arrow_schema)
 
     return files.mapInArrow(run, schema)
 
 
+def for_each_file(
+    files: DataFrame, action: Callable[..., Iterable[tuple]], columns: str, *zones: Location
+) -> DataFrame:
+    """Call ``action(*opened zones, *row)`` in tasks. The tuples it yields have ``columns``."""
+
+    def task(*arguments) -> Iterator[Batch]:
+        *opened, rows = arguments
+        return in_batches(result for row in rows for result in action(*opened, *row))
+
+    return map_files(files, task, columns, *zones)
+
+
+def in_batches(rows: Iterator[tuple]) -> Iterator[Batch]:
+    while chunk := list(itertools.islice(rows, ROWS_PER_BATCH)):
+        yield list(zip(*chunk))
+
+
 def list_files(zone: Location, folders: Sequence[str] = ("",)) -> DataFrame:
     """Every file at any depth below the zone's ``folders``. A missing folder holds none.
 

@@ -1,14 +1,16 @@
 """Read many files as one table of text, binding columns by each file's own header."""
 
 import io
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO, Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.errors import MissingColumnsError, UnreadableFileError
-from cartload.sources.files import Manifest, Zone, for_each_file
+from cartload.sources.files import Batch, Manifest, Zone, in_batches, map_files
 
 SOURCE_FILE = "source_file"
 SHEET_ROW = "sheet_row"
@@ -20,18 +22,36 @@ _READ_BYTES = 1 << 20
 Record = tuple[int | None, list[str | None]]
 
 
-class FileFormat(Protocol):
+class FileFormat(ABC):
     """How files of one kind are divided among tasks and decoded there."""
 
     def pieces(self, manifest: Manifest) -> DataFrame:
         """One row per unit of work: ``path``, then the further arguments of ``records``."""
+        return manifest.files.select("path")
 
+    @abstractmethod
     def records(self, stream: BinaryIO, *piece: int) -> Iterator[Record]:
         """The header, then the data records, each as (sheet row number or None, cells).
 
         Yields nothing for a file to pass over, and raises ``UnreadableFileError`` for a bad one.
         """
 
+    def batches(self, stream: BinaryIO, columns: Sequence[str], *piece: int) -> Iterable[Batch]:
+        """The data as row numbers followed by ``columns``. Empty and absent cells are null."""
+        records = self.records(stream, *piece)
+        _, header = next(records, (None, columns))
+        places, padding = places_of(columns, header), [None] * len(header)
+        padded = ((number, cells + padding) for number, cells in records)
+        return in_batches((n, *[cells[place] or None for place in places]) for n, cells in padded)
+
+
+def places_of(columns: Sequence[str], header: Sequence[str | None]) -> list[int]:
+    """Where each column first stands in the header."""
+    missing = [name for name in columns if name not in header]
+    if missing:
+        raise MissingColumnsError(f"the header lacks {', '.join(missing)}")
+    return [header.index(name) for name in columns]
+
 
 def scan_files(manifest: Manifest, file_format: FileFormat, columns: Sequence[str]) -> DataFrame:
     """``source_file``, ``sheet_row`` and the ``columns`` as text, for every record of the files.
@@ -39,35 +59,24 @@ def scan_files(manifest: Manifest, file_format: FileFormat, columns: Sequence[st
     A broken file does not stop the scan. It gives a row that says what is wrong in ``_problem``,
     so that a load can name all broken files at once.
     """
-    columns = list(columns)
 
-    def read(zone: Zone, path: str, *piece: int) -> Iterator[tuple]:
+    def read(zone: Zone, path: str, *piece: int) -> Iterator[Batch]:
         try:
             with io.BufferedReader(zone.open_input_file(path), _READ_BYTES) as stream:
-                for number, cells in _bound(file_format.records(stream, *piece), columns):
-                    yield path, number, None, *cells
+                for numbers, *cells in file_format.batches(stream, columns, *piece):
+                    yield pa.repeat(path, len(numbers)), pa.nulls(len(numbers)), numbers, *cells
         except (UnreadableFileError, MissingColumnsError) as error:
-            yield path, None, str(error), *[None] * len(columns)
+            yield [path], [str(error)], [None], *[[None]] * len(columns)
+
+    def read_all(zone: Zone, pieces: Iterator[tuple]) -> Iterator[Batch]:
+        return (batch for piece in pieces for batch in read(zone, *piece))
 
     cells = ", ".join(f"`{name}` string" for name in columns)
-    schema = f"{SOURCE_FILE} string, {SHEET_ROW} int, {PROBLEM} string, {cells}"
-    return for_each_file(manifest.spread(file_format.pieces(manifest)), read, schema, manifest.zone)
+    schema = f"{SOURCE_FILE} string, {PROBLEM} string, {SHEET_ROW} int, {cells}"
+    return map_files(manifest.spread(file_format.pieces(manifest)), read_all, schema, manifest.zone)
 
 
 def fail_on_problems(scanned: DataFrame) -> DataFrame:
     """The rows of ``scan_files``, failing the job when it meets a broken file."""
     message = F.concat_ws(": ", F.lit("broken file"), SOURCE_FILE, PROBLEM)
     return scanned.where(F.assert_true(F.isnull(PROBLEM), message).isNull()).drop(PROBLEM)
-
-
-def _bound(records: Iterator[Record], columns: Sequence[str]) -> Iterator[Record]:
-    """The data records, cut down to ``columns``. Cells that a short record lacks are null."""
-    _, header = next(records, (None, columns))
-    missing = [name for name in columns if name not in header]
-    if missing:
-        raise MissingColumnsError(f"the header lacks {', '.join(missing)}")
-    places = [header.index(name) for name in columns]
-    padding = [None] * len(header)
-    for number, cells in records:
-        cells += padding
-        yield number, [cells[place] or None for place in places]

@@ -14,26 +14,24 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from lzma import LZMAError
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, ParseError, iterparse, parse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, parse
 from zipfile import BadZipFile, ZipFile
 
-from pyspark.sql import DataFrame
-
 from cartload.errors import UnreadableFileError
-from cartload.sources.files import Manifest
-from cartload.sources.scan import Record
+from cartload.sources.scan import FileFormat, Record
 
 # Ids of the built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_XML_CHUNK_BYTES = 16 << 10
 
 _BAD_PACKAGE = (BadZipFile, zlib.error, LZMAError, EOFError, OSError, RuntimeError)
 _BAD_CONTENT = (ParseError, LookupError, ValueError, OverflowError)
 
 
 @dataclass(frozen=True)
-class Workbook:
+class Workbook(FileFormat):
     """One sheet of a workbook, by name or by position in tab order from 0.
 
     A workbook without that sheet is broken, unless the sheet is ``optional``.
@@ -42,10 +40,6 @@ class Workbook:
     sheet: int | str = 0
     optional: bool = False
 
-    def pieces(self, manifest: Manifest) -> DataFrame:
-        """Whole files: a compressed sheet cannot be entered halfway."""
-        return manifest.files.select("path")
-
     def records(self, stream: BinaryIO) -> Iterator[Record]:
         """The sheet's rows that hold a value, the header first."""
         # Fetched in one go, so that whatever fails after this is the fault of the bytes.
@@ -84,12 +78,12 @@ class _Book:
         settings = root.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self._date_styles = _date_styles(self._xml(links["styles"])) if "styles" in links else ()
-        shared = self._each(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        shared = self._children(links["sharedStrings"], "*") if "sharedStrings" in links else ()
         self._strings = [_text(item) for item in shared]
 
     def rows(self, sheet: int | str) -> Iterator[Record]:
         number, places = 0, _ColumnPlaces()
-        for row in self._each(self.sheets[sheet], "row"):
+        for row in self._children(self.sheets[sheet], "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             cells: list[str | None] = []
             for cell in row:
@@ -137,14 +131,19 @@ class _Book:
         with self._package.open(part) as stream:
             return parse(stream).getroot()
 
-    def _each(self, part: str, tag: str) -> Iterator[Element]:
-        """The part's elements of one tag, each emptied again after use."""
-        suffix = "}" + tag
+    def _children(self, part: str, path: str) -> Iterator[Element]:
+        """The children of the element at ``path``, holding only a few of them at a time."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._package.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_XML_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    # The last child may still be incomplete.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{path}/*")
 
 
 class _ColumnPlaces(dict):

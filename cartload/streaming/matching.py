@@ -15,6 +15,7 @@ from cartload.plans.screening import screen, type_rows
 from cartload.retail import ORDER_ITEMS, ORDERS
 from cartload.spec import Dataset
 from cartload.storage.location import Location
+from cartload.storage.scratch import materialize_measured, workspace
 from cartload.streaming.batches import BatchJob, BatchLog
 
 _LINE = ["run_date", "source_file", "id", "order_id"]
@@ -55,6 +56,12 @@ class LineMatcher(BatchJob):
         return self.decided().union(self.waiting().withColumn("status", F.lit("orphan")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Every use of a micro-batch would read and type all its columns again.
+        with workspace(self.folder.spark) as scratch:
+            stored, latest = materialize_measured(batch, scratch, run_date=F.max("run_date"))
+            self._match(stored, batch_id, latest["run_date"])
+
+    def _match(self, batch: DataFrame, batch_id: int, clock: date | None) -> None:
         def delivered(dataset: Dataset) -> DataFrame:
             return batch.where(F.col("dataset") == dataset.name)
 
@@ -73,7 +80,6 @@ class LineMatcher(BatchJob):
             .agg(F.min("run_date").alias("known_since"))
         )
 
-        (clock,) = batch.agg(F.max("run_date")).first()
         wait = F.datediff("known_since", "run_date")
         in_time = wait <= self.patience_days
         status = (

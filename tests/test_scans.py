@@ -5,6 +5,7 @@ import io
 from contextlib import suppress
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,15 @@ from hypothesis import strategies as st
 from cartload.errors import UnreadableFileError
 from cartload.sources.delimited import Csv
 from cartload.sources.files import Manifest, list_files
-from cartload.sources.scan import fail_on_problems, scan_files
+from cartload.sources.scan import FileFormat, fail_on_problems, scan_files
 from cartload.sources.workbook import Workbook
 from tests.support.frames import tuples
 from tests.support.uploads import Cell, csv_file, upload, workbook
 
 TRICKY_TEXT = st.text(alphabet=' ,"\\\n\r\ta<&é\U0001f33f', max_size=8)
 LINE_ENDS = st.sampled_from(["\n", "\r\n"])
+CSV_FRAGMENTS = [b"x", b" ", b",", b'"', b'""', b"\n", b"\r", b"\r\n", b"\xef\xbb\xbf", b"\xff"]
+CSV_FRAGMENTS += [b"1,2\n", b'"q","r\r\n"\n', b"\x00"]
 
 
 @pytest.fixture
@@ -63,6 +66,30 @@ def test_any_text_survives_csv(rows, bom, line_end):
     assert decoded(Csv(), content) == rows
 
 
+@given(st.lists(st.sampled_from(CSV_FRAGMENTS), max_size=12))
+@settings(max_examples=3000, deadline=None, derandomize=True)
+def test_vectorised_and_record_by_record_decoding_agree(fragments):
+    content = b"a,b\n" + b"".join(fragments)
+
+    def outcome(decode):
+        try:
+            batches = decode(Csv(), io.BytesIO(content), ["b", "a"], 0, len(content))
+            tables = (pa.table(list(batch), names=["row", "b", "a"]) for batch in batches)
+            return [row for table in tables for row in table.to_pylist()]
+        except UnreadableFileError:
+            return "unreadable"
+
+    assert outcome(Csv.batches) == outcome(FileFormat.batches)
+
+
+@pytest.mark.parametrize("shift", range(3))
+def test_line_breaks_in_cells_survive_anywhere_in_a_long_file(shift):
+    cells = ["x" * (shift + 1), *["\r\n" * 500] * 3000]
+    content = csv_file([["a"], *([cell] for cell in cells)])
+    batches = Csv().batches(io.BytesIO(content), ["a"], 0, len(content))
+    assert [len(cell.as_py()) for _, part in batches for cell in part] == list(map(len, cells))
+
+
 def test_a_very_long_cell_is_read_whole():
     assert decoded(Csv(), b"a\n" + b"x" * 3_000_000) == [["a"], ["x" * 3_000_000]]
 
