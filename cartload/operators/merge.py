@@ -20,13 +20,3 @@ def with_stored_row(
     """Add the stored row of the same key as the struct ``_stored``, null for a new key."""
     packed = stored.select(*key, F.struct(*stored.columns).alias(STORED))
     return batch.join(packed, list(key), how)
-
-
-def drop_outdated(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Leave out the batch rows that come before their stored row by the ``order`` columns."""
-    versions = [rows.select(*key, *order) for rows in (batch, stored)]
-    stored_place = F.struct(*(f"{STORED}.{name}" for name in order))
-    outdated = with_stored_row(*versions, key, "inner").where(F.struct(*order) < stored_place)
-    return batch.join(outdated.select(*key), list(key), "left_anti")

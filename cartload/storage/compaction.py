@@ -1,4 +1,4 @@
-"""Merge the small files of a table."""
+"""Merge the small files that repeated loads leave in a table."""
 
 from math import ceil
 
@@ -7,51 +7,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.sizing import task_slots
-from cartload.storage.table import Table
+from cartload.storage.table import FILE_URI, Table
 
 TARGET_FILE_BYTES = 128 << 20
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def file_layout(table: Table) -> DataFrame:
-    """The number of data ``files`` and their ``size_bytes`` per partition. No file is opened."""
-    partition_fields = (table.schema[name] for name in table.partition_by)
-    return (
-        table.location.spark.read.format("binaryFile")
-        .schema(StructType([*StructType.fromDDL(_FILE_COLUMNS), *partition_fields]))
-        .load(table.location.uri)
-        .groupBy(*table.partition_by)
-        .agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
-    )
+    """The number of data ``files`` and their ``size_bytes`` per partition."""
+    partitions = _data_files(table).groupBy(*table.partition_by)
+    return partitions.agg(F.count("*").alias("files"), F.sum("length").alias("size_bytes"))
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite fragmented partitions into files of about ``target_bytes``, and count them.
+    """Merge each partition's files below half of ``target_bytes`` into files of about that size.
 
-    A partition is left alone if it has one file, or if its files average half the target.
+    Larger files, and a partition's only small one, are left alone. Counts the partitions changed.
     """
     table.recover()
     fragmented = (
-        file_layout(table)
-        .where(F.col("files") > F.ceil(F.col("size_bytes") * 2 / target_bytes))
-        .select(table.partition_label(), "size_bytes")
+        _data_files(table)
+        .where(F.col("length") * 2 < target_bytes)
+        .groupBy(table.partition_label().alias("label"))
+        .agg(F.collect_list("uri").alias("uris"), F.sum("length").alias("size"))
+        .where(F.size("uris") > 1)
         .collect()
     )
     if not fragmented:
         return 0
 
     spark = table.location.spark
-    wanted = [(label, ceil(size / target_bytes)) for label, size in fragmented]
-    # One row per partition, each of which was just collected.
-    plan = F.broadcast(spark.createDataFrame(wanted, "_partition string, _files long"))
-    total_bytes = sum(size for _, size in fragmented)
-    tasks = max(task_slots(spark), ceil(total_bytes / target_bytes))
+    wanted = [(part.label, ceil(part.size / target_bytes)) for part in fragmented]
+    small_files = [uri for part in fragmented for uri in part.uris]
+    tasks = max(task_slots(spark), ceil(sum(part.size for part in fragmented) / target_bytes))
+    # One row per partition.
+    file_counts = F.broadcast(spark.createDataFrame(wanted, "_partition string, _files long"))
     rows = (
         table.read()
-        .where(table.partition_label().isin([label for label, _ in fragmented]))
-        .join(plan, table.partition_label() == F.col("_partition"))
+        .where(F.col(FILE_URI).isin(small_files))
+        .join(file_counts, table.partition_label() == F.col("_partition"))
         .repartition(tasks, "_partition", F.pmod(F.xxhash64(*table.key), F.col("_files")))
     )
-    table.replace_partitions(rows.select(*table.schema.names))
+    table.replace_files(small_files, rows.select(*table.schema.names))
     return len(fragmented)
+
+
+def _data_files(table: Table) -> DataFrame:
+    """Each file's partition values, ``uri`` and ``length``. No file is opened."""
+    partition_fields = (table.schema[name] for name in table.partition_by)
+    return (
+        table.location.spark.read.format("binaryFile")
+        .schema(StructType([*StructType.fromDDL(_LISTING), *partition_fields]))
+        .load(table.location.uri)
+        .select(*table.partition_by, F.col(FILE_URI).alias("uri"), "length")
+    )

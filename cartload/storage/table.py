@@ -1,7 +1,10 @@
 """Keyed tables stored as plain, optionally partitioned Parquet."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from posixpath import dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,13 +13,16 @@ from pyspark.sql.types import StructType
 
 from cartload.errors import RepeatedKeyError, UnfinishedChangeError
 from cartload.operators.conform import fit_to_schema
-from cartload.operators.merge import STORED, drop_outdated, merge_by_key, with_stored_row
+from cartload.operators.merge import STORED, with_stored_row
 from cartload.sizing import task_loads, task_slots
 from cartload.storage.location import Location
-from cartload.storage.scratch import cached
+from cartload.storage.scratch import cached, materialize_measured, workspace
 from cartload.storage.staging import StagedChange, finish_change, has_unfinished_change
 
+FILE_URI = "_metadata.file_path"
+
 _COMPLETE = "_SUCCESS"
+_DATA_FILE = "[^_.]*"
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in declared order."""
-        return self._scan().select(*self.schema.names)
+        if has_unfinished_change(self.location):
+            raise UnfinishedChangeError(f"{self.location} is being written, or needs recover()")
+        reader = self.location.spark.read.schema(self.schema)
+        return reader.parquet(self.location.uri).select(*self.schema.names)
 
     def recover(self) -> None:
         """Finish a write that stopped while moving its files. Every write starts with this."""
@@ -59,130 +68,115 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new, rewriting nothing."""
-        if not self.exists():
+        if self.exists():
+            self.replace_files([], self._balanced(rows))
+        else:
             self.replace(rows)
-            return
-        with StagedChange(self.location) as change:
-            self._write(self._balanced(rows), change.staging)
-            change.publish(change.staging.glob("*/" * len(self.partition_by) + "*.parquet"), [])
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> UpsertResult:
         """Replace the stored rows that share a key with ``batch`` and insert the others.
 
-        The table is created if need be. Only partitions whose content changes are rewritten, so
+        The table is created if need be. Only files in which a row changes are rewritten, so
         repeating a batch writes nothing. A batch that lacks a column or repeats a key is refused.
-        With ``order``, a row is ignored if the stored one is later by those columns.
+        With ``order``, a stored row stays unchanged if it is the later one by those columns.
         """
         self.recover()
-        batch = fit_to_schema(batch, self.schema)
-        stored = self._scan() if self.exists() else None
-        if order and stored is not None:
-            batch = drop_outdated(batch, stored, self.key, order)
-        with cached(batch) as batch:
+        with cached(fit_to_schema(batch, self.schema)) as batch:
             arriving = self._outline(batch)
-            if stored is None:
-                self.replace(batch)
-                return UpsertResult(inserted=sum(part.rows for part in arriving))
-            return self._merge(stored, batch, arriving)
+            if self.exists():
+                return self._merge(batch, arriving, order) if arriving else UpsertResult()
+            self.replace(batch)
+            return UpsertResult(inserted=sum(part.rows for part in arriving))
+
+    def replace_files(self, file_uris: Iterable[str], rows: DataFrame) -> None:
+        """Store ``rows``, laid out as they are, in place of the given data files."""
+        depth = len(self.partition_by) + 1
+        outgoing = _by_folder("/".join(unquote(uri).split("/")[-depth:]) for uri in file_uris)
+        with StagedChange(self.location) as change:
+            self._write(rows, change.staging)
+            incoming = _by_folder(change.staging.glob("*=*/" * len(self.partition_by) + _DATA_FILE))
+            for name in filter(None, {*incoming, *outgoing}):
+                folder = self.location / name
+                # A partition that keeps no file is exchanged whole, and so goes if it is emptied.
+                if len(folder.glob(_DATA_FILE)) == len(outgoing[name]):
+                    incoming[name] = [name] if incoming[name] else []
+                    outgoing[name] = [name] if folder.exists() else []
+            change.publish(chain(*incoming.values()), chain(*outgoing.values()))
 
     def partition_label(self) -> Column:
         """Text that identifies a row's partition, null values included.
 
         It uses partition columns alone, so a filter on it skips the other partitions' files.
         """
-        # Spark files empty text under null, so the two must share a label.
-        values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        return F.to_json(F.array(*values))
-
-    def replace_partitions(self, rows: DataFrame, vacated: Collection[str] = ()) -> None:
-        """Make ``rows``, laid out as they are, the whole content of the partitions they fall in.
-
-        The partition folders in ``vacated`` are given up even if no row falls in them. A table
-        without partitions is replaced whole.
-        """
-        with StagedChange(self.location) as change:
-            self._write(rows, change.staging)
-            pattern = "/".join(f"{name}=*" for name in self.partition_by) or "[^_.]*"
-            incoming, outgoing = change.staging.glob(pattern), set(self.location.glob(pattern))
-            if self.partition_by:
-                outgoing &= {*incoming, *vacated}
-            change.publish(incoming, outgoing)
-
-    def _merge(self, stored: DataFrame, batch: DataFrame, arriving: list[Row]) -> UpsertResult:
-        matches = self._match_by_partition(stored, batch, arriving) if arriving else []
-        unchanged = {match.partition: match.unchanged for match in matches}
-        gaining = [part for part in arriving if part.rows > unchanged.get(part.partition, 0)]
-        losing = [match for match in matches if match.changed]
-        if gaining:
-            is_touched = self.partition_label().isin({part.partition for part in gaining + losing})
-            current = stored.where(is_touched).select(*self.schema.names)
-            news = batch if gaining == arriving else batch.where(is_touched)
-            merged = self._balanced(merge_by_key(current, news, self.key))
-            self.replace_partitions(merged, [self._folder_of(match.file) for match in losing])
-        changed, same = sum(match.changed for match in losing), sum(unchanged.values())
-        return UpsertResult(sum(part.rows for part in arriving) - changed - same, changed, same)
+        return F.to_json(F.struct(*self.partition_by))
 
     def _outline(self, batch: DataFrame) -> list[Row]:
-        """Per partition of a batch: its rows and key range. Raises if a key is repeated."""
+        """Per partition of a batch: its label, rows and key range. Raises if a key is repeated."""
         per_key = batch.groupBy(*self.key).agg(
             F.count("*").alias("_copies"),
             *(F.first(name).alias(name) for name in self.partition_by if name not in self.key),
         )
-        partitions = self._per_partition(
-            per_key,
-            rows=F.count("*"),
-            copies=F.max("_copies"),
-            lowest=F.min(self.key[0]),
-            highest=F.max(self.key[0]),
+        figures = F.struct(
+            F.count("*").alias("rows"),
+            F.max("_copies").alias("copies"),
+            F.array(F.min(self.key[0]), F.max(self.key[0])).alias("key_range"),
+        )
+        partitions = (
+            per_key.groupBy(*self.partition_by)
+            .agg(figures.alias("_figures"))
+            .select(self.partition_label().alias("label"), "_figures.*")
+            .where(F.col("rows") > 0)
+            .collect()
         )
         if any(part.copies > 1 for part in partitions):
             example = per_key.where(F.col("_copies") > 1).select(*self.key).first().asDict()
             raise RepeatedKeyError(f"the batch for {self.location} repeats keys, such as {example}")
         return partitions
 
-    def _match_by_partition(
-        self, stored: DataFrame, batch: DataFrame, arriving: list[Row]
-    ) -> list[Row]:
-        """Per stored partition: how many of its rows the batch changes or merely repeats."""
-        located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        ends = [end for part in arriving for end in (part.lowest, part.highest)]
+    def _merge(self, batch: DataFrame, arriving: list[Row], order: Sequence[str]) -> UpsertResult:
+        def both_sides(names: Sequence[str]) -> tuple[Column, Column]:
+            return F.struct(*names), F.struct(*(f"{STORED}.{name}" for name in names))
+
+        (new, old), (new_place, old_place) = both_sides(self.schema.names), both_sides(order)
+        stays = (new == old) | (new_place < old_place) if order else new == old
+        stored, key = self.read(), list(self.key)
+        matched = with_stored_row(batch, self._candidates(stored, arriving, order), key, "inner")
+
+        with workspace(self.location.spark) as scratch:
+            matches, counts = materialize_measured(
+                matched.select(*key, F.when(~stays, F.col(f"{STORED}._file")).alias("_outdated")),
+                scratch,
+                changed=F.count("_outdated"),
+                unchanged=F.count_if(F.isnull("_outdated")),
+            )
+            inserted = sum(part.rows for part in arriving) - sum(counts.values())
+            rows, files = batch, []
+            if counts["unchanged"]:
+                rows = rows.join(matches.where(F.isnull("_outdated")), key, "left_anti")
+            if counts["changed"]:
+                changed = matches.where(F.isnotnull("_outdated"))
+                files = [uri for (uri,) in changed.select("_outdated").distinct().collect()]
+                in_those_files = stored.where(F.col(FILE_URI).isin(files))
+                rows = rows.unionByName(in_those_files.join(changed, key, "left_anti"))
+            if inserted or files:
+                self.replace_files(files, self._balanced(rows))
+        return UpsertResult(inserted, **counts)
+
+    def _candidates(
+        self, stored: DataFrame, arriving: list[Row], order: Sequence[str]
+    ) -> DataFrame:
+        """As little of the stored rows as it takes to compare a batch with them, with ``_file``."""
+        located = stored.withColumn("_file", F.col(FILE_URI))
+        ends = [end for part in arriving for end in part.key_range]
         if all(isinstance(end, int) for end in ends):
             # Ids tend to grow with time, so Parquet's statistics rule out most old row groups.
             located = located.where(F.col(self.key[0]).between(min(ends), max(ends)))
-        receives_rows = self.partition_label().isin([part.partition for part in arriving])
-        # A match in any other partition has moved, so there the key is all that must be read.
+        receives_rows = self.partition_label().isin([part.label for part in arriving])
+        # A match in any other partition has moved, so its remaining columns need not be read.
         elsewhere = located.where(~receives_rows).select(
-            *dict.fromkeys([*self.key, *self.partition_by]), "_file"
-        )
-        candidates = located.where(receives_rows).unionByName(elsewhere, allowMissingColumns=True)
-        names = self.schema.names
-        same = F.struct(*names) == F.struct(*(f"{STORED}.{name}" for name in names))
-        matched = with_stored_row(batch, candidates, self.key, "inner")
-        return self._per_partition(
-            matched.select(f"{STORED}.*", same.alias("_same")),
-            unchanged=F.count_if("_same"),
-            changed=F.count_if(~F.col("_same")),
-            file=F.min("_file"),
-        )
-
-    def _per_partition(self, rows: DataFrame, /, **measures: Column) -> list[Row]:
-        """One row of aggregates for each partition that the rows fall in, with its label."""
-        figures = F.struct(*(measure.alias(name) for name, measure in measures.items()))
-        return (
-            rows.groupBy(*self.partition_by)
-            .agg(figures.alias("_figures"), F.count("*").alias("_rows"))
-            .where(F.col("_rows") > 0)
-            .select(self.partition_label().alias("partition"), "_figures.*")
-            .collect()
+            *dict.fromkeys([*self.key, *self.partition_by, *order]), "_file"
         )
-
-    def _folder_of(self, file_uri: str) -> str:
-        return "/".join(unquote(file_uri).split("/")[-1 - len(self.partition_by) : -1])
-
-    def _scan(self) -> DataFrame:
-        if has_unfinished_change(self.location):
-            raise UnfinishedChangeError(f"{self.location} is being written, or needs recover()")
-        return self.location.spark.read.schema(self.schema).parquet(self.location.uri)
+        return located.where(receives_rows).unionByName(elsewhere, allowMissingColumns=True)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather quiet partitions into one file each and split busy ones over several tasks."""
@@ -194,3 +188,10 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(folder.uri)
+
+
+def _by_folder(paths: Iterable[str]) -> dict[str, list[str]]:
+    folders = defaultdict(list)
+    for path in paths:
+        folders[dirname(path)].append(path)
+    return folders

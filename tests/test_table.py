@@ -70,6 +70,27 @@ def test_only_partitions_that_change_are_written(spark, table, rows, data_files)
     assert data_files() == after
 
 
+def test_only_files_in_which_a_row_changes_are_rewritten(table, rows, data_files):
+    first = data_files()
+    table.upsert(rows([(6, MON, "f"), (7, MON, "g")]))
+    assert len(data_files()) == len(first) + 1
+
+    table.upsert(rows([(1, MON, "a"), (6, MON, "changed"), (8, MON, "h")]))
+    assert len(data_files()) == len(first) + 1
+    assert first.items() <= data_files().items()
+    assert tuples(table.read()) == [*START, (6, MON, "changed"), (7, MON, "g"), (8, MON, "h")]
+
+
+@pytest.mark.parametrize("note", ["a/b %20:c", "x y+z", "caf\u00e9 [1]*"])
+def test_rows_survive_rewrites_in_a_partition_with_an_unusual_name(blank, rows, note):
+    table = replace(blank, partition_by=["note"])
+    table.replace(rows([(1, MON, note), (2, MON, note)]))
+    table.upsert(rows([(1, TUE, note)]))
+    table.append(rows([(3, MON, note)]))
+    assert compact(table) == 1
+    assert tuples(table.read()) == [(1, TUE, note), (2, MON, note), (3, MON, note)]
+
+
 def test_partition_values_may_need_escaping(blank, rows):
     table = replace(blank, partition_by=["note"])
     table.replace(rows([(1, MON, "a/b %20:c"), (2, MON, "x y")]))
