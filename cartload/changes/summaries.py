@@ -40,8 +40,9 @@ def refresh_daily_revenue(daily: Table, stored: DataFrame, batch: DataFrame) ->
         changes = materialize(changes, scratch)
         days = changes.select(F.explode(F.array("date", "old_date")).alias("date"))
         days = days.dropna().distinct()
-        # The calendar bounds this list, and literal dates let the scan skip other partitions.
-        affected = stored.where(F.col("date").isin([day for (day,) in days.collect()]))
+        # The calendar bounds this list, and literal values let the scan skip other partitions.
+        number = F.unix_date("date")
+        affected = stored.where(number.isin([day for (day,) in days.select(number).collect()]))
         orders = merge_by_key(affected, changes, ORDERS.key)
         return daily.upsert(daily_revenue(orders.unionByName(days, allowMissingColumns=True)))
 

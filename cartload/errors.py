@@ -25,7 +25,11 @@ class BrokenFilesError(CartloadError):
     """Files are unreadable in their format or lack a declared column."""
 
 
-class MissingParentError(CartloadError):
+class MissingTableError(CartloadError):
+    """A table has never been written in full."""
+
+
+class MissingParentError(MissingTableError):
     """Rows must be checked against a table that has not been loaded yet."""
 
 

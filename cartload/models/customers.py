@@ -32,7 +32,7 @@ def segment_customers(
     )
     axes = [F.log("order_count"), F.log1p("recency_days"), F.log1p("avg_basket")]
     moments = customers.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return customers.withColumn("segment", F.lit(0))
 
     scaled = [(axis - mean) / (spread or 1) for axis, (mean, spread) in zip(axes, moments)]

@@ -66,7 +66,7 @@ def page_rank(
     The links are shuffled once and stay in place; each step moves only scores. A hub's links are
     split into shards, each of which gets a copy of the hub's score.
     """
-    both_ways = F.array(*(_arc(source, target) for source, target in ("ab", "ba")))
+    both_ways = F.array(_arc("a", "b"), _arc("b", "a"))
     arcs = links.select(F.inline(both_ways))
     nodes, totals = materialize_measured(
         arcs.groupBy("node").agg(

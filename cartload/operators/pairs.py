@@ -23,6 +23,8 @@ from cartload.storage.scratch import materialize, materialize_measured
 BLOCK_SIZE = 64
 MOST_SET_ASIDE = 16
 
+_SKIPPED = ("skipped_a", "skipped_b")
+
 
 def count_pairs(
     members: DataFrame, least: int, scratch: Location, block_size: int = BLOCK_SIZE
@@ -50,10 +52,11 @@ def count_pairs(
     counted = _count(meetings.union(_across_blocks(blocks)))
 
     skipped = aside.groupBy("item").agg(F.collect_list("basket"))
-    for end in "ab":
+    for end in ("a", "b"):
         ends = members.select(F.col("item").alias(end))
         counted = lookup(counted, skipped.toDF(end, f"skipped_{end}"), end, "left", keys_like=ends)
-    missable = F.least(*(F.coalesce(F.array_size(f"skipped_{end}"), F.lit(0)) for end in "ab"))
+    # A pair has missed no more meetings than either of its items has skipped baskets.
+    missable = F.least(*(F.coalesce(F.array_size(name), F.lit(0)) for name in _SKIPPED))
     hopeful = materialize(counted.where(F.col("together") + missable >= least), scratch)
     return _add_missed_meetings(hopeful, large).where(F.col("together") >= least)
 
@@ -91,7 +94,7 @@ def _add_missed_meetings(pairs: DataFrame, large: DataFrame) -> DataFrame:
     """Add the baskets that hold both items of a pair but had one of them set aside."""
     holds_a = F.array_contains("skipped_a", F.col("basket"))
     missed = (
-        pairs.withColumn("basket", F.explode(F.array_union("skipped_a", "skipped_b")))
+        pairs.withColumn("basket", F.explode(F.array_union(*_SKIPPED)))
         .withColumn("item", F.when(holds_a, F.col("b")).otherwise(F.col("a")))
         .join(large, ["basket", "item"], "left_semi")
         .select("a", "b", F.lit(1))

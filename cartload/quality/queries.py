@@ -12,6 +12,7 @@ from cartload.plans.backlog import Backlog
 from cartload.plans.screening import FILE_ORDER, survivors
 from cartload.quality import deliveries, warehouse
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL
+from cartload.session import side_by_side
 from cartload.sources.snapshot import Snapshot
 from cartload.spec import Dataset
 
@@ -47,20 +48,22 @@ def loadable_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the rows of each delivered file end up."""
     backlog = Backlog.of_snapshot(spark, data_dir)
-    return _per_dataset(lambda each: deliveries.account_for_rows(backlog.screened(each), each))
+    return _per_dataset(
+        spark, lambda each: deliveries.account_for_rows(backlog.screened(each), each)
+    )
 
 
 def cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each run and column are lost in typing."""
     snapshot = Snapshot(spark, data_dir)
-    return _per_dataset(lambda each: deliveries.cast_failures(snapshot.raw(each), each))
+    return _per_dataset(spark, lambda each: deliveries.cast_failures(snapshot.raw(each), each))
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each row rule is broken, including faults hidden behind an earlier one."""
     backlog = Backlog.of_snapshot(spark, data_dir)
     return _per_dataset(
-        lambda each: deliveries.rule_violations(backlog.checked(each), each, backlog.today)
+        spark, lambda each: deliveries.rule_violations(backlog.checked(each), each, backlog.today)
     )
 
 
@@ -78,7 +81,7 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per file and run, flagging exports that shrank by more than half."""
     snapshot = Snapshot(spark, data_dir)
-    return _per_dataset(lambda each: deliveries.volume_alerts(snapshot.raw(each)))
+    return _per_dataset(spark, lambda each: deliveries.volume_alerts(snapshot.raw(each)))
 
 
 def sample_order_rejects(
@@ -109,8 +112,10 @@ def order_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew of every stored column."""
     snapshot = Snapshot(spark, data_dir)
-    return _per_dataset(lambda each: warehouse.profile_columns(snapshot.stored(each)), "table_name")
+    profiles = _per_dataset(spark, lambda each: warehouse.profile_columns(snapshot.stored(each)))
+    return profiles.withColumnRenamed("dataset", "table_name")
 
 
-def _per_dataset(audit: Callable[[Dataset], DataFrame], label: str = "dataset") -> DataFrame:
-    return union_labelled(label, {dataset.name: audit(dataset) for dataset in RETAIL})
+def _per_dataset(spark: SparkSession, audit: Callable[[Dataset], DataFrame]) -> DataFrame:
+    audits = zip(RETAIL, side_by_side(spark, audit, RETAIL))
+    return union_labelled("dataset", {dataset.name: rows for dataset, rows in audits})

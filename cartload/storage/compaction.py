@@ -26,6 +26,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     Larger files, and a partition's only small one, are left alone. Counts the partitions changed.
     """
     table.recover()
+    stored = table.read()
     fragmented = (
         _data_files(table)
         .where(F.col("length") * 2 < target_bytes)
@@ -44,8 +45,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     # One row per partition.
     file_counts = F.broadcast(spark.createDataFrame(wanted, "_partition string, _files long"))
     rows = (
-        table.read()
-        .where(F.col(FILE_URI).isin(small_files))
+        stored.where(F.col(FILE_URI).isin(small_files))
         .join(file_counts, table.partition_label() == F.col("_partition"))
         .repartition(tasks, "_partition", F.pmod(F.xxhash64(*table.key), F.col("_files")))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.errors import RepeatedKeyError, UnfinishedChangeError
+from cartload.errors import MissingTableError, RepeatedKeyError, UnfinishedChangeError
 from cartload.operators.conform import fit_to_schema
 from cartload.operators.merge import STORED, with_stored_row
 from cartload.sizing import task_loads, task_slots
@@ -51,6 +51,8 @@ class Table:
         """The current rows, with the columns in declared order."""
         if has_unfinished_change(self.location):
             raise UnfinishedChangeError(f"{self.location} is being written, or needs recover()")
+        if not self.exists():
+            raise MissingTableError(f"there is no table at {self.location}")
         reader = self.location.spark.read.schema(self.schema)
         return reader.parquet(self.location.uri).select(*self.schema.names)
 

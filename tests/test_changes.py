@@ -30,6 +30,14 @@ def test_a_refresh_restates_only_affected_days_and_can_be_repeated(spark, folder
     assert files_in(tmp_path) == written
 
 
+def test_a_refresh_takes_a_mistyped_year(spark, folder):
+    ancient = date(25, 4, 1)
+    batch = spark.createDataFrame([order(1, 9, 1.0, ancient)], ORDERS.schema)
+    daily = summaries.daily_revenue_table(folder / "daily")
+    summaries.refresh_daily_revenue(daily, batch.limit(0), batch)
+    assert tuples(daily.read()) == [(ancient, 1, 1.0)]
+
+
 def test_recovered_orphans_are_handed_over_and_the_rest_stay_rejected(spark, folder, house):
     lines = [(JUNE, "a", short) for short in ((1, 1, 1), (2, 1, 2), (3, 5, 1))]
     delivered = {

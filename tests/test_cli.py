@@ -15,6 +15,7 @@ def test_a_month_from_the_command_line(spark, tmp_path, capsys):
 
     upload(tmp_path / "raw", MONTH)
     assert "no dataset is named 'Orders'" in run("load", "Orders", status=1)
+    assert "there is no table" in run("report", "revenue_summary", status=1)
     assert "held 0" in run("hold-broken", "orders")
 
     printed = run("load", f"--run-date={RUN}", f"--today={RUN}")

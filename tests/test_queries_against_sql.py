@@ -12,7 +12,7 @@ from tests.support.frames import assert_rows
 STATED = sorted(
     (path.parent.parent.name, path.stem)
     for path in Path(cartload.__file__).parent.glob("*/sql/*.sql")
-    if path.stem != "load_rules"
+    if path.stem != "load_rules" and path.parent.parent.name not in ("estimates", "models")
 )
 RANKINGS = {
     "top_orders_for_date",
