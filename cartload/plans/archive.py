@@ -21,7 +21,7 @@ def archive_files(house: Lakehouse, job: str, files: DataFrame, run_date: date)
     finish_archiving(house, job)
     receipt = unique_name()
     listed = files.select("path", "size_bytes", "modified_at", F.lit(run_date).alias("run_date"))
-    listed.write.parquet((_receipts(house, job) / f"_{receipt}").uri)
+    listed.write.parquet((_receipts(house, job) / receipt).uri)
     _note(house, job).write_json({"receipt": receipt, "run_date": run_date.isoformat()})
     return finish_archiving(house, job)
 
@@ -31,23 +31,19 @@ def finish_archiving(house: Lakehouse, job: str) -> int:
     if not _note(house, job).exists():
         return 0
     note = _note(house, job).read_json()
-    draft, receipt = (_receipts(house, job) / f"{mark}{note['receipt']}" for mark in ("_", ""))
-    if draft.exists():
-        draft.move_to(receipt)
+    receipt = _receipts(house, job) / note["receipt"]
     files = house.spark.read.schema(FILE_COLUMNS).parquet(receipt.uri)
     spread = files.repartition(task_slots(house.spark))
     moved = move_files(spread, house.raw, house.archive_of(note["run_date"]))
-    _note(house, job).move_to(receipt / "_finished.json")
+    _note(house, job).move_to(receipt / f"_finished-{unique_name()}.json")
     return moved
 
 
 def archive_history(house: Lakehouse) -> DataFrame:
-    """Every file that was ever archived, with the ``run_date`` it was loaded on."""
+    """Every file that was ever loaded, with the ``run_date`` of its load."""
     root = house.warehouse / "_receipts"
-    reader = house.spark.read.schema(f"{FILE_COLUMNS}, run_date date")
-    return reader.option("recursiveFileLookup", True).parquet(
-        *((root / job).uri for job in root.glob())
-    )
+    finished = {(root / note).parent.uri for note in root.glob("*/*/_finished-*.json")}
+    return house.spark.read.schema(f"{FILE_COLUMNS}, run_date date").parquet(*finished)
 
 
 def restore_files(house: Lakehouse, run_date: date) -> int:

@@ -62,9 +62,9 @@ class Manifest:
         )
         return cls(zone, frozen, **totals)
 
-    def spread(self, work: DataFrame) -> DataFrame:
+    def spread(self, work: DataFrame, task_bytes: int = BYTES_PER_TASK) -> DataFrame:
         """Deal out work on these files by their size, which Spark cannot tell from a list."""
-        tasks = ceil((self.total_bytes + self.count * _OPEN_COST_BYTES) / BYTES_PER_TASK)
+        tasks = ceil((self.total_bytes + self.count * _OPEN_COST_BYTES) / task_bytes)
         return work.repartition(max(tasks, task_slots(self.zone.spark)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.errors import MissingColumnsError, UnreadableFileError
-from cartload.sources.files import Batch, Manifest, Zone, in_batches, map_files
+from cartload.sources.files import BYTES_PER_TASK, Batch, Manifest, Zone, in_batches, map_files
 
 SOURCE_FILE = "source_file"
 SHEET_ROW = "sheet_row"
@@ -25,6 +25,8 @@ Record = tuple[int | None, list[str | None]]
 class FileFormat(ABC):
     """How files of one kind are divided among tasks and decoded there."""
 
+    task_bytes = BYTES_PER_TASK
+
     def pieces(self, manifest: Manifest) -> DataFrame:
         """One row per unit of work: ``path``, then the further arguments of ``records``."""
         return manifest.files.select("path")
@@ -73,7 +75,8 @@ def scan_files(manifest: Manifest, file_format: FileFormat, columns: Sequence[st
 
     cells = ", ".join(f"`{name}` string" for name in columns)
     schema = f"{SOURCE_FILE} string, {PROBLEM} string, {SHEET_ROW} int, {cells}"
-    return map_files(manifest.spread(file_format.pieces(manifest)), read_all, schema, manifest.zone)
+    pieces = manifest.spread(file_format.pieces(manifest), file_format.task_bytes)
+    return map_files(pieces, read_all, schema, manifest.zone)
 
 
 def fail_on_problems(scanned: DataFrame) -> DataFrame:

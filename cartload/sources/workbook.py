@@ -40,6 +40,9 @@ class Workbook(FileFormat):
     sheet: int | str = 0
     optional: bool = False
 
+    # A workbook unpacks to about ten times its size.
+    task_bytes = 4 << 20
+
     def records(self, stream: BinaryIO) -> Iterator[Record]:
         """The sheet's rows that hold a value, the header first."""
         # Fetched in one go, so that whatever fails after this is the fault of the bytes.

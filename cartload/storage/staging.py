@@ -8,11 +8,11 @@ Replaced files are kept in ``<change>/old``.
 A folder has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from posixpath import dirname
 
-from cartload.storage.location import Location
+from cartload.storage.location import Location, unique_name
 
 PARALLEL_MOVES = 8
 
@@ -58,26 +58,37 @@ def has_unfinished_change(target: Location) -> bool:
 
 
 def finish_change(target: Location) -> None:
-    """Make the moves that the folder's last change has not made yet, if any."""
+    """Make the moves that the folder's last change has not made yet, if any.
+
+    On an object store a move is a copy and a delete per file, so a single move may be half done.
+    """
     if not has_unfinished_change(target):
         return
     note = _note(target).read_json()
-    change = _changes(target) / note["change"]
-    incoming, outgoing = set(note["incoming"]), set(note["outgoing"])
-    for root, names in ((target, incoming), (change / "old", outgoing)):
-        for folder in set(map(dirname, names)):
-            (root / folder).make_folder()
-
-    def exchange(name: str) -> None:
-        live, new, old = target / name, change / "new" / name, change / "old" / name
-        if name in outgoing and not old.exists():
-            live.move_to(old)
-        if name in incoming and new.exists():
-            new.move_to(live)
-
+    change, attempt = _changes(target) / note["change"], unique_name()
+    # Once entries come in, a name in the target no longer stands for what has to go.
+    cleared = change / "cleared"
+    if note["outgoing"] and not cleared.exists():
+        _move_all(note["outgoing"], target, change / "old" / attempt)
+        cleared.make_folder()
+    _move_all(note["incoming"], change / "new", target)
+    _note(target).move_to(change / f"finished-{attempt}.json")
+
+
+def _move_all(names: Sequence[str], source: Location, destination: Location) -> None:
+    for folder in set(map(dirname, names)):
+        (destination / folder).make_folder()
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-        list(pool.map(exchange, sorted(incoming | outgoing)))
-    _note(target).move_to(change / "finished.json")
+        list(pool.map(lambda name: _move_rest(source / name, destination / name), names))
+
+
+def _move_rest(source: Location, destination: Location) -> None:
+    """Move what has not arrived yet of a file or folder."""
+    if destination.exists():
+        for name in source.glob():
+            _move_rest(source / name, destination / name)
+    elif source.exists():
+        source.move_to(destination)
 
 
 def _changes(target: Location) -> Location:

@@ -1,5 +1,7 @@
+import itertools
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -149,6 +151,26 @@ def test_an_upsert_stopped_at_any_move_ends_the_same_when_repeated(table, rows,
     assert tuples(table.read()) == MERGED
 
 
+@pytest.mark.parametrize("move", range(1, 8))
+def test_an_upsert_recovers_from_a_move_that_was_only_half_made(table, rows, monkeypatch, move):
+    table.append(rows([(7, MON, "g")]))
+    whole_move, moves = Location.move_to, itertools.count(1)
+
+    def copy_one_file_and_stop(source, target):
+        if next(moves) < move:
+            return whole_move(source, target)
+        origin, copy = (Path(end.uri.removeprefix("file:")) for end in (source, target))
+        first = min(origin.iterdir()).name if origin.is_dir() else ""
+        upload(copy, {first: (origin / first).read_bytes()})
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Location, "move_to", copy_one_file_and_stop)
+        table.upsert(rows(BATCH))
+    table.upsert(rows(BATCH))
+    assert tuples(table.read()) == [*MERGED, (7, MON, "g")]
+
+
 def test_half_a_change_is_never_read(table, rows):
     with stopping_at(Location, "move_to", 3):
         table.upsert(rows(BATCH))
