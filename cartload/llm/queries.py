@@ -1,13 +1,25 @@
 """Each operator with its production settings, applied to a whole table of a data folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.llm.chosen_path import Similarity
 from cartload.llm.corpus import read_table
+from cartload.llm.decontamination import find_leaks
+from cartload.llm.language_model import score_texts
 from cartload.llm.licenses import scan_licenses
+from cartload.llm.line_dedup import dedup_lines
+from cartload.llm.near_duplicates import group_near_duplicates
+from cartload.llm.packing import Layout, pack_documents
 from cartload.llm.quality import BASE_THRESHOLDS, judge_quality
 from cartload.llm.secrets import SHAPES, scan_secrets
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+LAYOUT = Layout(end_id=2, sequence_tokens=4096)
+
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it names a licence and which licences it names or quotes.
@@ -68,3 +80,64 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(of_kinds(*shapes)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and how many of their words."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return (
+        docs.select("doc_id")
+        .dropna()
+        .distinct()
+        .join(leaks, "doc_id", "left")
+        .groupBy("doc_id")
+        .agg(
+            (F.count("matched_words") > 0).alias("contaminated"),
+            F.count("matched_words").alias("n_items"),
+            F.coalesce(F.sum("matched_words"), F.lit(0)).alias("matched_words"),
+            F.coalesce(F.sum("changed_slots"), F.lit(0)).alias("changed_slots"),
+            F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("items"),
+        )
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its later copies of repeated runs of lines, and what was deleted."""
+    lines = F.aggregate(F.col("deleted")["n_lines"], F.lit(0).cast("long"), lambda a, b: a + b)
+    return dedup_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", lines.alias("deleted_lines"), F.col("deleted").alias("deleted_runs")
+    )
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    return packed(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their ids. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(docs, tokenizer, LAYOUT).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "relevance",
+        "ids",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from the four in five that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies, linked by a shingle similarity of 0.85 or more."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(threshold=0.85))
