@@ -10,6 +10,7 @@ the greatest depth is a crowd, whose members are mostly alike.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 from math import comb
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cartload.llm.shingles import shingle_sets
 from cartload.llm.words import as_lists, ranges, slices
 from cartload.storage.location import Location
-from cartload.storage.scratch import materialize
+from cartload.storage.scratch import materialize_measured
 
 SKETCH_TOKENS = 128
 _SHINGLES_AT_ONCE = 2048
@@ -111,33 +112,27 @@ def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def final_nodes(sketches: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
     """Where each document ends in each tree unless it is alone: ``doc_id``, ``node``, ``size``.
 
-    Nodes are only ever counted, never gathered. Below the few large children of a root, all levels
-    are counted at once, and a document stops at the first small node on its path.
+    All trees grow one level at a time, and only the members of large nodes go on to the next. Nodes
+    are only ever counted, never gathered.
     """
     roots = sketches.select("doc_id", F.posexplode("roots").alias("tree", "token"))
-    tops = roots.select("doc_id", F.xxhash64("tree", "token").alias("node"))
-    tops = materialize(tops.join(_sizes(tops).where("size > 1"), "node"), scratch)
-    is_small = F.col("size") <= similarity.leaf_size
-
-    paths = tops.where(~is_small).join(sketches.select("doc_id", "sketch"), "doc_id")
-    paths = paths.withColumn("level_1", F.col("node"))
-    for level in range(2, similarity.depth + 1):
-        parent = F.col(f"level_{level - 1}")
-        token = F.substr("sketch", F.pmod(parent, F.lit(SKETCH_TOKENS)) + 1, F.lit(1))
-        paths = paths.withColumn(f"level_{level}", F.xxhash64(parent, token))
-    below = F.array(*(f"level_{level}" for level in range(2, similarity.depth + 1)))
-    steps = paths.select("doc_id", "level_1", F.posexplode(below).alias("step", "node"))
-    stops = (
-        steps.join(_sizes(steps), "node")
-        .where(is_small | (F.col("step") == similarity.depth - 2))
-        .groupBy("doc_id", "level_1")
-        .agg(F.min_by("node", "step").alias("node"), F.max("size").alias("size"))
-    )
-    return tops.where(is_small).unionByName(stops.where("size > 1").drop("level_1"))
-
-
-def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("node").agg(F.count("*").alias("size"))
+    members = roots.select("doc_id", F.xxhash64("tree", "token").alias("node"))
+    chosen_token = F.substr("sketch", F.pmod("node", F.lit(SKETCH_TOKENS)) + 1, F.lit(1))
+    ends = []
+    for level in range(1, similarity.depth + 1):
+        branches = (F.col("size") > similarity.leaf_size) & F.lit(level < similarity.depth)
+        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        members, seen = materialize_measured(
+            members.join(sizes, "node"), scratch, branching=F.count_if(branches)
+        )
+        ends.append(members.where(~branches).select("doc_id", "node", "size"))
+        if not seen["branching"]:
+            break
+        members = members.where(branches)
+        if level == 1:
+            members = members.join(sketches.select("doc_id", "sketch"), "doc_id")
+        members = members.select("doc_id", F.xxhash64("node", chosen_token).alias("node"), "sketch")
+    return reduce(DataFrame.union, ends)
 
 
 def likely_pairs(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

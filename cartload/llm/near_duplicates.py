@@ -67,7 +67,7 @@ def _confirmed_links(
     texts: DataFrame, sketches: DataFrame, similarity: Similarity, scratch: Location
 ) -> DataFrame:
     """Enough links (``a``, ``b``) to connect all that the trees' pairs and crowds connect."""
-    nodes = materialize(final_nodes(sketches, similarity, scratch), scratch)
+    nodes = final_nodes(sketches, similarity, scratch)
     is_leaf = F.col("size") <= similarity.leaf_size
     pairs = materialize(likely_pairs(nodes.where(is_leaf), sketches, similarity), scratch)
     crowds = nodes.where(~is_leaf)
