@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
 
-# 32 MB of ids. Up to here, choosing documents by id moves no text.
-MAX_BROADCAST_IDS = 4_000_000
+# 8 MB of ids. Up to here, choosing documents by id moves no text.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

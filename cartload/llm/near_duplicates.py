@@ -75,18 +75,16 @@ def _confirmed_links(
     involved = crowds.select("doc_id").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
     sets = with_shingles(keep_ids(texts, involved, scratch), similarity.shingle_words)
     sets = materialize(sets, scratch)
-    crowds = materialize(_without_loners(crowds, sets, similarity, scratch), scratch)
-    cells = materialize(_cells(_anchors(pairs, crowds), sets, similarity), scratch)
+    crowds = materialize(_without_loners(crowds, sets, similarity), scratch)
+    anchors = materialize(_anchors(pairs, crowds), scratch)
+    cells = materialize(_cells(anchors, sets, similarity), scratch)
     blocks = materialize(_blocks(cells, similarity), scratch)
 
     to_anchors = cells.where("linked").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b"))
-    meetings = materialize(_meetings(pairs, crowds, blocks), scratch)
-    return to_anchors.union(_links_in(meetings, keep_ids(sets, meetings, scratch), similarity))
+    return to_anchors.union(_links_in(_meetings(pairs, crowds, blocks), sets, similarity))
 
 
-def _without_loners(
-    crowds: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Location
-) -> DataFrame:
+def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out members with too many shingles of their own to link to any other member.
 
     This empties the crowds of documents that merely quote the same long passage.
@@ -102,7 +100,7 @@ def _without_loners(
             yield pa.record_batch(columns, ["shingle", "holders", "doc_id", "n_shingles"])
 
     threshold = similarity.exact_threshold
-    members = keep_ids(sets, crowds.select("doc_id").distinct(), scratch)
+    members = sets.join(crowds, "doc_id", "left_semi")
     shared = F.col("n_shingles") - F.col("count")
     loners = (
         members.mapInArrow(holders, "shingle long, holders long, doc_id long, n_shingles long")
