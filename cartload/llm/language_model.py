@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm.hmm import SYMBOL, HiddenMarkovModel, baum_welch_step, log10_likelihood
+from cartload.llm.totals import share
 from cartload.llm.words import Words, as_binaries, as_lists, slices
 from cartload.storage.scratch import materialize, materialize_measured, workspace
 
@@ -73,7 +74,7 @@ def score_texts(docs: DataFrame, held_out: Column, size: ModelSize = ModelSize()
             words=F.count("*"),
         )
         lexicon = _Lexicon(vocabulary, corpus["tokens"], size)
-        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+        shared = share(docs.sparkSession, lexicon)
         encoded = texts.mapInArrow(lambda batches: shared.value.encode(batches), _ENCODED)
         encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), scratch)
         shared.unpersist()

@@ -1,10 +1,12 @@
-"""Adding up a table of fixed size over all tasks."""
+"""Tables of fixed size: adding one up over all tasks, and handing one to them."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NAMES = [f"value_{column}" for column in range(16)]
@@ -31,3 +33,16 @@ def sum_over_tasks(
     totals = np.zeros(shape)
     totals[summed["row"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in _NAMES])
     return totals.reshape(-1)[:size]
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size with the code of its classes, which executors may lack."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
