@@ -45,13 +45,14 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def strings(self) -> pa.Array:
+    def strings(self, places: np.ndarray | None = None) -> pa.Array:
+        """All words, or those at the given places."""
         if not len(self):
             return pa.array([], pa.large_string())
         words_and_gaps = pa.LargeStringArray.from_buffers(
             len(self._edges) - 1, pa.py_buffer(self._edges), pa.py_buffer(self._data)
         )
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        return words_and_gaps.take(2 * (np.arange(len(self)) if places is None else places))
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The different words, and for each word its index among them."""
@@ -111,7 +112,9 @@ def offsets(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + size)`` for each start and size."""
     bounds = offsets(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+    places = np.repeat(starts - bounds[:-1], sizes)
+    places += np.arange(bounds[-1])
+    return places
 
 
 def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
@@ -121,5 +124,5 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 
 def as_binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     """The bytes of each part of ``values``."""
-    parts = [values[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
-    return pa.array(parts, pa.binary())
+    byte_bounds = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, byte_bounds, pa.py_buffer(values)])
