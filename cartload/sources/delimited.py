@@ -7,6 +7,7 @@ column order and must be refused when damaged, so tasks decode them with Arrow i
 
 import codecs
 import csv
+import io
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,7 +15,6 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, Window
@@ -32,10 +32,13 @@ from cartload.sources.files import (
 from cartload.sources.scan import FileFormat, Record, places_of
 
 _MARK = codecs.BOM_UTF8
-# The bytes after which a quote may open a cell, or reopen it as the second of a doubled quote.
-_BEFORE_OPENING_QUOTE = list(b',\n"')
-# Text in which quotes only enclose whole cells and, outside them, CR only comes before LF.
-_WELL_FORMED = re.compile(rb'(?:[^"\r]++|\r\n|(?<=[,\n])(?:"[^"]*+")++(?![^,\r\n]))*+')
+# A quote opens a cell only at its start. Anywhere else in an unquoted cell it is an ordinary one.
+_QUOTED_CELL, _STRAY_QUOTE = rb'(?<=[,\n])"(?:[^"]++|"")*+"', rb'(?<![,\n])"'
+# Text in which nothing follows a cell's closing quote and, outside quotes, CR only comes before LF.
+_WELL_FORMED = re.compile(rb'(?:[^"\r]++|\r\n|%b(?![^,\r\n])|%b)*+' % (_QUOTED_CELL, _STRAY_QUOTE))
+# These stop early only at the opening quote of a cell that is not closed.
+_RECORD = re.compile(rb'(?:[^"\n]++|%b|%b)*+' % (_QUOTED_CELL, _STRAY_QUOTE))
+_RECORDS = re.compile(rb'(?:[^"]++|%b|%b)*+' % (_QUOTED_CELL, _STRAY_QUOTE))
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ class Csv(FileFormat):
         if start > stream.tell():
             records = _records_between(stream, start, end)
         for cells in records:
-            if len(cells) > len(header) and any(cells[len(header) :]):
+            if len(cells) > len(header):
                 raise UnreadableFileError("a record has more cells than the header")
             yield None, cells
 
@@ -92,37 +95,33 @@ class Csv(FileFormat):
     def _cut(self, manifest: Manifest, files: DataFrame) -> DataFrame:
         """Find a record boundary in each block of the large files, in one parallel pass.
 
-        A line break ends a record if an even number of quotes precedes it. Each block reports its
-        first such break for both cases, and a running count of quotes says which case holds. A
-        stray quote inside an unquoted cell spoils the count, so no cut is made from there on.
+        A line starts either a record or inside a quoted cell. Each block reads the lines that start
+        in it both ways, and tells how it ends in each case. Chained from the start of the file, these
+        answers say which case holds.
         """
         piece_bytes = self.piece_bytes
 
         def inspect(zone: Zone, path: str, size: int, offset: int) -> Iterator[tuple]:
-            with zone.open_input_file(path) as stream:
-                before = stream.read_at(1, offset - 1) if offset else b"\n"
-                extended = bytearray(before + stream.read_at(piece_bytes, offset))
-                if offset <= len(_MARK) and stream.read_at(len(_MARK), 0) == _MARK:
-                    # A quote may follow the byte order mark just as it may follow a comma.
-                    covered = len(_MARK) + 1 - offset
-                    extended[:covered] = b"," * covered
-            yield path, size, offset, *_quote_layout(extended)
+            with io.BufferedReader(zone.open_input_file(path)) as stream:
+                yield path, size, offset, *_both_readings(*_lines_from(stream, offset, piece_bytes))
 
         offset = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(piece_bytes)))
+        reading = "struct<first_record long, ends_inside int>"
         blocks = for_each_file(
             manifest.spread(files.select("path", "size_bytes", offset)),
             inspect,
-            "path string, size long, offset long, quotes long, "
-            "cases array<struct<first_record long, regular boolean>>",
+            f"path string, size long, offset long, outside {reading}, inside {reading}",
             manifest.zone,
         )
+        # A block either ends the same way in both cases, or keeps the case, or swaps it.
         in_file = Window.partitionBy("path").orderBy("offset")
-        quotes_before = F.sum("quotes").over(in_file) - F.col("quotes")
-        boundary = F.when(
-            F.bool_and("case.regular").over(in_file), F.col("offset") + F.col("case.first_record")
-        )
+        if_outside, if_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+        settled = F.last(F.when(if_outside == if_inside, if_outside + F.col("swaps")), True)
+        starts_inside = F.lag("ends_inside").over(in_file) == 1
+        boundary = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))["first_record"]
         return (
-            blocks.withColumn("case", F.get("cases", (quotes_before % 2).cast("int")))
+            blocks.withColumn("swaps", F.count_if(if_outside > if_inside).over(in_file))
+            .withColumn("ends_inside", (F.coalesce(settled.over(in_file), F.lit(0)) + F.col("swaps")) % 2)
             .withColumn("start", F.when(F.col("offset") == 0, 0).otherwise(boundary))
             .dropna(subset="start")
             .select("path", "start", F.coalesce(F.lead("start").over(in_file), "size"))
@@ -154,19 +153,26 @@ def _records_between(stream: BinaryIO, start: int, end: int) -> Iterator[list[st
         raise UnreadableFileError(f"not readable as CSV: {error}") from error
 
 
-def _quote_layout(extended: bytes) -> tuple[int, list[tuple[int | None, bool]]]:
-    """Describe a block, given together with the one byte before it.
+def _lines_from(stream: BinaryIO, offset: int, size: int) -> tuple[int, bytes]:
+    """The whole lines that start in the ``size`` bytes from ``offset``, and where they start."""
+    if offset:
+        stream.seek(offset - 1)
+        stream.readline(size + 1)
+    start = stream.tell()
+    lines = stream.read(offset + size - start)
+    if lines and not lines.endswith(b"\n"):
+        lines += stream.readline()
+    return start, lines if offset else lines.removeprefix(_MARK)
+
+
+def _both_readings(start: int, lines: bytes) -> tuple[tuple[int | None, int], ...]:
+    """Where the first record starts, and whether the lines end inside a quoted cell.
 
-    Returns its number of quotes and, for a block that starts outside and inside quotes, where its
-    first whole record starts and whether all its opening quotes stand at the start of a cell.
+    The first answer holds if they start a record, and the second if they start inside such a cell.
     """
-    everything = np.frombuffer(extended, np.uint8)
-    block, preceding = everything[1:], everything[:-1]
-    quotes, breaks = np.flatnonzero(block == ord('"')), np.flatnonzero(block == ord("\n"))
-    may_open = np.isin(preceding[quotes], _BEFORE_OPENING_QUOTE)
-    parity = np.searchsorted(quotes, breaks) % 2
-    cases = []
-    for inside in (0, 1):
-        ends = breaks[parity == inside]
-        cases.append((int(ends[0]) + 1 if ends.size else None, bool(may_open[inside::2].all())))
-    return quotes.size, cases
+    outside, inside = b"\n" + lines, b'\n"' + lines
+    ends_inside = [int(not _RECORDS.fullmatch(text)) for text in (outside, inside)]
+    record_end = _RECORD.match(inside, 1).end()
+    has_next = inside.startswith(b"\n", record_end) and record_end + 1 < len(inside)
+    firsts = start if lines else None, start + record_end - 1 if has_next else None
+    return tuple(zip(firsts, ends_inside))

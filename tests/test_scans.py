@@ -104,6 +104,8 @@ def test_large_csv_files_are_cut_between_records(manifest_of, piece_bytes):
             "marked": csv_file(rows, bom=True, quoting=csv.QUOTE_ALL),
             "late header": b"\n" * 40 + regular,
             "stray quote": regular + b'12" pan,x\n' + regular,
+            "early stray quote": b'b,a\n12" pan,x\n' + regular,
+            "only quotes": b"b,a\n" + b'"\n",9""\n"""\n,""\n",x"\n' * 150,
         }
     )
     in_pieces = Csv(piece_bytes)
@@ -114,7 +116,11 @@ def test_large_csv_files_are_cut_between_records(manifest_of, piece_bytes):
 @pytest.mark.parametrize(
     ("file_format", "intact", "broken"),
     [
-        (Csv(), b"a,b\n1,2", [b"", b"A,b\n1,2", b'a,b\n1,"2', b"a,b\n1,\xff", b"a,b\n1,2,3"]),
+        (
+            Csv(),
+            b"a,b\n1,2",
+            [b"", b"A,b\n1,2", b'a,b\n1,"2', b"a,b\n1,\xff", b"a,b\n1,2,3", b"a,b\n1,2,"],
+        ),
         (
             Workbook(),
             workbook([["a", "b"], [1, 2]]),
