@@ -54,7 +54,7 @@ def frequent_sets(
     first_steps = pairs.groupBy("a").agg(F.collect_list("b").alias("next"))
     occurrences = _extended(singles, first_steps.select(F.array("a").alias("set"), "next"))
     while True:
-        occurrences = _extended(occurrences, _next_steps(levels[-1]))
+        occurrences = materialize(_extended(occurrences, _next_steps(levels[-1])), baskets.scratch)
         counts = occurrences.groupBy("set").agg(F.sum("weight").alias("order_count"))
         level, found = materialize_measured(
             counts.where(F.col("order_count") >= least), baskets.scratch, sets=F.count("*")
@@ -85,12 +85,19 @@ def _next_steps(level: DataFrame) -> DataFrame:
 
 
 def _extended(occurrences: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each set found in a basket, lengthened by each of its ``next`` products in that basket."""
+    """Each set found in a basket, lengthened by each of its ``next`` products in that basket.
+
+    Sets grow in ascending order, so only the products after the new one are carried along.
+    """
     steps = steps.select(_label().alias("label"), "next")
     return (
-        lookup(occurrences.withColumn("label", _label()), steps, "label")
+        lookup(occurrences.where(F.size("items") > 0).withColumn("label", _label()), steps, "label")
         .withColumn("item", F.explode(F.array_intersect("next", "items")))
-        .select("items", "weight", F.array_append("set", F.col("item")).alias("set"))
+        .select(
+            F.slice("items", F.array_position("items", F.col("item")) + 1, F.size("items")).alias("items"),
+            "weight",
+            F.array_append("set", F.col("item")).alias("set"),
+        )
     )
 
 

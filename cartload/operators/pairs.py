@@ -22,6 +22,7 @@ from cartload.storage.scratch import materialize, materialize_measured
 
 BLOCK_SIZE = 64
 MOST_SET_ASIDE = 16
+PAIRS_PER_TASK = 5_000_000
 
 _SKIPPED = ("skipped_a", "skipped_b")
 
@@ -46,10 +47,16 @@ def count_pairs(
     skips = min(least - 1, MOST_SET_ASIDE)
     aside = first_per_group(large, ["item"], [F.desc("size"), "basket"], skips)
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size)).alias("block")
-    blocks = _blocks(large.join(aside, ["basket", "item"], "left_anti"), block)
+    blocks, cut = materialize_measured(
+        _blocks(large.join(aside, ["basket", "item"], "left_anti"), block),
+        scratch,
+        # The items of a block meet those of all blocks before it.
+        pairs=F.sum(F.size("items") * F.col("block") * block_size),
+    )
+    tasks = max(task_slots(members.sparkSession), (cut["pairs"] or 0) // PAIRS_PER_TASK)
 
     meetings = _within_blocks(_blocks(small)).union(_within_blocks(blocks))
-    counted = _count(meetings.union(_across_blocks(blocks)))
+    counted = _count(meetings.union(_across_blocks(blocks, tasks)))
 
     skipped = aside.groupBy("item").agg(F.collect_list("basket"))
     for end in ("a", "b"):
@@ -71,7 +78,7 @@ def _within_blocks(blocks: DataFrame) -> DataFrame:
     return placed.select(F.explode(F.slice("items", 1, "before")).alias("a"), "b")
 
 
-def _across_blocks(blocks: DataFrame) -> DataFrame:
+def _across_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
     earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
     visitors = blocks.where(F.col("block") > 0).select(
         "basket", earlier, F.col("items").alias("visitors")
@@ -79,7 +86,7 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     # Each joined row grows by orders of magnitude, which sizing tasks by bytes cannot foresee.
     return (
         visitors.join(blocks, ["basket", "block"])
-        .repartition(task_slots(blocks.sparkSession))
+        .repartition(tasks)
         .select("items", F.explode("visitors").alias("visitor"))
         .select("visitor", F.explode("items").alias("item"))
         .select(F.least("item", "visitor").alias("a"), F.greatest("item", "visitor").alias("b"))
