@@ -41,7 +41,7 @@ def hand_over(traced: DataFrame, dataset: Dataset, folder: Location, rejects: Re
     The table returned holds typed rows with their file, as ``load_rows`` takes them.
     """
     is_recovered = F.isnotnull("recovered_on")
-    rejects.write(dataset, traced.where(~is_recovered))
+    rejects.write(dataset, traced.where(~is_recovered), "unrecovered-orphans")
     recovered = traced.where(is_recovered).drop(REASON)
     key = ["run_date", "source_file", *dataset.key]
     table = Table(folder, recovered.schema, key, partition_by=["recovered_on"])

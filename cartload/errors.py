@@ -1,5 +1,7 @@
 """The errors a caller may want to tell apart."""
 
+from collections.abc import Iterable
+
 
 class CartloadError(Exception):
     """Base of all errors below."""
@@ -9,7 +11,15 @@ class UnknownDatasetError(CartloadError, ValueError):
     """A name matches no declared dataset."""
 
 
-class MissingColumnsError(CartloadError, ValueError):
+class SchemaMismatchError(CartloadError, ValueError):
+    """Rows do not fit a schema. ``columns`` names all that are absent or of an unfit type."""
+
+    def __init__(self, message: str, columns: Iterable[str] = ()):
+        super().__init__(message)
+        self.columns = sorted(columns)
+
+
+class MissingColumnsError(SchemaMismatchError):
     """Rows lack a declared column."""
 
 
@@ -37,6 +47,10 @@ class UnfinishedChangeError(CartloadError):
     """A table is halfway through a change and would read as a mix of old and new rows."""
 
 
+class ConcurrentWriteError(CartloadError):
+    """Another writer changed a table first. Nothing was stored, and the write can be repeated."""
+
+
 class StageFailedError(CartloadError):
     """A stage of a full load failed. ``stage`` names it and ``__cause__`` is its error."""
 

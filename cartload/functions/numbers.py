@@ -1,48 +1,66 @@
 """Sums and ratios that come out the same however Spark partitions the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONEY = "decimal(27, 12)"
 _WHOLE = "decimal(38, 0)"
+_PRECISE = "decimal(38, 22)"
+_WHOLE_RANGE = 2.0**64
 
 
-def exact_amount(amount: Column) -> Column:
-    """The amount as a decimal, or null from 10^15 upwards."""
-    return amount.try_cast(_MONEY)
+class Money(NamedTuple):
+    """An amount in three parts that are added separately, because no one decimal holds any double.
 
+    Adding doubles depends on their order, so ``whole`` and ``fraction`` are decimals, with room for
+    the sum of any table. ``excess`` takes the multiples of 2^64 and infinity, and is otherwise 0.
+    """
 
-def oversized_amount(amount: Column) -> Column:
-    """The amount where it is too large for ``exact_amount``, otherwise null."""
-    return F.when(~F.isnan(amount) & (F.abs(amount) >= 1e15), amount)
+    excess: Column
+    whole: Column
+    fraction: Column
 
+    @classmethod
+    def of(cls, amount: Column) -> "Money":
+        """All parts are null for null and NaN."""
+        amount = F.nanvl(amount, F.lit(None))
+        rest = F.nanvl(amount % _WHOLE_RANGE, F.lit(0.0))
+        fraction = F.when(rest % 1 == 0, 0).otherwise(rest.cast(_PRECISE) % 1)
+        return cls(amount - rest, (rest - rest % 1).cast(_WHOLE), fraction.cast(_PRECISE))
 
-def money_sum(column: str) -> Column:
-    """Aggregate: the sum of the amounts, 0 if there is none. Null and NaN are skipped.
+    def summed(self) -> "Money":
+        """Aggregate: the sum, null if there is no amount."""
+        return Money(*map(F.sum, self))
 
-    Adding doubles depends on their order, so amounts are added as decimals.
-    """
-    exact = F.sum(exact_amount(F.col(column))).cast("double")
-    oversized = F.sum(oversized_amount(F.col(column)))
-    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
+    def as_double(self) -> Column:
+        precise = F.try_add(self.whole.try_cast("decimal(15, 0)"), self.fraction.cast("decimal(37, 22)"))
+        # Spark keeps six places of a wider sum, which is more than a double has at that size.
+        wide = self.whole + self.fraction
+        return self.excess + F.coalesce(precise.cast("double"), wide.cast("double"))
+
+
+def money_sum(column: str) -> Column:
+    """Aggregate: the sum of the amounts, 0 if there is none. Null and NaN are skipped."""
+    return F.coalesce(Money.of(F.col(column)).summed().as_double(), F.lit(0.0))
 
 
 def rounded_money(column: str, divisor: Column) -> Column:
     """Aggregate: the sum of the amounts over a whole ``divisor``, rounded half up to cents."""
-    total = F.sum(exact_amount(F.col(column)))
+    excess, whole, fraction = Money.of(F.col(column)).summed()
     # Every half cent is a whole number of mills, so digits beyond them cannot tip the result.
-    mills = F.when(total < 0, F.ceil(total, 3)).otherwise(F.floor(total, 3)) * 1000
-    exact = rounded_ratio(mills, divisor * 1000, places=2)
-    inexact = F.round(F.try_divide(money_sum(column), divisor), 2)
-    return F.when(F.count(oversized_amount(F.col(column))) == 0, exact).otherwise(inexact)
+    below, above = (whole * 1000 + (cut(fraction, 3) * 1000).cast(_WHOLE) for cut in (F.floor, F.ceil))
+    mills = F.when(below < 0, above).otherwise(below)
+    return F.try_divide(excess, divisor) + rounded_ratio(mills, divisor * 1000, places=2)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The ratio of two whole numbers, rounded half up in integer arithmetic; null over 0."""
+    """The ratio of two whole numbers, rounded half up in decimal arithmetic; null over 0."""
     scale = 10**places
     top, bottom = F.abs(numerator.cast(_WHOLE)) * scale, denominator.cast(_WHOLE)
-    steps = F.call_function("div", top * 2 + bottom, bottom * 2)
-    return F.when(denominator > 0, F.when(numerator < 0, -steps).otherwise(steps) / scale)
+    top, bottom = top * 2 + bottom, bottom * 2
+    size = (top - top % bottom) / bottom / scale
+    return F.when(denominator > 0, F.when(numerator < 0, -size).otherwise(size).cast("double"))
 
 
 def is_finite(value: Column) -> Column:

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 
 class Rule(NamedTuple):
-    """Reject a row with ``reason`` when ``failed`` is true. Null counts as passing."""
+    """Reject a row with ``reason`` when ``failed`` is true. Null counts as passing.
+
+    ``columns`` tells whoever corrects the row where to look.
+    """
 
     failed: Column
     reason: str
+    columns: tuple[str, ...] = ()
 
 
 def lacks_any(*columns: str) -> Column:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cartload.errors import MissingColumnsError
+from cartload.errors import MissingColumnsError, SchemaMismatchError
 from cartload.functions.casts import convert, missing_to_null
 
 
@@ -14,7 +15,7 @@ def require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
     """Raise unless ``rows`` has every column, spelled exactly so."""
     missing = [name for name in columns if name not in rows.columns]
     if missing:
-        raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
+        raise MissingColumnsError(f"missing columns: {', '.join(missing)}", missing)
 
 
 def normalize_missing(
@@ -41,6 +42,21 @@ def cast_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns. A missing or incompatible one raises; extra ones go."""
+    """Exactly the schema's columns, bound by name. Missing or unfit ones raise; extra ones go."""
+    missing = [name for name in schema.names if name not in rows.columns]
+    try:
+        fitted = rows.to(schema.toNullable())
+    except AnalysisException as error:
+        unfit = [field.name for field in schema if not _converts(rows, field)]
+        names = ", ".join([*missing, *unfit])
+        raise SchemaMismatchError(f"missing or unfit columns: {names}", {*missing, *unfit}) from error
     require_columns(rows, schema.names)
-    return rows.to(schema.toNullable())
+    return fitted
+
+
+def _converts(rows: DataFrame, field: StructField) -> bool:
+    try:
+        rows.to(StructType([field]).toNullable())
+    except AnalysisException:
+        return False
+    return True

@@ -1,13 +1,19 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cartload.sizing import fits_broadcast, shuffle_partitions, task_loads
 
 MAX_HOT_KEYS = 1000
 STREAM_SALTS = 16
 _LEAST_FRACTION_COUNTED = 0.001
+_KEY_RANGES = 16
 
 
 def lookup(
@@ -52,6 +58,23 @@ def hot_keys(rows: DataFrame, key: str, at_most: int) -> list:
     return [leader[key] for leader in leaders[1:] if leader.rows * at_most > leaders[0].rows]
 
 
+def near_keys(rows: DataFrame, key: str, ends: Sequence | None = None) -> Column:
+    """A few ranges of an integer ``key`` that hold all its values in ``rows``.
+
+    Ids tend to grow with time, so as a filter on the other side of a join, these let Parquet's
+    statistics rule out most old row groups. ``ends`` may be given if it holds the least and the
+    greatest key.
+    """
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    ends = [end for end in ends or rows.agg(F.min(key), F.max(key)).first() if end is not None]
+    if not ends:
+        return F.lit(False)
+    stretch = F.shiftright(key, ((max(ends) - min(ends)) // _KEY_RANGES).bit_length())
+    ranges = rows.dropna(subset=key).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges))
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, salts: int
 ) -> DataFrame:

@@ -7,23 +7,38 @@ from pyspark.sql import functions as F
 
 from cartload.plans.lakehouse import Lakehouse
 from cartload.sizing import task_slots
-from cartload.sources.files import FILE_COLUMNS, copy_files, list_files, move_files
+from cartload.sources.files import FILE_COLUMNS, checksum_files, copy_files, list_files, move_files
 from cartload.storage.location import Location, unique_name
 
 
+def name_delivery(house: Lakehouse, job: str) -> str:
+    """A name for the files that the job is loading. It stays the same until they are archived."""
+    if not _delivery(house, job).exists():
+        _delivery(house, job).write_json({"name": f"load-{unique_name()}"})
+    return _delivery(house, job).read_json()["name"]
+
+
 def archive_files(house: Lakehouse, job: str, files: DataFrame, run_date: date) -> int:
     """Move exactly the listed files to ``archived/<run_date>/`` and count them.
 
-    A receipt is written first. Without it, a stop halfway would leave some loaded files pending,
-    and loading those again on their own could put older rows over newer ones. ``job`` names the
-    series of receipts, so that jobs on different folders can run at the same time.
+    ``job`` names the series of receipts, so that jobs on different folders can run at the same time.
+    """
+    write_receipt(house, job, files, run_date)
+    return finish_archiving(house, job)
+
+
+def write_receipt(house: Lakehouse, job: str, files: DataFrame, run_date: date) -> None:
+    """Record that the listed files are loaded and only remain to be moved.
+
+    Without this, a stop halfway would leave some loaded files pending, and loading those again on
+    their own could put older rows over newer ones.
     """
     finish_archiving(house, job)
     receipt = unique_name()
-    listed = files.select("path", "size_bytes", "modified_at", F.lit(run_date).alias("run_date"))
-    listed.write.parquet((_receipts(house, job) / receipt).uri)
+    labels = {"run_date": F.lit(run_date), "receipt": F.lit(receipt)}
+    listed = files.select("path", "size_bytes", "modified_at").withColumns(labels)
+    listed.write.parquet((_receipts(house) / "files" / receipt).uri)
     _note(house, job).write_json({"receipt": receipt, "run_date": run_date.isoformat()})
-    return finish_archiving(house, job)
 
 
 def finish_archiving(house: Lakehouse, job: str) -> int:
@@ -31,19 +46,40 @@ def finish_archiving(house: Lakehouse, job: str) -> int:
     if not _note(house, job).exists():
         return 0
     note = _note(house, job).read_json()
-    receipt = _receipts(house, job) / note["receipt"]
+    receipt, finished = _receipts(house) / "files" / note["receipt"], _receipts(house) / "finished"
     files = house.spark.read.schema(FILE_COLUMNS).parquet(receipt.uri)
     spread = files.repartition(task_slots(house.spark))
     moved = move_files(spread, house.raw, house.archive_of(note["run_date"]))
-    _note(house, job).move_to(receipt / f"_finished-{unique_name()}.json")
+    if _delivery(house, job).exists():
+        _delivery(house, job).move_to(receipt / f"_delivery-{unique_name()}.json")
+    finished.make_folder()
+    _note(house, job).move_to(finished / f"{unique_name()}.json")
     return moved
 
 
 def archive_history(house: Lakehouse) -> DataFrame:
     """Every file that was ever loaded, with the ``run_date`` of its load."""
-    root = house.warehouse / "_receipts"
-    finished = {(root / note).parent.uri for note in root.glob("*/*/_finished-*.json")}
-    return house.spark.read.schema(f"{FILE_COLUMNS}, run_date date").parquet(*finished)
+
+    def read(name: str, source: str, columns: str) -> DataFrame:
+        folder = _receipts(house) / name
+        paths = [folder.uri] if folder.exists() else []
+        return house.spark.read.load(paths, source, columns, recursiveFileLookup=True)
+
+    files = read("files", "parquet", f"{FILE_COLUMNS}, run_date date, receipt string")
+    return files.join(read("finished", "json", "receipt string"), "receipt", "semi").drop("receipt")
+
+
+def archived_files(house: Lakehouse, run_date: date) -> DataFrame:
+    """A run's archive: each file's ``location`` in the zone, ``path`` as uploaded and ``checksum``."""
+    folder = house.archive_of(run_date)
+    loaded = archive_history(house).where(F.col("run_date") == run_date).select("path").distinct()
+    found = checksum_files(list_files(folder), folder).withColumnRenamed("path", "name")
+    within_zone = folder.uri.removeprefix(house.archive.uri).lstrip("/")
+    return found.join(loaded, F.col("name") == F.col("path"), "left").select(
+        F.concat(F.lit(f"{within_zone}/"), "name").alias("location"),
+        F.coalesce("path", F.regexp_replace("name", r"~\d+\z", "")).alias("path"),
+        "checksum",
+    )
 
 
 def restore_files(house: Lakehouse, run_date: date) -> int:
@@ -52,9 +88,13 @@ def restore_files(house: Lakehouse, run_date: date) -> int:
     return copy_files(list_files(archived), archived, house.raw)
 
 
-def _receipts(house: Lakehouse, job: str) -> Location:
-    return house.warehouse / "_receipts" / job
+def _receipts(house: Lakehouse) -> Location:
+    return house.warehouse / "_receipts"
 
 
 def _note(house: Lakehouse, job: str) -> Location:
-    return _receipts(house, job) / "_unfinished.json"
+    return _receipts(house) / "jobs" / job / "unfinished.json"
+
+
+def _delivery(house: Lakehouse, job: str) -> Location:
+    return _receipts(house) / "jobs" / job / "delivery.json"

@@ -18,12 +18,16 @@ RawRows = Callable[[Dataset], DataFrame]
 
 
 def load_at_once(
-    house: Lakehouse, raw: RawRows, run_date: date, today: date | None = None
+    house: Lakehouse, raw: RawRows, run_date: date, today: date | None = None, name: str = "backlog"
 ) -> list[LoadResult]:
-    """Load all rows as one run, so that a line finds its parents whichever run brought them."""
+    """Load all rows as one run, so that a line finds its parents whichever run brought them.
+
+    Repeating a load under its ``name`` and run date replaces its rejects. Other rows need another.
+    """
 
     def load(dataset: Dataset) -> LoadResult:
-        return load_rows(house, dataset, type_rows(raw(dataset), dataset), run_date, today)
+        typed = type_rows(raw(dataset), dataset)
+        return load_rows(house, dataset, typed, run_date, today, f"{name}-{run_date}")
 
     return for_each_dataset(house, load)
 
@@ -41,7 +45,7 @@ def load_run_by_run(
         note = house.warehouse / "_backfills" / name / f"{run_date}-{dataset.name}.json"
         if not note.exists():
             typed = type_rows(raw(dataset).where(F.col(RUN_DATE) == run_date), dataset)
-            result = load_rows(house, dataset, typed, run_date, today)
+            result = load_rows(house, dataset, typed, run_date, today, f"{name}-{run_date}")
             note.write_json(asdict(result) | {RUN_DATE: run_date.isoformat()})
         return LoadResult(**note.read_json() | {RUN_DATE: run_date})
 

@@ -48,6 +48,11 @@ class Backlog:
     def rejected(self, dataset: Dataset) -> DataFrame:
         return rejected_rows(self.screened(dataset))
 
+    def orphans(self, dataset: Dataset) -> DataFrame:
+        """The rejects whose parent is unknown."""
+        parents = {parent: self.known_keys(parent) for parent in dataset.parents}
+        return screening.orphans(self.typed(dataset), dataset, parents, self.today)
+
     def winners(self, dataset: Dataset) -> DataFrame:
         return screening.winners(self.screened(dataset), dataset)
 

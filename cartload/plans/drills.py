@@ -2,18 +2,39 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from cartload.errors import BrokenFilesError, MissingParentError, UnknownDatasetError
+from pyspark.sql import functions as F
+
+from cartload.errors import (
+    BrokenFilesError,
+    MissingParentError,
+    SchemaMismatchError,
+    UnknownDatasetError,
+)
+from cartload.operators.ranking import POSITION, in_sequence
+from cartload.operators.union import union_labelled
+from cartload.plans.archive import archived_files
+from cartload.plans.backlog import Backlog
 from cartload.plans.lakehouse import Lakehouse
-from cartload.plans.load import REJECTS_WRITTEN, UPSERTED, Progress, load_files, load_named
+from cartload.plans.load import (
+    ARCHIVING,
+    REJECTS_WRITTEN,
+    UPSERTED,
+    Progress,
+    load_files,
+    load_named,
+)
 from cartload.plans.sandbox import open_sandbox
-from cartload.retail import ORDERS
+from cartload.retail import ORDERS, RETAIL
+from cartload.sources.files import Manifest, move_files
 from cartload.sources.snapshot import SNAPSHOT_DAY, Snapshot
 from cartload.spec import Dataset
 from cartload.storage.rejects import RUN_DATE
+from cartload.storage.scratch import materialize, workspace
+from cartload.storage.table import is_bookkeeping
 
 # Lines too early, a misspelt name, the right order, and one call too many.
 CLUMSY_CALLS = ("order_items", "Orders", "products", "orders", "order_items", "orders")
@@ -37,7 +58,7 @@ def load_restart_after_stop(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Stored and rejected orders after a load that is stopped twice and then let finish."""
-    house = open_sandbox(Snapshot(spark, data_dir), [ORDERS], uploads=True)
+    house = open_sandbox(Snapshot(spark, data_dir), [ORDERS], uploads=[ORDERS])
     for step in (UPSERTED, REJECTS_WRITTEN):
         with suppress(Stopped):
             load_files(house, ORDERS, today, today, stop_after(step))
@@ -46,6 +67,72 @@ def load_restart_after_stop(
     return house.table(ORDERS).read().unionByName(rejected, allowMissingColumns=True)
 
 
+def load_restart_while_archiving(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Table, rejects and archive after a load that stops with every second file moved, and goes on.
+
+    The last file is among those moved, which is the worst case: its rows must outlast the restart.
+    """
+    house = open_sandbox(Snapshot(spark, data_dir), [ORDERS], uploads=[ORDERS])
+
+    def stop_halfway(dataset: Dataset, step: str) -> None:
+        if step == ARCHIVING:
+            pending = Manifest.freeze(house.raw, house.pending(dataset))
+            is_moved = (pending.count - F.col(POSITION)) % 2 == 0
+            moved = in_sequence(pending.files, [], ["path"]).where(is_moved)
+            move_files(moved, house.raw, house.archive_of(today))
+            raise Stopped(f"{dataset.name}: {step}")
+
+    with suppress(Stopped):
+        load_files(house, ORDERS, today, today, stop_halfway)
+    early = materialize(archived_files(house, today).select("location", F.lit(1).alias("attempt")))
+    load_files(house, ORDERS, today, today)
+
+    archive = archived_files(house, today).drop("path").join(early, "location", "left")
+    zones = {
+        "table": house.table(ORDERS).read(),
+        "rejects": house.rejects.read(ORDERS).drop(RUN_DATE),
+        "archive": archive.fillna({"attempt": 2}),
+    }
+    return union_labelled("zone", zones)
+
+
+def enforce_stored_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let four writers upsert the backlog's orders, each with its own idea of the columns.
+
+    The first three do not fit the stored table. Each attempt is followed by a look at the table.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    table = open_sandbox(snapshot, [ORDERS]).table(ORDERS)
+
+    def attempt(batch: DataFrame) -> tuple:
+        try:
+            replace(table, schema=batch.schema).upsert(batch)
+            outcome, faulty = "merged", []
+        except SchemaMismatchError as refusal:
+            outcome, faulty = "refused", refusal.columns
+        stored = table.as_stored().read()
+        columns = sorted(name for name in stored.columns if not is_bookkeeping(name))
+        changed = stored.select(*ORDERS.columns).subtract(snapshot.orders)
+        return outcome, faulty, columns, stored.count(), changed.count()
+
+    with workspace(spark) as scratch:
+        won = materialize(Backlog.of_snapshot(spark, data_dir).winners(ORDERS), scratch)
+        declared = won.select(*ORDERS.columns)
+        versions = (
+            declared.drop("total_amount"),
+            declared.withColumnsRenamed({"user_id": "customer_id", "order_num": "order_no"}),
+            declared.withColumn("total_amount", F.array("total_amount")),
+            won.select(*reversed(ORDERS.columns), "source_file"),
+        )
+        return spark.createDataFrame(
+            [(number, *attempt(batch)) for number, batch in enumerate(versions, 1)],
+            "attempt int, outcome string, faulty_columns array<string>, "
+            "stored_columns array<string>, stored_rows long, changed_rows long",
+        )
+
+
 def load_by_dataset_name(
     spark: SparkSession,
     data_dir: str,
@@ -53,7 +140,7 @@ def load_by_dataset_name(
     today: date = SNAPSHOT_DAY,
 ) -> DataFrame:
     """Ask for loads by name, starting from an empty warehouse, and record how each call ends."""
-    house = open_sandbox(Snapshot(spark, data_dir), uploads=True)
+    house = open_sandbox(Snapshot(spark, data_dir), uploads=RETAIL)
     return spark.createDataFrame(
         [(number, name, *_attempt(house, name, today)) for number, name in enumerate(names, 1)],
         "call_no int, dataset_type string, outcome string, files_archived long, stored_rows long",

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from cartload.errors import BrokenFilesError, MissingParentError, StageFailedError
 from cartload.operators.dedup import COPIES
 from cartload.operators.validate import REASON, rejected_rows
-from cartload.plans.archive import archive_files, finish_archiving
+from cartload.plans.archive import finish_archiving, name_delivery, write_receipt
 from cartload.plans.lakehouse import Lakehouse
+from cartload.plans.origin import loaded_on, with_origin
 from cartload.plans.screening import FILE_ORDER, screen, type_rows, winners
 from cartload.session import side_by_side
 from cartload.sources.files import Manifest, move_files
@@ -30,6 +31,7 @@ from cartload.storage.scratch import materialize, materialize_measured, workspac
 
 UPSERTED = "upserted"
 REJECTS_WRITTEN = "rejects written"
+ARCHIVING = "archiving"
 
 Progress = Callable[[Dataset, str], None]
 
@@ -106,8 +108,11 @@ def load_files(
             return LoadResult(dataset.name, run_date)
         _require_parents(house, dataset)
         typed = read_intact(manifest, dataset, scratch)
-        result = load_rows(house, dataset, typed, run_date, today, [SOURCE_FILE], progress)
-        archived = archive_files(house, dataset.name, manifest.files, run_date)
+        name = name_delivery(house, dataset.name)
+        result = load_rows(house, dataset, typed, run_date, today, name, [SOURCE_FILE], progress)
+        write_receipt(house, dataset.name, manifest.files, run_date)
+        progress(dataset, ARCHIVING)
+        archived = finish_archiving(house, dataset.name)
     return replace(result, files=manifest.count, archived=archived)
 
 
@@ -117,10 +122,14 @@ def load_rows(
     typed: DataFrame,
     run_date: date,
     today: date | None = None,
+    delivery: str | None = None,
     file_order: Sequence[str] = FILE_ORDER,
     progress: Progress = log_progress,
 ) -> LoadResult:
-    """Screen typed rows, upsert the winners and write the rejects under ``run_date``."""
+    """Screen typed rows, upsert the winners and write the rejects under ``run_date``.
+
+    The rejects replace only those of an earlier attempt with the same ``delivery`` name.
+    """
     _require_parents(house, dataset)
     parents = {parent: house.table(parent).read() for parent in dataset.parents}
     today = today or utc_today()
@@ -133,11 +142,12 @@ def load_rows(
             rejected=F.count(REASON),
             valid=F.count_if(F.isnull(REASON)),
         )
-        merged = house.table(dataset).upsert(winners(screened, dataset, file_order))
+        won = with_origin(winners(screened, dataset, file_order), loaded_on(run_date))
+        merged = house.table(dataset).upsert(won)
         progress(dataset, UPSERTED)
-        if counts["rejected"]:
+        if counts["rejected"] or (delivery and house.rejects.holds(dataset, delivery)):
             rejected = rejected_rows(screened).withColumn(RUN_DATE, F.lit(run_date))
-            house.rejects.write(dataset, rejected)
+            house.rejects.write(dataset, rejected, delivery)
         progress(dataset, REJECTS_WRITTEN)
     return LoadResult(dataset.name, run_date, **counts, **asdict(merged))
 

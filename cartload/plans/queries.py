@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.union import union_labelled
 from cartload.plans import load
-from cartload.plans.archive import archive_history, restore_files
+from cartload.plans.archive import archive_history, archived_files, restore_files
 from cartload.plans.backfill import load_at_once, load_run_by_run
 from cartload.plans.backlog import Backlog
 from cartload.plans.lakehouse import Lakehouse
@@ -17,9 +17,10 @@ from cartload.plans.sandbox import open_sandbox
 from cartload.plans.screening import type_rows, winners
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL
 from cartload.session import side_by_side
+from cartload.sources.files import write_files
 from cartload.sources.snapshot import SNAPSHOT_DAY, Snapshot
 from cartload.spec import Dataset
-from cartload.storage.rejects import RejectStore
+from cartload.storage.rejects import RUN_DATE, RejectStore
 from cartload.storage.scratch import scratch_folder
 
 
@@ -40,13 +41,14 @@ def load_order_items(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_
 
 def load_all(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """The monthly load of all datasets, and its tally of files and rows."""
-    house = open_sandbox(Snapshot(spark, data_dir), RETAIL, uploads=True)
-    tallies = [
-        asdict(result) | {"stored_rows": spark.table(f"{house.database}.{result.dataset}").count()}
-        for result in load.load_all(house, today, today)
-    ]
+    house = open_sandbox(Snapshot(spark, data_dir), RETAIL, uploads=RETAIL)
+
+    def tally(result: load.LoadResult) -> dict:
+        stored_rows = spark.table(f"{house.database}.{result.dataset}").count()
+        return asdict(result) | {"rejected": _written_rejects(house, result), "stored_rows": stored_rows}
+
     return spark.createDataFrame(
-        tallies,
+        side_by_side(spark, tally, load.load_all(house, today, today)),
         "dataset string, files long, rows_read long, duplicates long, rejected long, valid long, "
         "stored_rows long",
     )
@@ -54,10 +56,10 @@ def load_all(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) ->
 
 def load_replay(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Load a delivery, restore it from the archive and load it again, which changes no row."""
-    house = open_sandbox(Snapshot(spark, data_dir), RETAIL, uploads=True)
-    first = _with_table_sizes(house, load.load_all(house, today, today))
+    house = open_sandbox(Snapshot(spark, data_dir), RETAIL, uploads=RETAIL)
+    first = _as_found_on_storage(house, load.load_all(house, today, today))
     restore_files(house, today)
-    second = _with_table_sizes(house, load.load_all(house, today + timedelta(days=1), today))
+    second = _as_found_on_storage(house, load.load_all(house, today + timedelta(days=1), today))
     return spark.createDataFrame(
         first + second,
         "run_date date, dataset string, inserted long, changed long, unchanged long, "
@@ -65,12 +67,32 @@ def load_replay(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY)
     )
 
 
+def load_twice_on_one_run_date(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
+) -> DataFrame:
+    """Tables, rejects and archive after a delivery and its correction are loaded on one day."""
+    snapshot = Snapshot(spark, data_dir)
+    house = open_sandbox(snapshot, RETAIL, uploads=RETAIL)
+    load.load_all(house, today, today)
+    folders = (dataset.name for dataset in RETAIL)
+    write_files(snapshot.uploads(*folders, delivery="followup_files"), house.raw)
+    load.load_all(house, today, today)
+
+    dataset = F.substring_index("path", "/", 1).alias("dataset")
+    zones = {
+        "table": union_labelled("dataset", {each.name: house.table(each).read() for each in RETAIL}),
+        "rejects": house.rejects.read_all(RETAIL).drop(RUN_DATE),
+        "archive": archived_files(house, today).select(dataset, "path", "checksum", "location"),
+    }
+    return union_labelled("zone", zones)
+
+
 def loaded_file_history(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
 ) -> DataFrame:
     """Which files were loaded on which run date, as recorded by loads of products and orders."""
     parents = [PRODUCTS, ORDERS]
-    house = open_sandbox(Snapshot(spark, data_dir), parents, uploads=True)
+    house = open_sandbox(Snapshot(spark, data_dir), parents, uploads=parents)
     load.for_each_dataset(house, lambda each: load.load_files(house, each, today, today), parents)
     return archive_history(house).select("run_date", "path", "size_bytes")
 
@@ -102,7 +124,7 @@ def backfill_runs(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
     house = open_sandbox(snapshot, RETAIL)
     runs = load_run_by_run(house, snapshot.raw, today)
     return spark.createDataFrame(
-        [tally for results in runs for tally in _with_table_sizes(house, results)],
+        [tally for results in runs for tally in _as_found_on_storage(house, results)],
         "run_date date, dataset string, rows_read long, duplicates long, rejected long, "
         "inserted long, changed long, stored_rows long",
     )
@@ -144,19 +166,24 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_uploads(snapshot: Snapshot, dataset: Dataset, today: date) -> DataFrame:
     needed = [*dataset.parents, dataset]
-    house = open_sandbox(snapshot, needed, uploads=True)
+    house = open_sandbox(snapshot, needed, uploads=needed)
     load.for_each_dataset(house, lambda each: load.load_files(house, each, today, today), needed)
     return house.table(dataset).read()
 
 
-def _with_table_sizes(house: Lakehouse, results: Sequence[load.LoadResult]) -> list[dict]:
+def _as_found_on_storage(house: Lakehouse, results: Sequence[load.LoadResult]) -> list[dict]:
     def tally(result: load.LoadResult) -> dict:
-        table = house.table(house.dataset(result.dataset))
-        return asdict(result) | {"stored_rows": table.read().count()}
+        stored_rows = house.table(house.dataset(result.dataset)).read().count()
+        return asdict(result) | {"rejected": _written_rejects(house, result), "stored_rows": stored_rows}
 
     return side_by_side(house.spark, tally, results)
 
 
+def _written_rejects(house: Lakehouse, result: load.LoadResult) -> int:
+    rejects = house.rejects.read(house.dataset(result.dataset))
+    return rejects.where(F.col(RUN_DATE) == result.run_date).count()
+
+
 def _write_rejects(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> RejectStore:
     backlog, store = Backlog.of_snapshot(spark, data_dir), RejectStore(scratch_folder(spark))
     side_by_side(spark, lambda dataset: store.write(dataset, backlog.rejected(dataset)), datasets)

@@ -12,16 +12,17 @@ from cartload.storage.scratch import scratch_folder
 
 
 def open_sandbox(
-    snapshot: Snapshot, tables: Sequence[Dataset] = (), uploads: bool = False
+    snapshot: Snapshot, tables: Sequence[Dataset] = (), uploads: Sequence[Dataset] = ()
 ) -> Lakehouse:
     """A new lakehouse in the shared scratch space, with a database name of its own.
 
-    It starts with copies of the given stored ``tables`` and, with ``uploads``, of the raw zone.
+    It starts with copies of the stored ``tables`` and of the files pending for ``uploads``.
     """
     root = scratch_folder(snapshot.spark)
     house = Lakehouse.below(root, database=f"sandbox_{root.name.lower().replace('-', '_')}")
     steps = [partial(house.table(each).replace, snapshot.stored(each)) for each in tables]
     if uploads:
-        steps.append(partial(write_files, snapshot.uploads(), house.raw))
+        pending = snapshot.uploads(*(dataset.name for dataset in uploads))
+        steps.append(partial(write_files, pending, house.raw))
     side_by_side(snapshot.spark, lambda step: step(), steps)
     return house

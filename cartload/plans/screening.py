@@ -14,12 +14,15 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartload.operators.conform import cast_to_schema, normalize_missing
 from cartload.operators.dedup import COPIES, keep_latest, keep_smallest
-from cartload.operators.validate import label_first_failure, label_orphans, valid_rows
+from cartload.operators.joins import lookup
+from cartload.operators.validate import REASON, label_first_failure, label_orphans, valid_rows
 from cartload.spec import Dataset
 from cartload.storage.location import Location
+from cartload.storage.scratch import materialize
 
 FILE_ORDER = ("run_date", "source_file")
 
@@ -49,7 +52,38 @@ def screen(
 
     ``parents`` holds the known rows of each parent. Without it, foreign keys are not checked.
     """
-    rows = label_first_failure(survivors(typed, dataset, file_order), dataset.rules(today))
+    return _labelled(survivors(typed, dataset, file_order), typed, dataset, parents, today, scratch)
+
+
+def orphans(
+    typed: DataFrame,
+    dataset: Dataset,
+    parents: Mapping[Dataset, DataFrame],
+    today: date | None = None,
+    file_order: Sequence[str] = FILE_ORDER,
+) -> DataFrame:
+    """The survivors that ``screen`` rejects for a foreign key, without shuffling all other rows.
+
+    Another copy matters only if it may displace an orphan, and the keys alone tell where it may.
+    """
+    copies = _labelled(typed.select(*file_order, *dataset.columns), typed, dataset, parents, today)
+    reasons, key = [link.reason for link in dataset.foreign_keys], dataset.key[0]
+    is_orphan = F.coalesce(F.col(REASON).isin(reasons), F.lit(False))
+    kinds = copies.groupBy(key).agg((F.bool_or(is_orphan) & ~F.bool_and(is_orphan)).alias("_mixed"))
+    marked = lookup(copies, materialize(kinds.where("_mixed")), key, "left", keys_like=typed)
+    rivals = marked.where(is_orphan | F.col("_mixed")).select(*copies.columns)
+    return keep_smallest(rivals, [*dataset.key, *file_order]).where(is_orphan).drop(COPIES)
+
+
+def _labelled(
+    rows: DataFrame,
+    typed: DataFrame,
+    dataset: Dataset,
+    parents: Mapping[Dataset, DataFrame] | None,
+    today: date | None,
+    scratch: Location | None = None,
+) -> DataFrame:
+    rows = label_first_failure(rows, dataset.rules(today))
     for link in dataset.foreign_keys if parents is not None else ():
         keys = parents[link.parent].select(*link.parent.key)
         rows = label_orphans(rows, link.column, keys, link.reason, typed, scratch)

@@ -9,12 +9,13 @@ from cartload.functions.casts import convert
 from cartload.functions.columns import names_where, nulls_last_struct
 from cartload.operators.conform import normalize_missing
 from cartload.operators.dedup import COPIES
+from cartload.operators.joins import lookup
 from cartload.operators.ranking import POSITION, first_per_group
 from cartload.operators.union import union_labelled
-from cartload.operators.validate import REASON, label_first_failure
+from cartload.operators.validate import REASON, label_first_failure, rejected_rows, valid_rows
 from cartload.plans.backlog import Backlog
 from cartload.plans.screening import FILE_ORDER, winners
-from cartload.spec import Dataset
+from cartload.spec import LACKS_REQUIRED, Dataset
 from cartload.storage.scratch import materialize
 
 
@@ -81,7 +82,7 @@ def rule_violations(checked: DataFrame, dataset: Dataset, today: date | None = N
             F.count_if(failed).alias("violations"),
             F.count_if(F.col(REASON) == reason).alias("rejections"),
         )
-        for failed, reason in dataset.rules(today)
+        for failed, reason, _ in dataset.rules(today)
     ]
     per_run = checked.groupBy("run_date").agg(F.array(*tallies).alias("rules"))
     return per_run.select("run_date", F.inline("rules"))
@@ -144,6 +145,41 @@ def missing_parents(backlog: Backlog, dataset: Dataset) -> DataFrame:
     return traced.fillna({"cause": "never_delivered"})
 
 
+def open_rejects(backlog: Backlog, dataset: Dataset) -> DataFrame:
+    """The keys with rejects that no later file has mended, each with its last reject.
+
+    The ``effect`` is ``stale`` if an earlier version of the record is stored, else ``missing``.
+    """
+    (key,), file = dataset.key, F.struct(*FILE_ORDER)
+    screened = backlog.screened(dataset).dropna(subset=key)
+    faulty = _faulty_columns(dataset, backlog.today).alias("faulty_columns")
+    fates = materialize(screened.select(key, *FILE_ORDER, REASON, faulty))
+
+    accepted = valid_rows(fates).select(key, file.alias("file"))
+    versions = accepted.unionByName(backlog.stored(dataset).select(key), allowMissingColumns=True)
+    newest = versions.groupBy(key).agg(F.max("file").alias("file"), F.lit("stale").alias("effect"))
+    return (
+        lookup(rejected_rows(fates), newest, key, "left")
+        .where(F.isnull("file") | (F.col("file") < file))
+        .groupBy(F.col(key).alias("record_key"))
+        .agg(
+            F.count("*").alias("open_count"),
+            F.min("run_date").alias("open_since"),
+            F.max(F.struct(*FILE_ORDER, REASON, "faulty_columns")).alias("last"),
+            F.coalesce(F.max("effect"), F.lit("missing")).alias("effect"),
+        )
+        .select("record_key", "open_count", "open_since", "last.*", "effect")
+    )
+
+
+def _faulty_columns(dataset: Dataset, today: date | None) -> Column:
+    required = [name for name in dataset.columns if name in (*dataset.key, *dataset.required)]
+    behind = {rule.reason: F.lit(list(rule.columns)) for rule in dataset.checks(today)}
+    behind |= {link.reason: F.lit([link.column]) for link in dataset.foreign_keys}
+    behind[LACKS_REQUIRED] = names_where({name: F.isnull(name) for name in required})
+    return F.coalesce(*(F.when(F.col(REASON) == reason, names) for reason, names in behind.items()))
+
+
 def volume_alerts(raw: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Each file's rows beside those of the run before, alerting below ``least_share`` of them.
 

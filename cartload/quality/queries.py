@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartload.operators.dedup import COPIES
 from cartload.operators.union import union_labelled
-from cartload.operators.validate import REASON
 from cartload.plans.backlog import Backlog
 from cartload.plans.screening import FILE_ORDER, survivors
 from cartload.quality import deliveries, warehouse
@@ -35,9 +34,7 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines whose order or product is neither stored nor validly delivered."""
-    reasons = [link.reason for link in ORDER_ITEMS.foreign_keys]
-    screened = Backlog.of_snapshot(spark, data_dir).screened(ORDER_ITEMS)
-    return screened.where(F.col(REASON).isin(reasons)).drop(COPIES)
+    return Backlog.of_snapshot(spark, data_dir).orphans(ORDER_ITEMS)
 
 
 def loadable_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +75,12 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_parents(Backlog.of_snapshot(spark, data_dir), ORDER_ITEMS)
 
 
+def open_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were rejected in their latest delivery and still need correcting."""
+    backlog = Backlog.of_snapshot(spark, data_dir)
+    return _per_dataset(spark, lambda each: deliveries.open_rejects(backlog, each))
+
+
 def file_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per file and run, flagging exports that shrank by more than half."""
     snapshot = Snapshot(spark, data_dir)

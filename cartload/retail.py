@@ -17,8 +17,8 @@ def _schema(**types: T.DataType) -> T.StructType:
 
 def _order_checks(today: date | None) -> list[Rule]:
     return [
-        Rule(is_negative("total_amount"), "negative_total_amount"),
-        Rule(is_after("date", today), "future_order_date"),
+        Rule(is_negative("total_amount"), "negative_total_amount", ("total_amount",)),
+        Rule(is_after("date", today), "future_order_date", ("date",)),
     ]
 
 

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from math import ceil
 from posixpath import dirname
 from urllib.parse import quote
@@ -109,10 +110,11 @@ def in_batches(rows: Iterator[tuple]) -> Iterator[Batch]:
         yield list(zip(*chunk))
 
 
-def list_files(zone: Location, folders: Sequence[str] = ("",)) -> DataFrame:
+def list_files(zone: Location, folders: Sequence[str] = ("",), levels_apart: int = 2) -> DataFrame:
     """Every file at any depth below the zone's ``folders``. A missing folder holds none.
 
-    The folders' direct entries are listed first, then their subfolders are walked in parallel.
+    Each folder has a task of its own. The subfolders of the next ``levels_apart`` levels are dealt
+    out anew, and each of the last is walked to its end.
     """
 
     def entries(store: Zone, folder: str, recursive: bool = False) -> Iterator[tuple]:
@@ -121,25 +123,15 @@ def list_files(zone: Location, folders: Sequence[str] = ("",)) -> DataFrame:
                 if entry.is_file or not recursive:
                     yield entry.path, entry.size, entry.mtime
 
-    def walk(store: Zone, path: str, size: int | None, modified: datetime) -> Iterable[tuple]:
-        return entries(store, path, recursive=True) if size is None else [(path, size, modified)]
+    def descend(store: Zone, path: str, size: int | None, modified: datetime, recursive: bool):
+        return entries(store, path, recursive) if size is None else [(path, size, modified)]
 
-    tops = zone.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(folders))))
-    direct = for_each_file(tops, entries, FILE_COLUMNS, zone)
-    spread = direct.repartition(task_slots(zone.spark), "path")
-    return for_each_file(spread, walk, FILE_COLUMNS, zone)
-
-
-def look_up_files(named: DataFrame, zone: Location) -> DataFrame:
-    """The list of those files named in the ``path`` column that are in the zone."""
-
-    def describe(store: Zone, path: str) -> Iterator[tuple]:
-        found = store.get_file_info(path)
-        if found.is_file:
-            yield path, found.size, found.mtime
-
-    paths = named.select("path").repartition(task_slots(zone.spark), "path").distinct()
-    return for_each_file(paths, describe, FILE_COLUMNS, zone)
+    tops = zone.spark.range(len(folders), numPartitions=len(folders))
+    found = for_each_file(tops.select(F.get(F.lit(list(folders)), "id")), entries, FILE_COLUMNS, zone)
+    for level in range(1, levels_apart + 1):
+        spread = found.repartition(task_slots(zone.spark), "path")
+        found = for_each_file(spread, partial(descend, recursive=level == levels_apart), FILE_COLUMNS, zone)
+    return found
 
 
 def write_files(contents: DataFrame, zone: Location) -> int:
@@ -173,8 +165,9 @@ def move_files(files: DataFrame, zone: Location, destination: Location) -> int:
     """Move listed files to the same paths below ``destination``; count those that are there.
 
     Safe to repeat. A file that was uploaded anew since it was listed stays where it is. Another
-    file already at the destination is kept, and the newcomer gets the suffix ``~2``, ``~3``, ...
-    Both folders must be on one file system; two buckets of one object store are.
+    file already at the destination is kept, and the newcomer gets the suffix ``~2``, ``~3``, ...,
+    unless their bytes are the same. Both folders must be on one file system; two buckets of one
+    object store are.
     """
     if zone.uri.partition(":")[0] != destination.uri.partition(":")[0]:
         raise ValueError(f"cannot move files between the file systems of {zone} and {destination}")
@@ -184,10 +177,9 @@ def move_files(files: DataFrame, zone: Location, destination: Location) -> int:
         # Some object stores give finer times in a listing than for a single file.
         listed_times = modified, modified.replace(microsecond=0)
         if found.is_file and found.size == size and found.mtime in listed_times:
-            _make_parent(sink, path)
             names = itertools.chain([path], (f"{path}~{n}" for n in itertools.count(2)))
             target = next(name for name in names if _has_room(source, path, sink, name))
-            source.base_fs.move(source.base_path + path, sink.base_path + target)
+            move_file(source, path, sink, target)
             yield (path,)
         elif not found.is_file and sink.get_file_info(path).is_file:
             yield (path,)
@@ -196,6 +188,12 @@ def move_files(files: DataFrame, zone: Location, destination: Location) -> int:
     return for_each_file(listed, move, "path string", zone, destination).count()
 
 
+def move_file(source: Zone, path: str, sink: Zone, target: str) -> None:
+    """Move one file, from a task. It appears at ``target`` whole or not at all."""
+    _make_parent(sink, target)
+    source.base_fs.move(source.base_path + path, sink.base_path + target)
+
+
 def copy_files(files: DataFrame, zone: Location, destination: Location) -> int:
     """Copy listed files to the same paths below ``destination``, and count them.
 
@@ -203,7 +201,7 @@ def copy_files(files: DataFrame, zone: Location, destination: Location) -> int:
     """
 
     def copy(source: Zone, sink: Zone, path: str) -> Iterator[tuple]:
-        if _has_room(source, path, sink, path):
+        if _has_room(source, path, sink, path, may_be_cut_off=True):
             _make_parent(sink, path)
             fs.copy_files(path, path, source_filesystem=source, destination_filesystem=sink)
             yield (path,)
@@ -215,9 +213,11 @@ def _make_parent(zone: Zone, path: str) -> None:
     zone.base_fs.create_dir(dirname(zone.base_path + path))
 
 
-def _has_room(source: Zone, path: str, sink: Zone, target: str) -> bool:
-    """Whether ``target`` is unused, or holds no more than a whole or partial copy of ``path``."""
-    if sink.get_file_info(target).is_file:
+def _has_room(source: Zone, path: str, sink: Zone, target: str, may_be_cut_off: bool = False) -> bool:
+    """Whether ``target`` is unused, or holds nothing but a copy of ``path``."""
+    if (taken := sink.get_file_info(target)).is_file:
+        if not may_be_cut_off and taken.size != source.get_file_info(path).size:
+            return False
         with source.open_input_file(path) as whole, sink.open_input_file(target) as start:
             while block := start.read(_BLOCK):
                 if whole.read(len(block)) != block:

@@ -23,6 +23,7 @@ class Snapshot:
     * ``raw_<dataset>.parquet``: delivered rows that are neither typed nor checked yet, each with
       its ``run_date`` and ``source_file``.
     * ``landing_files.parquet``: the raw zone, as ``path``, ``uploaded_at`` and ``content``.
+    * ``followup_files.parquet``: a second, correcting delivery in the same form.
     """
 
     spark: SparkSession
@@ -38,10 +39,10 @@ class Snapshot:
         """The delivered rows of a dataset, in whatever types their reader gave them."""
         return self.spark.read.parquet(self._path(f"raw_{dataset.name}"))
 
-    def uploads(self, *folders: str) -> DataFrame:
-        """The files of the raw zone, or only those below the given folders."""
+    def uploads(self, *folders: str, delivery: str = "landing_files") -> DataFrame:
+        """The files of a delivery, or only those below the given folders."""
         schema = "path string, uploaded_at timestamp, content binary"
-        files = self.spark.read.schema(schema).parquet(self._path("landing_files"))
+        files = self.spark.read.schema(schema).parquet(self._path(delivery))
         wanted = F.lit(not folders)
         for folder in folders:
             wanted |= F.col("path").startswith(f"{folder}/")

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from cartload.functions.rules import Rule, lacks_any
 from cartload.sources.scan import FileFormat
 
+LACKS_REQUIRED = "null_required_field"
+
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
@@ -48,7 +50,7 @@ class Dataset:
 
     def rules(self, today: date | None = None) -> list[Rule]:
         """The row rules in order of priority."""
-        required = Rule(lacks_any(*self.key, *self.required), "null_required_field")
+        required = Rule(lacks_any(*self.key, *self.required), LACKS_REQUIRED)
         return [required, *self.checks(today)]
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartload.errors import MissingTableError
 from cartload.sizing import task_slots
+from cartload.storage.scratch import materialize, workspace
+from cartload.storage.staging import StagedChange
 from cartload.storage.table import FILE_URI, Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -25,31 +28,31 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 
     Larger files, and a partition's only small one, are left alone. Counts the partitions changed.
     """
-    table.recover()
-    stored = table.read()
-    fragmented = (
-        _data_files(table)
-        .where(F.col("length") * 2 < target_bytes)
-        .groupBy(table.partition_label().alias("label"))
-        .agg(F.collect_list("uri").alias("uris"), F.sum("length").alias("size"))
-        .where(F.size("uris") > 1)
-        .collect()
-    )
-    if not fragmented:
-        return 0
-
     spark = table.location.spark
-    wanted = [(part.label, ceil(part.size / target_bytes)) for part in fragmented]
-    small_files = [uri for part in fragmented for uri in part.uris]
-    tasks = max(task_slots(spark), ceil(sum(part.size for part in fragmented) / target_bytes))
-    # One row per partition.
-    file_counts = F.broadcast(spark.createDataFrame(wanted, "_partition string, _files long"))
-    rows = (
-        stored.where(F.col(FILE_URI).isin(small_files))
-        .join(file_counts, table.partition_label() == F.col("_partition"))
-        .repartition(tasks, "_partition", F.pmod(F.xxhash64(*table.key), F.col("_files")))
-    )
-    table.replace_files(small_files, rows.select(*table.schema.names))
+    with StagedChange(table.location) as change, workspace(spark) as scratch:
+        table = table.as_stored()
+        if not table.exists():
+            raise MissingTableError(f"there is no table at {table.location}")
+        label = table.partition_label()
+        small = _data_files(table).where(F.col("length") * 2 < target_bytes)
+        # One row per partition.
+        fragmented = (
+            small.groupBy(label.alias("label"))
+            .agg(F.count("*").alias("files"), F.sum("length").alias("size"))
+            .where(F.col("files") > 1)
+            .collect()
+        )
+        if fragmented:
+            wanted = {part.label: ceil(part.size / target_bytes) for part in fragmented}
+            files = materialize(small.where(label.isin(*wanted)).select("uri"), scratch)
+            file_counts = spark.createDataFrame(wanted.items(), "_partition string, _files long")
+            tasks = max(task_slots(spark), ceil(sum(part.size for part in fragmented) / target_bytes))
+            rows = (
+                table.rows_in(files)
+                .join(F.broadcast(file_counts), label == F.col("_partition"))
+                .repartition(tasks, "_partition", F.pmod(F.xxhash64(*table.key), F.col("_files")))
+            )
+            table.exchange(change, rows, files)
     return len(fragmented)
 
 

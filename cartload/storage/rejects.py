@@ -32,29 +32,34 @@ _LOSSLESS = {
 
 @dataclass(frozen=True)
 class RejectStore:
-    """The folders ``rejects/<dataset>/<run_date>/`` of a reject zone."""
+    """The folders ``rejects/<dataset>/<run_date>/<delivery>/`` of a reject zone."""
 
     zone: Location
 
     def folder(self, dataset: Dataset) -> Location:
         return self.zone / "rejects" / dataset.name
 
-    def write(self, dataset: Dataset, rejected: DataFrame, part: str | None = None) -> None:
-        """Store the rows under their ``run_date``, in place of that date's earlier rejects.
+    def write(self, dataset: Dataset, rejected: DataFrame, delivery: str | None = None) -> None:
+        """Store the rows under their ``run_date``, beside the rejects of all other deliveries.
 
-        Dates without rows get no folder and keep what they have. With ``part``, the rows go to a
-        subfolder of that name and replace only that, so a stream's batches stand side by side.
+        They replace whatever was written under the same ``delivery`` name before, on any date, so a
+        load that is repeated under its name doubles nothing.
         """
+        delivery, folder = delivery or f"load-{unique_name()}", self.folder(dataset)
         rows = rejected.select(*dataset.columns, REASON, RUN_DATE).hint("rebalance", RUN_DATE)
-        with StagedChange(self.folder(dataset)) as change:
+        with StagedChange(folder) as change:
             rows.write.partitionBy(RUN_DATE).options(**_LOSSLESS).csv(change.staging.uri)
             names = []
             for written in change.staging.glob(f"{RUN_DATE}=*"):
-                name = "/".join(filter(None, [written.partition("=")[2], part]))
+                name = f"{written.partition('=')[2]}/{delivery}"
                 (change.staging / name).parent.make_folder()
                 (change.staging / written).move_to(change.staging / name)
                 names.append(name)
-            change.publish(names)
+            change.publish(names, self._folders_of(dataset, delivery))
+
+    def holds(self, dataset: Dataset, delivery: str) -> bool:
+        """Whether there are rejects of that delivery."""
+        return bool(self._folders_of(dataset, delivery))
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The dataset's rejects of all runs: ``run_date``, the reason and the typed columns."""
@@ -81,6 +86,9 @@ class RejectStore:
         options = _LOSSLESS | {"recursiveFileLookup": True}
         return register_files(folder, _file_schema(dataset), database, name, (), "csv", options)
 
+    def _folders_of(self, dataset: Dataset, delivery: str) -> list[str]:
+        return self.folder(dataset).glob(f"*/{delivery}")
+
 
 def _file_schema(dataset: Dataset) -> StructType:
     return StructType([*dataset.schema, StructField(REASON, StringType())])

@@ -1,24 +1,31 @@
 """Write first, then move into place.
 
 Overwriting a folder that is also the job's input loses rows if the job stops halfway. So Spark
-writes to ``_changes/<name>/<change>/new`` beside the folder, a note lists what is to be exchanged,
+writes to ``_changes/<name>/<change>/new`` beside the folder, a note says that the change is ready,
 and only then do files move. The next writer finishes an interrupted exchange from that note.
 Replaced files are kept in ``<change>/old``.
 
-A folder has one writer at a time.
+A change names the one it follows. Of two writers that overlap, the slower is therefore refused.
 """
 
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from posixpath import dirname
+from collections.abc import Iterable, Iterator
+from posixpath import basename, dirname, join
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartload.errors import CartloadError, ConcurrentWriteError
+from cartload.sizing import task_slots
+from cartload.sources.files import Zone, for_each_file, list_files, move_file
 from cartload.storage.location import Location, unique_name
 
-PARALLEL_MOVES = 8
+_DATA_FILE = "[^_.]*"
+# File systems on which a folder moves in one step, however many files it holds.
+_RENAMING_SCHEMES = ("file:", "hdfs:", "viewfs:")
 
 
 class StagedChange:
-    """A block that writes to ``staging`` and then calls ``publish``.
+    """A block that reads the target, writes to ``staging`` and then publishes.
 
     If the block ends without publishing, what it staged is discarded.
     """
@@ -26,6 +33,7 @@ class StagedChange:
     def __init__(self, target: Location):
         finish_change(target)
         self._target = target
+        self._follows = _last_change(target)
         self._folder = _changes(target).new_folder()
         self._published = False
         self.staging = self._folder / "new"
@@ -33,23 +41,42 @@ class StagedChange:
     def __enter__(self) -> "StagedChange":
         return self
 
-    def __exit__(self, *error: object) -> None:
+    def __exit__(self, kind: object, error: BaseException | None, trace: object) -> None:
         if not self._published:
             self._folder.discard()
+            if isinstance(error, Exception) and not isinstance(error, CartloadError):
+                # A job fails of itself if another writer replaces the files that it is reading.
+                self._require(_last_change(self._target) == self._follows)
 
     def publish(self, incoming: Iterable[str], outgoing: Iterable[str] | None = None) -> None:
-        """Move the staged ``incoming`` entries in and the target's ``outgoing`` entries out.
+        """Move a few staged ``incoming`` entries in and the target's ``outgoing`` entries out.
 
         By default, an incoming entry displaces just the entry of the same name.
         """
         incoming = sorted(incoming)
         if outgoing is None:
             outgoing = [name for name in incoming if (self._target / name).exists()]
-        note = {"change": self._folder.name, "incoming": incoming, "outgoing": sorted(outgoing)}
-        if note["incoming"] or note["outgoing"]:
-            self._published = True
-            _note(self._target).write_json(note)
-            finish_change(self._target)
+        outgoing = sorted(outgoing)
+        if incoming or outgoing:
+            self._commit({"incoming": incoming, "outgoing": outgoing})
+
+    def publish_files(self, outgoing: DataFrame | None = None) -> None:
+        """Let tasks move all staged files in, and the target's files listed as ``path`` out."""
+        if outgoing is not None:
+            outgoing.select("path").write.parquet((self._folder / "outgoing").uri)
+        self._commit({})
+
+    def _commit(self, entries: dict) -> None:
+        target = self._target
+        self._require(not has_unfinished_change(target) and _last_change(target) == self._follows)
+        self._published = True
+        _note(target).write_json({"change": self._folder.name, "follows": self._follows, **entries})
+        finish_change(target)
+        self._require((self._folder / "accepted").exists())
+
+    def _require(self, is_only_writer: bool) -> None:
+        if not is_only_writer:
+            raise ConcurrentWriteError(f"{self._target} has changed since this writer read it")
 
 
 def has_unfinished_change(target: Location) -> bool:
@@ -66,20 +93,57 @@ def finish_change(target: Location) -> None:
         return
     note = _note(target).read_json()
     change, attempt = _changes(target) / note["change"], unique_name()
+    if not (change / "accepted").exists():
+        if note["follows"] != _last_change(target):
+            _note(target).move_to(change / f"refused-{attempt}.json")
+            return
+        (change / "accepted").make_folder()
+
+    if "incoming" in note:
+        _exchange_entries(target, change, note, change / "old" / attempt)
+    elif not target.exists() and target.uri.startswith(_RENAMING_SCHEMES):
+        (change / "new").move_to(target)
+    else:
+        _exchange_files(target, change, change / "old" / attempt)
+
+    if _last_change(target) != note["change"]:
+        if _last(target).exists():
+            _last(target).move_to(change / f"followed-{attempt}.json")
+        _last(target).write_json({"change": note["change"]})
+    _note(target).move_to(change / f"finished-{attempt}.json")
+
+
+def _exchange_entries(target: Location, change: Location, note: dict, old: Location) -> None:
     # Once entries come in, a name in the target no longer stands for what has to go.
     cleared = change / "cleared"
     if note["outgoing"] and not cleared.exists():
-        _move_all(note["outgoing"], target, change / "old" / attempt)
+        for name in note["outgoing"]:
+            _move_rest(target / name, old / name)
         cleared.make_folder()
-    _move_all(note["incoming"], change / "new", target)
-    _note(target).move_to(change / f"finished-{attempt}.json")
+    for name in note["incoming"]:
+        _move_rest(change / "new" / name, target / name)
 
 
-def _move_all(names: Sequence[str], source: Location, destination: Location) -> None:
-    for folder in set(map(dirname, names)):
-        (destination / folder).make_folder()
-    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-        list(pool.map(lambda name: _move_rest(source / name, destination / name), names))
+def _exchange_files(target: Location, change: Location, old: Location) -> None:
+    """Data files never share a name, so they can come and go in any order."""
+
+    def move(staged: Zone, live: Zone, retired: Zone, path: str, arrives: bool) -> Iterator[tuple]:
+        checksum = join(dirname(path), f".{basename(path)}.crc")
+        source, sink = (staged, live) if arrives else (live, retired)
+        for name in [path] if arrives else [path, checksum]:
+            if source.get_file_info(name).is_file:
+                move_file(source, name, sink, name)
+        yield dirname(path), arrives
+
+    moves = list_files(change / "new", levels_apart=1).select("path", F.lit(True))
+    if (change / "outgoing").exists():
+        outgoing = target.spark.read.schema("path string").parquet((change / "outgoing").uri)
+        outgoing = outgoing.repartition(task_slots(target.spark), "path")
+        moves = moves.union(outgoing.select("path", F.lit(False)))
+    moved = for_each_file(moves, move, "folder string, arrives boolean", change / "new", target, old)
+    for folder, was_filled in moved.groupBy("folder").agg(F.bool_or("arrives")).collect():
+        if folder and not was_filled and not (target / folder).glob(_DATA_FILE):
+            _move_rest(target / folder, old / "_emptied" / folder)
 
 
 def _move_rest(source: Location, destination: Location) -> None:
@@ -88,6 +152,7 @@ def _move_rest(source: Location, destination: Location) -> None:
         for name in source.glob():
             _move_rest(source / name, destination / name)
     elif source.exists():
+        destination.parent.make_folder()
         source.move_to(destination)
 
 
@@ -97,3 +162,11 @@ def _changes(target: Location) -> Location:
 
 def _note(target: Location) -> Location:
     return _changes(target) / "unfinished.json"
+
+
+def _last(target: Location) -> Location:
+    return _changes(target) / "last.json"
+
+
+def _last_change(target: Location) -> str | None:
+    return _last(target).read_json()["change"] if _last(target).exists() else None

@@ -1,28 +1,32 @@
 """Keyed tables stored as plain, optionally partitioned Parquet."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import chain
-from posixpath import dirname
-from urllib.parse import unquote
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartload.errors import MissingTableError, RepeatedKeyError, UnfinishedChangeError
+from cartload.errors import (
+    MissingTableError,
+    RepeatedKeyError,
+    SchemaMismatchError,
+    UnfinishedChangeError,
+)
 from cartload.operators.conform import fit_to_schema
+from cartload.operators.joins import near_keys
 from cartload.operators.merge import STORED, with_stored_row
 from cartload.sizing import task_loads, task_slots
+from cartload.sources.files import list_files
 from cartload.storage.location import Location
-from cartload.storage.scratch import cached, materialize_measured, workspace
+from cartload.storage.scratch import cached, materialize, materialize_measured, workspace
 from cartload.storage.staging import StagedChange, finish_change, has_unfinished_change
 
 FILE_URI = "_metadata.file_path"
 
 _COMPLETE = "_SUCCESS"
-_DATA_FILE = "[^_.]*"
+_LAYOUT = "_schema.json"
+_FILE_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -34,9 +38,18 @@ class UpsertResult:
     unchanged: int = 0
 
 
+def is_bookkeeping(column: str) -> bool:
+    """Whether the column describes a row rather than being part of it. A batch may lack it."""
+    return column.startswith("_")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with one row per ``key``."""
+    """A folder of Parquet files with one row per ``key``.
+
+    ``schema`` is what this reader or writer declares. The first write stores it with the table, and
+    every later one is held to the stored schema, whatever it declares.
+    """
 
     location: Location
     schema: StructType
@@ -48,7 +61,7 @@ class Table:
         return (self.location / _COMPLETE).exists() or has_unfinished_change(self.location)
 
     def read(self) -> DataFrame:
-        """The current rows, with the columns in declared order."""
+        """The current rows, with the declared columns in their order."""
         if has_unfinished_change(self.location):
             raise UnfinishedChangeError(f"{self.location} is being written, or needs recover()")
         if not self.exists():
@@ -56,54 +69,88 @@ class Table:
         reader = self.location.spark.read.schema(self.schema)
         return reader.parquet(self.location.uri).select(*self.schema.names)
 
+    def as_stored(self) -> "Table":
+        """This table with the columns and partitions that it is stored with, if it is."""
+        if (self.location / _LAYOUT).exists():
+            layout = (self.location / _LAYOUT).read_json()
+            schema = StructType.fromJson(layout["schema"])
+            return replace(self, schema=schema, partition_by=layout["partition_by"])
+        if not (self.location / _COMPLETE).exists() or self.read().isEmpty():
+            return self
+        # Written by other means, so the files have to tell. Folder names do not tell a type.
+        found = self.location.spark.read.parquet(self.location.uri, mergeSchema=True).schema
+        fields = [(self.schema if name in self.partition_by else found)[name] for name in found.names]
+        return replace(self, schema=StructType(fields))
+
     def recover(self) -> None:
         """Finish a write that stopped while moving its files. Every write starts with this."""
         finish_change(self.location)
 
+    def add_bookkeeping(self) -> None:
+        """Add the declared bookkeeping columns that the stored table lacks. No row is rewritten."""
+        self.recover()
+        stored = self.as_stored()
+        lacking = [name for name in self.schema.names if name not in stored.schema.names]
+        if added := [self.schema[name] for name in lacking if is_bookkeeping(name)]:
+            with StagedChange(self.location) as change:
+                replace(stored, schema=StructType([*stored.schema, *added]))._note_layout(change)
+                change.publish([_LAYOUT])
+
     def replace(self, rows: DataFrame) -> None:
-        """Create the table from ``rows``, in place of whatever the folder holds."""
+        """Create the table as declared from ``rows``, in place of whatever the folder holds."""
         with StagedChange(self.location) as change:
-            self._write(self._balanced(rows), change.staging)
-            if not (change.staging / _COMPLETE).exists():
-                (change.staging / _COMPLETE).write_json({})
-            change.publish(change.staging.glob(), self.location.glob())
+            self._create(change, rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new, rewriting nothing."""
-        if self.exists():
-            self.replace_files([], self._balanced(rows))
-        else:
-            self.replace(rows)
+        with StagedChange(self.location) as change:
+            stored = self.as_stored()
+            if self.exists():
+                stored.exchange(change, stored._balanced(rows))
+            else:
+                self._create(change, rows)
 
     def upsert(self, batch: DataFrame, order: Sequence[str] = ()) -> UpsertResult:
         """Replace the stored rows that share a key with ``batch`` and insert the others.
 
         The table is created if need be. Only files in which a row changes are rewritten, so
-        repeating a batch writes nothing. A batch that lacks a column or repeats a key is refused.
-        With ``order``, a stored row stays unchanged if it is the later one by those columns.
+        repeating a batch writes nothing. With ``order``, a stored row stays unchanged if it is the
+        later one by those columns. Bookkeeping columns that the batch lacks keep their values.
+
+        A batch is refused if it does not fit the stored schema or repeats a key, or if another
+        writer changes the table meanwhile.
         """
-        self.recover()
-        with cached(fit_to_schema(batch, self.schema)) as batch:
-            arriving = self._outline(batch)
-            if self.exists():
-                return self._merge(batch, arriving, order) if arriving else UpsertResult()
-            self.replace(batch)
-            return UpsertResult(inserted=sum(part.rows for part in arriving))
-
-    def replace_files(self, file_uris: Iterable[str], rows: DataFrame) -> None:
-        """Store ``rows``, laid out as they are, in place of the given data files."""
-        depth = len(self.partition_by) + 1
-        outgoing = _by_folder("/".join(unquote(uri).split("/")[-depth:]) for uri in file_uris)
         with StagedChange(self.location) as change:
-            self._write(rows, change.staging)
-            incoming = _by_folder(change.staging.glob("*=*/" * len(self.partition_by) + _DATA_FILE))
-            for name in filter(None, {*incoming, *outgoing}):
-                folder = self.location / name
-                # A partition that keeps no file is exchanged whole, and so goes if it is emptied.
-                if len(folder.glob(_DATA_FILE)) == len(outgoing[name]):
-                    incoming[name] = [name] if incoming[name] else []
-                    outgoing[name] = [name] if folder.exists() else []
-            change.publish(chain(*incoming.values()), chain(*outgoing.values()))
+            stored = self.as_stored()
+            with cached(stored._fitted(batch), *self.key) as batch:
+                arriving = stored._outline(batch)
+                if not self.exists():
+                    self._create(change, batch)
+                    return UpsertResult(inserted=sum(part.rows for part in arriving))
+                return stored._merge(change, batch, arriving, order) if arriving else UpsertResult()
+
+    def rows_in(self, files: DataFrame) -> DataFrame:
+        """The rows of the data files listed as ``uri``. The list itself is never collected.
+
+        Its folders and a hash of its names spare the scan nearly all other files.
+        """
+
+        def marks(uri: Column) -> tuple[Column, Column]:
+            return F.regexp_replace(uri, "[^/]*$", ""), F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
+
+        rows = self.read()
+        wanted = files.agg(*map(F.collect_set, marks(F.col("uri")))).first()
+        for mark, values in zip(marks(F.col(FILE_URI)), wanted):
+            rows = rows.where(mark.isin(values))
+        listed = files.select(F.col("uri").alias("_file"))
+        return rows.withColumn("_file", F.col(FILE_URI)).join(listed, "_file", "semi").drop("_file")
+
+    def exchange(self, change: StagedChange, rows: DataFrame, files: DataFrame | None = None) -> None:
+        """Store ``rows``, laid out as they are, in place of the data files listed as ``uri``."""
+        self._write(rows, change.staging)
+        within_table = F.substring_index("uri", "/", -len(self.partition_by) - 1)
+        path = F.url_decode(F.replace(within_table, F.lit("+"), F.lit("%2B")))
+        change.publish_files(None if files is None else files.select(path.alias("path")))
 
     def partition_label(self) -> Column:
         """Text that identifies a row's partition, null values included.
@@ -112,8 +159,27 @@ class Table:
         """
         return F.to_json(F.struct(*self.partition_by))
 
+    def _create(self, change: StagedChange, rows: DataFrame) -> None:
+        self._write(self._balanced(rows), change.staging)
+        self._note_layout(change)
+        if not (change.staging / _COMPLETE).exists():
+            (change.staging / _COMPLETE).write_json({})
+        is_data = ~F.col("path").rlike("^[_.]")
+        change.publish_files(list_files(self.location).where(is_data) if self.location.exists() else None)
+
+    def _note_layout(self, change: StagedChange) -> None:
+        layout = {"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)}
+        (change.staging / _LAYOUT).write_json(layout)
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """All data columns, and those bookkeeping columns that the rows have."""
+        names = (name for name in self.schema.names if name in rows.columns or not is_bookkeeping(name))
+        return fit_to_schema(rows, StructType([self.schema[name] for name in names]))
+
     def _outline(self, batch: DataFrame) -> list[Row]:
         """Per partition of a batch: its label, rows and key range. Raises if a key is repeated."""
+        if unknown := [name for name in self.key if name not in self.schema.names]:
+            raise SchemaMismatchError(f"{self.location} is not stored with the key {self.key}", unknown)
         per_key = batch.groupBy(*self.key).agg(
             F.count("*").alias("_copies"),
             *(F.first(name).alias(name) for name in self.partition_by if name not in self.key),
@@ -135,65 +201,69 @@ class Table:
             raise RepeatedKeyError(f"the batch for {self.location} repeats keys, such as {example}")
         return partitions
 
-    def _merge(self, batch: DataFrame, arriving: list[Row], order: Sequence[str]) -> UpsertResult:
-        def both_sides(names: Sequence[str]) -> tuple[Column, Column]:
-            return F.struct(*names), F.struct(*(f"{STORED}.{name}" for name in names))
+    def _merge(
+        self, change: StagedChange, batch: DataFrame, arriving: list[Row], order: Sequence[str]
+    ) -> UpsertResult:
+        def new(names: Sequence[str]) -> Column:
+            return F.struct(*names)
+
+        def old(names: Sequence[str]) -> Column:
+            return F.struct(*(f"{STORED}.{name}" for name in names))
 
-        (new, old), (new_place, old_place) = both_sides(self.schema.names), both_sides(order)
-        stays = (new == old) | (new_place < old_place) if order else new == old
-        stored, key = self.read(), list(self.key)
-        matched = with_stored_row(batch, self._candidates(stored, arriving, order), key, "inner")
+        key, data = list(self.key), [name for name in batch.columns if not is_bookkeeping(name)]
+        inherited = [name for name in self.schema.names if name not in batch.columns]
+        stays = new(batch.columns) == old(batch.columns)
+        if order:
+            stays |= new(order) < old(order)
+        matched = with_stored_row(batch, self._candidates(batch, arriving, order), key, "inner").select(
+            *key,
+            *(f"{STORED}.{name}" for name in inherited),
+            stays.alias("_stays"),
+            (~stays & (new(data) != old(data))).alias("_differs"),
+            F.when(~stays, F.col(f"{STORED}._file")).alias("_file"),
+        )
 
         with workspace(self.location.spark) as scratch:
-            matches, counts = materialize_measured(
-                matched.select(*key, F.when(~stays, F.col(f"{STORED}._file")).alias("_outdated")),
-                scratch,
-                changed=F.count("_outdated"),
-                unchanged=F.count_if(F.isnull("_outdated")),
+            matches, found = materialize_measured(
+                matched, scratch, known=F.count("*"), outdated=F.count("_file"), changed=F.count_if("_differs")
             )
-            inserted = sum(part.rows for part in arriving) - sum(counts.values())
-            rows, files = batch, []
-            if counts["unchanged"]:
-                rows = rows.join(matches.where(F.isnull("_outdated")), key, "left_anti")
-            if counts["changed"]:
-                changed = matches.where(F.isnotnull("_outdated"))
-                files = [uri for (uri,) in changed.select("_outdated").distinct().collect()]
-                in_those_files = stored.where(F.col(FILE_URI).isin(files))
-                rows = rows.unionByName(in_those_files.join(changed, key, "left_anti"))
-            if inserted or files:
-                self.replace_files(files, self._balanced(rows))
-        return UpsertResult(inserted, **counts)
-
-    def _candidates(
-        self, stored: DataFrame, arriving: list[Row], order: Sequence[str]
-    ) -> DataFrame:
+            inserted = sum(part.rows for part in arriving) - found["known"]
+            rows, files = batch, None
+            if inherited or found["outdated"] < found["known"]:
+                rows = batch.join(matches, key, "left").where(~F.col("_stays").eqNullSafe(True))
+            if found["outdated"]:
+                outdated = matches.where(~F.col("_stays"))
+                listed = outdated.select(F.col("_file").alias("uri")).distinct()
+                files = materialize(listed, scratch)
+                neighbours = self.rows_in(files).join(outdated, key, "left_anti")
+                rows = rows.select(*self.schema.names).unionByName(neighbours)
+            if inserted or found["outdated"]:
+                self.exchange(change, self._balanced(rows), files)
+        return UpsertResult(inserted, found["changed"], found["known"] - found["changed"])
+
+    def _candidates(self, batch: DataFrame, arriving: list[Row], order: Sequence[str]) -> DataFrame:
         """As little of the stored rows as it takes to compare a batch with them, with ``_file``."""
-        located = stored.withColumn("_file", F.col(FILE_URI))
         ends = [end for part in arriving for end in part.key_range]
-        if all(isinstance(end, int) for end in ends):
-            # Ids tend to grow with time, so Parquet's statistics rule out most old row groups.
-            located = located.where(F.col(self.key[0]).between(min(ends), max(ends)))
+        stored = self.read().where(near_keys(batch, self.key[0], ends))
+        located = stored.withColumn("_file", F.col(FILE_URI))
         receives_rows = self.partition_label().isin([part.label for part in arriving])
-        # A match in any other partition has moved, so its remaining columns need not be read.
-        elsewhere = located.where(~receives_rows).select(
-            *dict.fromkeys([*self.key, *self.partition_by, *order]), "_file"
-        )
+        # A match in any other partition has moved, so its remaining data need not be read.
+        needed = [*self.key, *self.partition_by, *order, *filter(is_bookkeeping, located.columns)]
+        elsewhere = located.where(~receives_rows).select(*dict.fromkeys(needed))
         return located.where(receives_rows).unionByName(elsewhere, allowMissingColumns=True)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather quiet partitions into one file each and split busy ones over several tasks."""
-        rows = fit_to_schema(rows, self.schema)
-        if self.partition_by and task_loads(rows) <= 1:
+        """Gather quiet partitions into one file each and split busy ones over several tasks.
+
+        Without partitions, each file gets a range of keys, so that a batch touches few of them.
+        """
+        rows = self._fitted(rows).to(self.schema.toNullable())
+        if not self.partition_by:
+            return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        if task_loads(rows) <= 1:
             # Sized by bytes, one task would create all the files, one after the other.
             return rows.repartition(task_slots(rows.sparkSession), *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
-        rows.write.partitionBy(*self.partition_by).parquet(folder.uri)
-
-
-def _by_folder(paths: Iterable[str]) -> dict[str, list[str]]:
-    folders = defaultdict(list)
-    for path in paths:
-        folders[dirname(path)].append(path)
-    return folders
+        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder.uri)

@@ -1,15 +1,19 @@
 """What the streaming jobs share: per-batch outputs, and a folder to feed them from."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartload.storage.location import Location
-from cartload.storage.staging import StagedChange
+from cartload.session import changed_settings
+from cartload.storage.location import Location, unique_name
+from cartload.storage.staging import StagedChange, finish_change
+from cartload.storage.table import Table
 
 
 class BatchJob(ABC):
@@ -25,7 +29,7 @@ class BatchJob(ABC):
         """Apply one micro-batch. Applying the last one again must change nothing."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").uri)
+        writer = StateOnDisk(stream).option("checkpointLocation", (self.folder / "checkpoint").uri)
         return writer.foreachBatch(self.process)
 
 
@@ -41,23 +45,54 @@ class BatchLog:
         with StagedChange(self.location) as change:
             rows.select(*self.schema.names).write.parquet((change.staging / batch_id).uri)
             change.publish([str(batch_id)])
-        return self._read([batch_id])
+        return self._read(self.location / batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        return self._read(self._batch_ids(before))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(self.location)
+
+    def has(self, batch_id: int) -> bool:
+        finish_change(self.location)
+        return (self.location / batch_id).exists()
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last of those batches: for outputs that are restated in full."""
-        return self._read(self._batch_ids(before)[-1:])
+        """The rows of the last batch, or of the one before the given: for outputs restated in full."""
+        return self._read(self.location / ((self._batch_count() if before is None else before) - 1))
+
+    def _batch_count(self) -> int:
+        """Batches are numbered without gaps, so a search finds the last without listing them."""
+        limit = next(2**power for power in count() if not (self.location / 2**power).exists())
+        return bisect_left(range(limit), True, key=lambda batch: not (self.location / batch).exists())
+
+    def _read(self, folder: Location) -> DataFrame:
+        reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[folder.uri] * folder.exists())
+
+
+def rows_so_far(state: Table) -> DataFrame:
+    """The rows of a job's own table, which has none before the first batch."""
+    state.recover()
+    return state.read() if state.exists() else state.location.spark.read.schema(state.schema).parquet()
+
+
+class StateOnDisk(DataStreamWriter):
+    """A writer whose query keeps its state in RocksDB rather than on the executors' heap."""
+
+    _SETTINGS = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
-    def _batch_ids(self, before: int | None) -> list[int]:
-        stored = sorted(map(int, self.location.glob("[0-9]*")))
-        return [batch_id for batch_id in stored if before is None or batch_id < before]
+    def __init__(self, stream: DataFrame):
+        super().__init__(stream)
+        self._session = stream.sparkSession
 
-    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = ((self.location / batch_id).uri for batch_id in batch_ids)
-        return self.location.spark.read.schema(self.schema).parquet(*folders)
+    def start(self, *arguments, **options) -> StreamingQuery:
+        # Spark has these only as settings of the session, which a query copies as it starts.
+        with changed_settings(self._session, self._SETTINGS):
+            return super().start(*arguments, **options)
 
 
 def watch_deliveries(inbox: Location, schema: StructType) -> DataFrame:
@@ -76,16 +111,17 @@ def catch_up(writer: DataStreamWriter) -> None:
 def replay(folder: Location, delivery: Column, *tables: DataFrame) -> Iterator[list[DataFrame]]:
     """Replay stored tables as streams, in the order of their rows' ``delivery`` value as text.
 
-    Yields the streams, one per table, each time one more delivery has arrived in them.
+    Yields the streams, one per table, each time one more delivery has arrived in them. Another
+    replay in the same ``folder`` continues the same streams.
     """
-    lanes = [(folder / f"undelivered-{n}", folder / f"inbox-{n}") for n in range(len(tables))]
+    lanes = [(folder / unique_name(), folder / f"inbox-{n}") for n in range(len(tables))]
     for rows, (waiting, _) in zip(tables, lanes):
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.uri)
     streams = [watch_deliveries(inbox, rows.schema) for rows, (_, inbox) in zip(tables, lanes)]
 
     names = sorted({name for waiting, _ in lanes for name in waiting.glob("delivery=*")})
-    for number, name in enumerate(names):
+    for name in names:
         for waiting, inbox in lanes:
             if (waiting / name).exists():
-                (waiting / name).move_to(inbox / number)
+                (waiting / name).move_to(inbox / unique_name())
         yield streams

@@ -4,15 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartload.functions.columns import utc_hour
-from cartload.functions.numbers import exact_amount, oversized_amount
-from cartload.operators.dedup import keep_latest
-from cartload.operators.joins import lookup
+from cartload.functions.numbers import Money
+from cartload.operators.joins import lookup, near_keys
 from cartload.operators.merge import STORED, with_stored_row
 from cartload.operators.validate import REASON, rejected_rows, valid_rows
 from cartload.plans.screening import FILE_ORDER, screen, type_rows, winners
@@ -21,7 +20,8 @@ from cartload.spec import Dataset
 from cartload.storage.location import Location
 from cartload.storage.rejects import RejectStore
 from cartload.storage.scratch import materialize, workspace
-from cartload.streaming.batches import BatchJob, BatchLog
+from cartload.storage.table import Table
+from cartload.streaming.batches import BatchJob, BatchLog, rows_so_far
 
 _FILE = "run_date date, source_file string"
 
@@ -54,7 +54,7 @@ class QualityMonitor(BatchJob):
             screened = screen(typed, self.dataset, self.parents, self.today, scratch=scratch)
             screened = materialize(screened, scratch)
             self.valid.write(valid_rows(screened), batch_id)
-            self.rejects.write(self.dataset, rejected_rows(screened), part=f"batch-{batch_id}")
+            self.rejects.write(self.dataset, rejected_rows(screened), f"batch-{batch_id}")
             # A file arrives in one batch only, so distinct files add up across batches.
             added = screened.groupBy("run_date", F.coalesce(REASON, F.lit("valid"))).agg(
                 F.count("*"), F.count_distinct("source_file")
@@ -73,8 +73,8 @@ class QualityMonitor(BatchJob):
 class LiveDailyRevenue(BatchJob):
     """Orders and revenue per day, while orders are repeated, corrected and moved.
 
-    A batch logs only the orders it wins, each with the version it displaces, and the daily figures
-    move by the difference. Earlier orders are looked up but never written again.
+    The current version of each order is kept in a table sorted by id. A batch reads only the stretches
+    of it that its own ids fall in, and the daily figures move by the difference it makes.
     """
 
     folder: Location
@@ -82,56 +82,59 @@ class LiveDailyRevenue(BatchJob):
 
     def figures(self) -> DataFrame:
         """``date``, ``order_count`` and ``revenue``, as of the last batch."""
-        oversized = F.coalesce(F.sum(F.col("oversized") * F.col("orders")), F.lit(0.0))
+        revenue = Money(F.col("excess") * F.col("orders"), F.col("whole"), F.col("fraction")).summed()
         days = self._daily.latest().groupBy("date")
-        revenue = F.sum("exact").cast("double") + oversized
-        return days.agg(F.sum("orders").alias("order_count"), revenue.alias("revenue"))
+        return days.agg(F.sum("orders").alias("order_count"), revenue.as_double().alias("revenue"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = winners(screen(type_rows(batch, ORDERS), ORDERS, today=self.today), ORDERS)
-        earlier = self._wins.read(before=batch_id).drop("displaced")
-        resent = earlier.join(arrived.select("order_id"), "order_id", "left_semi")
-        stored_file = F.struct(*(f"{STORED}.{name}" for name in FILE_ORDER))
-        wins = self._wins.write(
-            with_stored_row(arrived, keep_latest(resent, ORDERS.key, FILE_ORDER), ORDERS.key)
-            .where(F.struct(*FILE_ORDER) > stored_file)
-            .withColumn("displaced", F.struct(f"{STORED}.date", f"{STORED}.total_amount")),
-            batch_id,
-        )
+        with workspace(self.folder.spark) as scratch:
+            arrived = materialize(arrived.select(*self._orders.schema.names), scratch)
+            # The figures come first: once the orders are stored, the difference can't be told.
+            if not self._daily.has(batch_id):
+                self._daily.write(self._restated(self._daily.latest(batch_id), arrived), batch_id)
+            self._orders.upsert(arrived, FILE_ORDER)
+
+    def _restated(self, daily: DataFrame, arrived: DataFrame) -> DataFrame:
+        def posting(prefix: str, sign: int) -> Column:
+            amount = Money.of(F.coalesce(f"{prefix}total_amount", F.lit(0.0)))
+            return F.struct(
+                F.col(f"{prefix}date").alias("date"),
+                amount.excess.alias("excess"),
+                F.lit(sign).alias("orders"),
+                (amount.whole if sign > 0 else -amount.whole).alias("whole"),
+                (amount.fraction if sign > 0 else -amount.fraction).alias("fraction"),
+            )
 
-        def postings(orders: DataFrame, sign: int) -> DataFrame:
-            amount = F.col("total_amount")
-            exact = F.coalesce(exact_amount(amount * sign), F.lit(0))
-            return orders.select("date", oversized_amount(amount), F.lit(sign), exact)
-
-        daily = (
-            self._daily.latest(batch_id)
-            .union(postings(wins, 1))
-            .union(postings(wins.select("displaced.*").dropna(subset="date"), -1))
-            .groupBy("date", "oversized")
-            .agg(F.sum("orders").alias("orders"), F.sum("exact").alias("exact"))
+        earlier = rows_so_far(self._orders).where(near_keys(arrived, "order_id"))
+        stored_file = F.struct(*(f"{STORED}.{name}" for name in FILE_ORDER))
+        wins = with_stored_row(arrived, earlier, ORDERS.key).where(F.struct(*FILE_ORDER) > stored_file)
+        postings = wins.select(F.inline(F.array(posting("", 1), posting(f"{STORED}.", -1))))
+        return (
+            daily.union(postings.dropna(subset="date"))
+            .groupBy("date", "excess")
+            .agg(*(F.sum(name).alias(name) for name in ("orders", "whole", "fraction")))
+            .where(F.col("orders") > 0)
         )
-        self._daily.write(daily.where(F.col("orders") > 0), batch_id)
 
     @property
-    def _wins(self) -> BatchLog:
-        booking = "date date, total_amount double"
-        columns = f"order_id long, {_FILE}, {booking}, displaced struct<{booking}>"
-        return BatchLog(self.folder / "wins", StructType.fromDDL(columns))
+    def _orders(self) -> Table:
+        columns = f"order_id long, {_FILE}, date date, total_amount double"
+        return Table(self.folder / "orders", StructType.fromDDL(columns), ORDERS.key)
 
     @property
     def _daily(self) -> BatchLog:
-        # Amounts too large for a decimal are counted by value, so they too can be taken back.
-        columns = "date date, oversized double, orders long, exact decimal(38, 12)"
-        return BatchLog(self.folder / "daily", StructType.fromDDL(columns))
+        # A double cannot be taken back exactly, so orders are counted by their excess.
+        sums = "orders long, whole decimal(38, 0), fraction decimal(38, 22)"
+        return BatchLog(self.folder / "daily", StructType.fromDDL(f"date date, excess double, {sums}"))
 
 
 @dataclass(frozen=True)
 class HourlyDepartmentLines(BatchJob):
     """Distinct lines per UTC hour of ordering and department. Rows may arrive in any batches.
 
-    Spark's state store remembers the lines seen. There is no watermark, as a line may be sent
-    again at any time; on a large stream, use the RocksDB state store.
+    Spark's state store remembers the lines seen, on disk. There is no watermark, as a line may be
+    sent again at any time. A batch stores only the counts that it changes.
     """
 
     folder: Location
@@ -139,7 +142,7 @@ class HourlyDepartmentLines(BatchJob):
 
     def counts(self) -> DataFrame:
         """``hour_start``, ``department`` and ``line_count``, as of the last batch."""
-        return self._counts.latest()
+        return rows_so_far(self._counts).select("hour_start", "department", "line_count")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = (
@@ -154,12 +157,15 @@ class HourlyDepartmentLines(BatchJob):
             .groupBy("hour_start", "department")
             .agg(F.count("*").alias("line_count"))
         )
-        return super().writer(counts).outputMode("complete")
+        return super().writer(counts).outputMode("update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(batch, batch_id)
+        # A key has to be free of nulls, and starts with a number so that it can be pruned by.
+        key = {"hour": F.unix_seconds("hour_start"), "label": F.to_json(F.array("department"))}
+        with workspace(self.folder.spark) as scratch:
+            self._counts.upsert(materialize(batch.withColumns(key), scratch))
 
     @property
-    def _counts(self) -> BatchLog:
-        columns = "hour_start timestamp, department string, line_count long"
-        return BatchLog(self.folder / "counts", StructType.fromDDL(columns))
+    def _counts(self) -> Table:
+        columns = "hour long, label string, hour_start timestamp, department string, line_count long"
+        return Table(self.folder / "counts", StructType.fromDDL(columns), ("hour", "label"))

@@ -1,19 +1,21 @@
 """Keep a stored table current as files or rows arrive."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.operators.joins import lookup
 from cartload.operators.validate import rejected_rows
-from cartload.plans.archive import archive_files, finish_archiving
+from cartload.plans.archive import archive_files, finish_archiving, name_delivery
 from cartload.plans.lakehouse import Lakehouse
 from cartload.plans.load import read_intact, utc_today
-from cartload.plans.screening import screen, type_rows, winners
-from cartload.sources.files import Manifest, look_up_files
+from cartload.plans.origin import ORIGIN, streamed_on, with_origin
+from cartload.plans.screening import FILE_ORDER, screen, type_rows, winners
+from cartload.sources.files import Manifest
 from cartload.sources.scan import SOURCE_FILE
 from cartload.spec import Dataset
 from cartload.storage.location import Location
@@ -22,6 +24,8 @@ from cartload.storage.scratch import materialize, workspace
 from cartload.storage.table import Table
 from cartload.streaming.batches import BatchJob
 
+_UPLOAD_ORDER = ("uploaded_at", SOURCE_FILE)
+
 
 @dataclass(frozen=True)
 class _StreamedLoad(BatchJob):
@@ -31,86 +35,81 @@ class _StreamedLoad(BatchJob):
     dataset: Dataset
     today: date | None = None
 
-    # The columns that identify a file and put files in order.
-    origin = ""
-
-    @property
-    def folder(self) -> Location:
-        return self.house.warehouse / "_streams" / self.dataset.name
-
     @property
     def table(self) -> Table:
-        """The dataset's table with the origin columns, which are null in rows from other loads."""
+        """The dataset's table, declared with the origin columns."""
         plain = self.house.table(self.dataset)
-        schema = StructType([*plain.schema, *StructType.fromDDL(self.origin)])
-        return replace(plain, schema=schema)
+        return replace(plain, schema=StructType([*plain.schema, *ORIGIN]))
 
-    def _store(self, typed: DataFrame, run_date: Column, batch_id: int, scratch: Location) -> None:
-        order = StructType.fromDDL(self.origin).names
+    def _screened(self, typed: DataFrame, order: Sequence[str], scratch: Location) -> DataFrame:
         parents = {parent: self.house.table(parent).read() for parent in self.dataset.parents}
         screened = screen(typed, self.dataset, parents, self.today or utc_today(), order, scratch)
-        screened = materialize(screened, scratch)
-        self.table.upsert(winners(screened, self.dataset, order), order)
-        rejected = rejected_rows(screened).withColumn(RUN_DATE, run_date)
-        self.house.rejects.write(self.dataset, rejected, part=f"batch-{batch_id}")
+        return materialize(screened, scratch)
+
+    def _store(self, won: DataFrame, rejected: DataFrame, delivery: str) -> None:
+        self.table.add_bookkeeping()
+        self.table.upsert(won, ORIGIN.names)
+        self.house.register(self.dataset)
+        self.house.rejects.write(self.dataset, rejected, delivery)
 
 
 class RowStreamLoad(_StreamedLoad):
     """Load a stream of delivered rows. The last file by ``run_date`` and ``source_file`` wins."""
 
-    origin = "run_date date, source_file string"
+    @property
+    def folder(self) -> Location:
+        return self.house.warehouse / "_streams" / self.dataset.name / "rows"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with workspace(self.house.spark) as scratch:
-            self._store(type_rows(batch, self.dataset), F.col(RUN_DATE), batch_id, scratch)
+            screened = self._screened(type_rows(batch, self.dataset), FILE_ORDER, scratch)
+            won = with_origin(winners(screened, self.dataset), streamed_on(F.col(RUN_DATE)))
+            self._store(won, rejected_rows(screened), f"batch-{batch_id}")
 
 
+@dataclass(frozen=True)
 class FileStreamLoad(_StreamedLoad):
     """Load and archive the raw zone's files as they are uploaded. The latest upload wins.
 
-    The stream announces each file by ``path`` and ``uploaded_at``: see ``watch_uploads``.
+    Each batch of the stream, such as ``ticks``, lists the dataset's folder and loads all it finds.
+    Spark's own listing would pass over old files, known paths and names that start with ``_`` or
+    ``.``. Archiving is what makes a file load only once.
+
+    A file is dated by its modification time, unless the store keeps an ``upload_log`` with its
+    ``path`` and ``uploaded_at``.
     """
 
-    origin = "uploaded_at timestamp, source_file string"
+    upload_log: DataFrame | None = None
+
+    @property
+    def folder(self) -> Location:
+        return self.house.warehouse / "_streams" / self.dataset.name / "files"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        house, dataset = self.house, self.dataset
-        # If this batch was stopped while archiving, that leaves none of its files to be found.
+        house, dataset, run_date = self.house, self.dataset, self.today or utc_today()
         finish_archiving(house, dataset.name)
         with workspace(house.spark) as scratch:
-            manifest = Manifest.freeze(house.raw, look_up_files(batch, house.raw), scratch)
+            manifest = Manifest.freeze(house.raw, house.pending(dataset), scratch)
             if not manifest.count:
                 return
-            by_file = batch.groupBy(F.col("path").alias(SOURCE_FILE))
-            times = by_file.agg(F.max("uploaded_at").alias("uploaded_at"))
-            typed = lookup(read_intact(manifest, dataset, scratch), times, SOURCE_FILE)
-            run_date = self._run_date(batch_id)
-            self._store(typed, F.lit(run_date), batch_id, scratch)
+            typed = read_intact(manifest, dataset, scratch)
+            typed = lookup(typed, self._upload_times(manifest.files), SOURCE_FILE)
+            screened = self._screened(typed, _UPLOAD_ORDER, scratch)
+            self._store(
+                with_origin(winners(screened, dataset, _UPLOAD_ORDER), F.col("uploaded_at")),
+                rejected_rows(screened).withColumn(RUN_DATE, F.lit(run_date)),
+                name_delivery(house, dataset.name),
+            )
             archive_files(house, dataset.name, manifest.files, run_date)
 
-    def _run_date(self, batch_id: int) -> date:
-        """The day a batch was first tried, so that a retry after midnight uses the same folders."""
-        note = self.folder / "run_dates" / f"{batch_id}.json"
-        if not note.exists():
-            note.write_json({RUN_DATE: (self.today or utc_today()).isoformat()})
-        return date.fromisoformat(note.read_json()[RUN_DATE])
-
+    def _upload_times(self, files: DataFrame) -> DataFrame:
+        moment = F.col("modified_at")
+        if self.upload_log is not None:
+            files = files.join(self.upload_log.select("path", "uploaded_at"), "path", "left")
+            moment = F.coalesce("uploaded_at", moment)
+        return files.groupBy(F.col("path").alias(SOURCE_FILE)).agg(F.max(moment).alias("uploaded_at"))
 
-def watch_uploads(house: Lakehouse, dataset: Dataset) -> DataFrame:
-    """Announce a dataset's new files by listing its folder, dated by their modification time.
 
-    Spark's listing passes over empty files, names that start with ``_`` or ``.``, and paths it has
-    seen in the last seven days. Where the store keeps a log of uploads, streaming that is exact
-    and spares the listing.
-    """
-    folder = house.raw / dataset.name
-    folder.make_folder()
-    listing = (
-        house.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        # A batch that is offered again may name files that are archived by then.
-        .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        .load(folder.uri)
-    )
-    relative = F.substr("path", F.lit(len(folder.uri) - len(dataset.name) + 1))
-    return listing.select(relative.alias("path"), F.col("modificationTime").alias("uploaded_at"))
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row whenever its trigger fires, for jobs that look for work themselves."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -3,20 +3,21 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.functions.columns import earliest_date
-from cartload.operators.joins import lookup
+from cartload.operators.joins import lookup, near_keys
 from cartload.operators.union import union_labelled
 from cartload.operators.validate import valid_rows
 from cartload.plans.screening import screen, type_rows
 from cartload.retail import ORDER_ITEMS, ORDERS
 from cartload.spec import Dataset
 from cartload.storage.location import Location
-from cartload.storage.scratch import materialize_measured, workspace
-from cartload.streaming.batches import BatchJob, BatchLog
+from cartload.storage.scratch import materialize, workspace
+from cartload.storage.table import Table
+from cartload.streaming.batches import BatchJob, BatchLog, rows_so_far
 
 _LINE = ["run_date", "source_file", "id", "order_id"]
 _WAITING = "waiting"
@@ -31,11 +32,12 @@ def merge_streams(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineMatcher(BatchJob):
-    """Hold each line until its order is known or ``patience_days`` have passed by ``run_date``.
+    """Hold each line until its order is known or the orders are ``patience_days`` past its run date.
 
-    Takes the stream of ``merge_streams``, with deliveries in run date order. Waiting lines and
-    known orders are kept as tables rather than in a stream-stream join: orders stay known for
-    ever, one order may have very many lines, and what still waits can be queried at any time.
+    Takes the stream of ``merge_streams``. Each of the two comes in run date order, and either may run
+    ahead. Waiting lines and known orders are kept as tables rather than in a stream-stream join:
+    orders stay known for ever, one order may have very many lines, and what still waits can be
+    queried at any time. A batch reads only the known orders near the ids that it asks for.
     """
 
     folder: Location
@@ -58,23 +60,26 @@ class LineMatcher(BatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Every use of a micro-batch would read and type all its columns again.
         with workspace(self.folder.spark) as scratch:
-            stored, latest = materialize_measured(batch, scratch, run_date=F.max("run_date"))
-            self._match(stored, batch_id, latest["run_date"])
+            self._match(materialize(batch, scratch), batch_id)
 
-    def _match(self, batch: DataFrame, batch_id: int, clock: date | None) -> None:
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
         def delivered(dataset: Dataset) -> DataFrame:
             return batch.where(F.col("dataset") == dataset.name)
 
         def valid(dataset: Dataset) -> DataFrame:
             return valid_rows(screen(delivered(dataset), dataset, today=self.today))
 
-        self._orders.write(valid(ORDERS), batch_id)
+        self._learn(valid(ORDERS), near_keys(delivered(ORDERS), "order_id"))
+        run_dates = self._clock.latest(batch_id).union(delivered(ORDERS).select("run_date"))
+        (clock,) = self._clock.write(run_dates.agg(F.max("run_date").alias("run_date")), batch_id).first()
+
         held = self.waiting(before=batch_id).select(*_LINE)
         lines = held.union(valid(ORDER_ITEMS).select(*_LINE))
         order_ids = held.select("order_id").union(delivered(ORDER_ITEMS).select("order_id"))
         known = (
             self._orders.read()
             .union(self.stored_orders.select("order_id", earliest_date()))
+            .where(near_keys(order_ids, "order_id"))
             .join(order_ids.distinct(), "order_id", "left_semi")
             .groupBy("order_id")
             .agg(F.min("run_date").alias("known_since"))
@@ -93,9 +98,20 @@ class LineMatcher(BatchJob):
         )
         self._lines.write(judged, batch_id)
 
+    def _learn(self, orders: DataFrame, is_near: Column) -> None:
+        """Store the orders that are new, with their first run date."""
+        firsts = orders.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
+        self._orders.append(firsts.join(rows_so_far(self._orders).where(is_near), "order_id", "anti"))
+
+    @property
+    def _orders(self) -> Table:
+        schema = StructType.fromDDL("order_id long, run_date date")
+        return Table(self.folder / "orders", schema, ORDERS.key)
+
     @property
-    def _orders(self) -> BatchLog:
-        return BatchLog(self.folder / "orders", StructType.fromDDL("order_id long, run_date date"))
+    def _clock(self) -> BatchLog:
+        """The latest run date that the stream of orders has reached."""
+        return BatchLog(self.folder / "clock", StructType.fromDDL("run_date date"))
 
     @property
     def _lines(self) -> BatchLog:

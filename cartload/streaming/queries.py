@@ -9,17 +9,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.plans.backlog import Backlog
+from cartload.plans.load import load_named
+from cartload.plans.origin import DELIVERED_IN
 from cartload.plans.sandbox import open_sandbox
 from cartload.plans.screening import FILE_ORDER
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from cartload.sources.files import write_files
 from cartload.sources.snapshot import SNAPSHOT_DAY, Snapshot
+from cartload.storage.compaction import compact
 from cartload.storage.scratch import materialize, scratch_folder, workspace
 from cartload.streaming.batches import BatchJob, catch_up, replay
 from cartload.streaming.figures import HourlyDepartmentLines, LiveDailyRevenue, QualityMonitor
-from cartload.streaming.loads import FileStreamLoad, RowStreamLoad
+from cartload.streaming.loads import FileStreamLoad, RowStreamLoad, ticks
 from cartload.streaming.matching import LineMatcher, merge_streams
 
 DELIVERIES = 3
+LATE_RUN = date(2025, 6, 1)
 
 
 def stream_load_product_files(
@@ -27,10 +32,12 @@ def stream_load_product_files(
 ) -> DataFrame:
     """The products after loading each file as it is uploaded, with the file that last set them."""
     snapshot = Snapshot(spark, data_dir)
-    job = FileStreamLoad(open_sandbox(snapshot, [PRODUCTS], uploads=True), PRODUCTS, today)
-    upload_log = snapshot.uploads(PRODUCTS.name).select("path", "uploaded_at")
-    _run(job, upload_log, _by_upload_time(upload_log))
-    return job.table.read().select(*PRODUCTS.columns, "source_file")
+    house, uploads = open_sandbox(snapshot, [PRODUCTS]), snapshot.uploads(PRODUCTS.name)
+    job, period = FileStreamLoad(house, PRODUCTS, today, uploads), _by_upload_time(uploads)
+    for number in range(DELIVERIES):
+        write_files(uploads.where(period == number), house.raw)
+        catch_up(job.writer(ticks(spark)))
+    return job.table.read().select(*PRODUCTS.columns, F.col(DELIVERED_IN).alias("source_file"))
 
 
 def stream_upsert_orders(
@@ -43,6 +50,32 @@ def stream_upsert_orders(
     return house.table(ORDERS).read()
 
 
+def stream_and_batch_orders(
+    spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY, late_until: date = LATE_RUN
+) -> DataFrame:
+    """Stored and rejected orders after a stream, a compaction and a batch load have taken turns.
+
+    The files of the runs up to ``late_until`` are streamed last of all, and overwrite nothing newer.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    house, raw = open_sandbox(snapshot, [ORDERS], uploads=[ORDERS]), snapshot.raw(ORDERS)
+    job, is_late = RowStreamLoad(house, ORDERS, today), F.col("run_date") <= late_until
+    job.table.add_bookkeeping()
+    with workspace(spark) as scratch:
+
+        def stream(rows: DataFrame, deliveries: int) -> None:
+            for (arrived,) in replay(scratch, _shuffled_files(deliveries), rows):
+                catch_up(job.writer(arrived))
+
+        stream(raw.where(~is_late), deliveries=2)
+        compact(house.table(ORDERS))
+        house.register(ORDERS)
+        load_named(house, ORDERS.name, today, today)
+        stream(raw.where(is_late), deliveries=1)
+    stored = spark.table(f"{house.database}.{ORDERS.name}")
+    return stored.unionByName(house.rejects.read(ORDERS), allowMissingColumns=True)
+
+
 def stream_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and rejected lines per run, counted as their files arrive."""
     backlog = Backlog.of_snapshot(spark, data_dir)
@@ -92,8 +125,8 @@ def _run(job: BatchJob, rows: DataFrame, delivery: Column) -> None:
             catch_up(job.writer(stream))
 
 
-def _shuffled_files() -> Column:
-    return F.pmod(F.xxhash64(*FILE_ORDER), DELIVERIES)
+def _shuffled_files(deliveries: int = DELIVERIES) -> Column:
+    return F.pmod(F.xxhash64(*FILE_ORDER), deliveries)
 
 
 def _by_upload_time(upload_log: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from cartload.plans.archive import archive_files
 from cartload.plans.sandbox import open_sandbox
 from cartload.plans.screening import type_rows
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL
-from cartload.sources.files import Manifest, checksum_files, list_files
+from cartload.sources.files import Manifest, checksum_files, list_files, write_files
 from cartload.sources.scan import SHEET_ROW, FileFormat, fail_on_problems, scan_files
 from cartload.sources.snapshot import SNAPSHOT_DAY, Snapshot
 from cartload.sources.workbook import Workbook
@@ -22,7 +22,7 @@ RUN_START = datetime.combine(SNAPSHOT_DAY, time(3), timezone.utc)
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the next load will read, in the order it will read them."""
-    return checks.load_positions(open_sandbox(Snapshot(spark, data_dir), uploads=True).pending())
+    return checks.load_positions(open_sandbox(Snapshot(spark, data_dir), uploads=RETAIL).pending())
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def archive_loaded_files(
 ) -> DataFrame:
     """Archive the files that were pending at ``listed_at``, then take stock of both zones."""
     snapshot = Snapshot(spark, data_dir)
-    house = open_sandbox(snapshot, uploads=True)
+    house = open_sandbox(snapshot)
+    write_files(snapshot.uploads(), house.raw)
     in_time = snapshot.uploads().where(F.col("uploaded_at") <= listed_at)
     loaded = house.pending().join(in_time, "path", "left_semi")
     archive_files(house, "all", loaded, listed_at.date())
@@ -71,6 +72,6 @@ def archive_loaded_files(
 
 
 def _scan(snapshot: Snapshot, dataset: Dataset, file_format: FileFormat) -> DataFrame:
-    house = open_sandbox(snapshot, uploads=True)
+    house = open_sandbox(snapshot, uploads=[dataset])
     manifest = Manifest.freeze(house.raw, house.pending(dataset))
     return fail_on_problems(scan_files(manifest, file_format, dataset.columns))

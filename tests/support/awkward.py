@@ -142,6 +142,17 @@ class _Maker(random.Random):
             for path, content in files.items()
         ]
 
+    def corrections(self, landing: list[list]) -> list[list]:
+        """Files sent again as they were, exported anew, or merely continued, and some new ones."""
+        before, files = {path: content for path, _, content in landing}, {}
+        for dataset in RETAIL:
+            files[f"{dataset.name}/a (1)"] = before[f"{dataset.name}/a (1)"]
+            for name in ("a", "_new/.b"):
+                files[f"{dataset.name}/{name}"] = self.file(dataset, 20)
+        files[f"products/{FILE_NAMES[0]}"] = before[f"products/{FILE_NAMES[0]}"] + b'7,9" wide\n'
+        moment = datetime(2025, 8, 1, 15, tzinfo=timezone.utc)
+        return [[path, moment, content] for path, content in files.items()]
+
 
 def write_snapshot(folder: Path, seed: int = 1, empty: bool = False) -> None:
     """Write all tables of a snapshot; with ``empty``, without any rows."""
@@ -166,4 +177,6 @@ def write_snapshot(folder: Path, seed: int = 1, empty: bool = False) -> None:
         columns = [*zip(dataset.columns, RAW_TYPES[dataset])]
         columns += [("run_date", pa.date32()), ("source_file", pa.string())]
         write(f"raw_{dataset.name}", rows + maker.sample(rows, 20), pa.schema(columns))
-    write("landing_files", maker.uploads(), UPLOAD_COLUMNS)
+    landing = maker.uploads()
+    write("landing_files", landing, UPLOAD_COLUMNS)
+    write("followup_files", maker.corrections(landing), UPLOAD_COLUMNS)

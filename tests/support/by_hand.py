@@ -28,8 +28,8 @@ def table(folder: str, name: str) -> list[dict]:
     return [{name: value if value == value else None for name, value in r.items()} for r in rows]
 
 
-def uploads(folder: str, prefix: str) -> list[dict]:
-    files = (file for file in table(folder, "landing_files") if file["path"].startswith(prefix))
+def uploads(folder: str, prefix: str, delivery: str = "landing_files") -> list[dict]:
+    files = (file for file in table(folder, delivery) if file["path"].startswith(prefix))
     return sorted(files, key=lambda file: file["path"])
 
 
@@ -37,7 +37,7 @@ def read_cells(content: bytes, dataset: Dataset, sheet: str | None = None) -> di
     """The rows of a file by number, each as cells by column. The first is the header."""
     if dataset is PRODUCTS:
         frame = pd.read_csv(io.BytesIO(content), header=None, dtype=str, keep_default_na=False)
-        return dict(enumerate(frame.to_dict("records"), 1))
+        return dict(enumerate(frame.fillna("").to_dict("records"), 1))
 
     package = ZipFile(io.BytesIO(content))
 
@@ -132,6 +132,7 @@ class Warehouse:
         self.tables: dict[Dataset, dict] = defaultdict(dict)
         self.rejects: dict[Dataset, list] = defaultdict(list)
         self.sources: dict[Dataset, dict] = defaultdict(dict)
+        self.unmended: dict[tuple, list] = defaultdict(list)
         for dataset in stored:
             rows = table(folder, f"dwh_{dataset.name}")
             self.tables[dataset] = {row[dataset.key[0]]: row for row in rows}
@@ -139,8 +140,8 @@ class Warehouse:
     def rows(self, dataset: Dataset) -> list[dict]:
         return list(self.tables[dataset].values())
 
-    def load_uploads(self, dataset: Dataset, by: str = "path") -> Counter:
-        files = sorted(uploads(self.folder, f"{dataset.name}/"), key=lambda file: file[by])
+    def load_uploads(self, dataset: Dataset, by: str = "path", delivery="landing_files") -> Counter:
+        files = sorted(uploads(self.folder, f"{dataset.name}/", delivery), key=lambda file: file[by])
         records = {file["path"]: read_records(file["content"], dataset).values() for file in files}
         return self.load(dataset, records)
 
@@ -165,7 +166,9 @@ class Warehouse:
                 tally["rejected" if reason else "valid"] += 1
                 if reason:
                     self.rejects[dataset].append(row | {"_rejection_reason": reason})
+                    self.unmended[dataset, key].append((name, reason, row))
                 else:
+                    self.unmended.pop((dataset, key), None)
                     stored[key], self.sources[dataset][key] = row, name
                     written.add(key)
         for key in written:

@@ -1,11 +1,16 @@
 """Cut a job short at a chosen point."""
 
 import itertools
+import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import pytest
 
+from cartload.storage import staging
+from cartload.storage.location import Location
+
 
 @contextmanager
 def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
@@ -21,3 +26,46 @@ def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
         patch.setattr(owner, function, failing)
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def stopping_at_move(move: int, half_made: bool = False) -> Iterator[None]:
+    """Fail a change from its ``move``-th move on, counting those of all tasks and of its notes.
+
+    With ``half_made``, a failing move first copies a file, as it might on an object store.
+    """
+    tickets = Path(tempfile.mkdtemp(prefix="moves-"))
+    move_file, move_to = staging.move_file, Location.move_to
+
+    def count_or_stop(origin: Path, copy: Path) -> None:
+        for number in range(1, move):
+            with suppress(FileExistsError):
+                return (tickets / str(number)).mkdir()
+        for first in sorted(origin.iterdir())[:1] if origin.is_dir() else [origin]:
+            if half_made:
+                target = copy / first.relative_to(origin)
+                target.parent.mkdir(parents=True, exist_ok=True)
+                target.write_bytes(first.read_bytes())
+        raise OSError("stopped by the test")
+
+    def in_a_task(source, path, sink, target) -> None:
+        count_or_stop(Path(source.base_path, path), Path(sink.base_path, target))
+        move_file(source, path, sink, target)
+
+    def by_location(source: Location, target: Location) -> None:
+        count_or_stop(*(Path(end.uri.removeprefix("file:")) for end in (source, target)))
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(staging, "move_file", in_a_task)
+        patch.setattr(Location, "move_to", by_location)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite a Parquet file's rows but not its statistics, so that only reading them fails."""
+    content = file.read_bytes()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)

@@ -1,15 +1,13 @@
-"""Every query runs on a snapshot without any rows, and reports only what it must."""
+"""Every retail query runs on a snapshot without any rows, and reports only what it must."""
 
 import inspect
 from importlib import import_module
-from pathlib import Path
 
 import pytest
 
-import cartload
 from cartload.plans import drills
 
-PACKAGES = sorted(path.parent.name for path in Path(cartload.__file__).parent.glob("*/queries.py"))
+PACKAGES = "baskets changes estimates models plans quality reports streaming uploads".split()
 QUERIES = [
     function
     for module in (*(import_module(f"cartload.{name}.queries") for name in PACKAGES), drills)
@@ -24,6 +22,7 @@ ROWS_WITHOUT_DATA = {
     "load_all": 3,
     "load_replay": 6,
     "load_by_dataset_name": 6,
+    "enforce_stored_schema": 4,
 }
 
 

@@ -1,9 +1,12 @@
 import pytest
 
+from cartload.plans.sandbox import open_sandbox
+from cartload.retail import ORDERS
 from cartload.sources.files import Manifest, list_files, move_files, write_files
+from cartload.sources.snapshot import Snapshot
 from cartload.storage.scratch import materialize, workspace
 from tests.support.awkward import FILE_NAMES
-from tests.support.frames import tuples
+from tests.support.frames import plan_of, tuples
 from tests.support.uploads import files_in, upload
 
 
@@ -15,6 +18,19 @@ def test_every_file_is_listed_whatever_its_name_or_size(folder, tmp_path):
     assert tuples(listed) == sorted((path, len(content)) for path, content in files.items())
 
 
+def test_folders_and_nested_folders_are_listed_in_tasks_of_their_own(folder, tmp_path):
+    files = ["a/1", "a/x/2", "a/x/y/3", "a/x/y/z/deep/4", "b/5", "c/x/6"]
+    upload(tmp_path, dict.fromkeys(files, b""))
+    listed = list_files(folder, ["a", "b", "c"])
+    assert "splits=Some(3)" in plan_of(listed)
+    assert plan_of(listed).count(") Exchange") == 2
+    assert tuples(listed.select("path")) == [(path,) for path in files]
+
+
+def test_a_sandbox_unpacks_only_the_folders_asked_for(spark, awkward_dir):
+    assert open_sandbox(Snapshot(spark, awkward_dir), uploads=[ORDERS]).raw.glob() == ["orders"]
+
+
 def test_no_file_is_written_outside_the_zone(spark, folder, tmp_path):
     escaping = spark.createDataFrame([("a/../../b", b"")], "path string, content binary")
     with pytest.raises(Exception, match="leads out of the zone"):
@@ -24,16 +40,17 @@ def test_no_file_is_written_outside_the_zone(spark, folder, tmp_path):
 
 def test_moving_can_be_repeated_and_loses_no_bytes(folder, tmp_path):
     raw, archive = tmp_path / "raw", tmp_path / "archive"
-    upload(raw, dict.fromkeys(["x/a", "y/a", "half copied", "taken", "replaced"], b"listed"))
+    upload(raw, dict.fromkeys(["x/a", "y/a", "copied", "longer", "taken", "replaced"], b"listed"))
     manifest = Manifest.freeze(folder / "raw", list_files(folder / "raw"))
     upload(raw, {"replaced": b"uploaded anew", "late": b"late"})
-    upload(archive, {"half copied": b"lis", "taken": b"earlier"})
+    earlier = {"longer": b"lis", "taken": b"others"}
+    upload(archive, earlier | {"copied": b"listed"})
 
     for _ in range(2):
-        assert move_files(manifest.files, folder / "raw", folder / "archive") == 4
+        assert move_files(manifest.files, folder / "raw", folder / "archive") == 5
         assert files_in(raw) == {"replaced": b"uploaded anew", "late": b"late"}
-        moved = dict.fromkeys(["x/a", "y/a", "half copied", "taken~2"], b"listed")
-        assert files_in(archive) == moved | {"taken": b"earlier"}
+        moved = dict.fromkeys(["x/a", "y/a", "copied", "longer~2", "taken~2"], b"listed")
+        assert files_in(archive) == moved | earlier
 
 
 def test_a_workspace_lies_in_the_shared_folder_and_is_freed(spark):

@@ -28,6 +28,11 @@ def test_ratios_are_rounded_half_away_from_zero(spark):
         ([-0.01, -0.02], -0.03, -0.02),
         ([0.004, 0.004], 0.01, 0.0),
         ([0.0049999999], 0.0, 0.0),
+        ([9e14] * 200, 1.8e17, 9e14),
+        ([1e15, 1.005, -1e15], 1.01, 0.34),
+        ([1e300, -1.005, -1e300], -1.01, -0.34),
+        ([2.0, -0.995], 1.01, 0.5),
+        ([0.0049999999999999], 0.0, 0.0),
         ([1e30, 1.0], 1e30, 5e29),
         ([INFINITY, 1.0], INFINITY, INFINITY),
         ([None], None, None),
@@ -41,3 +46,10 @@ def test_revenue_is_rounded_only_at_the_end(spark, values, total, mean):
 def test_money_adds_up_exactly(spark):
     rows = amounts(spark, [0.1] * 30 + [1e14, -1e14, float("nan"), None])
     assert tuples(rows.agg(money_sum("total_amount"))) == [(3.0,)]
+
+
+@pytest.mark.parametrize(
+    ("values", "total"), [([1e-15] * 3, 3e-15), ([1.0, 0.14], 1.14), ([9e15, 0.5, 9e15], 1.8e16)]
+)
+def test_a_sum_is_the_double_nearest_to_the_true_one(spark, values, total):
+    assert tuples(amounts(spark, values).agg(money_sum("total_amount"))) == [(total,)]

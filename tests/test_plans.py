@@ -41,6 +41,13 @@ def test_the_backlog_of_lines_is_read_once_on_the_way_to_a_report(spark, sample_
     assert plan_of(reports.raw_to_reorder_rate(spark, sample_dir)).count("raw_order_items") == 1
 
 
+def test_only_lines_that_may_be_orphans_are_sorted_and_shuffled(spark, sample_dir):
+    tree = plan_of(quality.check_foreign_keys(spark, sample_dir)).partition("\n\n")[0]
+    above_the_joins = re.findall(r"(\w+) \(\d+\)", tree.partition("Join")[0])
+    assert above_the_joins.count("Exchange") == 1
+    assert "Filter" in above_the_joins[above_the_joins.index("Exchange") :]
+
+
 def test_rows_are_not_shuffled_to_check_them_against_a_large_parent(spark):
     rows = spark.range(50_010).withColumn("order_id", F.col("id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

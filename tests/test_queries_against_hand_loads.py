@@ -1,13 +1,16 @@
 """The queries that read files, or load run by run, equal a file-by-file load in plain Python."""
 
+from collections import defaultdict
 from datetime import timedelta
+from hashlib import sha256
 from zipfile import BadZipFile
 
 import pytest
 
 from cartload.plans import drills, queries
+from cartload.quality.queries import open_rejects
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL
-from cartload.streaming.queries import stream_load_product_files
+from cartload.streaming.queries import stream_and_batch_orders, stream_load_product_files
 from cartload.uploads import queries as scans
 from tests.support import by_hand
 from tests.support.by_hand import TODAY, Warehouse
@@ -20,6 +23,22 @@ def labelled(tally, **labels):
     return tally
 
 
+def with_nulls(rows, **labels):
+    return [defaultdict(lambda: None, row | labels) for row in rows]
+
+
+def archived(file, suffix=""):
+    location, checksum = f"archived/{TODAY}/{file['path']}{suffix}", sha256(file["content"])
+    return {"path": file["path"], "location": location, "checksum": checksum.hexdigest()}
+
+
+def backlog_files(data_dir, dataset):
+    files = defaultdict(list)
+    for row in by_hand.table(data_dir, f"raw_{dataset.name}"):
+        files[row["run_date"], row["source_file"]].append(row)
+    return dict(sorted(files.items()))
+
+
 def typed_sheets(data_dir, dataset, sheet=None):
     return [
         {"source_file": file["path"], "sheet_row": number} | by_hand.typed_row(record, dataset)
@@ -141,3 +160,75 @@ def test_stream_load_product_files(result, data_dir):
         row | {"source_file": sources.get(row["product_id"])} for row in warehouse.rows(PRODUCTS)
     ]
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", [drills.enforce_stored_schema])
+def test_enforce_stored_schema(result, data_dir):
+    warehouse, columns = Warehouse(data_dir), sorted(ORDERS.columns)
+    before = len(warehouse.rows(ORDERS))
+    tally = warehouse.load(ORDERS, backlog_files(data_dir, ORDERS))
+    assert tuples(result) == [
+        (1, "refused", ["total_amount"], columns, before, 0),
+        (2, "refused", ["order_num", "user_id"], columns, before, 0),
+        (3, "refused", ["total_amount"], columns, before, 0),
+        (4, "merged", [], columns, tally["stored_rows"], tally["inserted"] + tally["changed"]),
+    ]
+
+
+@pytest.mark.parametrize("query", [drills.load_restart_while_archiving])
+def test_load_restart_while_archiving(result, data_dir):
+    warehouse = Warehouse(data_dir)
+    warehouse.load_uploads(ORDERS)
+    files = enumerate(reversed(by_hand.uploads(data_dir, "orders/")))
+    expected = [
+        *with_nulls(warehouse.rows(ORDERS), zone="table"),
+        *with_nulls(warehouse.rejects[ORDERS], zone="rejects"),
+        *with_nulls((archived(file) | {"attempt": 1 + n % 2} for n, file in files), zone="archive"),
+    ]
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", [queries.load_twice_on_one_run_date])
+def test_load_twice_on_one_run_date(result, data_dir):
+    warehouse, expected = Warehouse(data_dir), []
+    for delivery in ("landing_files", "followup_files"):
+        for dataset in RETAIL:
+            warehouse.load_uploads(dataset, delivery=delivery)
+    for dataset in RETAIL:
+        name = dataset.name
+        first = {file["path"]: file for file in by_hand.uploads(data_dir, f"{name}/")}
+        second = [
+            archived(file, "~2" * (file["path"] in first))
+            for file in by_hand.uploads(data_dir, f"{name}/", "followup_files")
+            if file["content"] != first.get(file["path"], {}).get("content")
+        ]
+        expected += with_nulls(warehouse.rows(dataset), zone="table", dataset=name)
+        expected += with_nulls(warehouse.rejects[dataset], zone="rejects", dataset=name)
+        expected += with_nulls([*map(archived, first.values()), *second], zone="archive", dataset=name)
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", [open_rejects])
+def test_open_rejects(result, data_dir):
+    warehouse, expected = Warehouse(data_dir), []
+    for dataset in RETAIL:
+        warehouse.load(dataset, backlog_files(data_dir, dataset))
+    for (dataset, key), rejects in warehouse.unmended.items():
+        ((since, _), *_), (file, reason, row) = rejects[0], rejects[-1]
+        empty = [name for name in by_hand.REQUIRED[dataset] if row[name] is None]
+        faulty = empty or [name for name in dataset.columns[1:] if reason.endswith(name)]
+        effect = "stale" if key in warehouse.tables[dataset] else "missing"
+        if key is not None:
+            expected.append((dataset.name, key, len(rejects), since, *file, reason, faulty, effect))
+    assert tuples(result) == sorted(expected)
+
+
+@pytest.mark.parametrize("query", [stream_and_batch_orders])
+def test_stream_and_batch_orders(result, data_dir):
+    warehouse, rejected = Warehouse(data_dir), []
+    for run_date in sorted({run_date for run_date, _ in backlog_files(data_dir, ORDERS)}):
+        warehouse.load_run(ORDERS, run_date)
+        rejected += with_nulls(warehouse.rejects.pop(ORDERS, []), run_date=run_date)
+    warehouse.load_uploads(ORDERS)
+    rejected += with_nulls(warehouse.rejects[ORDERS], run_date=TODAY)
+    assert_rows(result, with_nulls(warehouse.rows(ORDERS)) + rejected)

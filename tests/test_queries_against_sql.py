@@ -10,9 +10,10 @@ from cartload.plain_sql import statement
 from tests.support.frames import assert_rows
 
 STATED = sorted(
-    (path.parent.parent.name, path.stem)
-    for path in Path(cartload.__file__).parent.glob("*/sql/*.sql")
-    if path.stem != "load_rules" and path.parent.parent.name not in ("estimates", "models")
+    (package, path.stem)
+    for package in ("baskets", "changes", "plans", "quality", "reports", "streaming", "uploads")
+    for path in Path(cartload.__file__).parent.glob(f"{package}/sql/*.sql")
+    if path.stem != "load_rules"
 )
 RANKINGS = {
     "top_orders_for_date",

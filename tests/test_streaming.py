@@ -7,14 +7,17 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from cartload.plans import archive
+from cartload.plans.load import load_files
 from cartload.retail import ORDER_ITEMS, ORDERS, PRODUCTS
+from cartload.storage.compaction import compact
 from cartload.storage.rejects import RejectStore
-from cartload.streaming.batches import BatchLog, catch_up, watch_deliveries
+from cartload.storage.table import Table
+from cartload.streaming.batches import catch_up, watch_deliveries
 from cartload.streaming.figures import HourlyDepartmentLines, LiveDailyRevenue, QualityMonitor
-from cartload.streaming.loads import FileStreamLoad, RowStreamLoad, watch_uploads
+from cartload.streaming.loads import FileStreamLoad, RowStreamLoad, ticks
 from cartload.streaming.matching import LineMatcher, merge_streams
-from tests.support.deliveries import DAY, RUN, products_file, raw
-from tests.support.faults import stopping_at
+from tests.support.deliveries import DAY, RUN, orders_file, products_file, raw
+from tests.support.faults import spoil_rows, stopping_at
 from tests.support.frames import tuples
 from tests.support.uploads import files_in, upload
 
@@ -67,7 +70,7 @@ def test_watched_files_are_loaded_in_upload_order_and_archived(house, tmp_path):
         upload(tmp_path / "raw" / "products", {name: products_file(*rows)})
         os.utime(tmp_path / "raw" / "products" / name, (1_750_000_000 + second,) * 2)
 
-    job, uploads = FileStreamLoad(house, PRODUCTS, RUN), watch_uploads(house, PRODUCTS)
+    job, uploads = FileStreamLoad(house, PRODUCTS, RUN), ticks(house.spark)
     send("z y%20", 10, (1, "first"), (2, "first"), (8, None))
     send("sub/a", 30, (1, "third"))
     with stopping_at(archive, "move_files"):
@@ -77,12 +80,42 @@ def test_watched_files_are_loaded_in_upload_order_and_archived(house, tmp_path):
     send("m", 20, (1, "second"), (2, "second"), (9, None))
     catch_up_with_repeat(job, uploads)
 
-    stored = job.table.read().select("product_id", "product_name", "source_file")
+    stored = job.table.read().select("product_id", "product_name", "_source_file")
     assert tuples(stored) == [(1, "third", "products/sub/a"), (2, "second", "products/m")]
     assert tuples(house.rejects.read(PRODUCTS).select("product_id")) == [(8,), (9,)]
     assert files_in(tmp_path / "raw") == {}
     assert len(files_in(tmp_path / "archive")) == 3
 
+    send("m", 40, (2, "sent again"))
+    send("old", -30 * 86_400, (3, "old"))
+    send("_x.csv", 50, (4, "hidden"))
+    catch_up(job.writer(uploads))
+    names = tuples(job.table.read().select("product_id", "product_name"))
+    assert names == [(1, "third"), (2, "sent again"), (3, "old"), (4, "hidden")]
+    assert files_in(tmp_path / "raw") == {}
+
+
+def test_newer_rows_outlast_compaction_and_batch_loads(spark, house, folder, tmp_path):
+    def by_name():
+        return tuples(spark.sql(f"SELECT order_id, total_amount FROM {house.database}.orders"))
+
+    feed, job = Feed(folder, ORDERS), RowStreamLoad(house, ORDERS, RUN)
+    feed.send((JULY, "a", (1, 9, 30.0, DAY)), (RUN, "a", (8, None, 1.0, DAY)))
+    catch_up(job.writer(feed.stream))
+    assert by_name() == [(1, 30.0)]
+    feed.send((JUNE, "a", (2, 9, 5.0, DAY)), (JUNE, "a", (3, 9, 5.0, NEXT_DAY)))
+    catch_up(job.writer(feed.stream))
+    assert by_name() == [(1, 30.0), (2, 5.0), (3, 5.0)]
+
+    assert compact(house.table(ORDERS)) == 1
+    monthly = orders_file((2, 9, 5.0, DAY), (3, 9, 6.0, DAY), (9, None, 1.0, DAY))
+    upload(tmp_path / "raw", {"orders/a": monthly})
+    assert load_files(house, ORDERS, RUN, RUN).unchanged == 1
+    feed.send(*((JUNE, "z", (order_id, 9, 10.0, DAY)) for order_id in (1, 2, 3, 4)))
+    catch_up(job.writer(feed.stream))
+    assert by_name() == [(1, 30.0), (2, 5.0), (3, 6.0), (4, 10.0)]
+    assert tuples(house.rejects.read(ORDERS).select("run_date", "order_id")) == [(RUN, 8), (RUN, 9)]
+
 
 def test_lines_are_routed_and_counted_once(spark, folder):
     parents = {ORDERS: spark.sql("SELECT 1L order_id"), PRODUCTS: spark.sql("SELECT 1L product_id")}
@@ -106,14 +139,29 @@ def test_a_correction_takes_back_the_amount_and_date_it_replaces(folder):
     feed.send((JULY, "a", (1, 9, 0.2, NEXT_DAY)), (JULY, "a", (2, 9, None, NEXT_DAY)))
     catch_up_with_repeat(job, feed.stream)
     feed.send((JUNE, "a", (1, 9, 99.0, DAY)), (RUN, "a", (2, 9, -5.0, DAY)))
-    with stopping_at(BatchLog, "write", call=2):
+    with stopping_at(Table, "upsert"):
         catch_up(job.writer(feed.stream))
     catch_up(job.writer(feed.stream))
 
     assert tuples(job.figures()) == [(NEXT_DAY, 2, 0.2)]
 
 
-def test_a_resent_line_counts_once_per_hour(spark, folder):
+def test_a_small_late_batch_reads_only_the_orders_near_its_own(folder, tmp_path):
+    feed, job = Feed(folder, ORDERS), LiveDailyRevenue(folder / "job", RUN)
+    feed.send(*((JUNE, "a", (order_id, 9, 1.0, DAY)) for order_id in range(500, 510)))
+    catch_up(job.writer(feed.stream))
+    for file in (tmp_path / "job" / "orders").glob("*.parquet"):
+        spoil_rows(file)
+    feed.send((JUNE, "b", (1, 9, 1.0, DAY)), (JUNE, "b", (999, 9, 1.0, DAY)))
+    catch_up(job.writer(feed.stream))
+    feed.send((JULY, "a", (1, 9, 3.0, DAY)))
+    with stopping_at(Table, "upsert"):
+        catch_up(job.writer(feed.stream))
+    catch_up(job.writer(feed.stream))
+    assert tuples(job.figures()) == [(DAY, 12, 14.0)]
+
+
+def test_a_resent_line_counts_once_per_hour(spark, folder, tmp_path):
     def at(line_id, clock, product_id=1):
         return JUNE, "a", (line_id, 1, product_id, DAY, f"{DAY} {clock}")
 
@@ -126,6 +174,8 @@ def test_a_resent_line_counts_once_per_hour(spark, folder):
 
     ten, eleven = (datetime(2025, 7, 15, hour, tzinfo=timezone.utc) for hour in (10, 11))
     assert tuples(job.counts()) == [(ten, None, 2), (eleven, None, 1)]
+    assert files_in(tmp_path / "job" / "checkpoint" / "state", "*.changelog")
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_lines_wait_31_days_for_their_order(spark, folder):
@@ -153,3 +203,18 @@ def test_lines_wait_31_days_for_their_order(spark, folder):
         (5, "on_time", 0),
         (6, "orphan", None),
     ]
+
+
+@pytest.mark.parametrize("ahead", [ORDERS, ORDER_ITEMS], ids=str)
+def test_statuses_are_the_same_whichever_stream_runs_ahead(spark, folder, ahead):
+    feeds = {dataset: Feed(folder, dataset) for dataset in (ORDERS, ORDER_ITEMS)}
+    deliveries = {
+        ORDERS: [(JULY, "a", (2, 9, 1.0, DAY)), (RUN, "a", (3, 9, 1.0, DAY))],
+        ORDER_ITEMS: [(JUNE, "a", (1, 2, 1)), (JUNE, "a", (2, 3, 1)), (RUN, "a", (3, 3, 1))],
+    }
+    job = LineMatcher(folder / "job", spark.sql("SELECT 1L order_id"), RUN)
+    for dataset in sorted(feeds, key=lambda dataset: dataset is not ahead):
+        feeds[dataset].send(*deliveries[dataset])
+        catch_up(job.writer(merge_streams(*(feed.stream for feed in feeds.values()))))
+    outcome = job.outcome().select("id", "status", "wait_days")
+    assert tuples(outcome) == [(1, "waited", 30), (2, "orphan", None), (3, "on_time", 0)]

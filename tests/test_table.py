@@ -1,25 +1,25 @@
-import itertools
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartload.errors import (
     CartloadError,
+    ConcurrentWriteError,
     MissingColumnsError,
     RepeatedKeyError,
+    SchemaMismatchError,
     UnfinishedChangeError,
 )
 from cartload.storage.catalog import register_table
 from cartload.storage.compaction import compact, file_layout
 from cartload.storage.location import Location
+from cartload.storage.staging import StagedChange
 from cartload.storage.table import Table, UpsertResult
-from tests.support.faults import stopping_at
-from tests.support.frames import settings, tuples
+from tests.support.faults import spoil_rows, stopping_at_move
+from tests.support.frames import plan_of, settings, tuples
 from tests.support.uploads import files_in, upload
 
 COLUMNS = "id long, day date, note string"
@@ -117,7 +117,7 @@ def test_a_batch_must_fit_the_table(table, rows):
     batch = rows([(9, MON, "x")])
     with pytest.raises(MissingColumnsError, match="note"):
         table.upsert(batch.drop("note"))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(SchemaMismatchError, match="columns: id"):
         table.upsert(batch.withColumn("id", F.lit("nine")))
     with pytest.raises(RepeatedKeyError, match="'id': 9"):
         table.upsert(rows([(9, MON, "x"), (9, TUE, "y")]))
@@ -143,36 +143,97 @@ def test_leftovers_of_a_first_write_are_set_aside(blank, rows, tmp_path):
     assert b"cut off" in files_in(tmp_path / "_changes").values()
 
 
-@pytest.mark.parametrize("move", range(1, 8))
+# The note, two files in, three out, two emptied folders, and three moves that close the change.
+@pytest.mark.parametrize("move", range(1, 12))
 def test_an_upsert_stopped_at_any_move_ends_the_same_when_repeated(table, rows, move):
-    with stopping_at(Location, "move_to", move):
+    with stopping_at_move(move):
         table.upsert(rows(BATCH))
     table.upsert(rows(BATCH))
     assert tuples(table.read()) == MERGED
 
 
-@pytest.mark.parametrize("move", range(1, 8))
-def test_an_upsert_recovers_from_a_move_that_was_only_half_made(table, rows, monkeypatch, move):
+@pytest.mark.parametrize("move", range(1, 12))
+def test_an_upsert_recovers_from_a_move_that_was_only_half_made(table, rows, move):
     table.append(rows([(7, MON, "g")]))
-    whole_move, moves = Location.move_to, itertools.count(1)
-
-    def copy_one_file_and_stop(source, target):
-        if next(moves) < move:
-            return whole_move(source, target)
-        origin, copy = (Path(end.uri.removeprefix("file:")) for end in (source, target))
-        first = min(origin.iterdir()).name if origin.is_dir() else ""
-        upload(copy, {first: (origin / first).read_bytes()})
-        raise OSError("stopped by the test")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
-        patch.setattr(Location, "move_to", copy_one_file_and_stop)
+    with stopping_at_move(move, half_made=True):
         table.upsert(rows(BATCH))
     table.upsert(rows(BATCH))
     assert tuples(table.read()) == [*MERGED, (7, MON, "g")]
 
 
+def test_data_files_are_listed_and_moved_only_by_tasks(table, rows, monkeypatch, tmp_path):
+    moved, move_to = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda at, to: (moved.append(at.name), move_to(at, to)))
+    table.append(rows([(7, MON, "g")]))
+    table.upsert(rows(BATCH))
+    assert compact(table) == 1
+    notes = b"".join(files_in(tmp_path / "_changes", "*.json").values()).decode()
+    assert moved and "part-" not in "".join([*moved, notes])
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Table, "exchange"), (StagedChange, "publish_files")])
+def test_the_slower_of_two_writers_is_refused(table, rows, monkeypatch, owner, step):
+    go_on = getattr(owner, step)
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.upsert(rows(BATCH))
+        return go_on(*arguments)
+
+    monkeypatch.setattr(owner, step, overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.upsert(rows([(1, MON, "slow"), (6, MON, "slow")]))
+    assert tuples(table.read()) == MERGED
+
+
+@pytest.mark.parametrize("by_other_means", [False, True])
+def test_a_narrower_writer_is_held_to_the_stored_schema(blank, rows, by_other_means):
+    if by_other_means:
+        rows(START).write.partitionBy("day").parquet(blank.location.uri)
+    else:
+        blank.replace(rows(START))
+    narrow = replace(blank, schema=StructType.fromDDL("id long, day date"))
+    for write, batch in ((narrow.upsert, BATCH), (narrow.upsert, []), (narrow.append, BATCH)):
+        with pytest.raises(SchemaMismatchError) as refusal:
+            write(rows(batch).drop("note").withColumn("day", F.array("day")))
+        assert refusal.value.columns == ["day", "note"]
+
+    blank.append(rows([(7, MON, "g")]))
+    assert compact(narrow) == 1
+    assert tuples(blank.read()) == [*START, (7, MON, "g")]
+
+
+def test_bookkeeping_outlasts_writers_that_do_not_know_it(table, rows):
+    marked = replace(table, schema=StructType.fromDDL(f"{COLUMNS}, _mark long"))
+    marked.add_bookkeeping()
+    assert marked.upsert(rows(START[:3]).withColumn("_mark", F.col("id"))).unchanged == 3
+    assert table.upsert(rows(BATCH)) == UpsertResult(inserted=1, changed=3, unchanged=1)
+    assert tuples(marked.read()) == [(*row, row[0] if row[0] <= 3 else None) for row in MERGED]
+
+
+def test_a_batch_is_shuffled_by_key_once_and_reads_only_files_near_it(
+    spark, blank, rows, monkeypatch, tmp_path
+):
+    table, plans, outline = replace(blank, partition_by=[]), [], Table._outline
+    many = spark.range(400).repartition(3).select("id", F.lit(MON).alias("day"), F.lit("a").alias("note"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(many)
+    _, *middle, _ = sorted((tmp_path / "my notes").glob("*.parquet"))
+    for file in middle:
+        spoil_rows(file)
+
+    def noting_the_plan(self, batch):
+        arriving = outline(self, batch)
+        plans.append(plan_of(batch.groupBy("id").count()).partition("InMemory")[0])
+        return arriving
+
+    monkeypatch.setattr(Table, "_outline", noting_the_plan)
+    assert table.upsert(rows([(0, MON, "b"), (399, MON, "b")])) == UpsertResult(changed=2)
+    assert middle and "Exchange" not in plans[0]
+
+
 def test_half_a_change_is_never_read(table, rows):
-    with stopping_at(Location, "move_to", 3):
+    with stopping_at_move(3):
         table.upsert(rows(BATCH))
     with pytest.raises(UnfinishedChangeError):
         table.read()
@@ -203,7 +264,7 @@ def test_compaction_merges_small_files_and_resumes_after_a_stop(table, rows, dat
     files = [(MON, 3), (TUE, 1), (WED, 1), (None, 2)]
     assert tuples(file_layout(table).drop("size_bytes")) == files
 
-    with stopping_at(Location, "move_to", 3):
+    with stopping_at_move(3):
         compact(table)
     assert compact(table) == 0
     assert tuples(file_layout(table).select("files").distinct()) == [(1,)]
