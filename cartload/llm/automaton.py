@@ -6,7 +6,7 @@ _ROOT = 0
 
 
 class SuffixAutomaton:
-    """Built online as in Blumer et al., "The smallest automaton recognizing the subwords of a text".
+    """Built online, as in Blumer et al. (1985).
 
     ``places[state]`` lists every (sequence, end) at which the stretches of that state occur.
     """

@@ -1,7 +1,7 @@
 """Chat formatting: turns of typed content parts become training text with a loss mask.
 
-A turn reads ``<|im_start|>role<|im_sep|>content<|im_end|>`` and a line break. A visitor flattens its
-parts in order: text is escaped, and an image, audio clip or document leaves a placeholder, a
+A turn reads ``<|im_start|>role<|im_sep|>content<|im_end|>`` and a line break. A visitor flattens
+its parts in order: text is escaped, and an image, audio clip or document leaves a placeholder, a
 reference and the number of tokens it expands to. Only built-in functions are used.
 
 Turns are ordered by ``turn`` with nulls last, then by role and content. Repeated rows are all kept,
@@ -32,13 +32,12 @@ _PAGE_CHARS = 1024
 
 
 def part(kind: str, **fields: Column) -> Column:
-    """A content part: ``text``, or an ``image``, ``audio`` or ``document`` with ``uri`` and size."""
+    """A content part: ``text``, or an ``image``, ``audio`` or ``document`` and its fields."""
     if unknown := fields.keys() - PART_FIELDS.keys():
         raise ValueError(f"a content part has no {', '.join(sorted(unknown))}")
     given = {"kind": F.lit(kind), **fields}
-    return F.struct(
-        *(given.get(name, F.lit(None)).cast(type_).alias(name) for name, type_ in PART_FIELDS.items())
-    )
+    typed = {name: given.get(name, F.lit(None)).cast(type_) for name, type_ in PART_FIELDS.items()}
+    return F.struct(*(value.alias(name) for name, value in typed.items()))
 
 
 def escape(text: Column) -> Column:
@@ -120,8 +119,8 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
     Returns ``conv_id``, ``segment`` (from 0), the ``formatted`` text, the ``loss_spans`` (start,
-    end) of what ``learned_role`` says, the ``attachments`` (start, kind, uri, tokens) and their sum,
-    ``attachment_tokens``. A conversation longer than ``turns_per_segment`` goes on in further
+    end) of what ``learned_role`` says, the ``attachments`` (start, kind, uri, tokens) and their
+    sum, ``attachment_tokens``. A conversation longer than ``turns_per_segment`` goes on in further
     segments, which different tasks number and assemble.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
@@ -198,7 +197,9 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     formatting, holds a conversation in one task.
     """
     turns = F.col("turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     read = segments.withColumn("turns", parse_turns(F.col("formatted"))).withColumns(
         {
             "transcript": F.array_join(lines, ""),

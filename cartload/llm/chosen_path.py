@@ -70,7 +70,9 @@ class Similarity:
 
     def _agreement_odds(self) -> np.ndarray:
         same, total = self.threshold, SKETCH_TOKENS
-        return np.array([comb(total, n) * same**n * (1.0 - same) ** (total - n) for n in range(total + 1)])
+        return np.array(
+            [comb(total, n) * same**n * (1.0 - same) ** (total - n) for n in range(total + 1)]
+        )
 
 
 def sketch_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,7 +145,9 @@ def likely_pairs(leaves: DataFrame, sketches: DataFrame, similarity: Similarity)
         for batch in batches:
             sizes = batch["members"].value_lengths().to_numpy()
             ids, tokens = batch["members"].flatten().flatten()
-            tokens = np.frombuffer(b"".join(tokens.to_pylist()), np.uint8).reshape(-1, SKETCH_TOKENS)
+            tokens = np.frombuffer(
+                b"".join(tokens.to_pylist()), np.uint8
+            ).reshape(-1, SKETCH_TOKENS)
             members = np.arange(len(ids))
             later = np.repeat(np.cumsum(sizes), sizes) - members - 1
             ones, others = np.repeat(members, later), ranges(members + 1, later)

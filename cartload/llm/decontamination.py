@@ -5,8 +5,8 @@ the same distance form an alignment, which counts only if its slots are consiste
 repeats a value the document must too, and the other way round. Windows are also joined as worded,
 which finds copies whose capitals, and so whose names, were lost.
 
-A bit filter of bounded size keeps nearly all windows of clean text out of the join. A benchmark that
-outgrows it only lets more windows through.
+A bit filter of bounded size keeps nearly all windows of clean text out of the join. A benchmark
+that outgrows it only lets more windows through.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -35,8 +35,8 @@ class Matching:
     """What makes a leak.
 
     A window has ``width`` words, or all of a shorter item, and must spell out ``min_fixed_words``
-    different ones. In an alignment, at least ``min_consistency`` of the pairs of slot values must be
-    one to one. An item has leaked if windows cover ``enough_words`` or ``min_coverage`` of it.
+    different ones. In an alignment, at least ``min_consistency`` of the pairs of slot values must
+    be one to one. An item has leaked if windows cover ``enough_words`` or ``min_coverage`` of it.
     """
 
     width: int = 8
@@ -52,9 +52,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Next to the ids stand ``item_words``, ``matched_words``, the document's ``first_word`` that
     matches and the number of ``changed_slots``, which is 0 for a plain copy.
 
-    Documents are read as ``one_per_id`` gives them. Null and empty texts match nothing, nor do items
-    with fewer than ``min_fixed_words`` different words. A repeated item counts once, and one without
-    an id is reported with null. Other columns are ignored.
+    Documents are read as ``one_per_id`` gives them. Null and empty texts match nothing, nor do
+    items with fewer than ``min_fixed_words`` different words. A repeated item counts once, and one
+    without an id is reported with null. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as scratch:
         numbered = benchmark.select("item_id", "text").distinct()
@@ -99,7 +99,9 @@ def _windows(docs: DataFrame, widths: Sequence[int], choose: _Choice) -> DataFra
         for batch in slices(batches):
             texts = Templates(batch["text"])
             for width in widths:
-                worded, shaped = (window_hashes(each, width) for each in (texts.values, texts.shapes))
+                worded, shaped = (
+                    window_hashes(each, width) for each in (texts.values, texts.shapes)
+                )
                 copies = choose(texts, width, texts.values, worded)
                 yield rows(batch, texts, copies, worded, width, with_slots=False)
                 alike = choose(texts, width, texts.shapes, shaped)

@@ -23,7 +23,7 @@ _PSEUDO_COUNT = 0.01
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities as ``initial[state]``, ``transitions[from, to]``, ``emissions[symbol, state]``."""
+    """Holds ``initial[state]``, ``transitions[from, to]``, ``emissions[symbol, state]``."""
 
     initial: np.ndarray
     transitions: np.ndarray
@@ -40,7 +40,9 @@ class HiddenMarkovModel:
         )
 
     @classmethod
-    def first_guess(cls, frequencies: np.ndarray, states: int, seed: int = 0) -> "HiddenMarkovModel":
+    def first_guess(
+        cls, frequencies: np.ndarray, states: int, seed: int = 0
+    ) -> "HiddenMarkovModel":
         """States that tend to last, each with its own random tilt of the symbols' frequencies."""
         tilts = np.random.default_rng(seed).lognormal(sigma=2, size=(len(frequencies), states))
         lasting = 1 + states * np.eye(states)

@@ -6,7 +6,7 @@ words that end so by their counts. Every word of the corpus thus has its own pro
 tables that Baum-Welch re-estimates have a fixed size.
 
 The vocabulary stays a distributed table. Tasks get the words above a set share of all tokens, of
-which there can only be so many; the rare words are joined, and by definition none of them is hot.
+which there can only be so many; the rare words are joined, where no trained word can be hot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,7 +36,7 @@ _ENCODED = (
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``own_words`` words and ``endings`` classes are symbols; ``common_words`` bounds a broadcast."""
+    """``own_words`` and ``endings`` are the symbols; ``common_words`` bounds a broadcast."""
 
     states: int = 16
     iterations: int = 6
@@ -53,9 +53,9 @@ class ModelSize:
 def score_texts(docs: DataFrame, held_out: Column, size: ModelSize = ModelSize()) -> DataFrame:
     """Learn from all rows for which ``held_out`` is false, and score every row's whole text.
 
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
-    the log10 probability under smoothed word counts alone (``base_score``) and under the model
-    (``score``), and the model's ``perplexity``.
+    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training),
+    ``train_tokens``, the log10 probability under smoothed word counts alone (``base_score``) and
+    under the model (``score``), and the model's ``perplexity``.
 
     Every row counts and gives one row, also a repeated one or one without an id. A null text is
     empty, a null ``held_out`` is true, and other columns are ignored. With nothing to learn from,
@@ -87,6 +87,7 @@ def score_texts(docs: DataFrame, held_out: Column, size: ModelSize = ModelSize()
         scored = encoded.withColumn("log_symbols", likelihood).drop("symbols", "rare")
         rare_counts = F.coalesce("rare_log_counts", F.lit(0.0))
         all_counts = log10(_smoothed_total(corpus["tokens"], corpus["words"]))
+        base_score = F.col("log_counts") + rare_counts - F.col("n_tokens") * all_counts
         score = F.col("log_symbols") + F.col("log_spelling") + rare_counts
         result = scored.join(_rare_words(encoded, vocabulary), "row", "left").select(
             "doc_id",
@@ -94,7 +95,7 @@ def score_texts(docs: DataFrame, held_out: Column, size: ModelSize = ModelSize()
             "n_tokens",
             (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             F.lit(corpus["tokens"]).cast("long").alias("train_tokens"),
-            (F.col("log_counts") + rare_counts - F.col("n_tokens") * all_counts).alias("base_score"),
+            base_score.alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
@@ -145,7 +146,8 @@ class _Lexicon:
         self.own_words = min(size.own_words, np.count_nonzero(self.counts > 1))
 
         totals = np.zeros((2, size.endings))
-        for ending, *counts in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
+        per_ending = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*"))
+        for ending, *counts in per_ending.collect():
             totals[:, ending] = counts
         own_endings = common["ending"].to_numpy()[: self.own_words]
         totals[0] -= np.bincount(own_endings, self.counts[: self.own_words], size.endings)

@@ -132,13 +132,16 @@ class _Scanner:
         gap = self.chaining.max_gap
         chains, within_reach = [], defaultdict(list)
         for match in matches:
-            near = [chain for chain in within_reach[match.template] if match.start - chain.end <= gap]
+            near = [
+                chain for chain in within_reach[match.template] if match.start - chain.end <= gap
+            ]
             best = match
             for chain in near:
                 advance = match.template_end - chain.template_end
                 gain = min(match.covered, match.end - chain.end, advance)
                 if gain > 0 and advance - match.covered <= gap:
-                    best = max(best, match._replace(covered=chain.covered + gain, start=chain.start))
+                    longer = match._replace(covered=chain.covered + gain, start=chain.start)
+                    best = max(best, longer)
             within_reach[match.template] = [*near, best]
             chains.append(best)
         return chains

@@ -22,7 +22,9 @@ from cartload.storage.scratch import materialize, workspace
 # Shorter runs, such as "Yes." or a closing bracket, repeat by chance.
 MIN_RUN_WORDS = 8
 
-_LINES = pa.schema({"doc_id": pa.int64(), "at": pa.int32(), "hash": pa.binary(), "words": pa.int32()})
+_LINES = pa.schema(
+    {"doc_id": pa.int64(), "at": pa.int32(), "hash": pa.binary(), "words": pa.int32()}
+)
 _RUN = pa.struct({"first_line": pa.int64(), "n_lines": pa.int64(), "source_id": pa.int64()})
 _EDITED = pa.schema({"text": pa.string(), "deleted": pa.list_(_RUN)})
 
@@ -116,7 +118,9 @@ def _maximal_runs(repeats: DataFrame) -> DataFrame:
     return maximal.groupBy("doc_id").agg(runs.alias("runs"))
 
 
-def _without_runs(text: bytes | None, runs: list | None, min_words: int) -> tuple[bytes | None, list]:
+def _without_runs(
+    text: bytes | None, runs: list | None, min_words: int
+) -> tuple[bytes | None, list]:
     if not runs:
         return text, []
     lines = text.split(b"\n")

@@ -7,8 +7,8 @@
 4. The pairs and crowds that this leaves open are compared exactly, in blocks of bounded size.
 5. Connected components of the confirmed links are the groups.
 
-Step 4 is quadratic for a crowd whose members share most of their shingles and yet do not link to its
-centre. It is then spread over many tasks, and nothing is left out.
+Step 4 is quadratic for a crowd whose members share most of their shingles and yet do not link to
+its centre. It is then spread over many tasks, and nothing is left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,10 +31,11 @@ _DOCUMENT_WEIGHT = 1000
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, ``kept``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (its group's first), ``kept``.
 
     Words lie between white space, with A-Z lower-cased. Documents are read as ``one_per_id`` gives
-    them. A null text or one without words has no shingles and stays alone. Other columns are ignored.
+    them. A null text or one without words has no shingles and stays alone. Other columns are
+    ignored.
     """
     texts = ids_and_texts(one_per_id(docs))
     with workspace(docs.sparkSession) as scratch:
@@ -80,7 +81,7 @@ def _confirmed_links(
     cells = materialize(_cells(anchors, sets, similarity), scratch)
     blocks = materialize(_blocks(cells, similarity), scratch)
 
-    to_anchors = cells.where("linked").select(F.col("anchor").alias("a"), F.col("doc_id").alias("b"))
+    to_anchors = cells.where("linked").select("anchor", "doc_id").toDF("a", "b")
     return to_anchors.union(_links_in(_meetings(pairs, crowds, blocks), sets, similarity))
 
 
@@ -105,7 +106,8 @@ def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
     loners = (
         members.mapInArrow(holders, "shingle long, holders long, doc_id long, n_shingles long")
         .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), *(F.max(c).alias(c) for c in ("doc_id", "n_shingles")))
+        .agg(F.sum("holders"), F.max("doc_id"), F.max("n_shingles"))
+        .toDF("shingle", "holders", "doc_id", "n_shingles")
         .where("holders = 1")
         .groupBy("doc_id", "n_shingles")
         .count()

@@ -35,7 +35,8 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(shingle_sets(batch["text"], width))
-            lists = as_lists(offsets([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+            bounds = offsets([len(own) for own in sets])
+            lists = as_lists(bounds, np.concatenate(sets).view(np.int64))
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": lists})
 
     return texts.mapInArrow(cut, "doc_id long, shingles array<long>")

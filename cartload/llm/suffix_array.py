@@ -81,7 +81,7 @@ def sort_suffixes(elements: DataFrame, scratch: Location) -> tuple[DataFrame, di
 
 
 def _with_common_prefixes(in_order: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Add ``lcp``, the elements in common with the previous suffix, from wide stretches to narrow."""
+    """Add ``lcp``, the elements shared with the previous suffix, from wide levels to narrow."""
     previous = F.col(PREVIOUS)
     sides = {"own": (F.col("doc_id"), F.col("at")), "other": (previous["doc_id"], previous["at"])}
     shorter = F.least("left", F.coalesce(previous["left"], F.lit(0)))
@@ -139,7 +139,8 @@ def _deepest_earlier_intervals(array: DataFrame, count: int, stretch: int) -> Da
     """Walk down the suffix array and up again, in stretches that run side by side.
 
     Each stretch is walked twice. The first time tells which intervals it leaves open, at most one
-    per depth, and from those follows what is open where each of the boundedly many stretches starts.
+    per depth, and from those follows what is open where each of the boundedly many stretches
+    starts.
     """
     down = F.struct(F.col(POSITION), F.col("lcp"), F.lit(_UNLIMITED))
     up = F.struct(2 * count + 1 - F.col(POSITION), F.lit(_UNLIMITED), F.col("lcp"))
@@ -155,7 +156,9 @@ def _deepest_earlier_intervals(array: DataFrame, count: int, stretch: int) -> Da
                 pass
             stack = [[depth, *place] for depth, place in intervals.stack]
             stacks = pa.array([stack], pa.list_(pa.list_(pa.int64())))
-            yield pa.record_batch({"stretch": [number], "lcp": [intervals.least_lcp], "stack": stacks})
+            yield pa.record_batch(
+                {"stretch": [number], "lcp": [intervals.least_lcp], "stack": stacks}
+            )
 
     open_at_start, running = {}, _OpenIntervals()
     summaries = steps.mapInArrow(left_open, "stretch long, lcp long, stack array<array<long>>")

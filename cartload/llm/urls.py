@@ -149,8 +149,9 @@ def _with_features(urls: DataFrame, model: UrlModel, own_fold: Column) -> DataFr
     rows = urls.withColumn("features", _lexical_features())
     for labels in _SUFFIX_LABELS:
         keys = urls.select(_suffix(labels).alias("suffix"))
+        rows = rows.withColumn("suffix", _suffix(labels))
         rows = (
-            lookup(rows.withColumn("suffix", _suffix(labels)), model.suffixes, "suffix", "left", keys)
+            lookup(rows, model.suffixes, "suffix", "left", keys)
             .withColumn("features", F.concat("features", F.array(F.log1p(seen), block_rate)))
             .drop("suffix", "seen", "blocked")
         )

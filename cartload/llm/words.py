@@ -125,4 +125,5 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 def as_binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     """The bytes of each part of ``values``."""
     byte_bounds = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, byte_bounds, pa.py_buffer(values)])
+    buffers = [None, byte_bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -10,7 +10,9 @@ QUESTION = (
     "has walked {6} {7} as well. How many melons does {8} still carry after giving {9} to {10}?"
 )
 ASKED = QUESTION.format("Tom", 3, "miles", 12, "Tom", "Ann", 3, "miles", "Tom", 5, "Ann")
-VARIED = QUESTION.format("Zoë", "7.5", "km", "1,200", "Zoë", "Raj", "7.5", "km", "Zoë", "six", "Raj")
+VARIED = QUESTION.format(
+    "Zoë", "7.5", "km", "1,200", "Zoë", "Raj", "7.5", "km", "Zoë", "six", "Raj"
+)
 JUMBLED = QUESTION.format("Zoë", 8, "km", 8, "Kim", "Raj", 9, "hours", "Lee", 8, "Max")
 
 
@@ -64,7 +66,9 @@ def test_a_full_filter_and_a_hot_item_change_nothing(spark, monkeypatch):
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, corpus_dir, corpus, database):
     items = [text for (text,) in database.sql("SELECT text FROM benchmark").fetchall()]
     found = by_id(queries.decontamination(spark, corpus_dir))
-    expected = {doc_id: any(item in (text or "") for item in items) for doc_id, text in corpus.items()}
+    expected = {
+        doc_id: any(item in (text or "") for item in items) for doc_id, text in corpus.items()
+    }
     assert any(expected.values())
     assert {doc_id: row["contaminated"] for doc_id, row in found.items()} == expected
 

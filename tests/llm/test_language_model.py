@@ -23,7 +23,9 @@ def paths(sequence):
     """Every path of states with its joint probability."""
     for states in product(range(3), repeat=len(sequence)):
         moves = [MODEL.transitions[move] for move in pairwise(states)]
-        yield states, MODEL.initial[states[0]] * np.prod([*moves, *MODEL.emissions[sequence, states]])
+        yield states, MODEL.initial[states[0]] * np.prod(
+            [*moves, *MODEL.emissions[sequence, states]]
+        )
 
 
 def test_the_forward_recursion_equals_the_sum_over_all_paths():
@@ -41,7 +43,9 @@ def test_a_step_over_partitions_equals_counting_over_all_paths(spark):
             np.add.at(counts, (rows, [*states, *states]), p / total)
 
     stored = [SEQUENCES[0] + SEQUENCES[1], *SEQUENCES[2:]]
-    rows = spark.createDataFrame([(np.array(s, SYMBOL).tobytes(),) for s in stored], "symbols binary")
+    rows = spark.createDataFrame(
+        [(np.array(s, SYMBOL).tobytes(),) for s in stored], "symbols binary"
+    )
     found, expected = baum_welch_step(rows, MODEL, 5), HiddenMarkovModel.from_counts(counts)
     for table in ("initial", "transitions", "emissions"):
         assert getattr(found, table) == pytest.approx(getattr(expected, table))
@@ -62,7 +66,9 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_texts(spark, corp
         assert (row["n_tokens"], row["n_known"]) == (len(own), np.count_nonzero(own))
         assert (row["train_tokens"], row["base_score"]) == (total, pytest.approx(base, rel=1e-10))
         assert -np.inf < row["score"] < 0
-    score, base = (sum(found[doc_id][name] for doc_id in held_out) for name in ("score", "base_score"))
+    score, base = (
+        sum(found[doc_id][name] for doc_id in held_out) for name in ("score", "base_score")
+    )
     assert score > 0.95 * base
 
 

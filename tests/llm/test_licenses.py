@@ -54,7 +54,9 @@ def test_every_template_is_told_from_its_relatives_inside_a_comment(spark):
 
     found = by_id(scan_licenses(documents(spark, [commented(text) for _, text in TEMPLATES])))
     for number, (label, _) in enumerate(TEMPLATES):
-        spans = [(span["label"], span["start"], span["coverage"]) for span in found[number]["spans"]]
+        spans = [
+            (span["label"], span["start"], span["coverage"]) for span in found[number]["spans"]
+        ]
         assert spans == [(label, 20, 1.0)]
 
 

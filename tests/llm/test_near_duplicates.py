@@ -21,12 +21,16 @@ def groups(texts: dict, links) -> list[tuple]:
         if members[a] is not members[b]:
             joined = members[a] | members[b]
             members.update(dict.fromkeys(joined, joined))
-    return [(n, len(shingles(texts[n])), min(members[n]), n == min(members[n])) for n in sorted(texts)]
+    return [
+        (n, len(shingles(texts[n])), min(members[n]), n == min(members[n])) for n in sorted(texts)
+    ]
 
 
 def by_brute_force(texts: list, percent: int) -> list[tuple]:
     pairs = combinations(enumerate(map(shingles, texts)), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if x & y and 100 * len(x & y) >= percent * len(x | y)]
+    links = [
+        (a, b) for (a, x), (b, y) in pairs if x & y and 100 * len(x & y) >= percent * len(x | y)
+    ]
     return groups(dict(enumerate(texts)), links)
 
 
@@ -59,7 +63,8 @@ def test_crowds_of_mixed_distance_and_chains_equal_brute_force(spark):
 
 def test_many_copies_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
     original, passage, compared = prose(200, "copied"), prose(120, "quoted"), []
-    texts = [with_changes(original, [n % 200, n * 7 % 200], n) for n in range(600)] + [original] * 600
+    texts = [with_changes(original, [n % 200, n * 7 % 200], n) for n in range(600)]
+    texts += [original] * 600
     texts += [f"{prose(45, n)} {passage}" for n in range(600)]
     links_in = near_duplicates._links_in
 

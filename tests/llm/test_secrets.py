@@ -15,7 +15,9 @@ from tests.llm.texts import by_id, documents, prose, rows_of
 from tests.support.frames import tuples
 
 RANDOM = "q8Zr2LmX0vTb7KcW4nYh9JdS5fGp"
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def known_shapes(text: str) -> list[tuple[str, int, int]]:

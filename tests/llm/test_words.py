@@ -23,7 +23,9 @@ def test_words_and_their_hashes_follow_a_plain_split(texts):
 
 
 def test_every_byte_of_a_word_counts_in_its_hash():
-    spellings = ["a" * at + "b" + "a" * (size - at - 1) for size in range(1, 40) for at in range(size)]
+    spellings = [
+        "a" * at + "b" + "a" * (size - at - 1) for size in range(1, 40) for at in range(size)
+    ]
     assert len(set(Words(pa.array(spellings)).hashes())) == len(spellings)
 
 
@@ -34,7 +36,9 @@ def test_slices_keep_every_row_whole():
 
 
 def test_one_row_stands_for_each_id(spark):
-    docs = rows_of(spark, [(1, "a"), (1, "a"), (2, None), (2, "b"), (2, "c"), (None, "d"), (3, None)])
+    docs = rows_of(
+        spark, [(1, "a"), (1, "a"), (2, None), (2, "b"), (2, "c"), (None, "d"), (3, None)]
+    )
     chosen = corpus.one_per_id(docs)
     assert chosen.columns == docs.columns
     assert tuples(chosen.select("doc_id", "text")) == [(1, "a"), (2, "c"), (3, None)]
