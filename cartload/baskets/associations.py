@@ -90,14 +90,11 @@ def _extended(occurrences: DataFrame, steps: DataFrame) -> DataFrame:
     Sets grow in ascending order, so only the products after the new one are carried along.
     """
     steps = steps.select(_label().alias("label"), "next")
+    later = F.slice("items", F.array_position("items", F.col("item")) + 1, F.size("items"))
     return (
         lookup(occurrences.where(F.size("items") > 0).withColumn("label", _label()), steps, "label")
         .withColumn("item", F.explode(F.array_intersect("next", "items")))
-        .select(
-            F.slice("items", F.array_position("items", F.col("item")) + 1, F.size("items")).alias("items"),
-            "weight",
-            F.array_append("set", F.col("item")).alias("set"),
-        )
+        .select(later.alias("items"), "weight", F.array_append("set", F.col("item")).alias("set"))
     )
 
 

@@ -34,7 +34,9 @@ class Money(NamedTuple):
         return Money(*map(F.sum, self))
 
     def as_double(self) -> Column:
-        precise = F.try_add(self.whole.try_cast("decimal(15, 0)"), self.fraction.cast("decimal(37, 22)"))
+        precise = F.try_add(
+            self.whole.try_cast("decimal(15, 0)"), self.fraction.cast("decimal(37, 22)")
+        )
         # Spark keeps six places of a wider sum, which is more than a double has at that size.
         wide = self.whole + self.fraction
         return self.excess + F.coalesce(precise.cast("double"), wide.cast("double"))
@@ -49,7 +51,9 @@ def rounded_money(column: str, divisor: Column) -> Column:
     """Aggregate: the sum of the amounts over a whole ``divisor``, rounded half up to cents."""
     excess, whole, fraction = Money.of(F.col(column)).summed()
     # Every half cent is a whole number of mills, so digits beyond them cannot tip the result.
-    below, above = (whole * 1000 + (cut(fraction, 3) * 1000).cast(_WHOLE) for cut in (F.floor, F.ceil))
+    below, above = (
+        whole * 1000 + (cut(fraction, 3) * 1000).cast(_WHOLE) for cut in (F.floor, F.ceil)
+    )
     mills = F.when(below < 0, above).otherwise(below)
     return F.try_divide(excess, divisor) + rounded_ratio(mills, divisor * 1000, places=2)
 

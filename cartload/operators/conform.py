@@ -49,7 +49,9 @@ def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     except AnalysisException as error:
         unfit = [field.name for field in schema if not _converts(rows, field)]
         names = ", ".join([*missing, *unfit])
-        raise SchemaMismatchError(f"missing or unfit columns: {names}", {*missing, *unfit}) from error
+        raise SchemaMismatchError(
+            f"missing or unfit columns: {names}", {*missing, *unfit}
+        ) from error
     require_columns(rows, schema.names)
     return fitted
 

@@ -21,7 +21,8 @@ def name_delivery(house: Lakehouse, job: str) -> str:
 def archive_files(house: Lakehouse, job: str, files: DataFrame, run_date: date) -> int:
     """Move exactly the listed files to ``archived/<run_date>/`` and count them.
 
-    ``job`` names the series of receipts, so that jobs on different folders can run at the same time.
+    ``job`` names the series of receipts, so that jobs on different folders can run at the same
+    time.
     """
     write_receipt(house, job, files, run_date)
     return finish_archiving(house, job)
@@ -70,7 +71,7 @@ def archive_history(house: Lakehouse) -> DataFrame:
 
 
 def archived_files(house: Lakehouse, run_date: date) -> DataFrame:
-    """A run's archive: each file's ``location`` in the zone, ``path`` as uploaded and ``checksum``."""
+    """A run's archive: each file's ``location``, its ``path`` as uploaded and its ``checksum``."""
     folder = house.archive_of(run_date)
     loaded = archive_history(house).where(F.col("run_date") == run_date).select("path").distinct()
     found = checksum_files(list_files(folder), folder).withColumnRenamed("path", "name")

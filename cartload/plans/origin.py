@@ -13,7 +13,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from cartload.sources.scan import SOURCE_FILE
 
 DELIVERED_AT, DELIVERED_IN = "_delivered_at", "_source_file"
-ORIGIN = StructType([StructField(DELIVERED_AT, TimestampType()), StructField(DELIVERED_IN, StringType())])
+ORIGIN = StructType(
+    [StructField(DELIVERED_AT, TimestampType()), StructField(DELIVERED_IN, StringType())]
+)
 
 _MICROS_PER_DAY = 86_400_000_000
 

@@ -45,7 +45,7 @@ def load_all(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) ->
 
     def tally(result: load.LoadResult) -> dict:
         stored_rows = spark.table(f"{house.database}.{result.dataset}").count()
-        return asdict(result) | {"rejected": _written_rejects(house, result), "stored_rows": stored_rows}
+        return _with_written_rejects(house, result) | {"stored_rows": stored_rows}
 
     return spark.createDataFrame(
         side_by_side(spark, tally, load.load_all(house, today, today)),
@@ -79,8 +79,9 @@ def load_twice_on_one_run_date(
     load.load_all(house, today, today)
 
     dataset = F.substring_index("path", "/", 1).alias("dataset")
+    tables = {each.name: house.table(each).read() for each in RETAIL}
     zones = {
-        "table": union_labelled("dataset", {each.name: house.table(each).read() for each in RETAIL}),
+        "table": union_labelled("dataset", tables),
         "rejects": house.rejects.read_all(RETAIL).drop(RUN_DATE),
         "archive": archived_files(house, today).select(dataset, "path", "checksum", "location"),
     }
@@ -174,14 +175,14 @@ def _load_uploads(snapshot: Snapshot, dataset: Dataset, today: date) -> DataFram
 def _as_found_on_storage(house: Lakehouse, results: Sequence[load.LoadResult]) -> list[dict]:
     def tally(result: load.LoadResult) -> dict:
         stored_rows = house.table(house.dataset(result.dataset)).read().count()
-        return asdict(result) | {"rejected": _written_rejects(house, result), "stored_rows": stored_rows}
+        return _with_written_rejects(house, result) | {"stored_rows": stored_rows}
 
     return side_by_side(house.spark, tally, results)
 
 
-def _written_rejects(house: Lakehouse, result: load.LoadResult) -> int:
+def _with_written_rejects(house: Lakehouse, result: load.LoadResult) -> dict:
     rejects = house.rejects.read(house.dataset(result.dataset))
-    return rejects.where(F.col(RUN_DATE) == result.run_date).count()
+    return asdict(result) | {"rejected": rejects.where(F.col(RUN_DATE) == result.run_date).count()}
 
 
 def _write_rejects(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> RejectStore:

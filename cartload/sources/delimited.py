@@ -96,8 +96,8 @@ class Csv(FileFormat):
         """Find a record boundary in each block of the large files, in one parallel pass.
 
         A line starts either a record or inside a quoted cell. Each block reads the lines that start
-        in it both ways, and tells how it ends in each case. Chained from the start of the file, these
-        answers say which case holds.
+        in it both ways, and tells how it ends in each case. Chained from the start of the file,
+        these answers say which case holds.
         """
         piece_bytes = self.piece_bytes
 
@@ -117,12 +117,14 @@ class Csv(FileFormat):
         in_file = Window.partitionBy("path").orderBy("offset")
         if_outside, if_inside = F.col("outside.ends_inside"), F.col("inside.ends_inside")
         settled = F.last(F.when(if_outside == if_inside, if_outside + F.col("swaps")), True)
+        ends_inside = (F.coalesce(settled.over(in_file), F.lit(0)) + F.col("swaps")) % 2
         starts_inside = F.lag("ends_inside").over(in_file) == 1
-        boundary = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))["first_record"]
+        true_reading = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))
+        start = F.when(F.col("offset") == 0, 0).otherwise(true_reading["first_record"])
         return (
             blocks.withColumn("swaps", F.count_if(if_outside > if_inside).over(in_file))
-            .withColumn("ends_inside", (F.coalesce(settled.over(in_file), F.lit(0)) + F.col("swaps")) % 2)
-            .withColumn("start", F.when(F.col("offset") == 0, 0).otherwise(boundary))
+            .withColumn("ends_inside", ends_inside)
+            .withColumn("start", start)
             .dropna(subset="start")
             .select("path", "start", F.coalesce(F.lead("start").over(in_file), "size"))
         )

@@ -126,11 +126,13 @@ def list_files(zone: Location, folders: Sequence[str] = ("",), levels_apart: int
     def descend(store: Zone, path: str, size: int | None, modified: datetime, recursive: bool):
         return entries(store, path, recursive) if size is None else [(path, size, modified)]
 
-    tops = zone.spark.range(len(folders), numPartitions=len(folders))
-    found = for_each_file(tops.select(F.get(F.lit(list(folders)), "id")), entries, FILE_COLUMNS, zone)
+    numbers = zone.spark.range(len(folders), numPartitions=len(folders))
+    tops = numbers.select(F.get(F.lit(list(folders)), "id"))
+    found = for_each_file(tops, entries, FILE_COLUMNS, zone)
     for level in range(1, levels_apart + 1):
         spread = found.repartition(task_slots(zone.spark), "path")
-        found = for_each_file(spread, partial(descend, recursive=level == levels_apart), FILE_COLUMNS, zone)
+        step = partial(descend, recursive=level == levels_apart)
+        found = for_each_file(spread, step, FILE_COLUMNS, zone)
     return found
 
 
@@ -213,7 +215,9 @@ def _make_parent(zone: Zone, path: str) -> None:
     zone.base_fs.create_dir(dirname(zone.base_path + path))
 
 
-def _has_room(source: Zone, path: str, sink: Zone, target: str, may_be_cut_off: bool = False) -> bool:
+def _has_room(
+    source: Zone, path: str, sink: Zone, target: str, may_be_cut_off: bool = False
+) -> bool:
     """Whether ``target`` is unused, or holds nothing but a copy of ``path``."""
     if (taken := sink.get_file_info(target)).is_file:
         if not may_be_cut_off and taken.size != source.get_file_info(path).size:

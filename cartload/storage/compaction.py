@@ -46,7 +46,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
             wanted = {part.label: ceil(part.size / target_bytes) for part in fragmented}
             files = materialize(small.where(label.isin(*wanted)).select("uri"), scratch)
             file_counts = spark.createDataFrame(wanted.items(), "_partition string, _files long")
-            tasks = max(task_slots(spark), ceil(sum(part.size for part in fragmented) / target_bytes))
+            all_bytes = sum(part.size for part in fragmented)
+            tasks = max(task_slots(spark), ceil(all_bytes / target_bytes))
             rows = (
                 table.rows_in(files)
                 .join(F.broadcast(file_counts), label == F.col("_partition"))

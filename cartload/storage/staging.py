@@ -140,7 +140,8 @@ def _exchange_files(target: Location, change: Location, old: Location) -> None:
         outgoing = target.spark.read.schema("path string").parquet((change / "outgoing").uri)
         outgoing = outgoing.repartition(task_slots(target.spark), "path")
         moves = moves.union(outgoing.select("path", F.lit(False)))
-    moved = for_each_file(moves, move, "folder string, arrives boolean", change / "new", target, old)
+    zones = change / "new", target, old
+    moved = for_each_file(moves, move, "folder string, arrives boolean", *zones)
     for folder, was_filled in moved.groupBy("folder").agg(F.bool_or("arrives")).collect():
         if folder and not was_filled and not (target / folder).glob(_DATA_FILE):
             _move_rest(target / folder, old / "_emptied" / folder)

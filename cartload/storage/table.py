@@ -79,7 +79,8 @@ class Table:
             return self
         # Written by other means, so the files have to tell. Folder names do not tell a type.
         found = self.location.spark.read.parquet(self.location.uri, mergeSchema=True).schema
-        fields = [(self.schema if name in self.partition_by else found)[name] for name in found.names]
+        fields = [field for field in found if field.name not in self.partition_by]
+        fields += (self.schema[name] for name in self.partition_by)
         return replace(self, schema=StructType(fields))
 
     def recover(self) -> None:
@@ -136,7 +137,8 @@ class Table:
         """
 
         def marks(uri: Column) -> tuple[Column, Column]:
-            return F.regexp_replace(uri, "[^/]*$", ""), F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
+            folder = F.regexp_extract(uri, "^.*/", 0)
+            return folder, F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
 
         rows = self.read()
         wanted = files.agg(*map(F.collect_set, marks(F.col("uri")))).first()
@@ -145,7 +147,9 @@ class Table:
         listed = files.select(F.col("uri").alias("_file"))
         return rows.withColumn("_file", F.col(FILE_URI)).join(listed, "_file", "semi").drop("_file")
 
-    def exchange(self, change: StagedChange, rows: DataFrame, files: DataFrame | None = None) -> None:
+    def exchange(
+        self, change: StagedChange, rows: DataFrame, files: DataFrame | None = None
+    ) -> None:
         """Store ``rows``, laid out as they are, in place of the data files listed as ``uri``."""
         self._write(rows, change.staging)
         within_table = F.substring_index("uri", "/", -len(self.partition_by) - 1)
@@ -165,7 +169,8 @@ class Table:
         if not (change.staging / _COMPLETE).exists():
             (change.staging / _COMPLETE).write_json({})
         is_data = ~F.col("path").rlike("^[_.]")
-        change.publish_files(list_files(self.location).where(is_data) if self.location.exists() else None)
+        earlier = list_files(self.location).where(is_data) if self.location.exists() else None
+        change.publish_files(earlier)
 
     def _note_layout(self, change: StagedChange) -> None:
         layout = {"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)}
@@ -173,13 +178,14 @@ class Table:
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """All data columns, and those bookkeeping columns that the rows have."""
-        names = (name for name in self.schema.names if name in rows.columns or not is_bookkeeping(name))
-        return fit_to_schema(rows, StructType([self.schema[name] for name in names]))
+        omitted = set(filter(is_bookkeeping, self.schema.names)) - set(rows.columns)
+        fields = [field for field in self.schema if field.name not in omitted]
+        return fit_to_schema(rows, StructType(fields))
 
     def _outline(self, batch: DataFrame) -> list[Row]:
         """Per partition of a batch: its label, rows and key range. Raises if a key is repeated."""
         if unknown := [name for name in self.key if name not in self.schema.names]:
-            raise SchemaMismatchError(f"{self.location} is not stored with the key {self.key}", unknown)
+            raise SchemaMismatchError(f"{self.location} has no key {self.key}", unknown)
         per_key = batch.groupBy(*self.key).agg(
             F.count("*").alias("_copies"),
             *(F.first(name).alias(name) for name in self.partition_by if name not in self.key),
@@ -215,7 +221,8 @@ class Table:
         stays = new(batch.columns) == old(batch.columns)
         if order:
             stays |= new(order) < old(order)
-        matched = with_stored_row(batch, self._candidates(batch, arriving, order), key, "inner").select(
+        candidates = self._candidates(batch, arriving, order)
+        matched = with_stored_row(batch, candidates, key, "inner").select(
             *key,
             *(f"{STORED}.{name}" for name in inherited),
             stays.alias("_stays"),
@@ -225,7 +232,11 @@ class Table:
 
         with workspace(self.location.spark) as scratch:
             matches, found = materialize_measured(
-                matched, scratch, known=F.count("*"), outdated=F.count("_file"), changed=F.count_if("_differs")
+                matched,
+                scratch,
+                known=F.count("*"),
+                outdated=F.count("_file"),
+                changed=F.count_if("_differs"),
             )
             inserted = sum(part.rows for part in arriving) - found["known"]
             rows, files = batch, None

@@ -56,13 +56,17 @@ class BatchLog:
         return (self.location / batch_id).exists()
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last batch, or of the one before the given: for outputs restated in full."""
+        """The rows of the last batch, or of the one before the given: for restated outputs."""
         return self._read(self.location / ((self._batch_count() if before is None else before) - 1))
 
     def _batch_count(self) -> int:
         """Batches are numbered without gaps, so a search finds the last without listing them."""
-        limit = next(2**power for power in count() if not (self.location / 2**power).exists())
-        return bisect_left(range(limit), True, key=lambda batch: not (self.location / batch).exists())
+
+        def is_missing(batch_id: int) -> bool:
+            return not (self.location / batch_id).exists()
+
+        limit = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(limit), True, key=is_missing)
 
     def _read(self, folder: Location) -> DataFrame:
         reader = self.location.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -72,7 +76,9 @@ class BatchLog:
 def rows_so_far(state: Table) -> DataFrame:
     """The rows of a job's own table, which has none before the first batch."""
     state.recover()
-    return state.read() if state.exists() else state.location.spark.read.schema(state.schema).parquet()
+    if state.exists():
+        return state.read()
+    return state.location.spark.read.schema(state.schema).parquet()
 
 
 class StateOnDisk(DataStreamWriter):

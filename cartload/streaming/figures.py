@@ -73,8 +73,8 @@ class QualityMonitor(BatchJob):
 class LiveDailyRevenue(BatchJob):
     """Orders and revenue per day, while orders are repeated, corrected and moved.
 
-    The current version of each order is kept in a table sorted by id. A batch reads only the stretches
-    of it that its own ids fall in, and the daily figures move by the difference it makes.
+    The current version of each order is kept in a table sorted by id. A batch reads only the
+    stretches of it that its own ids fall in, and the daily figures move by the difference it makes.
     """
 
     folder: Location
@@ -82,7 +82,8 @@ class LiveDailyRevenue(BatchJob):
 
     def figures(self) -> DataFrame:
         """``date``, ``order_count`` and ``revenue``, as of the last batch."""
-        revenue = Money(F.col("excess") * F.col("orders"), F.col("whole"), F.col("fraction")).summed()
+        excess = F.col("excess") * F.col("orders")
+        revenue = Money(excess, F.col("whole"), F.col("fraction")).summed()
         days = self._daily.latest().groupBy("date")
         return days.agg(F.sum("orders").alias("order_count"), revenue.as_double().alias("revenue"))
 
@@ -108,7 +109,8 @@ class LiveDailyRevenue(BatchJob):
 
         earlier = rows_so_far(self._orders).where(near_keys(arrived, "order_id"))
         stored_file = F.struct(*(f"{STORED}.{name}" for name in FILE_ORDER))
-        wins = with_stored_row(arrived, earlier, ORDERS.key).where(F.struct(*FILE_ORDER) > stored_file)
+        is_later = F.struct(*FILE_ORDER) > stored_file
+        wins = with_stored_row(arrived, earlier, ORDERS.key).where(is_later)
         postings = wins.select(F.inline(F.array(posting("", 1), posting(f"{STORED}.", -1))))
         return (
             daily.union(postings.dropna(subset="date"))
@@ -126,7 +128,8 @@ class LiveDailyRevenue(BatchJob):
     def _daily(self) -> BatchLog:
         # A double cannot be taken back exactly, so orders are counted by their excess.
         sums = "orders long, whole decimal(38, 0), fraction decimal(38, 22)"
-        return BatchLog(self.folder / "daily", StructType.fromDDL(f"date date, excess double, {sums}"))
+        schema = StructType.fromDDL(f"date date, excess double, {sums}")
+        return BatchLog(self.folder / "daily", schema)
 
 
 @dataclass(frozen=True)
@@ -167,5 +170,6 @@ class HourlyDepartmentLines(BatchJob):
 
     @property
     def _counts(self) -> Table:
-        columns = "hour long, label string, hour_start timestamp, department string, line_count long"
-        return Table(self.folder / "counts", StructType.fromDDL(columns), ("hour", "label"))
+        figures = "hour_start timestamp, department string, line_count long"
+        schema = StructType.fromDDL(f"hour long, label string, {figures}")
+        return Table(self.folder / "counts", schema, ("hour", "label"))

@@ -107,9 +107,10 @@ class FileStreamLoad(_StreamedLoad):
         if self.upload_log is not None:
             files = files.join(self.upload_log.select("path", "uploaded_at"), "path", "left")
             moment = F.coalesce("uploaded_at", moment)
-        return files.groupBy(F.col("path").alias(SOURCE_FILE)).agg(F.max(moment).alias("uploaded_at"))
+        by_file = files.groupBy(F.col("path").alias(SOURCE_FILE))
+        return by_file.agg(F.max(moment).alias("uploaded_at"))
 
 
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row whenever its trigger fires, for jobs that look for work themselves."""
-    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)

@@ -32,12 +32,12 @@ def merge_streams(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineMatcher(BatchJob):
-    """Hold each line until its order is known or the orders are ``patience_days`` past its run date.
+    """Hold each line until its order is known or the orders are ``patience_days`` ahead of it.
 
-    Takes the stream of ``merge_streams``. Each of the two comes in run date order, and either may run
-    ahead. Waiting lines and known orders are kept as tables rather than in a stream-stream join:
-    orders stay known for ever, one order may have very many lines, and what still waits can be
-    queried at any time. A batch reads only the known orders near the ids that it asks for.
+    Takes the stream of ``merge_streams``. Each of the two comes in run date order, and either may
+    run ahead. Waiting lines and known orders are kept as tables rather than in a stream-stream
+    join: orders stay known for ever, one order may have very many lines, and what still waits can
+    be queried at any time. A batch reads only the known orders near the ids that it asks for.
     """
 
     folder: Location
@@ -71,7 +71,8 @@ class LineMatcher(BatchJob):
 
         self._learn(valid(ORDERS), near_keys(delivered(ORDERS), "order_id"))
         run_dates = self._clock.latest(batch_id).union(delivered(ORDERS).select("run_date"))
-        (clock,) = self._clock.write(run_dates.agg(F.max("run_date").alias("run_date")), batch_id).first()
+        reached = run_dates.agg(F.max("run_date").alias("run_date"))
+        (clock,) = self._clock.write(reached, batch_id).first()
 
         held = self.waiting(before=batch_id).select(*_LINE)
         lines = held.union(valid(ORDER_ITEMS).select(*_LINE))
@@ -101,7 +102,8 @@ class LineMatcher(BatchJob):
     def _learn(self, orders: DataFrame, is_near: Column) -> None:
         """Store the orders that are new, with their first run date."""
         firsts = orders.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
-        self._orders.append(firsts.join(rows_so_far(self._orders).where(is_near), "order_id", "anti"))
+        known = rows_so_far(self._orders).where(is_near)
+        self._orders.append(firsts.join(known, "order_id", "left_anti"))
 
     @property
     def _orders(self) -> Table:

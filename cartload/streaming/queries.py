@@ -55,7 +55,8 @@ def stream_and_batch_orders(
 ) -> DataFrame:
     """Stored and rejected orders after a stream, a compaction and a batch load have taken turns.
 
-    The files of the runs up to ``late_until`` are streamed last of all, and overwrite nothing newer.
+    The files of the runs up to ``late_until`` are streamed last of all, and overwrite nothing
+    newer.
     """
     snapshot = Snapshot(spark, data_dir)
     house, raw = open_sandbox(snapshot, [ORDERS], uploads=[ORDERS]), snapshot.raw(ORDERS)

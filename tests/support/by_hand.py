@@ -141,7 +141,9 @@ class Warehouse:
         return list(self.tables[dataset].values())
 
     def load_uploads(self, dataset: Dataset, by: str = "path", delivery="landing_files") -> Counter:
-        files = sorted(uploads(self.folder, f"{dataset.name}/", delivery), key=lambda file: file[by])
+        files = sorted(
+            uploads(self.folder, f"{dataset.name}/", delivery), key=lambda file: file[by]
+        )
         records = {file["path"]: read_records(file["content"], dataset).values() for file in files}
         return self.load(dataset, records)
 

@@ -104,7 +104,9 @@ def test_a_file_alerts_below_half_its_rows_and_when_it_vanishes(spark):
     sizes = {(JUNE, "half"): 4, (JULY, "half"): 2, (JUNE, "less"): 5, (JULY, "less"): 2}
     sizes |= {(JUNE, "gone"): 1, (JULY, "new"): 1}
     rows = [file for file, size in sizes.items() for _ in range(size)]
-    found = deliveries.volume_alerts(spark.createDataFrame(rows, "run_date date, source_file string"))
+    found = deliveries.volume_alerts(
+        spark.createDataFrame(rows, "run_date date, source_file string")
+    )
     assert tuples(found)[2:] == [
         (JUNE, "less", 5, None, False),
         (JULY, "gone", 0, 1, True),
@@ -127,7 +129,9 @@ def test_a_null_copy_is_no_mismatch(spark):
 
 def test_the_smaller_of_two_equally_common_gaps_is_the_reported_one(spark):
     days = [DAY, DAY + timedelta(days=2), DAY + timedelta(days=5)]
-    orders = spark.createDataFrame([order(n, 9, 1.0, day) for n, day in enumerate(days)], ORDERS.schema)
+    orders = spark.createDataFrame(
+        [order(n, 9, 1.0, day) for n, day in enumerate(days)], ORDERS.schema
+    )
     gaps = [(0, 9), (1, 2), (1, 3), (2, 2), (2, 3), (2, None), (2, None)]
     lines = spark.createDataFrame(gaps, "order_id long, days_since_prior_order int")
     assert tuples(warehouse.prior_order_gap_errors(orders, lines)) == [(2, 9, 1, 3, 2)]
@@ -135,7 +139,9 @@ def test_the_smaller_of_two_equally_common_gaps_is_the_reported_one(spark):
 
 def test_an_outlier_is_over_ten_times_the_median_of_five_amounts(spark):
     amounts = {1: [2.0, 2.0, 2.0, 20.0, 21.0], 2: [2.0, 2.0, 2.0, None, 99.0], 3: [0.0] * 4 + [9.0]}
-    rows = [(10 * user + n, user, each) for user, own in amounts.items() for n, each in enumerate(own)]
+    rows = [
+        (10 * user + n, user, each) for user, own in amounts.items() for n, each in enumerate(own)
+    ]
     orders = spark.createDataFrame(rows, "order_id long, user_id long, total_amount double")
     assert tuples(warehouse.amount_outliers(orders)) == [(14, 1, 21.0, 2.0, 10.5)]
 

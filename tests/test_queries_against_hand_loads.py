@@ -204,7 +204,9 @@ def test_load_twice_on_one_run_date(result, data_dir):
         ]
         expected += with_nulls(warehouse.rows(dataset), zone="table", dataset=name)
         expected += with_nulls(warehouse.rejects[dataset], zone="rejects", dataset=name)
-        expected += with_nulls([*map(archived, first.values()), *second], zone="archive", dataset=name)
+        expected += with_nulls(
+            [*map(archived, first.values()), *second], zone="archive", dataset=name
+        )
     assert_rows(result, expected)
 
 

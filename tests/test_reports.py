@@ -11,9 +11,13 @@ from cartload.retail import ORDER_ITEMS, ORDERS
 from tests.support.deliveries import DAY, RUN, line, order
 from tests.support.frames import records
 
-CATALOGUE = [(1, "Tea", "cup"), (2, "Tea", "cup"), (3, "tea", "cup"), (4, None, "pot"), (5, "Art", "ink")]
+CATALOGUE = [
+    (1, "Tea", "cup"), (2, "Tea", "cup"), (3, "tea", "cup"), (4, None, "pot"), (5, "Art", "ink")
+]
 # Product 9 is unknown, and product 5 has no flag at all.
-SALES = [(1, 1), *[(2, 0)] * 15, (3, 1), (3, 1), (3, 0), (4, 1), (4, None), (4, None), (5, None), (9, 1)]
+SALES = [
+    (1, 1), *[(2, 0)] * 15, (3, 1), (3, 1), (3, 0), (4, 1), (4, None), (4, None), (5, None), (9, 1)
+]
 
 
 def in_order(frame) -> list[tuple]:
@@ -22,7 +26,9 @@ def in_order(frame) -> list[tuple]:
 
 @pytest.fixture
 def products(spark):
-    return spark.createDataFrame(CATALOGUE, "product_id long, department string, product_name string")
+    return spark.createDataFrame(
+        CATALOGUE, "product_id long, department string, product_name string"
+    )
 
 
 @pytest.fixture
@@ -31,7 +37,9 @@ def lines(spark):
 
 
 def test_top_orders_break_ties_by_id_and_put_missing_amounts_last(spark):
-    rows = [(4, 9, 5.0, DAY), (1, 9, None, DAY), (3, 9, 5.0, DAY), (2, 9, 0.0, DAY), (5, 9, 9.0, RUN)]
+    rows = [
+        (4, 9, 5.0, DAY), (1, 9, None, DAY), (3, 9, 5.0, DAY), (2, 9, 0.0, DAY), (5, 9, 9.0, RUN)
+    ]
     orders = spark.createDataFrame([order(*row) for row in rows], ORDERS.schema)
     for count, expected in ((10, [3, 4, 2, 1]), (1, [3])):
         found = order_reports.top_orders_for_date(orders, DAY, count)
@@ -79,7 +87,9 @@ def test_rejects_of_all_runs_are_counted_with_ties_by_reason(spark, house):
 
 def test_the_week_crosses_the_turn_of_a_month_and_the_running_total_does_not(spark):
     days = [date(2025, 3, 26), date(2025, 4, 1), date(2025, 4, 2)]
-    rows = [(1, 9, 7.0, days[0]), (2, 9, 14.0, days[1]), (3, 9, None, days[1]), (4, 8, 21.0, days[2])]
+    rows = [
+        (1, 9, 7.0, days[0]), (2, 9, 14.0, days[1]), (3, 9, None, days[1]), (4, 8, 21.0, days[2])
+    ]
     orders = spark.createDataFrame([order(*row) for row in rows], ORDERS.schema)
     assert sorted(in_order(order_reports.daily_revenue_trend(orders))) == [
         (days[0], 1, 1, 7.0, 1.0, 7.0),

@@ -163,7 +163,9 @@ def test_an_upsert_recovers_from_a_move_that_was_only_half_made(table, rows, mov
 
 def test_data_files_are_listed_and_moved_only_by_tasks(table, rows, monkeypatch, tmp_path):
     moved, move_to = [], Location.move_to
-    monkeypatch.setattr(Location, "move_to", lambda at, to: (moved.append(at.name), move_to(at, to)))
+    monkeypatch.setattr(
+        Location, "move_to", lambda at, to: (moved.append(at.name), move_to(at, to))
+    )
     table.append(rows([(7, MON, "g")]))
     table.upsert(rows(BATCH))
     assert compact(table) == 1
@@ -215,7 +217,9 @@ def test_a_batch_is_shuffled_by_key_once_and_reads_only_files_near_it(
     spark, blank, rows, monkeypatch, tmp_path
 ):
     table, plans, outline = replace(blank, partition_by=[]), [], Table._outline
-    many = spark.range(400).repartition(3).select("id", F.lit(MON).alias("day"), F.lit("a").alias("note"))
+    many = spark.range(400).repartition(3).select(
+        "id", F.lit(MON).alias("day"), F.lit("a").alias("note")
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table.replace(many)
     _, *middle, _ = sorted((tmp_path / "my notes").glob("*.parquet"))
