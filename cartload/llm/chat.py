@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.llm.expressions import let
+from cartload.operators.joins import lookup
 from cartload.operators.ranking import POSITION, in_sequence
+from cartload.storage.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 PART_FIELDS = {
@@ -29,6 +31,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 _PAGE_CHARS = 1024
+_TURN_ORDER = ("turn", "role", "said", "content")
 
 
 def part(kind: str, **fields: Column) -> Column:
@@ -129,13 +132,16 @@ def format_chats(
     rows = turns.select(
         "conv_id", "turn", role.alias("role"), said.alias("said"), content.alias("content")
     )
-    numbered = in_sequence(rows, ["conv_id"], ["turn", "role", "said", "content"])
+    in_turn = Window.partitionBy("conv_id", "segment").orderBy(*map(F.asc_nulls_last, _TURN_ORDER))
+    numbered = _segmented(rows, turns_per_segment).withColumn(
+        POSITION, F.row_number().over(in_turn)
+    )
 
     header = F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR))
     framed = F.concat(_marker(header), "content", _marker(F.lit(END)))
     pieces = numbered.select(
         "conv_id",
-        F.floor((F.col(POSITION) - 1) / turns_per_segment).alias("segment"),
+        "segment",
         POSITION,
         (F.col("role") == learned_role).alias("learned"),
         F.posexplode(framed).alias("index", "piece"),
@@ -159,6 +165,18 @@ def format_chats(
     )
 
 
+def _segmented(turns: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Add each turn's ``segment``. Only long conversations have to be sorted for that."""
+    keyed = turns.withColumn("chat", F.xxhash64("conv_id"))
+    long = materialize(keyed.groupBy("chat").count().where(F.col("count") > turns_per_segment))
+    if long.isEmpty():
+        return turns.withColumn("segment", F.lit(0).cast("long"))
+    numbered = in_sequence(lookup(keyed, long, "chat", "left_semi"), ["conv_id"], _TURN_ORDER)
+    segment = F.floor((F.coalesce(POSITION, F.lit(1)) - 1) / turns_per_segment)
+    both = lookup(keyed, long, "chat", "left_anti").unionByName(numbered, allowMissingColumns=True)
+    return both.select(*turns.columns, segment.alias("segment"))
+
+
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) of each turn of a formatted text. Placeholders stay as they are."""
     closed = F.filter(F.split(formatted, re.escape(END)), lambda turn: turn != "")
