@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import log2
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from cartload.llm.corpus import ids_and_texts
 
 
 class Shape(NamedTuple):
-    """The ``group`` of each leftmost match is a secret if it has ``min_length`` characters."""
+    """A leftmost match is a span if the secret in it, its ``group``, has ``min_length``."""
 
     kind: str
     pattern: str
@@ -85,6 +86,13 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN), "redacted": pa.string()})
 
 
+class _Find(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    secret: tuple[int, int]
+
+
 def scan_secrets(
     docs: DataFrame,
     shapes: Sequence[Shape] = SHAPES,
@@ -95,8 +103,9 @@ def scan_secrets(
     """Per row: ``doc_id``, the ``spans`` of its secrets and, if it has any, the ``redacted`` text.
 
     Spans have a kind, a start and an exclusive end in code points. They are sorted by start, then
-    by kind in the order given, and may overlap. The allow-list never suppresses a known shape.
-    Patterns of shapes and classes must suit both RE2 and Python.
+    by kind in the order given, and may overlap. Of an assignment, only the value is masked. The
+    allow-list never suppresses a known shape. Patterns of shapes and classes must suit both RE2 and
+    Python.
 
     Every row gives one row, also a repeated one or one without an id. A null text is empty, and
     other columns are ignored.
@@ -105,19 +114,19 @@ def scan_secrets(
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"]
-            spans = [[] for _ in range(len(batch))]
+            found = [[] for _ in range(len(batch))]
             for shape in shapes:
                 for row, match in _matches(texts, shape.pattern):
                     if len(match[shape.group]) >= shape.min_length:
-                        spans[row].append((shape.kind, *match.span(shape.group)))
+                        found[row].append(_Find(shape.kind, *match.span(), match.span(shape.group)))
             for characters in classes:
                 for row, run in _matches(texts, characters.pattern):
                     if not allowed.explains(run.string, *run.span()):
-                        spans[row] += _random_spans(run, characters)
-            spans = [sorted(found, key=lambda span: span[1]) for found in spans]
+                        found[row] += _random_stretches(run, characters)
+            spans = [[each[:3] for each in sorted(own, key=attrgetter("start"))] for own in found]
             redacted = [
-                _redact(texts[row].as_py(), found, mask) if found else None
-                for row, found in enumerate(spans)
+                _redact(texts[row].as_py(), own, mask) if own else None
+                for row, own in enumerate(found)
             ]
             yield pa.record_batch([batch["doc_id"], spans, redacted], schema=_RESULT)
 
@@ -146,18 +155,18 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
-def _random_spans(run: re.Match, characters: CharacterClass) -> list[tuple[str, int, int]]:
+def _random_stretches(run: re.Match, characters: CharacterClass) -> list[_Find]:
     spans = []
     for at, bits in enumerate(window_entropies(run[0], characters.window), run.start()):
         if bits >= characters.bits:
-            start = spans.pop()[1] if spans and spans[-1][2] >= at else at
-            spans.append((characters.kind, start, at + characters.window))
-    return spans
+            start = spans.pop()[0] if spans and spans[-1][1] >= at else at
+            spans.append((start, at + characters.window))
+    return [_Find(characters.kind, *span, span) for span in spans]
 
 
-def _redact(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
+def _redact(text: str, found: list[_Find], mask: str) -> str:
     pieces, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(each.secret for each in found):
         if start >= done:
             pieces += [text[done:start], mask]
         done = max(done, end)
