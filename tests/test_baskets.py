@@ -5,13 +5,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartload.baskets import queries
+from cartload.baskets import associations, queries
 from cartload.baskets.associations import frequent_sets
 from cartload.baskets.contents import Baskets
 from cartload.operators.graph import connected_components, page_rank
 from cartload.operators.pairs import count_pairs
 from tests.support import by_hand
-from tests.support.frames import assert_rows, tuples
+from tests.support.frames import assert_rows, plan_of, tuples
 
 
 def orders_by_product(members):
@@ -100,14 +100,21 @@ def test_frequent_sets(spark, data_dir):
     assert_rows(queries.frequent_product_sets(spark, data_dir), all_sets(stored_members(data_dir)))
 
 
-def test_frequent_sets_have_no_limit_on_size(spark, folder):
-    chance = random.Random(5)
+def test_frequent_sets_have_no_limit_on_size_and_repeat_no_join(spark, folder, monkeypatch):
+    chance, joins, store = random.Random(5), [], associations.materialize
+
+    def counting_joins(rows, scratch):
+        joins.append(plan_of(rows).count("Join type"))
+        return store(rows, scratch)
+
+    monkeypatch.setattr(associations, "materialize", counting_joins)
     members = [(order, product) for order in range(10) for product in range(7)]
     members += [(chance.randrange(60), chance.randrange(4, 12)) for _ in range(400)]
     lines = spark.createDataFrame(members, "order_id long, product_id long")
     expected = all_sets(members)
     assert Counter(found["set_size"] for found in expected)[7]
     assert_rows(frequent_sets(Baskets.of_lines(lines, folder)), expected)
+    assert set(joins[2:]) == {1}
 
 
 def test_groups(spark, data_dir):
