@@ -26,6 +26,7 @@ from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
 
 SKETCH_TOKENS = 128
+_SALTS = 64
 _SHINGLES_AT_ONCE = 2048
 _PAIRS_AT_ONCE = 50_000
 
@@ -123,9 +124,8 @@ def final_nodes(sketches: DataFrame, similarity: Similarity, scratch: Location)
     ends = []
     for level in range(1, similarity.depth + 1):
         branches = (F.col("size") > similarity.leaf_size) & F.lit(level < similarity.depth)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members, seen = materialize_measured(
-            members.join(sizes, "node"), scratch, branching=F.count_if(branches)
+            _in_company(members), scratch, branching=F.count_if(branches)
         )
         ends.append(members.where(~branches).select("doc_id", "node", "size"))
         if not seen["branching"]:
@@ -137,6 +137,23 @@ def final_nodes(sketches: DataFrame, similarity: Similarity, scratch: Location)
     return reduce(DataFrame.union, ends)
 
 
+def _in_company(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their node, with its ``size``.
+
+    The join is salted. A node's size is copied only for the salts that its members have.
+    """
+    salted = members.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    sizes = (
+        salted.groupBy("node")
+        .agg(F.count("*").alias("size"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+        .where("size > 1")
+        .select("node", "size", F.explode(used).alias("salt"))
+    )
+    return salted.join(sizes, ["node", "salt"]).drop("salt")
+
+
 def likely_pairs(leaves: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare all members of each small leaf, and keep the pairs ``a < b`` whose sketches agree."""
     min_agreement = similarity.min_agreement
