@@ -14,7 +14,7 @@ TOKENS = st.lists(st.integers(0, 2), max_size=9)
 
 
 @given(st.lists(TOKENS, max_size=4), st.lists(st.integers(0, 3), max_size=14))
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 def test_matching_statistics_equal_a_search_of_all_stretches(sequences, text):
     def places(stretch):
         return [
