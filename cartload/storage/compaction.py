@@ -60,9 +60,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
 def _data_files(table: Table) -> DataFrame:
     """Each file's partition values, ``uri`` and ``length``. No file is opened."""
     partition_fields = (table.schema[name] for name in table.partition_by)
-    return (
-        table.location.spark.read.format("binaryFile")
-        .schema(StructType([*StructType.fromDDL(_LISTING), *partition_fields]))
-        .load(table.location.uri)
-        .select(*table.partition_by, F.col(FILE_URI).alias("uri"), "length")
-    )
+    schema = StructType([*StructType.fromDDL(_LISTING), *partition_fields])
+    reader = table.location.spark.read.schema(schema)
+    # Without any partition folder, Spark would look for the partition columns inside the files.
+    has_none = table.partition_by and not table.location.glob("*=*")
+    listing = reader.parquet() if has_none else reader.load(table.location.uri, "binaryFile")
+    return listing.select(*table.partition_by, F.col(FILE_URI).alias("uri"), "length")
