@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from cartload.errors import MissingTableError
 from cartload.sizing import task_slots
-from cartload.storage.scratch import materialize, workspace
 from cartload.storage.staging import StagedChange
 from cartload.storage.table import FILE_URI, Table
 
@@ -29,7 +28,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     Larger files, and a partition's only small one, are left alone. Counts the partitions changed.
     """
     spark = table.location.spark
-    with StagedChange(table.location) as change, workspace(spark) as scratch:
+    with StagedChange(table.location) as change:
         table = table.as_stored()
         if not table.exists():
             raise MissingTableError(f"there is no table at {table.location}")
@@ -44,16 +43,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
         )
         if fragmented:
             wanted = {part.label: ceil(part.size / target_bytes) for part in fragmented}
-            files = materialize(small.where(label.isin(*wanted)).select("uri"), scratch)
             file_counts = spark.createDataFrame(wanted.items(), "_partition string, _files long")
             all_bytes = sum(part.size for part in fragmented)
             tasks = max(task_slots(spark), ceil(all_bytes / target_bytes))
             rows = (
-                table.rows_in(files)
+                table.retire(change, small.where(label.isin(*wanted)))
                 .join(F.broadcast(file_counts), label == F.col("_partition"))
                 .repartition(tasks, "_partition", F.pmod(F.xxhash64(*table.key), F.col("_files")))
             )
-            table.exchange(change, rows, files)
+            table.exchange(change, rows)
     return len(fragmented)
 
 

@@ -11,7 +11,6 @@ A change names the one it follows. Of two writers that overlap, the slower is th
 from collections.abc import Iterable, Iterator
 from posixpath import basename, dirname, join
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.errors import CartloadError, ConcurrentWriteError
@@ -37,6 +36,7 @@ class StagedChange:
         self._folder = _changes(target).new_folder()
         self._published = False
         self.staging = self._folder / "new"
+        self.outgoing_lists = self._folder / "outgoing"
 
     def __enter__(self) -> "StagedChange":
         return self
@@ -60,10 +60,11 @@ class StagedChange:
         if incoming or outgoing:
             self._commit({"incoming": incoming, "outgoing": outgoing})
 
-    def publish_files(self, outgoing: DataFrame | None = None) -> None:
-        """Let tasks move all staged files in, and the target's files listed as ``path`` out."""
-        if outgoing is not None:
-            outgoing.select("path").write.parquet((self._folder / "outgoing").uri)
+    def publish_files(self) -> None:
+        """Let tasks move all staged files in, and those of the target out that are listed to go.
+
+        Such a list is a table of ``path`` below ``outgoing_lists``.
+        """
         self._commit({})
 
     def _commit(self, entries: dict) -> None:
@@ -137,7 +138,8 @@ def _exchange_files(target: Location, change: Location, old: Location) -> None:
 
     moves = list_files(change / "new", levels_apart=1).select("path", F.lit(True))
     if (change / "outgoing").exists():
-        outgoing = target.spark.read.schema("path string").parquet((change / "outgoing").uri)
+        reader = target.spark.read.schema("path string")
+        outgoing = reader.parquet((change / "outgoing").uri, recursiveFileLookup=True)
         outgoing = outgoing.repartition(task_slots(target.spark), "path")
         moves = moves.union(outgoing.select("path", F.lit(False)))
     zones = change / "new", target, old

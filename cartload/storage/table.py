@@ -130,31 +130,33 @@ class Table:
                     return UpsertResult(inserted=sum(part.rows for part in arriving))
                 return stored._merge(change, batch, arriving, order) if arriving else UpsertResult()
 
-    def rows_in(self, files: DataFrame) -> DataFrame:
-        """The rows of the data files listed as ``uri``. The list itself is never collected.
+    def retire(self, change: StagedChange, files: DataFrame) -> DataFrame:
+        """Make the data files listed as ``uri`` go with the change, and return their rows.
 
-        Its folders and a hash of its names spare the scan nearly all other files.
+        The list is never collected. Its folders and a hash of its names spare the scan nearly all
+        other files.
         """
 
-        def marks(uri: Column) -> tuple[Column, Column]:
-            folder = F.regexp_extract(uri, "^.*/", 0)
-            return folder, F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
+        def marks(uri: str) -> dict[str, Column]:
+            bucket = F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
+            return {"folders": F.regexp_extract(uri, "^.*/", 0), "buckets": bucket}
 
+        within_table = F.substring_index("uri", "/", -len(self.partition_by) - 1)
+        path = F.url_decode(F.replace(within_table, F.lit("+"), F.lit("%2B")))
+        listed, found = materialize_measured(
+            files.select(F.col("uri").alias("_file"), path.alias("path")),
+            change.outgoing_lists,
+            **{name: F.collect_set(mark) for name, mark in marks("_file").items()},
+        )
         rows = self.read()
-        wanted = files.agg(*map(F.collect_set, marks(F.col("uri")))).first()
-        for mark, values in zip(marks(F.col(FILE_URI)), wanted):
-            rows = rows.where(mark.isin(values))
-        listed = files.select(F.col("uri").alias("_file"))
+        for name, mark in marks(FILE_URI).items():
+            rows = rows.where(mark.isin(found[name]))
         return rows.withColumn("_file", F.col(FILE_URI)).join(listed, "_file", "semi").drop("_file")
 
-    def exchange(
-        self, change: StagedChange, rows: DataFrame, files: DataFrame | None = None
-    ) -> None:
-        """Store ``rows``, laid out as they are, in place of the data files listed as ``uri``."""
+    def exchange(self, change: StagedChange, rows: DataFrame) -> None:
+        """Store ``rows``, laid out as they are, in place of the files that the change retires."""
         self._write(rows, change.staging)
-        within_table = F.substring_index("uri", "/", -len(self.partition_by) - 1)
-        path = F.url_decode(F.replace(within_table, F.lit("+"), F.lit("%2B")))
-        change.publish_files(None if files is None else files.select(path.alias("path")))
+        change.publish_files()
 
     def partition_label(self) -> Column:
         """Text that identifies a row's partition, null values included.
@@ -168,9 +170,10 @@ class Table:
         self._note_layout(change)
         if not (change.staging / _COMPLETE).exists():
             (change.staging / _COMPLETE).write_json({})
-        is_data = ~F.col("path").rlike("^[_.]")
-        earlier = list_files(self.location).where(is_data) if self.location.exists() else None
-        change.publish_files(earlier)
+        if self.location.exists():
+            earlier = list_files(self.location).where(~F.col("path").rlike("^[_.]"))
+            materialize(earlier, change.outgoing_lists)
+        change.publish_files()
 
     def _note_layout(self, change: StagedChange) -> None:
         layout = {"schema": self.schema.jsonValue(), "partition_by": list(self.partition_by)}
@@ -239,17 +242,16 @@ class Table:
                 changed=F.count_if("_differs"),
             )
             inserted = sum(part.rows for part in arriving) - found["known"]
-            rows, files = batch, None
+            rows = batch
             if inherited or found["outdated"] < found["known"]:
                 rows = batch.join(matches, key, "left").where(~F.col("_stays").eqNullSafe(True))
             if found["outdated"]:
                 outdated = matches.where(~F.col("_stays"))
-                listed = outdated.select(F.col("_file").alias("uri")).distinct()
-                files = materialize(listed, scratch)
-                neighbours = self.rows_in(files).join(outdated, key, "left_anti")
+                files = outdated.select(F.col("_file").alias("uri")).distinct()
+                neighbours = self.retire(change, files).join(outdated, key, "left_anti")
                 rows = rows.select(*self.schema.names).unionByName(neighbours)
             if inserted or found["outdated"]:
-                self.exchange(change, self._balanced(rows), files)
+                self.exchange(change, self._balanced(rows))
         return UpsertResult(inserted, found["changed"], found["known"] - found["changed"])
 
     def _candidates(self, batch: DataFrame, arriving: list[Row], order: Sequence[str]) -> DataFrame:
