@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartload.llm.chosen_path import Similarity, final_nodes, likely_pairs, sketch_texts
 from cartload.llm.corpus import drop_ids, ids_and_texts, keep_ids, one_per_id
 from cartload.llm.shingles import are_similar, similarity_matrix, with_shingles
+from cartload.llm.words import slices
 from cartload.operators.graph import connected_components
 from cartload.operators.joins import lookup
 from cartload.storage.location import Location
@@ -92,7 +93,7 @@ def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
     """
 
     def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, column="shingles"):
             values = batch["shingles"].flatten().to_numpy()
             sizes = batch["shingles"].value_lengths().to_numpy()
             shingles, first, counts = np.unique(values, return_index=True, return_counts=True)

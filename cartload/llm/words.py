@@ -75,10 +75,16 @@ class Words:
         return hashes
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``text``, which bounds working memory."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes or list elements of the ``column``.
+
+    This bounds a task's working memory, however many rows Spark puts into a batch.
+    """
     for batch in batches:
-        starts = offsets(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        starts = offsets(length(batch[column]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)

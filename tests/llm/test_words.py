@@ -33,6 +33,8 @@ def test_slices_keep_every_row_whole():
     batch = pa.record_batch({"text": ["a" * 25, None, "", "b", "c" * 9, "d"]})
     parts = list(slices([batch.slice(0, 0), batch], size=10))
     assert [len(part) for part in parts] == [1, 4, 1]
+    lists = pa.record_batch({"values": [[1], [2, 3], None, [4]]})
+    assert [len(part) for part in slices([lists], 2, "values")] == [2, 2]
 
 
 def test_one_row_stands_for_each_id(spark):
