@@ -132,11 +132,18 @@ def final_nodes(sketches: DataFrame, similarity: Similarity, scratch: Location)
             break
         members = members.where(branches)
         if level == 1:
-            members = members.join(sketches.select("doc_id", "sketch"), "doc_id")
+            members = _with_sketches(members, sketches)
         members = members.select("doc_id", F.xxhash64("node", chosen_token).alias("node"), "sketch")
     return reduce(DataFrame.union, ends)
 
 
+def _with_sketches(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Fetch each document's sketch once, for all its trees."""
+    per_document = members.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+    sketched = per_document.join(sketches, "doc_id")
+    return sketched.select("doc_id", F.explode("nodes").alias("node"), "sketch")
+
+
 def _in_company(members: DataFrame) -> DataFrame:
     """The members that are not alone in their node, with its ``size``.
 

@@ -72,7 +72,9 @@ def _confirmed_links(
     nodes = final_nodes(sketches, similarity, scratch)
     is_leaf = F.col("size") <= similarity.leaf_size
     pairs = materialize(likely_pairs(nodes.where(is_leaf), sketches, similarity), scratch)
-    crowds = nodes.where(~is_leaf)
+    # One row per document, which is in at most one crowd of each tree.
+    memberships = F.collect_list("node").alias("nodes"), F.sum("size").alias("company")
+    crowds = nodes.where(~is_leaf).groupBy("doc_id").agg(*memberships)
 
     involved = crowds.select("doc_id").union(pairs.select(F.explode(F.array("a", "b")))).distinct()
     sets = with_shingles(keep_ids(texts, involved, scratch), similarity.shingle_words)
@@ -122,11 +124,11 @@ def _anchors(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
 
     The original of many near copies is in the largest crowd of every tree, which marks it out.
     """
-    weights = crowds.groupBy("doc_id").agg((-F.sum("size")).alias("order"))
-    standing = F.struct("order", F.col("doc_id").alias("anchor"))
-    centres = crowds.join(weights, "doc_id").groupBy("node").agg(F.min(standing).alias("choice"))
+    standing = F.struct((-F.col("company")).alias("order"), F.col("doc_id").alias("anchor"))
+    members = crowds.select("doc_id", "company", F.explode("nodes").alias("node"))
+    centres = members.groupBy("node").agg(F.min(standing).alias("choice"))
     neighbour = F.struct(F.lit(0).cast("long").alias("order"), F.col("a").alias("anchor"))
-    choices = lookup(crowds, centres, "node").select("doc_id", "choice")
+    choices = lookup(members, centres, "node").select("doc_id", "choice")
     choices = choices.union(pairs.select(F.explode(F.array("a", "b")), neighbour))
     return choices.groupBy("doc_id").agg(F.min("choice")["anchor"].alias("anchor"))
 
@@ -165,7 +167,8 @@ def _meetings(pairs: DataFrame, crowds: DataFrame, blocks: DataFrame) -> DataFra
         .join(blocks.toDF("b", "other_cell", "other_part"), "b")
         .where(is_open)
     )
-    present = crowds.join(blocks, "doc_id").select("node", "cell").distinct()
+    present = crowds.join(blocks, "doc_id").select(F.explode("nodes").alias("node"), "cell")
+    present = present.distinct()
     of_crowds = (
         present.join(present.toDF("node", "other_cell"), "node")
         .where(is_open & (F.col("cell") <= F.col("other_cell")))
