@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from cartload.llm.memory import release_freed_memory
+
 SLICE_BYTES = 1 << 20
 _BLANK = ord(" ")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +90,7 @@ def slices(
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    release_freed_memory()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
