@@ -5,9 +5,10 @@
 3. Each document among them is compared, on full sets, with one anchor. Those that link to it are in
    one group and are never compared with each other, so a million near copies cost a million steps.
 4. The pairs and crowds that this leaves open are compared exactly, in blocks of bounded size.
+   Documents whose own shingles rule out a link between them, such as filled-in forms, never meet.
 5. Connected components of the confirmed links are the groups.
 
-Step 4 is quadratic for a crowd whose members share most of their shingles and yet do not link to
+Step 4 is quadratic for a crowd whose members have few shingles of their own and yet do not link to
 its centre. It is then spread over many tasks, and nothing is left out.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.llm.chosen_path import Similarity, final_nodes, likely_pairs, sketch_texts
@@ -29,6 +30,8 @@ from cartload.storage.scratch import materialize, workspace
 
 # What a document weighs in a block besides its shingles. This bounds the documents in a block.
 _DOCUMENT_WEIGHT = 1000
+# The rings around an anchor. No two documents of far rings can link.
+_LINKED, _NEAR, _FAR = range(3)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,14 +87,15 @@ def _confirmed_links(
     cells = materialize(_cells(anchors, sets, similarity), scratch)
     blocks = materialize(_blocks(cells, similarity), scratch)
 
-    to_anchors = cells.where("linked").select("anchor", "doc_id").toDF("a", "b")
+    to_anchors = cells.where(F.col("ring") == _LINKED).select("anchor", "doc_id").toDF("a", "b")
     return to_anchors.union(_links_in(_meetings(pairs, crowds, blocks), sets, similarity))
 
 
 def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out members with too many shingles of their own to link to any other member.
 
-    This empties the crowds of documents that merely quote the same long passage.
+    This empties the crowds of documents that merely quote the same long passage. A member that
+    stays is ``far`` if its own shingles use up over half of the difference that a link allows.
     """
 
     def holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,20 +107,24 @@ def _without_loners(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
             columns = [shingles, counts, batch["doc_id"].take(rows), sizes[rows].astype(np.int64)]
             yield pa.record_batch(columns, ["shingle", "holders", "doc_id", "n_shingles"])
 
-    threshold = similarity.exact_threshold
+    def rules_out_links(unshared: Column) -> Column:
+        threshold, shared = similarity.exact_threshold, F.col("n_shingles") - F.col("own")
+        return shared * threshold.denominator < (shared + unshared) * threshold.numerator
+
     members = sets.join(crowds, "doc_id", "left_semi")
-    shared = F.col("n_shingles") - F.col("count")
-    loners = (
+    far = (
         members.mapInArrow(holders, "shingle long, holders long, doc_id long, n_shingles long")
         .groupBy("shingle")
         .agg(F.sum("holders"), F.max("doc_id"), F.max("n_shingles"))
         .toDF("shingle", "holders", "doc_id", "n_shingles")
         .where("holders = 1")
         .groupBy("doc_id", "n_shingles")
-        .count()
-        .where(shared * threshold.denominator < F.col("n_shingles") * threshold.numerator)
+        .agg(F.count("*").alias("own"))
+        .where(rules_out_links(2 * F.col("own")))
+        .select("doc_id", rules_out_links(F.col("own")).alias("alone"))
     )
-    return crowds.join(loners, "doc_id", "left_anti")
+    staying = crowds.join(far, "doc_id", "left").where("alone IS NOT TRUE")
+    return staying.select(*crowds.columns, F.isnotnull("alone").alias("far"))
 
 
 def _anchors(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
@@ -125,35 +133,37 @@ def _anchors(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     The original of many near copies is in the largest crowd of every tree, which marks it out.
     """
     standing = F.struct((-F.col("company")).alias("order"), F.col("doc_id").alias("anchor"))
-    members = crowds.select("doc_id", "company", F.explode("nodes").alias("node"))
+    members = crowds.select("doc_id", "company", "far", F.explode("nodes").alias("node"))
     centres = members.groupBy("node").agg(F.min(standing).alias("choice"))
     neighbour = F.struct(F.lit(0).cast("long").alias("order"), F.col("a").alias("anchor"))
-    choices = lookup(members, centres, "node").select("doc_id", "choice")
-    choices = choices.union(pairs.select(F.explode(F.array("a", "b")), neighbour))
-    return choices.groupBy("doc_id").agg(F.min("choice")["anchor"].alias("anchor"))
+    choices = lookup(members, centres, "node").select("doc_id", "choice", "far")
+    choices = choices.union(pairs.select(F.explode(F.array("a", "b")), neighbour, F.lit(False)))
+    anchor = F.min("choice")["anchor"]
+    return choices.groupBy("doc_id").agg(anchor.alias("anchor"), F.bool_or("far").alias("far"))
 
 
 def _cells(anchors: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Say whether each document is ``linked`` to its anchor. The two together name its cell."""
+    """Say in which ``ring`` around its anchor each document is. The two name its cell."""
     own = anchors.join(sets, "doc_id")
     compared = lookup(own, sets.toDF("anchor", "anchor_shingles"), "anchor", keys_like=anchors)
     linked = are_similar("shingles", "anchor_shingles", similarity.exact_threshold)
+    ring = F.when(linked, _LINKED).when(F.col("far"), _FAR).otherwise(_NEAR)
     weight = F.size("shingles") + _DOCUMENT_WEIGHT
-    return compared.select("doc_id", "anchor", linked.alias("linked"), weight.alias("weight"))
+    return compared.select("doc_id", "anchor", ring.alias("ring"), weight.alias("weight"))
 
 
 def _blocks(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``cell`` and the ``part`` of it that it is in."""
     parts = F.ceil(F.sum("weight") / similarity.block_shingles)
-    sized = cells.groupBy("anchor", F.col("linked").alias("side")).agg(
+    sized = cells.groupBy("anchor", F.col("ring").alias("sized_ring")).agg(
         F.least(parts, F.count("*")).alias("parts")
     )
     return (
         lookup(cells, sized, "anchor")
-        .where("linked = side")
+        .where("ring = sized_ring")
         .select(
             "doc_id",
-            F.struct("anchor", "linked", "parts").alias("cell"),
+            F.struct("anchor", "ring", "parts").alias("cell"),
             F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"),
         )
     )
@@ -161,7 +171,8 @@ def _blocks(cells: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _meetings(pairs: DataFrame, crowds: DataFrame, blocks: DataFrame) -> DataFrame:
     """The documents of each two blocks between which a link could still join two groups."""
-    is_open = (F.col("cell") != F.col("other_cell")) | ~F.col("cell.linked")
+    are_joined = (F.col("cell") == F.col("other_cell")) & (F.col("cell.ring") == _LINKED)
+    is_open = ~are_joined & (F.least("cell.ring", "other_cell.ring") != _FAR)
     of_pairs = (
         pairs.join(blocks.toDF("a", "cell", "part"), "a")
         .join(blocks.toDF("b", "other_cell", "other_part"), "b")

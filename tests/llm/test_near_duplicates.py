@@ -34,6 +34,19 @@ def by_brute_force(texts: list, percent: int) -> list[tuple]:
     return groups(dict(enumerate(texts)), links)
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many full sets each run has sent to be compared in blocks."""
+    counts, links_in = [], near_duplicates._links_in
+
+    def counting(meetings, *others):
+        counts.append(meetings.count())
+        return links_in(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in", counting)
+    return counts
+
+
 def test_the_corpus_equals_plain_sql(spark, corpus_dir, corpus, database):
     links = database.sql(plain_sql("shingle_links")).fetchall()
     assert tuples(queries.near_duplicates(spark, corpus_dir)) == groups(corpus, links)
@@ -61,23 +74,33 @@ def test_crowds_of_mixed_distance_and_chains_equal_brute_force(spark):
     assert tuples(found) == by_brute_force(texts, 85)
 
 
-def test_many_copies_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
-    original, passage, compared = prose(200, "copied"), prose(120, "quoted"), []
+def test_many_copies_and_a_common_passage_need_few_comparisons(spark, compared):
+    original, passage = prose(200, "copied"), prose(120, "quoted")
     texts = [with_changes(original, [n % 200, n * 7 % 200], n) for n in range(600)]
     texts += [original] * 600
     texts += [f"{prose(45, n)} {passage}" for n in range(600)]
-    links_in = near_duplicates._links_in
-
-    def counting(meetings, *others):
-        compared.append(meetings.count())
-        return links_in(meetings, *others)
-
-    monkeypatch.setattr(near_duplicates, "_links_in", counting)
     found = group_near_duplicates(documents(spark, texts), Similarity(block_shingles=30_000))
     assert sorted(by_id(found.where("kept"))) == [0, *range(1200, 1800)]
     assert sum(compared) < len(texts)
 
 
+def test_filled_in_forms_that_just_miss_the_threshold_need_few_comparisons(spark, compared):
+    form = prose(204, "form")
+    texts = [with_changes(form, range(20, 200, 40), f"by{n}") for n in range(1500)]
+    found = group_near_duplicates(documents(spark, texts), Similarity(block_shingles=60_000))
+    assert found.where("kept").count() == len(texts)
+    assert sum(compared) < 3 * len(texts)
+
+
+def test_forms_on_both_sides_of_the_threshold_equal_brute_force(spark):
+    texts = []
+    for name, endings in (("exact", [10, 11]), ("bridged", [0, 11, 20, 21]), ("odd", [9, 11, 12])):
+        form = prose(84, name)
+        texts += [f"{form} {prose(n, (name, n, copy))}" for n in endings for copy in range(15)]
+    found = group_near_duplicates(documents(spark, texts), Similarity(leaf_size=4))
+    assert tuples(found) == by_brute_force(texts, 80)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, "A b"), (1, "A b"), (2, "a\nB"), (3, "a b c"), (4, None), (5, ""), (6, "")]
     docs = rows_of(spark, [*rows, (None, "a b")])
