@@ -26,8 +26,15 @@ class Money(NamedTuple):
         """All parts are null for null and NaN."""
         amount = F.nanvl(amount, F.lit(None))
         rest = F.nanvl(amount % _WHOLE_RANGE, F.lit(0.0))
-        fraction = F.when(rest % 1 == 0, 0).otherwise(rest.cast(_PRECISE) % 1)
-        return cls(amount - rest, (rest - rest % 1).cast(_WHOLE), fraction.cast(_PRECISE))
+        whole = rest - rest % 1
+        # A decimal remainder is slow. From 1 on, a double with a fraction fits these two types.
+        beyond_whole = rest.cast("decimal(37, 21)") - whole.cast("long").cast("decimal(16, 0)")
+        fraction = (
+            F.when(rest == whole, 0)
+            .when(whole == 0, rest.cast(_PRECISE))
+            .otherwise(beyond_whole.cast(_PRECISE))
+        )
+        return cls(amount - rest, whole.cast(_WHOLE), fraction.cast(_PRECISE))
 
     def summed(self) -> "Money":
         """Aggregate: the sum, null if there is no amount."""
@@ -47,9 +54,9 @@ def money_sum(column: str) -> Column:
     return F.coalesce(Money.of(F.col(column)).summed().as_double(), F.lit(0.0))
 
 
-def rounded_money(column: str, divisor: Column) -> Column:
-    """Aggregate: the sum of the amounts over a whole ``divisor``, rounded half up to cents."""
-    excess, whole, fraction = Money.of(F.col(column)).summed()
+def rounded_money(total: Money, divisor: Column) -> Column:
+    """The ``total`` over a whole ``divisor``, rounded half up to cents."""
+    excess, whole, fraction = total
     # Every half cent is a whole number of mills, so digits beyond them cannot tip the result.
     below, above = (
         whole * 1000 + (cut(fraction, 3) * 1000).cast(_WHOLE) for cut in (F.floor, F.ceil)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.columns import nulls_last_struct
-from cartload.functions.numbers import money_sum, rounded_money, rounded_ratio
+from cartload.functions.numbers import Money, money_sum, rounded_money, rounded_ratio
 from cartload.operators.joins import lookup
 from cartload.operators.union import union_labelled
 from cartload.reports.products import lines_per_order_and_department
@@ -24,10 +24,17 @@ def top_orders_for_date(orders: DataFrame, day: date, count: int = 10) -> DataFr
 
 def revenue_summary(orders: DataFrame) -> DataFrame:
     """One row: the number of orders, and the total and mean amount in cents."""
-    return orders.agg(
+    parts = Money.of(F.col("total_amount")).summed()._asdict()
+    sums = orders.agg(
         F.count("*").alias("order_count"),
-        rounded_money("total_amount", F.lit(1)).alias("total_revenue"),
-        rounded_money("total_amount", F.count("total_amount")).alias("avg_order_value"),
+        F.count("total_amount").alias("amounts"),
+        *(part.alias(name) for name, part in parts.items()),
+    )
+    total = Money(*map(F.col, parts))
+    return sums.select(
+        "order_count",
+        rounded_money(total, F.lit(1)).alias("total_revenue"),
+        rounded_money(total, F.col("amounts")).alias("avg_order_value"),
     )
 
 
