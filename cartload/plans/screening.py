@@ -64,15 +64,15 @@ def orphans(
 ) -> DataFrame:
     """The survivors that ``screen`` rejects for a foreign key, without shuffling all other rows.
 
-    Another copy matters only if it may displace an orphan, and the keys alone tell where it may.
+    The parents are consulted once, to find the orphan copies. These then compete with all rows of
+    their keys, unlabelled. Nulls sort last, so an orphan wins against its own unlabelled twin.
     """
-    copies = _labelled(typed.select(*file_order, *dataset.columns), typed, dataset, parents, today)
-    reasons, key = [link.reason for link in dataset.foreign_keys], dataset.key[0]
-    is_orphan = F.coalesce(F.col(REASON).isin(reasons), F.lit(False))
-    kinds = copies.groupBy(key).agg((F.bool_or(is_orphan) & ~F.bool_and(is_orphan)).alias("_mixed"))
-    marked = lookup(copies, materialize(kinds.where("_mixed")), key, "left", keys_like=typed)
-    rivals = marked.where(is_orphan | F.col("_mixed")).select(*copies.columns)
-    return keep_smallest(rivals, [*dataset.key, *file_order]).where(is_orphan).drop(COPIES)
+    copies, key = typed.select(*file_order, *dataset.columns), dataset.key[0]
+    is_orphan = F.col(REASON).isin([link.reason for link in dataset.foreign_keys])
+    suspects = materialize(_labelled(copies, typed, dataset, parents, today).where(is_orphan))
+    rivals = lookup(copies, suspects.select(key).distinct(), key, "left_semi")
+    both = suspects.unionByName(rivals, allowMissingColumns=True)
+    return keep_smallest(both, [*dataset.key, *file_order]).where(is_orphan).drop(COPIES)
 
 
 def _labelled(

@@ -45,7 +45,12 @@ def test_only_lines_that_may_be_orphans_are_sorted_and_shuffled(spark, sample_di
     tree = plan_of(quality.check_foreign_keys(spark, sample_dir)).partition("\n\n")[0]
     above_the_joins = re.findall(r"(\w+) \(\d+\)", tree.partition("Join")[0])
     assert above_the_joins.count("Exchange") == 1
-    assert "Filter" in above_the_joins[above_the_joins.index("Exchange") :]
+    assert re.findall(r"Join (\w+)", tree) == ["LeftSemi"]
+
+
+def test_the_parents_are_not_read_again_once_the_orphans_are_found(spark, sample_dir):
+    plan = plan_of(quality.check_foreign_keys(spark, sample_dir))
+    assert re.findall(r"(?:raw|dwh)_\w+", plan) == ["raw_order_items"]
 
 
 def test_rows_are_not_shuffled_to_check_them_against_a_large_parent(spark):
