@@ -17,7 +17,7 @@ REASON = "_rejection_reason"
 def label_first_failure(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Set ``_rejection_reason`` to the first rule a row fails. An earlier label stands."""
     earlier = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
-    failures = (F.when(rule.failed, rule.reason) for rule in rules)
+    failures = (F.when(failed, reason) for failed, reason, *_ in rules)
     return rows.withColumn(REASON, F.coalesce(earlier, *failures))
 
 
