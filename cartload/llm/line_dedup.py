@@ -19,20 +19,15 @@ from cartload.llm.suffix_array import in_rank_order, longest_earlier_repeats
 from cartload.llm.words import slices
 from cartload.storage.scratch import materialize, workspace
 
-# Shorter runs, such as "Yes." or a closing bracket, repeat by chance.
-MIN_RUN_WORDS = 8
-
-_LINES = pa.schema(
-    {"doc_id": pa.int64(), "at": pa.int32(), "hash": pa.binary(), "words": pa.int32()}
-)
+_LINES = pa.schema({"doc_id": pa.int64(), "at": pa.int32(), "hash": pa.binary()})
 _RUN = pa.struct({"first_line": pa.int64(), "n_lines": pa.int64(), "source_id": pa.int64()})
 _EDITED = pa.schema({"text": pa.string(), "deleted": pa.list_(_RUN)})
 
 
-def dedup_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def dedup_lines(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, its remaining ``text`` and the ``deleted`` runs.
 
-    A line goes if it lies in a run of at least ``min_words`` words that also starts earlier: in a
+    A line goes if it lies in a run, however short, that also starts earlier: in a
     document with a smaller id, or further up. Lines compare without surrounding ASCII white space.
     Blank lines do not break a run, and go with one they stand in. A run has its ``first_line`` from
     0, its ``n_lines`` not counted in the run before, and the ``source_id`` of an earlier copy.
@@ -40,31 +35,31 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
     Documents are read as ``one_per_id`` gives them. A text without such a run, also a null or empty
     one, comes back unchanged. Other columns are ignored.
     """
-    return _edited(docs.select("doc_id", "text"), min_words).select("row.doc_id", "text", "deleted")
+    return _edited(docs.select("doc_id", "text")).select("row.doc_id", "text", "deleted")
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns and the text of ``dedup_lines``.
 
     A document that lost all its words is left out.
     """
     has_words_left = (F.size("deleted") == 0) | F.col("text").rlike(r"\S")
     columns = (name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
-    return _edited(docs, min_words).where(has_words_left).select(*columns)
+    return _edited(docs).where(has_words_left).select(*columns)
 
 
-def _edited(docs: DataFrame, min_words: int) -> DataFrame:
+def _edited(docs: DataFrame) -> DataFrame:
     """The other columns as the struct ``row``, the new ``text`` and the ``deleted`` runs."""
     docs = one_per_id(docs)
     with workspace(docs.sparkSession) as scratch:
-        lines = materialize(_lines(ids_and_texts(docs), min_words), scratch)
-        repeats = longest_earlier_repeats(_sequences(lines, min_words), scratch)
+        lines = materialize(_lines(ids_and_texts(docs)), scratch)
+        repeats = longest_earlier_repeats(_sequences(lines), scratch)
         runs = materialize(_maximal_runs(repeats))
 
     def edit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pairs = zip(batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist())
-            columns = zip(*(_without_runs(text, own, min_words) for text, own in pairs))
+            columns = zip(*(_without_runs(text, own) for text, own in pairs))
             yield pa.record_batch(list(columns), schema=_EDITED).add_column(0, "row", batch["row"])
 
     others = F.struct("*").dropFields("text").alias("row")
@@ -73,18 +68,14 @@ def _edited(docs: DataFrame, min_words: int) -> DataFrame:
     return rows.join(runs.hint("shuffle_hash"), "doc_id", "left").mapInArrow(edit, schema)
 
 
-def _words_up_to(line: bytes, enough: int) -> int:
-    return len(line.split(maxsplit=enough))
-
-
-def _lines(texts: DataFrame, min_words: int) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
     """The lines that are not blank, numbered within their document."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pairs = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
             rows = [
-                (doc_id, at, xxhash.xxh3_128_digest(line), _words_up_to(line, min_words))
+                (doc_id, at, xxhash.xxh3_128_digest(line))
                 for doc_id, text in pairs
                 for at, line in enumerate(filter(None, map(bytes.strip, text.split(b"\n"))))
             ]
@@ -94,8 +85,8 @@ def _lines(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.mapInArrow(cut, from_arrow_schema(_LINES))
 
 
-def _sequences(lines: DataFrame, min_words: int) -> DataFrame:
-    """The unbroken sequences of repeated lines that have enough words to hold a run."""
+def _sequences(lines: DataFrame) -> DataFrame:
+    """The unbroken sequences of repeated lines."""
     repeated = lines.groupBy("hash").count().where("count > 1").select("hash")
     shift = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at"))
     sequence = Window.partitionBy("doc_id", "shift")
@@ -103,8 +94,6 @@ def _sequences(lines: DataFrame, min_words: int) -> DataFrame:
         lines.join(in_rank_order(repeated, "hash"), "hash")
         .withColumn("shift", shift)
         .withColumn("left", F.max("at").over(sequence) - F.col("at") + 1)
-        .withColumn("all_words", F.sum("words").over(sequence))
-        .where(F.col("all_words") >= min_words)
         .select("doc_id", "at", "left", "rank")
     )
 
@@ -118,19 +107,15 @@ def _maximal_runs(repeats: DataFrame) -> DataFrame:
     return maximal.groupBy("doc_id").agg(runs.alias("runs"))
 
 
-def _without_runs(
-    text: bytes | None, runs: list | None, min_words: int
-) -> tuple[bytes | None, list]:
+def _without_runs(text: bytes | None, runs: list | None) -> tuple[bytes | None, list]:
     if not runs:
         return text, []
     lines = text.split(b"\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     kept, deleted, done = [], [], 0
     for at, length, source_id in runs:
-        opening = filled[at : at + min(length, min_words)]
-        if sum(_words_up_to(lines[number], min_words) for number in opening) >= min_words:
-            start, end = max(done, filled[at]), filled[at + length - 1] + 1
-            kept += lines[done:start]
-            deleted.append((start, end - start, source_id))
-            done = end
+        start, end = max(done, filled[at]), filled[at + length - 1] + 1
+        kept += lines[done:start]
+        deleted.append((start, end - start, source_id))
+        done = end
     return b"\n".join(kept + lines[done:]), deleted
