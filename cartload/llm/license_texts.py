@@ -1,5 +1,9 @@
 """The wording by which common licences are recognised, as (label, text)."""
 
+from importlib.resources import files
+
+from cartload.llm.words import LETTERS_AND_DIGITS
+
 # Names that count wherever they are mentioned.
 NAMES = (
     ("mit", "MIT License"),
@@ -7,10 +11,29 @@ NAMES = (
     ("gpl", "General Public License"),
 )
 
+_BODIES = (
+    ("mit", "mit"),
+    ("apache", "apache-2.0"),
+    ("bsd", "bsd-2-clause"),
+    ("bsd", "bsd-3-clause"),
+    ("isc", "isc"),
+    ("mpl", "mpl-2.0"),
+    ("unlicense", "unlicense"),
+    ("gpl", "gpl-2"),
+    ("gpl", "gpl-3"),
+    ("lgpl", "lgpl-2.1"),
+    ("lgpl", "lgpl-3"),
+    ("cc0", "cc0-1.0"),
+    ("cc-by-sa", "cc-by-sa-4.0"),
+)
+
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as "
     "published by the Free Software Foundation, either version 3 of the License, or (at your "
-    "option) any later version."
+    "option) any later version. This program is distributed in the hope that it will be useful, "
+    "but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR "
+    "A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have received a copy of "
+    "the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
 )
 _GNU_TITLES = (
     ("gpl", "General Public License"),
@@ -26,38 +49,30 @@ _CREATIVE_COMMONS_TITLES = (
     ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
 )
 
-# The licences' standard grants and file headers, and the usual one-line notices.
+
+def _body(name: str) -> str:
+    """All words of a licence. Its layout and punctuation are never compared."""
+    path = files("cartload.llm").joinpath("license_bodies", f"{name}.txt")
+    return b" ".join(path.read_bytes().translate(LETTERS_AND_DIGITS).split()).decode()
+
+
+# The whole licences, their file headers, and the usual one-line notices.
 TEMPLATES = (
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-        "persons to whom the Software is furnished to do so, subject to the following conditions",
-    ),
+    *((label, _body(name)) for label, name in _BODIES),
     (
         "apache",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met: Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following "
-        "disclaimer.",
-    ),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies.",
+        "except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/ LICENSE-2.0 Unless required by applicable law or agreed "
+        'to in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License.",
     ),
     (
         "mpl",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one at",
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
     ("mit", "Licensed under the MIT License"),

@@ -118,14 +118,20 @@ class _Scanner:
         ]
 
     def _maximal_matches(self, statistics: list[tuple[int, int]], first: int) -> list[_Chain]:
+        """The longest matches, and whole templates, which a longer match must not hide."""
+        matches = []
         steps = enumerate(pairwise([*statistics, (0, 0)]), first + 1)
-        return [
-            _Chain(length, wording, end - length, end, template_end)
-            for end, ((state, length), (_, following)) in steps
-            if self.chaining.min_match <= length and following <= length
-            for wording, template_end in self.automaton.places[state]
-            if wording >= self.name_count
-        ]
+        for end, ((state, length), (_, following)) in steps:
+            whole = self.automaton.whole_sequences(state, length)
+            found = {(size, wording, size) for wording, size in whole}
+            if self.chaining.min_match <= length and following <= length:
+                found.update((length, *place) for place in self.automaton.places[state])
+            matches += (
+                _Chain(size, wording, end - size, end, template_end)
+                for size, wording, template_end in sorted(found)
+                if wording >= self.name_count and size >= self.chaining.min_match
+            )
+        return matches
 
     def _chains(self, matches: list[_Chain]) -> list[_Chain]:
         """For each match, the chain that ends in it and covers most of its template."""

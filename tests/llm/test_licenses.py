@@ -60,6 +60,20 @@ def test_every_template_is_told_from_its_relatives_inside_a_comment(spark):
         assert spans == [(label, 20, 1.0)]
 
 
+def test_a_licence_is_covered_to_its_end_and_notices_still_count(spark):
+    mit = next(text for label, text in TEMPLATES if label == "mit")
+    texts = [
+        mit,
+        mit.lower().partition("the above copyright")[0],
+        "under the Creative Commons Attribution-ShareAlike 4.0 International License",
+    ]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [
+        [(span["label"], span["covered"], span["coverage"]) for span in found[n]["spans"]]
+        for n in range(3)
+    ] == [[("mit", 163, 1.0)], [("mit", 67, 67 / 163)], [("cc-by-sa", 6, 1.0)]]
+
+
 def test_matches_chain_over_small_gaps_only(spark):
     words = [f"w{number}" for number in range(20)]
     first, second = " ".join(words[:9]), " ".join(words[10:])
