@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from math import log2
+from math import inf, log2
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -32,12 +32,16 @@ class Shape(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """``window`` of these ``characters`` in a row are a secret from ``bits`` per character on."""
+    """``window`` of these ``characters`` in a row are a secret from ``bits`` per character on.
+
+    Runs of more than ``longest`` characters are left to a class with a wider window.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    longest: float = inf
 
     @property
     def pattern(self) -> str:
@@ -80,6 +84,10 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", window=32, bits=3.0),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=24, bits=4.0),
+    CharacterClass("entropy_base32", "A-Z2-7", window=16, bits=3.0),
+    CharacterClass("entropy_base36", "a-z0-9", window=16, bits=3.0),
+    # Runs that hold none of the wider windows, or too few to make up for a chance repeat.
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=16, bits=3.25, longest=31),
 )
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -119,10 +127,8 @@ def scan_secrets(
                 for row, match in _matches(texts, shape.pattern):
                     if len(match[shape.group]) >= shape.min_length:
                         found[row].append(_Find(shape.kind, *match.span(), match.span(shape.group)))
-            for characters in classes:
-                for row, run in _matches(texts, characters.pattern):
-                    if not allowed.explains(run.string, *run.span()):
-                        found[row] += _random_stretches(run, characters)
+            for row, find in _random_finds(texts, classes, allowed):
+                found[row].append(find)
             spans = [[each[:3] for each in sorted(own, key=attrgetter("start"))] for own in found]
             redacted = [
                 _redact(texts[row].as_py(), own, mask) if own else None
@@ -155,6 +161,26 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
             yield row, match
 
 
+def _random_finds(
+    texts: pa.Array, classes: Sequence[CharacterClass], allowed: AllowList
+) -> Iterator[tuple[int, _Find]]:
+    """The finds with their row, but none within what earlier classes found or had explained."""
+    settled: dict[int, np.ndarray] = {}
+    for characters in classes:
+        for row, run in _matches(texts, characters.pattern):
+            if len(run[0]) > characters.longest:
+                continue
+            if row not in settled:
+                settled[row] = np.zeros(len(run.string), bool)
+            if allowed.explains(run.string, *run.span()):
+                settled[row][run.start() : run.end()] = True
+                continue
+            for find in _random_stretches(run, characters):
+                if not settled[row][find.start : find.end].all():
+                    settled[row][find.start : find.end] = True
+                    yield row, find
+
+
 def _random_stretches(run: re.Match, characters: CharacterClass) -> list[_Find]:
     spans = []
     for at, bits in enumerate(window_entropies(run[0], characters.window), run.start()):

@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -74,6 +76,26 @@ def test_random_strings_are_found_even_inside_long_dull_runs(spark):
     assert 290 < start <= 300 and 328 <= end < 338
 
 
+def test_short_keys_and_keys_from_small_alphabets_are_found(spark):
+    draw = random.Random(0)
+    alphabets = (
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + "234567",
+        string.ascii_letters + string.digits,
+    )
+    kinds = [(alphabet, size) for alphabet in alphabets for size in (16, 23, 24, 32)]
+    # The keys are made up for the test.
+    keys = ["".join(draw.choices(alphabet, k=size)) for alphabet, size in kinds for _ in range(500)]
+    found = spans_in(spark, keys)
+    for number, (_, size) in enumerate(kinds):
+        recall = sum(map(bool, found[number * 500 : (number + 1) * 500])) / 500
+        assert recall >= (0.9 if size == 16 else 0.97)
+
+
+def test_a_narrower_run_inside_an_explained_one_is_harmless(spark):
+    assert spans_in(spark, [f"data:image/png;base64,{RANDOM}/{RANDOM.lower()}"]) == [[]]
+
+
 def test_the_allow_list_explains_harmless_runs(spark):
     harmless = [
         prose(200, 0),
