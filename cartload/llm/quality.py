@@ -60,16 +60,32 @@ def drop_low_quality(
     stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The rows that pass every threshold, with all their columns unchanged."""
-    return docs.where(_verdict(thresholds, stop_words)["kept"])
+    return docs.where(_verdict(thresholds, stop_words, _harmless_repeats(thresholds))["kept"])
 
 
-def _verdict(thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> Column:
+def _harmless_repeats(thresholds: Sequence[Threshold]) -> float:
+    """The share of repeated words up to which the thresholds judge as if there were none."""
+    share = 1.0
+    for name, low, high in thresholds:
+        if name == "n_repeat_words" or (name == "repeat_word_ratio" and low > 0):
+            return 0.0
+        if name == "repeat_word_ratio":
+            share = min(share, high)
+    return share
+
+
+def _verdict(
+    thresholds: Sequence[Threshold], stop_words: Sequence[str], harmless: float = 0.0
+) -> Column:
+    """Repeats that provably cover at most the ``harmless`` share of the words count as none."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     pieces = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
-    counts = let(pieces, lambda cut: _counts(text, cut["words"], cut["lines"], stop_words))
+    counts = let(
+        pieces, lambda cut: _counts(text, cut["words"], cut["lines"], stop_words, harmless)
+    )
 
     def judged(measures: Column) -> Column:
         broken: dict[str, Column] = {}
@@ -81,7 +97,13 @@ def _verdict(thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> Colu
     return let(let(counts, _with_ratios), judged)
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
+def _counts(
+    text: Column, words: Column, lines: Column, stop_words: Sequence[str], harmless: float
+) -> Column:
+    repeats = _words_in_repeated_windows(words)
+    if harmless > 0:
+        may_matter = ratio(_most_repeated_words(words), F.size(words)) > harmless
+        repeats = F.when(may_matter, repeats).otherwise(0)
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize())})
     counts = {
         "n_words": F.size(words),
@@ -89,7 +111,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
         "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-        "n_repeat_words": _words_in_repeated_windows(words),
+        "n_repeat_words": repeats,
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: _starts_with_bullet(F.ltrim(line)))),
@@ -122,6 +144,18 @@ def _trails_off(line: Column) -> Column:
     return line.endswith("...") | line.endswith("…")
 
 
+def _most_repeated_words(words: Column) -> Column:
+    """A bound on ``_words_in_repeated_windows`` that needs no sort.
+
+    Each later copy of a window accounts for its own words and those of the first copy. Windows
+    that only share a hash make the bound looser, never too low.
+    """
+    count = F.size(words) - (REPEAT_WINDOW - 1)
+    windows = F.arrays_zip(*(F.slice(words, step + 1, count) for step in range(REPEAT_WINDOW)))
+    different = F.size(F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window))))
+    return F.when(count > 1, (count - different).cast("long") * 2 * REPEAT_WINDOW).otherwise(0)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sorting puts equal windows side by side, so a text of n words takes n log n steps."""
     count = F.size(words) - (REPEAT_WINDOW - 1)

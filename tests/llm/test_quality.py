@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from cartload.llm import queries
+from cartload.llm import quality, queries
 from cartload.llm.corpus import read_table
 from cartload.llm.quality import Threshold, drop_low_quality, judge_quality
 from tests.llm.texts import by_id, documents, plain_sql, prose, rows_of
@@ -56,3 +57,29 @@ def test_the_filter_is_one_projection_that_leaves_rows_as_they_are(spark, corpus
     assert judge_quality(documents(spark, [])).isEmpty()
     plan = plan_of(queries.quality_rules(spark, corpus_dir))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_filter_sorts_no_windows_of_texts_with_few_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_words_in_repeated_windows", lambda _: F.raise_error("sorted"))
+    docs = documents(spark, [prose(200, 0), f"{prose(200, 1)} a b c d e a b c d e"])
+    assert drop_low_quality(docs, quality.BASE_THRESHOLDS).count() == 2
+
+
+@pytest.mark.parametrize(
+    "threshold",
+    [
+        Threshold("repeat_word_ratio", high=0.5),
+        Threshold("repeat_word_ratio", low=0.3),
+        Threshold("n_repeat_words", high=7),
+    ],
+)
+def test_the_filter_keeps_what_the_exact_count_of_repeats_keeps(spark, threshold):
+    def twice(repeated, apart):
+        passage = [f"r{n}" for n in range(repeated)]
+        return " ".join([*passage, *(f"w{n}" for n in range(apart)), *passage])
+
+    texts = [twice(repeated, apart) for repeated in range(8) for apart in range(20)]
+    docs = documents(spark, [*texts, None, "a a a", "a a a a"])
+    expected = tuples(judge_quality(docs, [threshold]).where("kept").select("doc_id"))
+    assert 0 < len(expected) < len(texts)
+    assert tuples(drop_low_quality(docs, [threshold]).select("doc_id")) == expected
