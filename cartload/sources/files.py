@@ -37,7 +37,7 @@ BYTES_PER_TASK = 32 << 20
 ROWS_PER_BATCH = 10_000
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OPEN_COST_BYTES = 128 << 10
+_FILES_PER_TASK = 256
 _BLOCK = 1 << 20
 
 
@@ -65,7 +65,7 @@ class Manifest:
 
     def spread(self, work: DataFrame, task_bytes: int = BYTES_PER_TASK) -> DataFrame:
         """Deal out work on these files by their size, which Spark cannot tell from a list."""
-        tasks = ceil((self.total_bytes + self.count * _OPEN_COST_BYTES) / task_bytes)
+        tasks = ceil(self.total_bytes / task_bytes + self.count / _FILES_PER_TASK)
         return work.repartition(max(tasks, task_slots(self.zone.spark)))
 
 

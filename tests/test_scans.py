@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartload.errors import UnreadableFileError
+from cartload.sources import workbook as workbooks
 from cartload.sources.delimited import Csv
 from cartload.sources.files import Manifest, list_files
 from cartload.sources.scan import FileFormat, fail_on_problems, scan_files
@@ -210,3 +211,17 @@ def test_a_sheet_is_chosen_by_tab_position_or_exact_name():
     assert decoded(Workbook("notes", optional=True), content) == []
     with pytest.raises(ValueError, match="no sheet"):
         decoded(Workbook(2), content)
+
+
+def test_small_workbooks_share_a_task_by_the_hundred(spark, folder):
+    paths = spark.range(4000).selectExpr("concat(id, '.xlsx') AS path")
+    manifest = Manifest(folder, paths, count=4000, total_bytes=4000 * 5000, largest_bytes=5000)
+    assert 10 < manifest.spread(paths, Workbook.task_bytes).rdd.getNumPartitions() < 40
+
+
+def test_a_repeated_date_is_worked_out_once(monkeypatch):
+    asked, moment = [], workbooks._moment
+    monkeypatch.setattr(workbooks, "_moment", lambda *cell: asked.append(cell) or moment(*cell))
+    content = workbook([[date(2025, 4, 1), date(2025, 4, 2)]] * 50)
+    assert decoded(Workbook(), content) == [["2025-04-01T00:00:00", "2025-04-02T00:00:00"]] * 50
+    assert len(asked) == 2
