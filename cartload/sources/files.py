@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartload.session import changed_settings
 from cartload.sizing import task_slots
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize_measured
@@ -39,6 +40,7 @@ ROWS_PER_BATCH = 10_000
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _FILES_PER_TASK = 256
 _BLOCK = 1 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK)}
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,11 @@ def list_files(zone: Location, folders: Sequence[str] = ("",), levels_apart: int
 
 
 def write_files(contents: DataFrame, zone: Location) -> int:
-    """Store each row's ``content`` at its ``path`` in the zone, and count the files."""
+    """Store each row's ``content`` at its ``path`` in the zone, and count the files.
+
+    A task gets about a megabyte of files at a time, or one larger file. By default Spark would send
+    thousands at once, and its reused Python workers would keep the memory for the whole job.
+    """
 
     def write(store: Zone, path: str, content: bytes) -> Iterator[tuple]:
         if path.startswith("/") or ".." in path.split("/"):
@@ -147,7 +153,8 @@ def write_files(contents: DataFrame, zone: Location) -> int:
             stream.write(content)
         yield (path,)
 
-    return for_each_file(contents.select("path", "content"), write, "path string", zone).count()
+    with changed_settings(contents.sparkSession, _SMALL_BATCHES):
+        return for_each_file(contents.select("path", "content"), write, "path string", zone).count()
 
 
 def checksum_files(files: DataFrame, zone: Location) -> DataFrame:

@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
 
 from cartload.plans.sandbox import open_sandbox
 from cartload.retail import ORDERS
+from cartload.sources import files as file_tasks
 from cartload.sources.files import Manifest, list_files, move_files, write_files
 from cartload.sources.snapshot import Snapshot
 from cartload.storage.scratch import materialize, workspace
@@ -59,3 +61,22 @@ def test_a_workspace_lies_in_the_shared_folder_and_is_freed(spark):
         assert all(shared in file for file in materialize(spark.range(3), scratch).inputFiles())
     assert not scratch.exists()
     assert scratch.parent.exists()
+
+
+def test_a_task_that_writes_files_holds_only_a_few_at_a_time(spark, folder, tmp_path, monkeypatch):
+    held, map_files = [], file_tasks.map_files
+
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def noting_batches(rows, *arguments):
+        held.extend(row.bytes for row in rows.mapInArrow(sizes, "bytes long").collect())
+        return map_files(rows, *arguments)
+
+    monkeypatch.setattr(file_tasks, "map_files", noting_batches)
+    contents = spark.range(10, 74, numPartitions=1).selectExpr(
+        "string(id) AS path", "binary(repeat(id, 100000)) AS content"
+    )
+    assert write_files(contents, folder) == 64
+    assert files_in(tmp_path) == {str(n): b"%d" % n * 100_000 for n in range(10, 74)}
+    assert max(held) < 2 << 20
