@@ -18,5 +18,10 @@ def with_stored_row(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add the stored row of the same key as the struct ``_stored``, null for a new key."""
-    packed = stored.select(*key, F.struct(*stored.columns).alias(STORED))
-    return batch.join(packed, list(key), how)
+    # The struct is built after the join, so that only the matched rows pay for it.
+    aliases = {name: f"{STORED}_{name}" for name in stored.columns}
+    flat = stored.select(*key, *(F.col(name).alias(alias) for name, alias in aliases.items()))
+    row = F.struct(*(F.col(alias).alias(name) for name, alias in aliases.items()))
+    if how != "inner":
+        row = F.when(F.isnotnull(aliases[key[0]]), row)
+    return batch.join(flat, list(key), how).withColumn(STORED, row).drop(*aliases.values())

@@ -131,22 +131,24 @@ class Table:
                 return stored._merge(change, batch, arriving, order) if arriving else UpsertResult()
 
     def retire(self, change: StagedChange, files: DataFrame) -> DataFrame:
-        """Make the data files listed as ``uri`` go with the change, and return their rows.
+        """Make the listed data files go with the change, and return their rows.
 
-        The list is never collected. Its folders and a hash of its names spare the scan nearly all
-        other files.
+        The list has each file's ``uri`` and partition values, and is never collected. Its
+        partitions and a hash of its names spare the scan nearly all other files.
         """
 
+        # Spark checks a filter on the URI for every row too, but one on the partition only once.
         def marks(uri: str) -> dict[str, Column]:
             bucket = F.pmod(F.xxhash64(uri), F.lit(_FILE_BUCKETS))
-            return {"folders": F.regexp_extract(uri, "^.*/", 0), "buckets": bucket}
+            return {"partitions": self.partition_label(), "buckets": bucket}
 
         within_table = F.substring_index("uri", "/", -len(self.partition_by) - 1)
         path = F.url_decode(F.replace(within_table, F.lit("+"), F.lit("%2B")))
+        own_marks = (mark.alias(name) for name, mark in marks("uri").items())
         listed, found = materialize_measured(
-            files.select(F.col("uri").alias("_file"), path.alias("path")),
+            files.select(F.col("uri").alias("_file"), path.alias("path"), *own_marks),
             change.outgoing_lists,
-            **{name: F.collect_set(mark) for name, mark in marks("_file").items()},
+            **{name: F.collect_set(name) for name in marks("uri")},
         )
         rows = self.read()
         for name, mark in marks(FILE_URI).items():
@@ -225,12 +227,14 @@ class Table:
         if order:
             stays |= new(order) < old(order)
         candidates = self._candidates(batch, arriving, order)
+        partition = (f"{STORED}.{name}" for name in self.partition_by)
+        file = F.struct(F.col(f"{STORED}._file").alias("uri"), *partition)
         matched = with_stored_row(batch, candidates, key, "inner").select(
             *key,
             *(f"{STORED}.{name}" for name in inherited),
             stays.alias("_stays"),
             (~stays & (new(data) != old(data))).alias("_differs"),
-            F.when(~stays, F.col(f"{STORED}._file")).alias("_file"),
+            F.when(~stays, file).alias("_file"),
         )
 
         with workspace(self.location.spark) as scratch:
@@ -247,7 +251,7 @@ class Table:
                 rows = batch.join(matches, key, "left").where(~F.col("_stays").eqNullSafe(True))
             if found["outdated"]:
                 outdated = matches.where(~F.col("_stays"))
-                files = outdated.select(F.col("_file").alias("uri")).distinct()
+                files = outdated.select("_file.*").distinct()
                 neighbours = self.retire(change, files).join(outdated, key, "left_anti")
                 rows = rows.select(*self.schema.names).unionByName(neighbours)
             if inserted or found["outdated"]:

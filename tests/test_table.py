@@ -17,7 +17,7 @@ from cartload.storage.catalog import register_table
 from cartload.storage.compaction import compact, file_layout
 from cartload.storage.location import Location
 from cartload.storage.staging import StagedChange
-from cartload.storage.table import Table, UpsertResult
+from cartload.storage.table import FILE_URI, Table, UpsertResult
 from tests.support.faults import spoil_rows, stopping_at_move
 from tests.support.frames import plan_of, settings, tuples
 from tests.support.uploads import files_in, upload
@@ -303,3 +303,11 @@ def test_a_name_is_never_taken_from_another_table(table, rows, house, folder):
     other.replace(rows(BATCH))
     with pytest.raises(CartloadError, match="already names"):
         register_table(other, house.database, "notes")
+
+
+def test_files_to_rewrite_are_picked_by_partition_without_a_pattern_match_per_row(table):
+    monday = table.read().where(F.col("day") == MON).select("day", F.col(FILE_URI).alias("uri"))
+    with StagedChange(table.location) as change:
+        retired = table.retire(change, monday.distinct())
+        assert tuples(retired) == START[:2]
+        assert "PartitionFilters" in plan_of(retired) and "regexp" not in plan_of(retired)
