@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.numbers import is_finite
-from cartload.operators.joins import lookup
+from cartload.operators.joins import lookup, repeated_lookup
 from cartload.storage.location import Location
 from cartload.storage.scratch import materialize, workspace
 
@@ -30,20 +30,28 @@ def train(orders: DataFrame, lines: DataFrame, path: Location, passes: int = 3)
 
     surprise = F.try_divide("total_amount", "expected")
     believed = F.least(F.greatest(surprise, F.lit(1 / _MOST_SURPRISE)), F.lit(_MOST_SURPRISE))
-    shares = F.sum(F.col("price") * F.col("factor")) + _PRIOR_LINES * typical["line"]
+    price = F.coalesce("price", F.lit(typical["line"]))
+    shares = price * F.col("factors") + _PRIOR_LINES * typical["line"]
+    new_price = (shares / (F.col("lines") + _PRIOR_LINES)).alias("price")
     bought = lines.select("order_id", "product_id")
-    priced = bought.withColumn("price", F.lit(typical["line"]))
-    with workspace(orders.sparkSession) as scratch:
-        for _ in range(passes):
-            factors = _expected(priced).join(totals, "order_id")
-            factors = materialize(factors.select("order_id", believed.alias("factor")), scratch)
-            prices = (
-                lookup(priced, factors, "order_id", keys_like=bought)
-                .groupBy("product_id")
-                .agg((shares / (F.count("*") + _PRIOR_LINES)).alias("price"))
-            )
-            prices = materialize(prices, scratch)
-            priced = _with_prices(bought, prices, typical["line"])
+    prices = bought.select("product_id", F.lit(0.0).alias("price")).limit(0)
+    with (
+        workspace(orders.sparkSession) as scratch,
+        repeated_lookup(bought, "order_id") as by_order,
+    ):
+        examples = materialize(by_order(totals.select("order_id"), "left_semi"), scratch)
+        priced = examples.withColumn("price", F.lit(typical["line"]))
+        with repeated_lookup(examples, "product_id") as by_product:
+            for _ in range(passes):
+                factors = _expected(priced).join(totals, "order_id")
+                sums = (
+                    by_order(factors.select("order_id", believed.alias("factor")))
+                    .groupBy("product_id")
+                    .agg(F.sum("factor").alias("factors"), F.count("*").alias("lines"))
+                )
+                prices = sums.join(prices, "product_id", "left").select("product_id", new_price)
+                prices = materialize(prices, scratch)
+                priced = by_product(prices, "left").withColumn("price", price)
         prices.write.parquet((path / "prices").uri)
     (path / "typical.json").write_json(typical)
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cartload.sizing import fits_broadcast, shuffle_partitions, task_loads
+from cartload.storage.scratch import cached
 
 MAX_HOT_KEYS = 1000
 STREAM_SALTS = 16
@@ -46,6 +48,26 @@ def lookup(
     return _salted_join(facts, dimension, key, how, F.isnull(key) | F.col(key).isin(hot), salts)
 
 
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
+    """For the block, a ``lookup`` of these facts as a function of ``dimension`` and ``how``.
+
+    The facts are shuffled once and kept, hot keys spread out, so each call moves only a dimension.
+    """
+    salts = shuffle_partitions(facts.sparkSession)
+    at_most = min(2 * salts, MAX_HOT_KEYS)
+    hot = [] if fits_broadcast(facts) else hot_keys(facts.select(key), key, at_most)
+    is_hot = F.isnull(key) | F.col(key).isin(hot)
+    with cached(_with_one_salt(facts, is_hot, salts), key, "_salt") as kept:
+
+        def join(dimension: DataFrame, how: str = "inner") -> DataFrame:
+            copies = _with_every_salt(dimension.where(F.isnotnull(key)), is_hot, salts)
+            # A merge join would sort the facts anew on every call.
+            return kept.join(copies.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+
+        yield join
+
+
 def hot_keys(rows: DataFrame, key: str, at_most: int) -> list:
     """The keys, null included, that seem to hold over ``1 / at_most`` of the rows.
 
@@ -78,9 +100,16 @@ def near_keys(rows: DataFrame, key: str, ends: Sequence | None = None) -> Column
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, is_hot: Column, salts: int
 ) -> DataFrame:
+    copies = _with_every_salt(dimension, is_hot, salts)
+    return _with_one_salt(facts, is_hot, salts).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _with_one_salt(facts: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     # Each input partition salts with its own number. That parts even identical rows, and unlike a
     # random salt it sends them to the same place when a task is retried.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    return facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+
+
+def _with_every_salt(dimension: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = dimension.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    return dimension.withColumn("_salt", every_salt)
