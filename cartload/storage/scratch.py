@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartload.errors import CartloadError
-from cartload.sizing import partitions_for, shuffle_partitions
+from cartload.sizing import partitions_for, shuffle_partitions, task_loads
 from cartload.storage.location import Location, OwnFolder, unique_name
 
 
@@ -69,7 +69,10 @@ def cached(rows: DataFrame, *by: str) -> Iterator[DataFrame]:
     """
     # Spark does not merge the small shuffle partitions of a cached plan by itself.
     partitions = partitions_for(rows)
-    if by:
+    if by and task_loads(rows) > 1:
+        # Given no count, Spark leaves the shuffle out where the rows are grouped this way already.
+        rows = rows.repartition(*by)
+    elif by:
         rows = rows.repartition(partitions, *by)
     elif partitions < shuffle_partitions(rows.sparkSession):
         rows = rows.coalesce(partitions)
