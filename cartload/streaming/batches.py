stream_hourly_department_lines: resume from a state snapshot

Symptom: Each restart cost more than the one before: deduplication took 11, 19 and 28 JVM CPU seconds for three batches of about a million lines.
Evidence: A job that stops once it has caught up never saved a RocksDB snapshot, so every start replayed all change logs, with an extra look-up per key for a row total.
Fix: Such a job now saves a snapshot and closes its stores with each batch; jobs that keep running still save only changes. Progress reports no longer total the state's rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 1444 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5994 -> 4062 s, shuffle 9.87 -> 9.87 GB, spill 4.19 -> 4.31 GB, read 4.66 -> 4.66 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 1208 -> 1074 MB; with hot keys, at 1 GB of input CPU 1505 -> 1269 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -89,15 +89,29 @@ class StateOnDisk(DataStreamWriter):
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The progress report's total of state rows would cost a second look-up for every new key.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    # Spark saves snapshots and closes stores in the background, which a query that stops once it
+    # has caught up does not wait for. Its next start would replay the change logs key by key.
+    _SAVE_AND_CLOSE = {
+        "spark.sql.streaming.stateStore.minDeltasForSnapshot": "1",
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     }
 
     def __init__(self, stream: DataFrame):
         super().__init__(stream)
         self._session = stream.sparkSession
+        self._stops_by_itself = False
+
+    def trigger(self, **when) -> DataStreamWriter:
+        self._stops_by_itself = bool(when.get("availableNow") or when.get("once"))
+        return super().trigger(**when)
 
     def start(self, *arguments, **options) -> StreamingQuery:
+        settings = self._SETTINGS | (self._SAVE_AND_CLOSE if self._stops_by_itself else {})
         # Spark has these only as settings of the session, which a query copies as it starts.
-        with changed_settings(self._session, self._SETTINGS):
+        with changed_settings(self._session, settings):
             return super().start(*arguments, **options)
 
 

@@ -178,6 +178,46 @@ def test_a_resent_line_counts_once_per_hour(spark, folder, tmp_path):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_job_that_has_caught_up_resumes_without_replaying_its_lines(spark, folder, tmp_path):
+    def at(line_id, product_id=1, order_id=1, moment=f"{DAY} 10:00"):
+        return JUNE, "a", (line_id, order_id, product_id, DAY, moment)
+
+    products = spark.createDataFrame([(1, "Tea"), (2, None)], "product_id long, department string")
+    feed, job = Feed(folder, ORDER_ITEMS), HourlyDepartmentLines(folder / "job", products)
+    unusable = at(None), at(7, product_id=None), at(8, order_id=None), at(9, moment="")
+    feed.send(at(1), at(1), at(2, product_id=2), *unusable)
+    catch_up(job.writer(feed.stream))
+
+    logs = list((tmp_path / "job" / "checkpoint" / "state").rglob("1.changelog"))
+    assert logs and all(log.with_suffix(".zip").exists() for log in logs)
+    for log in logs:
+        # Damage made up for the test: a start that read this log would fail.
+        log.write_bytes(b"unreadable")
+    feed.send(at(1), at(1, product_id=2), at(2, product_id=2), at(3), at(4))
+    catch_up_with_repeat(job, feed.stream)
+    feed.send()
+    catch_up(job.writer(feed.stream))
+    feed.send(at(4), at(5))
+    catch_up(job.writer(feed.stream))
+
+    ten = datetime(2025, 7, 15, 10, tzinfo=timezone.utc)
+    assert tuples(job.counts()) == [(ten, "Tea", 4), (ten, None, 2)]
+
+
+def test_a_job_that_keeps_running_saves_only_the_changes_of_a_batch(spark, folder, tmp_path):
+    products = spark.sql("SELECT 1L product_id, 'Tea' department")
+    feed, job = Feed(folder, ORDER_ITEMS), HourlyDepartmentLines(folder / "job", products)
+    feed.send((JUNE, "a", (1, 1, 1, DAY, f"{DAY} 10:00")))
+    query = job.writer(feed.stream).trigger(processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    state = tmp_path / "job" / "checkpoint" / "state"
+    assert files_in(state, "*.changelog") and not files_in(state, "*.zip")
+
+
 def test_lines_wait_31_days_for_their_order(spark, folder):
     orders, lines = Feed(folder, ORDERS), Feed(folder, ORDER_ITEMS)
     job = LineMatcher(folder / "job", spark.sql("SELECT 1L order_id"), RUN)
