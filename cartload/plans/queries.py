@@ -174,7 +174,7 @@ def _load_uploads(snapshot: Snapshot, dataset: Dataset, today: date) -> DataFram
 
 def _as_found_on_storage(house: Lakehouse, results: Sequence[load.LoadResult]) -> list[dict]:
     def tally(result: load.LoadResult) -> dict:
-        stored_rows = house.table(house.dataset(result.dataset)).read().count()
+        stored_rows = house.table(house.dataset(result.dataset)).count()
         return _with_written_rejects(house, result) | {"stored_rows": stored_rows}
 
     return side_by_side(house.spark, tally, results)

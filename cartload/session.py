@@ -59,6 +59,14 @@ def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with the settings applied, for those that other jobs must not see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in changes.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -16,6 +16,7 @@ from cartload.errors import (
 from cartload.operators.conform import fit_to_schema
 from cartload.operators.joins import near_keys
 from cartload.operators.merge import STORED, with_stored_row
+from cartload.session import session_with
 from cartload.sizing import task_loads, task_slots
 from cartload.sources.files import list_files
 from cartload.storage.location import Location
@@ -27,6 +28,11 @@ FILE_URI = "_metadata.file_path"
 _COMPLETE = "_SUCCESS"
 _LAYOUT = "_schema.json"
 _FILE_BUCKETS = 1024
+# Only Spark's newer Parquet source answers a count from footers. Upserts need the older one.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,11 @@ class Table:
         reader = self.location.spark.read.schema(self.schema)
         return reader.parquet(self.location.uri).select(*self.schema.names)
 
+    def count(self) -> int:
+        """The number of current rows, added up from the footers of the data files."""
+        session = session_with(self.location.spark, _FROM_FOOTERS)
+        return replace(self, location=Location(session, self.location)).read().count()
+
     def as_stored(self) -> "Table":
         """This table with the columns and partitions that it is stored with, if it is."""
         if (self.location / _LAYOUT).exists():

@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 
@@ -58,6 +59,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of the action's jobs deliver, by the tasks' own metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _table(frame: Frame) -> pa.Table:
     return frame.toArrow() if isinstance(frame, DataFrame) else frame
 

@@ -19,7 +19,7 @@ from cartload.storage.location import Location
 from cartload.storage.staging import StagedChange
 from cartload.storage.table import FILE_URI, Table, UpsertResult
 from tests.support.faults import spoil_rows, stopping_at_move
-from tests.support.frames import plan_of, settings, tuples
+from tests.support.frames import plan_of, rows_read_by, settings, tuples
 from tests.support.uploads import files_in, upload
 
 COLUMNS = "id long, day date, note string"
@@ -236,6 +236,31 @@ def test_a_batch_is_shuffled_by_key_once_and_reads_only_files_near_it(
     assert middle and "Exchange" not in plans[0]
 
 
+def test_a_count_takes_one_figure_from_each_file_instead_of_its_rows(spark, blank, rows):
+    blank.replace(rows([(key, day, "a") for key, day in enumerate([MON, TUE, None] * 100)]))
+    assert blank.count() == 300
+    assert rows_read_by(spark, blank.count) == 3
+    assert rows_read_by(spark, blank.read().count) == 300
+
+
+@pytest.mark.parametrize("partition_by", [[], ["day"]], ids=str)
+@pytest.mark.parametrize("values", [[], [*START, *START, (None, None, None)]], ids=["empty", "odd"])
+def test_a_count_is_exact_where_tasks_share_a_file(spark, blank, rows, partition_by, values):
+    table = replace(blank, partition_by=partition_by)
+    table.replace(rows(values))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        assert table.count() == len(values)
+
+
+def test_half_a_change_is_never_counted(table, rows):
+    with stopping_at_move(3):
+        table.upsert(rows(BATCH))
+    with pytest.raises(UnfinishedChangeError):
+        table.count()
+    table.recover()
+    assert table.count() == len(MERGED)
+
+
 def test_half_a_change_is_never_read(table, rows):
     with stopping_at_move(3):
         table.upsert(rows(BATCH))
