@@ -45,10 +45,11 @@ def load_all(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) ->
 
     def tally(result: load.LoadResult) -> dict:
         stored_rows = spark.table(f"{house.database}.{result.dataset}").count()
-        return _with_written_rejects(house, result) | {"stored_rows": stored_rows}
+        return asdict(result) | {"stored_rows": stored_rows}
 
+    tallies = side_by_side(spark, tally, load.load_all(house, today, today))
     return spark.createDataFrame(
-        side_by_side(spark, tally, load.load_all(house, today, today)),
+        _with_written_rejects(house, tallies),
         "dataset string, files long, rows_read long, duplicates long, rejected long, valid long, "
         "stored_rows long",
     )
@@ -61,7 +62,7 @@ def load_replay(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY)
     restore_files(house, today)
     second = _as_found_on_storage(house, load.load_all(house, today + timedelta(days=1), today))
     return spark.createDataFrame(
-        first + second,
+        _with_written_rejects(house, first + second),
         "run_date date, dataset string, inserted long, changed long, unchanged long, "
         "rejected long, stored_rows long",
     )
@@ -124,8 +125,9 @@ def backfill_runs(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY
     snapshot = Snapshot(spark, data_dir)
     house = open_sandbox(snapshot, RETAIL)
     runs = load_run_by_run(house, snapshot.raw, today)
+    tallies = [tally for results in runs for tally in _as_found_on_storage(house, results)]
     return spark.createDataFrame(
-        [tally for results in runs for tally in _as_found_on_storage(house, results)],
+        _with_written_rejects(house, tallies),
         "run_date date, dataset string, rows_read long, duplicates long, rejected long, "
         "inserted long, changed long, stored_rows long",
     )
@@ -175,14 +177,19 @@ def _load_uploads(snapshot: Snapshot, dataset: Dataset, today: date) -> DataFram
 def _as_found_on_storage(house: Lakehouse, results: Sequence[load.LoadResult]) -> list[dict]:
     def tally(result: load.LoadResult) -> dict:
         stored_rows = house.table(house.dataset(result.dataset)).count()
-        return _with_written_rejects(house, result) | {"stored_rows": stored_rows}
+        return asdict(result) | {"stored_rows": stored_rows}
 
     return side_by_side(house.spark, tally, results)
 
 
-def _with_written_rejects(house: Lakehouse, result: load.LoadResult) -> dict:
-    rejects = house.rejects.read(house.dataset(result.dataset))
-    return asdict(result) | {"rejected": rejects.where(F.col(RUN_DATE) == result.run_date).count()}
+def _with_written_rejects(house: Lakehouse, tallies: Sequence[dict]) -> list[dict]:
+    """The tallies with ``rejected`` as counted in the reject files, in one pass for all loads."""
+    counts = house.rejects.read_all(house.datasets).groupBy("dataset", RUN_DATE).count()
+    written = {(dataset, run_date): rows for dataset, run_date, rows in counts.collect()}
+    return [
+        tally | {"rejected": written.get((tally["dataset"], tally[RUN_DATE]), 0)}
+        for tally in tallies
+    ]
 
 
 def _write_rejects(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> RejectStore:
